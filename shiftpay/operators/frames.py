@@ -1,0 +1,62 @@
+"""Shorthands for the three things every job does: add columns, aggregate and join."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+Expression = str | Column
+
+
+def extend(rows: DataFrame, /, **columns: Expression) -> DataFrame:
+    """Add or replace columns, each given as SQL text or as a ``Column``."""
+    return rows.withColumns({name: _column(value) for name, value in columns.items()})
+
+
+def summarize(rows: DataFrame, by: Sequence[str], /, **aggregates: str) -> DataFrame:
+    """One row per value of ``by``, with the named aggregates."""
+    return rows.groupBy(*by).agg(*named(**aggregates))
+
+
+def named(**expressions: str) -> list[Column]:
+    """Columns from SQL text, under the given names."""
+    return [F.expr(f"{sql} AS {name}") for name, sql in expressions.items()]
+
+
+def sums(names: Iterable[str], values: Iterable[str] | None = None) -> dict[str, str]:
+    """Aggregates that sum each named column, or each of ``values`` under that name."""
+    names = list(names)
+    return {name: f"sum({value})" for name, value in zip(names, values or names, strict=True)}
+
+
+def grouping_id(kept: Sequence[str], columns: Sequence[str]) -> int:
+    """The value of ``grouping_id()`` for the grouping set ``kept`` out of ``columns``."""
+    return int("".join("0" if name in kept else "1" for name in columns), 2)
+
+
+def join_on(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    condition: str | None = None,
+) -> DataFrame:
+    """Equi-join in which null matches null, as it does in a grouping. The left keys stay."""
+    aliases = {key: f"_right_{key}" for key in keys}
+    clauses = [f"{key} <=> {alias}" for key, alias in aliases.items()]
+    if condition:
+        clauses.append(f"({condition})")
+    joined = left.join(right.withColumnsRenamed(aliases), F.expr(" AND ".join(clauses)), how)
+    return joined.drop(*aliases.values())
+
+
+def null_unless_filled(inputs: Iterable[str], columns: dict[str, str]) -> dict[str, str]:
+    """Make formulas null when an input is; ``least`` and ``greatest`` would skip the null."""
+    missing = " OR ".join(f"{name} IS NULL" for name in inputs)
+    return {name: f"if({missing}, null, {sql})" for name, sql in columns.items()}
+
+
+def _column(value: Expression) -> Column:
+    return F.expr(value) if isinstance(value, str) else value

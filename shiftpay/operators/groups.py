@@ -1,0 +1,103 @@
+"""Window calculations over groups of any size.
+
+``per_group`` runs a calculation with plain windows on ordinary groups. It runs the same
+calculation on hot groups by cutting them into ordered slices and carrying each slice's summary
+over to the others, so no task holds a whole hot group.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
+
+from shiftpay.operators.frames import extend, join_on, summarize, sums
+from shiftpay.operators.skew import HotKeys, lookup_join
+from shiftpay.sources.scratch import materialize
+
+_SLICE = "_slice"
+
+Order = Sequence[str | Column]
+
+
+class Groups:
+    """Calculations within groups that each fit one task."""
+
+    def __init__(self, keys: Sequence[str]) -> None:
+        self.keys = tuple(keys)
+
+    def totals(self, rows: DataFrame, within: Sequence[str] = (), **aggregates: str) -> DataFrame:
+        """Add aggregates over the row's group, or over its part with the same ``within``."""
+        group = Window.partitionBy(*self.keys, *within)
+        return extend(rows, **{name: F.expr(sql).over(group) for name, sql in aggregates.items()})
+
+    def running(self, rows: DataFrame, order: Order, **values: str) -> DataFrame:
+        """Add running sums, the row itself included. ``order`` must leave no ties."""
+        so_far = self._window(order).rowsBetween(Window.unboundedPreceding, 0)
+        totals = sums(values, values.values())
+        return extend(rows, **{name: F.expr(sql).over(so_far) for name, sql in totals.items()})
+
+    def neighbours(self, rows: DataFrame, order: Sequence[str]) -> DataFrame:
+        """Add ``previous`` and ``following``: the ``order`` columns of the adjacent rows."""
+        line, position = self._window(order), F.struct(*order)
+        return extend(
+            rows, previous=F.lag(position).over(line), following=F.lead(position).over(line)
+        )
+
+    def _window(self, order: Order) -> WindowSpec:
+        return Window.partitionBy(*self.keys).orderBy(*order)
+
+
+class SlicedGroups(Groups):
+    """The same calculations for groups that are spread over many tasks."""
+
+    def totals(self, rows: DataFrame, within: Sequence[str] = (), **aggregates: str) -> DataFrame:
+        keys = [*self.keys, *within]
+        return lookup_join(rows, materialize(summarize(rows, keys, **aggregates)), keys)
+
+    def running(self, rows: DataFrame, order: Order, **values: str) -> DataFrame:
+        sliced, slices = self._slice(rows, order)
+        carried = {name: f"_before_{name}" for name in values}
+        earlier = self._window([_SLICE]).rowsBetween(Window.unboundedPreceding, -1)
+        offsets = extend(
+            summarize(sliced, slices.keys, **sums(carried.values(), values.values())),
+            **{name: F.sum(name).over(earlier) for name in carried.values()},
+        )
+        local = join_on(slices.running(sliced, order, **values), offsets, slices.keys)
+        overall = {name: f"{name} + coalesce({before}, 0)" for name, before in carried.items()}
+        return extend(local, **overall).drop(_SLICE, *carried.values())
+
+    def neighbours(self, rows: DataFrame, order: Sequence[str]) -> DataFrame:
+        sliced, slices = self._slice(rows, order)
+        position, line = f"struct({', '.join(order)})", self._window([_SLICE])
+        ends = summarize(sliced, slices.keys, _last=f"max({position})", _first=f"min({position})")
+        edges = extend(ends, _last=F.lag("_last").over(line), _first=F.lead("_first").over(line))
+        return extend(
+            join_on(slices.neighbours(sliced, order), edges, slices.keys),
+            previous="coalesce(previous, _last)",
+            following="coalesce(following, _first)",
+        ).drop(_SLICE, "_last", "_first")
+
+    def _slice(self, rows: DataFrame, order: Order) -> tuple[DataFrame, Groups]:
+        # Range limits come from a sample. Storing the rows fixes them for both readers.
+        ranged = rows.repartitionByRange(*self.keys, *order)
+        sliced = materialize(ranged.withColumn(_SLICE, F.spark_partition_id()))
+        return sliced, Groups([*self.keys, _SLICE])
+
+
+def per_group(
+    rows: DataFrame, keys: Sequence[str], calculate: Callable[[DataFrame, Groups], DataFrame]
+) -> DataFrame:
+    """Apply ``calculate(rows, groups)`` to the groups of ``keys``, however skewed they are."""
+    hot = HotKeys.find(rows, keys)
+    ordinary = calculate(rows.where(f"NOT {hot.test}").repartition(*keys), Groups(keys))
+    if not hot:
+        return ordinary
+    crowded = materialize(rows.where(hot.test))
+    return ordinary.unionByName(calculate(crowded, SlicedGroups(keys)))
+
+
+def number_rows(rows: DataFrame, keys: Sequence[str], order: Order, name: str) -> DataFrame:
+    """Number each group's rows from 1, as ``row_number`` does, in groups of any size."""
+    return per_group(rows, keys, lambda part, groups: groups.running(part, order, **{name: "1"}))

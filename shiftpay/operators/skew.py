@@ -1,0 +1,127 @@
+"""Finding and spreading hot keys.
+
+A shared agency ID, a busy site or one resubmitted shift can hold a large share of a table. Sums
+need no help with that, but joins and windows would send all of those rows to one task. The
+tools here only choose a plan: results never depend on which keys are found to be hot.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from shiftpay.operators.frames import extend, join_on
+
+SALT = "_salt"
+
+# Session setting: a key with no more rows than this is never split.
+MIN_HOT_ROWS = "spark.shiftpay.minHotKeyRows"
+_DEFAULT_MIN_HOT_ROWS = 50_000
+_SAMPLES_PER_HOT_KEY = 100
+_MOST_HOT_KEYS = 20_000
+_SALTS_PER_PARTITION = 4
+
+
+def is_small(rows: DataFrame) -> bool:
+    """Whether Spark's size estimate is within the session's limit for automatic broadcasts."""
+    settings = rows.sparkSession._jsparkSession.sessionState().conf()
+    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(estimate)) <= settings.autoBroadcastJoinThreshold()
+
+
+@dataclass(frozen=True)
+class HotKeys:
+    """The values of ``keys`` that are too frequent for one task, known by their hashes."""
+
+    keys: tuple[str, ...]
+    hashes: tuple[int, ...] = ()
+    salts: int = 1
+
+    @classmethod
+    def find(cls, rows: DataFrame, keys: Sequence[str]) -> HotKeys:
+        """Estimate from a sample which keys hold more rows than an average shuffle partition.
+
+        There are fewer such keys than partitions, so the list is short at any data size.
+        """
+        none = cls(tuple(keys))
+        if is_small(rows):
+            return none
+        settings = rows.sparkSession.conf
+        min_rows = int(settings.get(MIN_HOT_ROWS, str(_DEFAULT_MIN_HOT_ROWS)))
+        partitions = int(settings.get("spark.sql.shuffle.partitions"))
+        fraction = min(1.0, _SAMPLES_PER_HOT_KEY / min_rows)
+        sample = rows.selectExpr(f"{none._hash} AS key").sample(fraction, seed=0)
+        frequent = sample.rollup("key").count().where(f"count > {min_rows * fraction}")
+        counts = dict(frequent.orderBy(F.desc("count")).take(_MOST_HOT_KEYS))
+        limit = max(min_rows * fraction, counts.pop(None, 0) / partitions)
+        hot = {key: count for key, count in counts.items() if count > limit}
+        if not hot:
+            return none
+        salts = _SALTS_PER_PARTITION * math.ceil(max(hot.values()) / limit)
+        return cls(none.keys, tuple(sorted(hot)), salts)
+
+    def __bool__(self) -> bool:
+        return bool(self.hashes)
+
+    @property
+    def test(self) -> str:
+        """An expression that is true in rows with a hot key, and never null."""
+        if not self:
+            return "false"
+        return f"({self._hash} IN ({', '.join(f'{value}L' for value in self.hashes)}))"
+
+    @property
+    def salted_keys(self) -> tuple[str, ...]:
+        return (*self.keys, SALT)
+
+    def scatter(self, rows: DataFrame) -> DataFrame:
+        """Give each hot row one of the salts, and every other row salt 0.
+
+        The salt follows the input partition. That spreads even identical rows, and a task that
+        is run again gives its rows the same salt.
+        """
+        salt = f"if({self.test}, spark_partition_id() % {self.salts}, 0)" if self else "0"
+        return extend(rows, **{SALT: salt})
+
+    def replicate(self, rows: DataFrame) -> DataFrame:
+        """Copy each hot row to all salts, so that it meets every scattered row of its key."""
+        last = f"if({self.test}, {self.salts - 1}, 0)"
+        return extend(rows, **{SALT: f"explode(sequence(0, {last}))" if self else "0"})
+
+    def join(
+        self, facts: DataFrame, lookup: DataFrame, how: str, condition: str | None = None
+    ) -> DataFrame:
+        """An inner, left, semi or anti ``join_on`` the keys, with the hot ones salted."""
+        if not self:
+            return join_on(facts, lookup, self.keys, how, condition)
+        sides = self.scatter(facts), self.replicate(lookup)
+        return join_on(*sides, self.salted_keys, how, condition).drop(SALT)
+
+    @property
+    def _hash(self) -> str:
+        return f"xxhash64({', '.join(self.keys)})"
+
+
+def lookup_join(
+    facts: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    *,
+    condition: str | None = None,
+    sample_from: DataFrame | None = None,
+) -> DataFrame:
+    """Join skewed facts to a lookup with a few rows per key. Null keys match each other.
+
+    Spark broadcasts the lookup if it is within the session's size limit. Beyond it both sides
+    are shuffled and hot keys are salted. Where ``facts`` is costly to compute, ``sample_from``
+    names a cheaper frame in which to look for them.
+    """
+    if is_small(lookup):
+        return join_on(facts, lookup, keys, how, condition)
+    hot = HotKeys.find(facts if sample_from is None else sample_from, keys)
+    return hot.join(facts, lookup, how, condition)

@@ -1,0 +1,113 @@
+"""The few file operations that the DataFrame API lacks, on any file system Spark can use."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from contextlib import closing
+from uuid import uuid4
+
+from py4j.java_collections import JavaArray
+from py4j.java_gateway import JavaClass
+from pyspark.sql import SparkSession
+
+_CONCAT = "fs.capability.paths.concat"
+
+
+class FileSystem:
+    """The Hadoop file system that holds ``location``."""
+
+    def __init__(self, spark: SparkSession, location: str) -> None:
+        self._gateway = spark.sparkContext._gateway
+        self._settings = spark._jsparkSession.sessionState().newHadoopConf()
+        self._path = self._class("org.apache.hadoop.fs.Path")
+        self._fs = self._path(location).getFileSystem(self._settings)
+        if self._fs.getUri().getScheme() == "file":
+            # Without the checksum layer, no hidden .crc file appears beside a published one.
+            self._fs = self._fs.getRawFileSystem()
+
+    def absolute(self, path: str) -> str:
+        return self._fs.makeQualified(self._path(path)).toString()
+
+    def exists(self, path: str) -> bool:
+        return self._fs.exists(self._path(path))
+
+    def is_folder(self, path: str) -> bool:
+        return self.exists(path) and self._fs.getFileStatus(self._path(path)).isDirectory()
+
+    def names(self, folder: str) -> list[str]:
+        """The sorted names of a folder's entries; none if it does not exist."""
+        if not self.exists(folder):
+            return []
+        entries = self._fs.listStatus(self._path(folder))
+        return sorted(entry.getPath().getName() for entry in entries)
+
+    def make_folder(self, folder: str) -> None:
+        if not self._fs.mkdirs(self._path(folder)):
+            raise OSError(f"could not create {folder}")
+
+    def read_text(self, path: str) -> str:
+        with closing(self._fs.open(self._path(path))) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
+    def write_text(self, path: str, text: str) -> None:
+        """Write a new file; an existing one is an error."""
+        with closing(self._fs.create(self._path(path), False)) as stream:
+            stream.write(bytearray(text.encode()))
+
+    def rename(self, source: str, target: str, replace: bool = False) -> None:
+        """Rename in one step. An existing target is an error unless ``replace`` is set."""
+        option = self._class("org.apache.hadoop.fs.Options$Rename")
+        options = self._array(option, [option.OVERWRITE if replace else option.NONE])
+        contexts = self._class("org.apache.hadoop.fs.FileContext")
+        context = contexts.getFileContext(self._fs.getUri(), self._settings)
+        context.rename(*(self._path(self.absolute(path)) for path in (source, target)), options)
+
+    def concatenate(self, parts: Sequence[str], target: str) -> None:
+        """Join files into a new one in the same folder, which may use up the parts.
+
+        Where the file system can link blocks, as HDFS does, no data is copied.
+        """
+        if self._fs.hasPathCapability(self._path(target), _CONCAT):
+            self._link(parts, target)
+        else:
+            self._copy(parts, target)
+
+    def _link(self, parts: Sequence[str], target: str) -> None:
+        filled = [part for part in map(self._path, parts) if self._fs.getFileStatus(part).getLen()]
+        self.write_text(target, "")
+        if filled:
+            self._fs.concat(self._path(target), self._array(self._path, filled))
+
+    def _copy(self, parts: Sequence[str], target: str) -> None:
+        with closing(self._fs.create(self._path(target), False)) as sink:
+            for part in parts:
+                with closing(self._fs.open(self._path(part))) as source:
+                    source.transferTo(sink)
+
+    def _class(self, name: str) -> JavaClass:
+        return getattr(self._gateway.jvm, name)
+
+    def _array(self, kind: JavaClass, items: Sequence[object]) -> JavaArray:
+        array = self._gateway.new_array(kind, len(items))
+        array[:] = items
+        return array
+
+
+class OwnFolder:
+    """A new, uniquely named folder. Only a folder made in this way is ever removed."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str) -> None:
+        self._files = FileSystem(spark, parent)
+        self.path = f"{parent.rstrip('/')}/{prefix}-{uuid4().hex}"
+        self._files.make_folder(self.path)
+
+    def __enter__(self) -> str:
+        return self.path
+
+    def __exit__(self, *error: object) -> None:
+        self._files._fs.delete(self._files._path(self.path), True)
+
+    def keep_until_exit(self) -> str:
+        """Have the folder removed when the application ends, and return its path."""
+        self._files._fs.deleteOnExit(self._files._path(self.path))
+        return self.path

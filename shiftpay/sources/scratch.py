@@ -1,0 +1,60 @@
+"""Intermediate tables in the cluster's shared checkpoint folder, where they outlive executors."""
+
+from __future__ import annotations
+
+import tempfile
+from pathlib import Path
+from typing import Any
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, Observation, SparkSession
+
+from shiftpay.operators.frames import named
+from shiftpay.sources.filesystem import OwnFolder
+
+CHECKPOINT_DIR = "spark.checkpoint.dir"
+
+_application_folders: dict[tuple[str, str], str] = {}
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The session's checkpoint folder. Only a local session may do without the setting."""
+    context = spark.sparkContext
+    configured = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
+    if configured:
+        return configured
+    if context.master != "local" and not context.master.startswith("local["):
+        raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that all executors can reach")
+    return Path(tempfile.gettempdir()).as_uri()
+
+
+def scratch_path(spark: SparkSession, purpose: str) -> str:
+    """An unused path in the shared folder. What is written there lasts until Spark exits."""
+    place = spark.sparkContext.applicationId, shared_folder(spark)
+    if place not in _application_folders:
+        _application_folders[place] = OwnFolder(spark, place[1], "shiftpay").keep_until_exit()
+    return f"{_application_folders[place]}/{purpose}-{uuid4().hex}"
+
+
+def save(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
+    """Write rows as a new Parquet table and read them back. An existing path is an error."""
+    rows.write.parquet(path, partitionBy=partition_by)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+    """Write rows to a scratch table and read them back.
+
+    That cuts the lineage, lets several readers share one computation and tells the optimizer
+    the true size.
+    """
+    return save(rows, scratch_path(rows.sparkSession, "table"), partition_by)
+
+
+def materialize_with(
+    rows: DataFrame, partition_by: str | None = None, **aggregates: str
+) -> tuple[DataFrame, dict[str, Any]]:
+    """``materialize``, and work out aggregates over all rows in the same pass."""
+    observation = Observation()
+    stored = materialize(rows.observe(observation, *named(**aggregates)), partition_by)
+    return stored, observation.get
