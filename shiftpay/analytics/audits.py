@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shiftpay.functions.clock import MINUTE, QUARTER, timestamp, whole
-from shiftpay.functions.pay_rules import BANDS, PIECES, Bands, cents, day_pay, exact, rounded
-from shiftpay.operators.bands import cut_pieces, person_days, split_bands
+from shiftpay.functions.pay_rules import BANDS, Bands, cents, day_pay, exact, pieces, rounded
+from shiftpay.operators.bands import person_days, split_bands
 from shiftpay.operators.frames import extend, join_on, summarize, sums
 from shiftpay.operators.intervals import overlaps
 from shiftpay.operators.shifts import (
@@ -66,9 +66,9 @@ def overlapping_shifts(shifts: DataFrame) -> DataFrame:
 def truncation_loss(shifts: DataFrame, policy: PayPolicy = STANDARD) -> DataFrame:
     """The person-months that lose minutes because each piece is rounded down to quarters."""
     length = "end_us - start_us"
-    lost = whole(f"{length} - {PIECES.total} * {QUARTER}L", MINUTE)
+    lost = whole(f"{length} - {pieces(policy).total} * {QUARTER}L", MINUTE)
     months = summarize(
-        extend(assign_pay_month(cut_pieces(shifts, policy.on_the_clock)), lost=lost),
+        extend(assign_pay_month(shifts), lost=lost),
         PERSON_MONTH,
         shifts="count(*)",
         worked_minutes=f"sum({whole(length, MINUTE)})",

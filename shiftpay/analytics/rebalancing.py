@@ -14,7 +14,7 @@ from shiftpay.operators.frames import extend, summarize, sums
 from shiftpay.operators.groups import Groups, number_rows, per_group
 from shiftpay.operators.roster import valid_plans
 from shiftpay.operators.shifts import PERSON_DAY
-from shiftpay.operators.skew import lookup_join
+from shiftpay.operators.skew import lookup_join, shuffle_partitions
 from shiftpay.policy import STANDARD, PayPolicy
 from shiftpay.sources.scratch import materialize
 
@@ -45,13 +45,14 @@ def propose_handovers(
     planned = valid_plans(plans, *PERSON_DAY, "site_id", "start_us", "end_us")
     nights = f"datediff({date_of('end_us - 1')}, work_date)"
     roster = materialize(extend(split_bands(planned, policy), nights=nights))
-    offers = materialize(per_group(roster, PERSON_DAY, partial(_offers, policy=policy)))
+    options = materialize(per_group(roster, PERSON_DAY, partial(_options, policy=policy)))
+    offers = options.where("overtime_saved > 0 AND pay_saved > 0")
 
-    busy, matches = _days_reached(roster, "person_id"), []
+    busy, matches = _commitments(roster, "person_id"), []
     for nights, dates in _WAVES:
         wave = offers.where(f"nights = {nights} AND {dates}")
         matches.append(materialize(_match(wave, _free_colleagues(wave, employees, busy, nights))))
-        busy = busy.union(_days_reached(matches[-1], "colleague_id"))
+        busy = busy.union(_commitments(matches[-1], "colleague_id"))
 
     accepted = reduce(DataFrame.unionByName, matches)
     return per_group(accepted, PERSON_DAY, partial(_with_savings, policy=policy)).selectExpr(
@@ -66,10 +67,10 @@ def propose_handovers(
     )
 
 
-def _offers(roster: DataFrame, days: Groups, policy: PayPolicy) -> DataFrame:
+def _options(roster: DataFrame, days: Groups, policy: PayPolicy) -> DataFrame:
     totals = days.totals(roster, **sums(_WHOLE_DAY, BANDS))
     movable = totals.where(f"{_WHOLE_DAY.total} > {policy.regular_q} AND site_id IS NOT NULL")
-    return _with_savings(movable, days, policy).where("overtime_saved > 0 AND pay_saved > 0")
+    return _with_savings(movable, days, policy)
 
 
 def _with_savings(shifts: DataFrame, days: Groups, policy: PayPolicy) -> DataFrame:
@@ -87,25 +88,32 @@ def _with_savings(shifts: DataFrame, days: Groups, policy: PayPolicy) -> DataFra
     ).drop(*gone)
 
 
-def _days_reached(shifts: DataFrame, worker: str) -> DataFrame:
-    dates = "explode(sequence(unix_date(work_date), unix_date(work_date) + nights))"
-    return shifts.selectExpr(f"{worker} AS colleague_id", f"{dates} AS day_number")
+def _commitments(shifts: DataFrame, worker: str) -> DataFrame:
+    return shifts.selectExpr(f"{worker} AS colleague_id", "work_date", "nights")
 
 
 def _free_colleagues(
     offers: DataFrame, employees: DataFrame, busy: DataFrame, nights: int
 ) -> DataFrame:
-    """The employees who could start a shift of so many nights on a date with offers."""
-    dates = summarize(offers, ["site_id"], dates="collect_set(work_date)")
+    """The employees who could start a shift of so many nights on a date with offers.
+
+    Both lists of dates are bounded by the calendar, and are compared before they are spelled out.
+    """
+    wanted = summarize(offers, ["site_id"], wanted="collect_set(work_date)")
+    blocked = summarize(
+        extend(busy, days_on=f"explode(sequence(-{nights}, nights))"),
+        ["colleague_id"],
+        blocked="collect_set(date_add(work_date, days_on))",
+    )
     staff = employees.selectExpr("person_id AS colleague_id", "site_id", "hired_on", "left_on")
-    employed = extend(
-        lookup_join(staff, dates, ["site_id"], "inner"), work_date="explode(dates)"
-    ).where("work_date BETWEEN coalesce(hired_on, work_date) AND coalesce(left_on, work_date)")
-    blocked = extend(busy, start=f"explode(sequence(day_number - {nights}, day_number))").selectExpr(
-        "colleague_id", "date_from_unix_date(start) AS work_date"
+    calendars = (
+        lookup_join(staff, wanted, ["site_id"], "inner")
+        .repartition(shuffle_partitions(staff), "colleague_id")
+        .join(blocked, "colleague_id", "left")
     )
-    free = employed.join(blocked, ["colleague_id", "work_date"], "anti")
-    return free.select(*_SITE_DAY, "colleague_id")
+    free = extend(calendars, work_date="explode(array_except(wanted, coalesce(blocked, array())))")
+    employed = "work_date BETWEEN coalesce(hired_on, work_date) AND coalesce(left_on, work_date)"
+    return free.where(employed).select(*_SITE_DAY, "colleague_id")
 
 
 def _match(offers: DataFrame, colleagues: DataFrame) -> DataFrame:

@@ -28,8 +28,7 @@ def reconcile_punches(
         *_BADGE_WEEK, "entry_id", "stack(2, true, start_us, false, end_us) AS (is_in, at_us)"
     )
     candidates = _by_week(punches, tolerance)
-    everything = claims.select(*_BADGE_WEEK).union(candidates.select(*_BADGE_WEEK))
-    hot = HotKeys.find(everything, _BADGE_WEEK)
+    hot = HotKeys.find(claims, _BADGE_WEEK) | HotKeys.find(candidates, _BADGE_WEEK)
     if hot:
         ordinary = candidates.where(f"NOT {hot.test}")
         candidates = ordinary.unionByName(_thin_out(candidates.where(hot.test)))

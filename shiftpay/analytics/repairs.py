@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from shiftpay.functions import clock, fields
 from shiftpay.functions.fields import HEADINGS, real_date
-from shiftpay.operators.frames import extend
+from shiftpay.operators.frames import extend, extend_once
 from shiftpay.operators.shifts import unreadable_rows
 
 # Groups: hour, two-digit minute, one-digit minute, and the "a" or "p" of a 12-hour clock.
@@ -31,7 +31,9 @@ def propose_repairs(timesheet: DataFrame, max_delay_days: int = 70) -> DataFrame
     A date that can be read in several ways takes the one nearest to the day of receipt. One that
     cannot be read at all is guessed as the last day on which the shift was over when it arrived.
     """
-    rows = _read_date(_read_time(_read_time(unreadable_rows(timesheet), "start"), "end"))
+    # Few rows are unreadable. Gathering them keeps the heavy formulas out of the scan's code.
+    unreadable = unreadable_rows(timesheet).hint("rebalance", "entry_id")
+    rows = _read_date(_read_time(_read_time(unreadable, "start"), "end"))
     length = f"pmod(end_minute - start_minute - 1, {_MINUTES_PER_DAY}) + 1"
     ends_after = f"(start_minute % {_MINUTES_PER_DAY} + {length}) * {clock.MINUTE}L"
     from_receipt = clock.date_of(f"{clock.micros('received_at')} - {ends_after}")
@@ -55,14 +57,14 @@ def propose_repairs(timesheet: DataFrame, max_delay_days: int = 70) -> DataFrame
         f"{_typed_time('end_minute')} AS proposed_end",
         f"concat_ws(',', {raised}) AS doubts",
     )
-    return extend(proposals, status=_STATUS)
+    return proposals.selectExpr("* EXCEPT (doubts)", f"{_STATUS} AS status", "doubts")
 
 
 def _read_time(rows: DataFrame, side: str) -> DataFrame:
     """Add ``<side>_minute``, which is past 1440 for times like 25:00, and ``<side>_guessed``."""
     text = _plain(f"{side}_time")
     hour, minute, short_minute, half = (_group(text, _TIME, number) for number in range(1, 5))
-    parts = extend(
+    parts = extend_once(
         rows,
         hour=f"int({hour})",
         minute=f"int(coalesce({minute}, {short_minute}, '0'))",
@@ -81,7 +83,7 @@ def _read_time(rows: DataFrame, side: str) -> DataFrame:
 def _read_date(rows: DataFrame) -> DataFrame:
     """Add ``written_date``. A date that is readable as it stands is never read differently."""
     text = _plain("shift_date")
-    parts = extend(rows, text=text, **{f"part{n}": _group(text, _DATE, n) for n in (1, 2, 3)})
+    parts = extend_once(rows, text=text, **{f"part{n}": _group(text, _DATE, n) for n in (1, 2, 3)})
     years = """CASE length(part3)
         WHEN 4 THEN array(int(part3))
         WHEN 2 THEN array(int(year(received_at) div 100 * 100 + int(part3)))

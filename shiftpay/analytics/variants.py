@@ -76,7 +76,7 @@ def local_time_wages(
     """
     zoned = lookup_join(shifts, sites.select("site_id", "time_zone"), ["site_id"])
     elapsed = cut_pieces(zoned, policy, zone=f"coalesce(time_zone, '{policy.timezone}')")
-    on_the_clock = pay_rules.pieces(policy.on_the_clock)
+    on_the_clock = pay_rules.pieces(policy)
     changed = " OR ".join(f"{a} != {b}" for a, b in zip(PIECES, on_the_clock, strict=True))
     days = summarize(
         elapsed,

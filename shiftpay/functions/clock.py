@@ -25,6 +25,14 @@ def timestamp(us: str) -> str:
     return f"({_EPOCH} + ({us}) * {_TICK})"
 
 
+def instant(us: str, zone: str) -> str:
+    """The UTC reading at which a zone's clocks show a reading.
+
+    One that a clock change skips or repeats takes the offset in force before the change.
+    """
+    return f"unix_micros(to_utc_timestamp(timestamp_micros({us}), {zone}))"
+
+
 def whole(duration: str, unit: int) -> str:
     """The number of whole units in a duration, cut towards zero."""
     return f"(({duration}) div {unit}L)"

@@ -25,7 +25,7 @@ def header(content: str) -> str:
 def header_number(content: str) -> str:
     """The line number of the header, counted from 1."""
     preamble = f"regexp_extract({content}, r'{_PREAMBLE}', 0)"
-    return rf"coalesce(regexp_count({preamble}, r'\n') + 1, 1)"
+    return rf"(regexp_count({preamble}, r'\n') + 1)"
 
 
 def raw_fields(line: str) -> str:

@@ -11,6 +11,10 @@ from typing import NamedTuple
 from shiftpay.functions.clock import HOUR, QUARTER, midnight, whole
 from shiftpay.policy import Policy
 
+# The beginning of the row's work date, and the shift's two ends in microseconds after it.
+MIDNIGHT = midnight("work_date")
+START, END = f"(start_us - {MIDNIGHT})", f"(end_us - {MIDNIGHT})"
+
 MILLIONTHS_PER_CENT = 10_000
 _MILLIONTHS_PER_QUARTER_RATE = 250_000
 
@@ -83,37 +87,21 @@ HOURS = Hours()
 
 
 def marks(policy: Policy) -> Marks:
-    """The four marks of the row's ``work_date``."""
+    """The marks in microseconds after the work date's midnight."""
     limits = (policy.day_start_hour, policy.day_end_hour)
-    hours_on = [f"({offset} + {limit})" for offset in (0, 24) for limit in limits]
-    return Marks(*(f"({midnight('work_date')} + {hour} * {HOUR}L)" for hour in hours_on))
-
-
-def zone_of(policy: Policy) -> str | None:
-    """The policy's time zone as an expression, or None where clocks never change."""
-    return None if policy.timezone == "UTC" else f"'{policy.timezone}'"
+    return Marks(*(f"(({day} + {limit}) * {HOUR}L)" for day in (0, 24) for limit in limits))
 
 
-def quarters_between(start_us: str, end_us: str, zone: str | None = None) -> str:
-    """Whole quarters that elapse between two clock readings in a zone, and at least 0.
-
-    A reading that a clock change skips or repeats takes the offset in force before it.
-    """
-    if zone is None:
-        return whole(f"greatest({end_us} - {start_us}, 0)", QUARTER)
-    start, end = (
-        f"unix_micros(to_utc_timestamp(timestamp_micros({reading}), {zone}))"
-        for reading in (start_us, end_us)
-    )
-    return f"if({end_us} > {start_us}, {quarters_between(start, end)}, 0)"
+def quarters_between(start: str, end: str) -> str:
+    """The whole quarters from one time in microseconds to another, and at least 0."""
+    return whole(f"greatest({end} - {start}, 0)", QUARTER)
 
 
-def pieces(policy: Policy, zone: str | None = None) -> Pieces:
-    """Cut the row's shift at the marks; each piece is rounded down on its own."""
-    starts = ["start_us", *(f"greatest(start_us, {mark})" for mark in marks(policy))]
-    ends = [*(f"least(end_us, {mark})" for mark in marks(policy)), "end_us"]
-    zone = zone or zone_of(policy)
-    return Pieces(*(quarters_between(*span, zone) for span in zip(starts, ends, strict=True)))
+def pieces(policy: Policy) -> Pieces:
+    """Cut the row's shift at the marks, by the clock. Each piece is rounded down on its own."""
+    starts = [START, *(f"greatest({START}, {mark})" for mark in marks(policy))]
+    ends = [*(f"least({END}, {mark})" for mark in marks(policy)), END]
+    return Pieces(*map(quarters_between, starts, ends))
 
 
 def bands(cut: Pieces, policy: Policy) -> Bands:
@@ -122,7 +110,7 @@ def bands(cut: Pieces, policy: Policy) -> Bands:
     The night counts before the day if the shift begins with it and runs on into the morning.
     """
     limits = marks(policy)
-    night_first = f"start_us >= {limits.day_end} AND end_us > {limits.next_day_start}"
+    night_first = f"{START} >= {limits.day_end} AND {END} > {limits.next_day_start}"
     daytime = [cut.first_day_q, cut.second_day_q, *([] if policy.corrected else [cut.late_q])]
     return Bands(
         evening_before_q=f"if({night_first}, {cut.night_q}, {cut.early_q})",

@@ -10,14 +10,17 @@ from shiftpay.sources.scratch import materialize
 from shiftpay.sources.store import Batch, Store, Table
 from shiftpay.sources.tables import SCHEMAS, TEXT_SCHEMA
 
+_ENTRY_SCHEMA = f"{TEXT_SCHEMA}, site_id bigint"
+
 # A deleted entry keeps its row, so that an older upsert that arrives later cannot bring it back.
+# ``replaced`` is the entry as it stood before its latest change, if it existed.
 ENTRIES = Table(
     "entries",
-    f"""entry_id bigint, {TEXT_SCHEMA}, site_id bigint, change_id bigint, change_kind string,
-    changed_at timestamp_ntz""",
+    f"""entry_id bigint, {_ENTRY_SCHEMA}, change_id bigint, change_kind string,
+    changed_at timestamp_ntz, replaced struct<{_ENTRY_SCHEMA}>""",
     key=("entry_id",),
 )
-UNKNOWN_CHANGES = Table("unknown_changes", SCHEMAS["timesheet_changes"], key=("change_id",))
+UNKNOWN_CHANGES = Table("unknown_changes", SCHEMAS["timesheet_changes"])
 
 
 class StoredTimesheet:
@@ -43,6 +46,7 @@ class StoredTimesheet:
             change_id="bigint(null)",
             change_kind="'upsert'",
             changed_at="cast(null AS timestamp_ntz)",
+            replaced=f"cast(null AS struct<{_ENTRY_SCHEMA}>)",
         )
         batch.replace(ENTRIES, unchanged)
 
@@ -56,18 +60,17 @@ class StoredTimesheet:
 
         Returns the entries that came into force with ``sign`` 1, and those that left with -1.
         """
-        batch.upsert(UNKNOWN_CHANGES, changes.where(f"NOT {KNOWN_KIND}").distinct())
+        batch.append(UNKNOWN_CHANGES, changes.where(f"NOT {KNOWN_KIND}"))
         winners = materialize(latest_changes(changes))
-        stored = self._store.read(ENTRIES, matching=winners.select("entry_id"))
-        compared = winners.join(stored.selectExpr("entry_id", "struct(*) AS old"), "entry_id", "left")
-        is_newer = "(changed_at, change_id) > (old.changed_at, old.change_id)"
-        applied = materialize(compared.where(f"old.change_id IS NULL OR {is_newer}"))
-        batch.upsert(ENTRIES, applied)
-        came, left = (
-            rows.where("change_kind = 'upsert'").selectExpr(*ENTRY_COLUMNS, f"{sign} AS sign")
-            for rows, sign in ((applied, 1), (applied.select("old.*"), -1))
+        stored = self._store.read(ENTRIES, matching=winners.select("entry_id")).selectExpr(
+            "entry_id",
+            "struct(changed_at, change_id) AS version",
+            f"if(change_kind = 'upsert', struct({', '.join(ENTRY_COLUMNS)}), null) AS replaced",
         )
-        return came.union(left)
+        is_newer = "version.change_id IS NULL OR struct(changed_at, change_id) > version"
+        applied = batch.upsert(ENTRIES, winners.join(stored, "entry_id", "left").where(is_newer))
+        came = applied.where("change_kind = 'upsert'").selectExpr(*ENTRY_COLUMNS, "1 AS sign")
+        return came.union(applied.where("replaced IS NOT NULL").selectExpr("replaced.*", "-1"))
 
     def entries(self) -> DataFrame:
         """The remaining entries as given, each with the ``change_id`` that set it, if any."""
@@ -76,4 +79,4 @@ class StoredTimesheet:
 
     def unknown_changes(self) -> DataFrame:
         """The changes that were set aside, each once."""
-        return self._store.read(UNKNOWN_CHANGES)
+        return self._store.read(UNKNOWN_CHANGES).distinct()

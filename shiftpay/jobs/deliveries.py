@@ -5,11 +5,12 @@ from __future__ import annotations
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shiftpay.operators.frames import extend, summarize
-from shiftpay.operators.shifts import readable, with_timestamps
+from shiftpay.operators.shifts import with_timestamps
 from shiftpay.operators.skew import lookup_join
-from shiftpay.sources.scratch import materialize, materialize_with
+from shiftpay.sources.scratch import materialize_with
 from shiftpay.sources.store import Batch, Store, Table
 from shiftpay.sources.tables import PERSON_SCHEMA
 from shiftpay.sources.timesheet_csv import REJECTED, USABLE, check_lines, file_lines
@@ -47,34 +48,28 @@ class Deliveries:
     def load(self, files: DataFrame) -> None:
         """Load the files that have not been loaded before."""
         with self._store.batch() as batch:
-            self.load_in(batch, files)
+            self._take_in(batch, files)
 
     def load_in(self, batch: Batch, files: DataFrame) -> Turnover:
-        """``load`` as part of a larger batch."""
-        earlier = self._store.read(LOADED)
-        new_files = files.join(earlier.select("file_id"), "file_id", "anti")
-        lines = materialize(check_lines(file_lines(new_files)))
-        arrivals = batch.append(LOADED, lines.where("is_header"))
-        batch.append(QUARANTINE, lines.where(REJECTED))
-
+        """``load`` as part of a larger batch that needs to know what changed."""
+        written = self._take_in(batch, files)
         changes, replaced = materialize_with(
-            _succession(earlier, arrivals), first="min(old_id)", last="max(old_id)"
+            _succession(self._store.read(LOADED), written[LOADED]),
+            first="min(old_id)",
+            last="max(old_id)",
         )
-        winners = changes.selectExpr("new_id AS file_id")
-        shifts = lookup_join(readable(lines), winners, ["file_id"], "semi")
-        # The range lets Parquet statistics skip the stored files that cannot be affected.
-        in_range = "false" if replaced["first"] is None else "file_id BETWEEN {first} AND {last}"
-        stored = self._store.read(SHIFTS).where(in_range.format(**replaced))
+        # The range lets Parquet statistics skip the stored rows that cannot be affected.
+        in_range = F.col("file_id").between(replaced["first"], replaced["last"])
         return Turnover(
-            added=batch.append(SHIFTS, with_timestamps(shifts)),
-            removed=lookup_join(stored, changes.selectExpr("old_id AS file_id"), ["file_id"], "semi"),
+            added=_of_files(written[SHIFTS], changes.select("new_id")),
+            removed=_of_files(self._store.read(SHIFTS).where(in_range), changes.select("old_id")),
         )
 
     def shifts(self) -> DataFrame:
         """The shift table: every readable line of every current delivery."""
         usable = self._store.read(LOADED).where(USABLE)
         current = summarize(usable, ["file_name"], file_id=_latest("true")).select("file_id")
-        return lookup_join(self._store.read(SHIFTS), current, ["file_id"], "semi")
+        return _of_files(self._store.read(SHIFTS), current)
 
     def quarantine(self) -> DataFrame:
         """The unreadable lines and unusable files of all deliveries."""
@@ -85,6 +80,17 @@ class Deliveries:
         with self._store.batch() as batch:
             batch.replace(SHIFTS, self.shifts())
 
+    def _take_in(self, batch: Batch, files: DataFrame) -> dict[Table, DataFrame]:
+        new_files = files.join(self._store.read(LOADED).select("file_id"), "file_id", "anti")
+        return batch.distribute(
+            with_timestamps(check_lines(file_lines(new_files))),
+            {LOADED: "is_header", SHIFTS: "reason IS NULL", QUARANTINE: REJECTED},
+        )
+
+
+def _of_files(shifts: DataFrame, file_ids: DataFrame) -> DataFrame:
+    return lookup_join(shifts, file_ids.toDF("file_id").dropna(), ["file_id"], "semi")
+
 
 def _succession(earlier: DataFrame, arrivals: DataFrame) -> DataFrame:
     """``old_id`` and ``new_id`` for each file name whose current delivery changes."""

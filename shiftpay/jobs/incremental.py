@@ -61,10 +61,8 @@ class IncrementalLedger:
 
     def _apply(self, entries: DataFrame, load: date, months: list[date]) -> None:
         days = ledger.reprice(
-            self._store,
-            LEDGER,
+            self._store.versions(LEDGER, months),
             entries,
-            months,
             self._policy,
             first_load=f"least(min(first_load), DATE '{load}')",
             last_load=f"greatest(max(last_load), DATE '{load}')",

@@ -7,8 +7,7 @@ replaces, from which totals further up are corrected without reading the other d
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
-from datetime import date
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
@@ -19,9 +18,9 @@ from shiftpay.operators.frames import extend, summarize
 from shiftpay.operators.pay import PAY_COLUMNS, pay_columns
 from shiftpay.operators.report import wage_columns
 from shiftpay.operators.shifts import PERSON_DAY, PERSON_MONTH
+from shiftpay.operators.skew import narrow_to
 from shiftpay.policy import PayPolicy
-from shiftpay.sources.scratch import materialize_with
-from shiftpay.sources.store import BATCH, DELETED, Batch, Store, Table
+from shiftpay.sources.store import BATCH, DELETED, Batch, Table
 from shiftpay.sources.tables import PERSON_SCHEMA, WAGE_SCHEMA
 
 PREVIOUS_BANDS = Bands.prefixed("previous")
@@ -59,20 +58,13 @@ def postings(shifts: DataFrame, policy: PayPolicy, sign: str = "1", *keep: str)
 
 def post(batch: Batch, entries: DataFrame, policy: PayPolicy) -> DataFrame:
     """Apply ``postings`` to the ledger and return the rows of the days that they touched."""
-    entries, touched = materialize_with(entries, months="collect_set(pay_month)")
-    return batch.upsert(LEDGER, reprice(batch.store, LEDGER, entries, touched["months"], policy))
+    entries, stored = batch.store.stage(LEDGER, entries)
+    return batch.upsert(LEDGER, reprice(stored, entries, policy))
 
 
-def reprice(
-    store: Store,
-    ledger: Table,
-    entries: DataFrame,
-    months: Collection[date],
-    policy: PayPolicy,
-    **aggregates: str,
-) -> DataFrame:
-    """The new ledger rows for postings in the given months. A day without shifts is deleted."""
-    days = _accumulate(store, ledger, entries, _COUNTS, months, **aggregates)
+def reprice(stored: DataFrame, entries: DataFrame, policy: PayPolicy, **aggregates: str) -> DataFrame:
+    """The ledger rows that postings make of the stored versions. An emptied day is deleted."""
+    days = _accumulate(stored, entries, LEDGER.key, _COUNTS, **aggregates)
     return extend(days, **pay_columns(day_pay(policy)))
 
 
@@ -89,24 +81,24 @@ def wage_changes(days: DataFrame, policy: PayPolicy) -> DataFrame:
 
 def update_wages(batch: Batch, totals: Table, changes: DataFrame, counts: Sequence[str]) -> None:
     """Add ``wage_changes`` to a table of wage totals; a row goes when its first count is 0."""
-    rows = _accumulate(batch.store, totals, changes, [*counts, *_EARNED])
+    rows = _accumulate(batch.store.versions(totals), changes, totals.key, [*counts, *_EARNED])
     batch.upsert(totals, extend(rows, **wage_columns(_EARNED)))
 
 
 def _accumulate(
-    store: Store,
-    table: Table,
+    stored: DataFrame,
     changes: DataFrame,
+    key: Sequence[str],
     measures: Sequence[str],
-    partitions: Collection[date] | None = None,
     **aggregates: str,
 ) -> DataFrame:
-    """Add changes to the stored ``measures`` of their keys, in one shuffle and without a join."""
-    stored = store.versions(table, changes.select(*table.key), partitions)
-    rows = stored.unionByName(changes.select(*table.key, *measures), allowMissingColumns=True)
+    """Add changes to the latest stored ``measures`` of their keys, in a single shuffle."""
+    rows = narrow_to(stored, changes, key).unionByName(
+        changes.selectExpr(*key, *measures), allowMissingColumns=True
+    )
     for name in measures:
         previous = f"coalesce(max_by({name}, {BATCH}), 0)"
         aggregates[f"previous_{name}"] = previous
         aggregates[name] = f"{previous} + sum(if({BATCH} IS NULL, coalesce({name}, 0), 0))"
-    merged = summarize(rows, table.key, touched=f"any({BATCH} IS NULL)", **aggregates)
+    merged = summarize(rows, key, touched=f"any({BATCH} IS NULL)", **aggregates)
     return extend(merged.where("touched"), **{DELETED: f"{measures[0]} = 0"})

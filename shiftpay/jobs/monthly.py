@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from shiftpay.operators.frames import named
+from shiftpay.operators.frames import observe
 from shiftpay.operators.report import WAGE_COLUMNS, monthly_wages
 from shiftpay.operators.shifts import PERSON_MONTH, assign_pay_month
 from shiftpay.policy import STANDARD, PayPolicy
@@ -32,11 +32,9 @@ class MonthlyPayroll:
         if month is not None:
             month = month.replace(day=1)
             shifts = assign_pay_month(shifts).where(f"pay_month = DATE '{month}'")
-        wages = monthly_wages(shifts, self._policy)
-        written = Observation()
-        wages.observe(written, *named(rows="count(*)")).write.option(
-            "partitionOverwriteMode", "dynamic"
-        ).parquet(self._path, mode="overwrite", partitionBy="pay_month")
+        wages, written = observe(monthly_wages(shifts, self._policy), rows="count(*)")
+        writer = wages.write.option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self._path, mode="overwrite", partitionBy="pay_month")
         if month in self.months() and not written.get["rows"]:
             raise ValueError(f"no shifts for {month:%Y-%m}; the stored month was left as it is")
 

@@ -16,6 +16,7 @@ from shiftpay.functions.clock import HOUR, QUARTER, is_weekend, micros, minute_o
 from shiftpay.operators.frames import extend, summarize
 from shiftpay.operators.groups import Groups, per_group
 from shiftpay.operators.shifts import PERSON_DAY
+from shiftpay.sources.scratch import materialize
 
 _OWN_SIGNALS = {
     **{f"over_{h}_hours": f"end_us - start_us > {h * HOUR}L" for h in (4, 9, 10, 12, 14, 16)},
@@ -48,8 +49,8 @@ def train(shifts: DataFrame, reviews: DataFrame) -> LogisticRegressionModel:
     """Learn from the shifts that have a verdict. Without any, every risk is one half."""
     labelled = _with_signals(shifts).join(verdicts(reviews), "entry_id")
     counts = summarize(labelled, ["signals", "rejected"], weight="double(count(*))")
-    prior = shifts.sparkSession.range(2).selectExpr("0 AS signals", "id = 1", "0.5D")
-    examples = extend(_with_features(counts.union(prior)), label="double(rejected)")
+    prior = shifts.sparkSession.range(2, numPartitions=1).selectExpr("0 AS signals", "id = 1", "0.5D")
+    examples = extend(_with_features(materialize(counts.union(prior))), label="double(rejected)")
     learner = LogisticRegression(weightCol="weight", regParam=1e-3, maxIter=25, tol=1e-4)
     return learner.fit(examples)
 

@@ -41,7 +41,8 @@ def cluster_profiles(profiles: DataFrame, clusters: int = 6, seed: int = 1) -> D
     if not seen["persons"]:
         return extend(stored, cluster_id="0")
     points = stored.select(array_to_vector(F.array(*SHARES)).alias("features"))
-    model = KMeans(k=clusters, seed=seed, maxIter=20, tol=1e-3).fit(points)
+    # The block solver fails when there are fewer distinct points than clusters.
+    model = KMeans(k=clusters, seed=seed, maxIter=20, tol=1e-3, solver="row").fit(points)
     distances = ", ".join(
         " + ".join(f"pow({name} - {at!r}D, 2)" for name, at in zip(SHARES, centre, strict=True))
         for centre in sorted(centre.tolist() for centre in model.clusterCenters())

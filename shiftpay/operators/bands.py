@@ -3,12 +3,21 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import pairwise, starmap
 
 from pyspark.sql import DataFrame
 
 from shiftpay.functions import clock, pay_rules
-from shiftpay.functions.pay_rules import BANDS
-from shiftpay.operators.frames import extend, null_unless_filled, summarize, sums
+from shiftpay.functions.pay_rules import (
+    BANDS,
+    END,
+    MIDNIGHT,
+    PIECES,
+    START,
+    Pieces,
+    quarters_between,
+)
+from shiftpay.operators.frames import extend, extend_once, null_unless_filled, summarize, sums
 from shiftpay.operators.shifts import PERSON
 from shiftpay.policy import STANDARD, Policy
 
@@ -17,13 +26,14 @@ _ENDS = ("start_us", "end_us")
 
 def band_boundaries(shifts: DataFrame, policy: Policy = STANDARD) -> DataFrame:
     """Add the timestamps at which daytime starts and ends, on the work date and the next."""
-    marks = pay_rules.marks(policy)._asdict()
-    return extend(shifts, **{name: clock.timestamp(mark) for name, mark in marks.items()})
+    marks = pay_rules.marks(policy)._asdict().items()
+    return extend(shifts, **{name: clock.timestamp(f"{MIDNIGHT} + {at}") for name, at in marks})
 
 
 def shift_quarters(shifts: DataFrame, policy: Policy = STANDARD) -> DataFrame:
     """Add ``shift_q``, the shift's length in whole quarters."""
-    length = pay_rules.quarters_between(*_ENDS, pay_rules.zone_of(policy))
+    zone = _zone_of(policy)
+    length = quarters_between(*(clock.instant(end, zone) if zone else end for end in _ENDS))
     return extend(shifts, **null_unless_filled(_ENDS, {"shift_q": length}))
 
 
@@ -34,20 +44,35 @@ def classify_shift(shifts: DataFrame, policy: Policy = STANDARD) -> DataFrame:
     crosses no mark, one or two; ending on a mark does not cross it.
     """
     marks = pay_rules.marks(policy)
-    passed = " + ".join(f"int({mark} <= start_us)" for mark in marks)
-    crossed = " + ".join(f"int(start_us < {mark} AND {mark} < end_us)" for mark in marks)
+    passed = " + ".join(f"int({mark} <= {START})" for mark in marks)
+    crossed = " + ".join(f"int({START} < {mark} AND {mark} < {END})" for mark in marks)
     return extend(shifts, shift_case=f"3 * ({passed}) + {crossed} + 1")
 
 
 def cut_pieces(shifts: DataFrame, policy: Policy = STANDARD, zone: str | None = None) -> DataFrame:
-    """Add the five columns of ``Pieces``; ``zone`` is an expression for a zone per row."""
-    return extend(shifts, **null_unless_filled(_ENDS, pay_rules.pieces(policy, zone)._asdict()))
+    """Add the five columns of ``Pieces``, as the time that elapsed between the clock readings.
+
+    ``zone`` is an expression for a time zone per row, to be used instead of the policy's.
+    """
+    zone = zone or _zone_of(policy)
+    if zone is None:
+        return extend_once(shifts, **null_unless_filled(_ENDS, pay_rules.pieces(policy)._asdict()))
+    inside = {
+        f"_{name}": f"""CASE WHEN {mark} <= {START} THEN _from WHEN {mark} >= {END} THEN _to
+            ELSE {clock.instant(f"{MIDNIGHT} + {mark}", zone)} END"""
+        for name, mark in pay_rules.marks(policy)._asdict().items()
+    }
+    start, end = (clock.instant(reading, zone) for reading in _ENDS)
+    cuts = ["_from", *inside, "_to"]
+    pieces = Pieces(*starmap(quarters_between, pairwise(cuts)))
+    in_utc = extend_once(extend_once(shifts, _from=start, _to=end), **inside)
+    return extend_once(in_utc, **null_unless_filled(_ENDS, pieces._asdict())).drop(*cuts)
 
 
 def split_bands(shifts: DataFrame, policy: Policy = STANDARD) -> DataFrame:
     """Add the shift's daytime quarters and its evening quarters before and after the day."""
-    bands = pay_rules.bands(pay_rules.pieces(policy), policy)
-    return extend(shifts, **null_unless_filled(_ENDS, bands._asdict()))
+    bands = pay_rules.bands(PIECES, policy)
+    return extend(cut_pieces(shifts, policy), **bands._asdict()).drop(*PIECES)
 
 
 def daily_bands(banded: DataFrame, by: Sequence[str] = PERSON, **aggregates: str) -> DataFrame:
@@ -64,3 +89,8 @@ def person_days(
 ) -> DataFrame:
     """``split_bands`` followed by ``daily_bands``: all that is needed to price a day."""
     return daily_bands(split_bands(shifts, policy), by)
+
+
+def _zone_of(policy: Policy) -> str | None:
+    """The policy's time zone as an expression, or None where clocks never change."""
+    return None if policy.timezone == "UTC" else f"'{policy.timezone}'"

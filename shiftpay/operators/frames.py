@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 Expression = str | Column
@@ -15,6 +15,16 @@ def extend(rows: DataFrame, /, **columns: Expression) -> DataFrame:
     return rows.withColumns({name: _column(value) for name, value in columns.items()})
 
 
+def extend_once(rows: DataFrame, /, **columns: str) -> DataFrame:
+    """Add costly columns through a one-row generator, which the optimizer does not look into.
+
+    A filter on a plain projection is pushed below it and computes the columns a second time.
+    The generator also starts a new method in the generated code; without that, the method can
+    outgrow the 8,000 bytes that the JVM is willing to compile.
+    """
+    return rows.selectExpr("*", f"stack(1, {', '.join(columns.values())}) AS ({', '.join(columns)})")
+
+
 def summarize(rows: DataFrame, by: Sequence[str], /, **aggregates: str) -> DataFrame:
     """One row per value of ``by``, with the named aggregates."""
     return rows.groupBy(*by).agg(*named(**aggregates))
@@ -25,6 +35,12 @@ def named(**expressions: str) -> list[Column]:
     return [F.expr(f"{sql} AS {name}") for name, sql in expressions.items()]
 
 
+def observe(rows: DataFrame, /, **aggregates: str) -> tuple[DataFrame, Observation]:
+    """Have the next action on the rows work out aggregates over all of them on the side."""
+    observation = Observation()
+    return rows.observe(observation, *named(**aggregates)), observation
+
+
 def sums(names: Iterable[str], values: Iterable[str] | None = None) -> dict[str, str]:
     """Aggregates that sum each named column, or each of ``values`` under that name."""
     names = list(names)

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shiftpay.operators.frames import extend, join_on, summarize, sums
-from shiftpay.operators.skew import HotKeys, lookup_join
+from shiftpay.operators.skew import HotKeys, lookup_join, shuffle_partitions
 from shiftpay.sources.scratch import materialize
 
 _SLICE = "_slice"
@@ -64,28 +64,35 @@ class SlicedGroups(Groups):
             summarize(sliced, slices.keys, **sums(carried.values(), values.values())),
             **{name: F.sum(name).over(earlier) for name in carried.values()},
         )
-        local = join_on(slices.running(sliced, order, **values), offsets, slices.keys)
+        local = slices.running(_one_task_each(sliced), order, **values)
         overall = {name: f"{name} + coalesce({before}, 0)" for name, before in carried.items()}
-        return extend(local, **overall).drop(_SLICE, *carried.values())
+        joined = join_on(local, materialize(offsets), slices.keys)
+        return extend(joined, **overall).drop(_SLICE, *carried.values())
 
     def neighbours(self, rows: DataFrame, order: Sequence[str]) -> DataFrame:
         sliced, slices = self._slice(rows, order)
         position, line = f"struct({', '.join(order)})", self._window([_SLICE])
         ends = summarize(sliced, slices.keys, _last=f"max({position})", _first=f"min({position})")
         edges = extend(ends, _last=F.lag("_last").over(line), _first=F.lead("_first").over(line))
+        local = slices.neighbours(_one_task_each(sliced), order)
         return extend(
-            join_on(slices.neighbours(sliced, order), edges, slices.keys),
+            join_on(local, materialize(edges), slices.keys),
             previous="coalesce(previous, _last)",
             following="coalesce(following, _first)",
         ).drop(_SLICE, "_last", "_first")
 
     def _slice(self, rows: DataFrame, order: Order) -> tuple[DataFrame, Groups]:
         # Range limits come from a sample. Storing the rows fixes them for both readers.
-        ranged = rows.repartitionByRange(*self.keys, *order)
+        ranged = rows.repartitionByRange(shuffle_partitions(rows), *self.keys, *order)
         sliced = materialize(ranged.withColumn(_SLICE, F.spark_partition_id()))
         return sliced, Groups([*self.keys, _SLICE])
 
 
+def _one_task_each(sliced: DataFrame) -> DataFrame:
+    """Rows of a hot group compress so well that adaptive execution would merge the slices again."""
+    return sliced.repartitionById(shuffle_partitions(sliced), _SLICE)
+
+
 def per_group(
     rows: DataFrame, keys: Sequence[str], calculate: Callable[[DataFrame, Groups], DataFrame]
 ) -> DataFrame:

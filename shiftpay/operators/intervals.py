@@ -15,6 +15,9 @@ from shiftpay.functions.clock import DAY, MINUTE, ceil_to, floor_to, slots
 from shiftpay.operators.frames import extend, summarize, sums
 from shiftpay.operators.skew import HotKeys, lookup_join
 
+# What an end of a span adds to the running counts of its day.
+_COUNTS = {"opened": "int(step = 1)", "closed": "int(step = -1)", "begun": "int(at_us = start_us)"}
+
 
 def cut_into_slots(spans: DataFrame, unit: int) -> DataFrame:
     """One row per span and hour, day or other slot that it reaches into.
@@ -79,32 +82,45 @@ def overlaps(spans: DataFrame, keys: Sequence[str], span_id: str) -> DataFrame:
     span = [span_id, "start_us", "end_us"]
     parts = cut_into_slots(spans.select(*keys, *span), DAY)
     hot = HotKeys.find(parts, [*keys, "slot_us"])
-    counts = {"opened": "int(step = 1)", "closed": "int(step = -1)", "begun": "int(at_us = start_us)"}
-    ends = span_ends(parts).drop("from_us", "to_us")
-    events = extend(hot.scatter(ends), **{n: f"if({hot.test}, 0, {c})" for n, c in counts.items()})
+    own_counts = {name: f"if({hot.test}, 0, {count})" for name, count in _COUNTS.items()}
+    events = extend(span_ends(_without_loners(hot.scatter(parts), hot)), **own_counts)
     if hot:
-        tally = summarize(
-            ends.where(hot.test), [*hot.keys, "at_us", "step"], **sums(counts, counts.values())
-        )
+        tallies = sums(_COUNTS, _COUNTS.values())
+        tally = summarize(span_ends(parts.where(hot.test)), [*hot.keys, "at_us", "step"], **tallies)
         events = events.unionByName(hot.replicate(tally), allowMissingColumns=True)
 
-    line = Window.partitionBy(*hot.salted_keys).orderBy("at_us", "step")
-    so_far = line.rowsBetween(Window.unboundedPreceding, 0)
-    swept = extend(
-        events,
-        _next_us=F.lead("at_us").over(line),
-        **{name: F.sum(name).over(so_far) for name in counts},
-    )
-    doubled = F.expr("sum(if(opened - closed > 1, _next_us - at_us, 0))")
-    earlier = Window.partitionBy(*hot.salted_keys).orderBy("at_us")
-    swept = extend(swept, _shared=doubled.over(earlier.rangeBetween(Window.unboundedPreceding, -1)))
-
-    # After midnight only spans that begin that day are new; the rest were counted the day before.
-    on_first_day = "if(step = 1, -closed - 1, opened)"
+    # A span meets all that open before it closes, less those closed when it opens, and itself.
+    # After midnight only those that begin on the new day have not been counted yet.
+    met = "if(start_us >= slot_us, if(step = 1, -closed - 1, opened), if(step = 1, 0, begun))"
     by_day = summarize(
-        swept.where("start_us IS NOT NULL"),
+        _sweep(events, hot.salted_keys).where("start_us IS NOT NULL"),
         [*hot.salted_keys, *span],
-        others=f"sum(if(start_us >= slot_us, {on_first_day}, if(step = 1, 0, begun)))",
-        shared_us="sum(-step * coalesce(_shared, 0))",
+        others=f"sum({met})",
+        shared_us="sum(-step * shared_us)",
     )
     return summarize(by_day.where("shared_us > 0"), [*keys, *span], **sums(["others", "shared_us"]))
+
+
+def _without_loners(parts: DataFrame, hot: HotKeys) -> DataFrame:
+    """Most spans overlap nothing. A look at their neighbours spares them the sweep."""
+    line = Window.partitionBy(*hot.salted_keys).orderBy("from_us")
+    compared = extend(
+        parts,
+        _reach=F.max("to_us").over(line.rowsBetween(Window.unboundedPreceding, -1)),
+        _next=F.lead("from_us").over(line),
+    )
+    return compared.where(f"{hot.test} OR _reach > from_us OR _next < to_us")
+
+
+def _sweep(events: DataFrame, day: Sequence[str]) -> DataFrame:
+    """Turn the counts into running ones; ``shared_us`` is the time so far with two spans open."""
+    line = Window.partitionBy(*day).orderBy("at_us", "step")
+    so_far = line.rowsBetween(Window.unboundedPreceding, 0)
+    counted = extend(
+        events,
+        _lasts=F.lead("at_us").over(line) - F.col("at_us"),
+        **{name: F.sum(name).over(so_far) for name in _COUNTS},
+    )
+    shared = F.expr("sum(if(opened - closed > 1, _lasts, 0))")
+    earlier = line.rowsBetween(Window.unboundedPreceding, -1)
+    return extend(counted, shared_us=F.coalesce(shared.over(earlier), F.lit(0)))

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from shiftpay.functions import clock, fields
-from shiftpay.operators.frames import extend
+from shiftpay.operators.frames import extend, extend_once
 
 PERSON = ("person_id", "person_name")
 PERSON_DAY = (*PERSON, "work_date")
@@ -49,14 +49,11 @@ def clean_person(rows: DataFrame) -> DataFrame:
 
 def parse_shift_times(timesheet: DataFrame) -> DataFrame:
     """Put the start and end time on the row's date, and give unreadable rows a ``reason``."""
-    # Filters stop at a generator. Behind a plain projection they would parse every field again.
-    parsed = timesheet.selectExpr(
-        "*",
-        f"""stack(1,
-            {fields.parse_date("trim(shift_date)")},
-            {fields.parse_start("trim(start_time)")},
-            {fields.parse_end("trim(end_time)")}
-        ) AS (_date, _start, _end)""",
+    parsed = extend_once(
+        timesheet,
+        _date=fields.parse_date("trim(shift_date)"),
+        _start=fields.parse_start("trim(start_time)"),
+        _end=fields.parse_end("trim(end_time)"),
     )
     start, end = (
         f"{clock.midnight('_date')} + {fields.after_midnight(time)}" for time in ("_start", "_end")

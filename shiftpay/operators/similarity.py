@@ -17,7 +17,7 @@ from itertools import combinations, product
 from pyspark.sql import DataFrame
 
 from shiftpay.operators.frames import extend
-from shiftpay.operators.skew import lookup_join
+from shiftpay.operators.skew import lookup_join, shuffle_partitions
 from shiftpay.sources.scratch import materialize, materialize_with
 
 MAX_DISTANCE = 2
@@ -40,12 +40,15 @@ def similar_names(wanted: DataFrame, known: DataFrame, crowd: int = 64) -> DataF
     share is refined further; that changes the work, never the result.
     """
     probes, entries = (
-        names.toDF("name").selectExpr("name", "name AS rest", "0L AS signature")
+        names.toDF("name")
+        .repartition(shuffle_partitions(names), "name")
+        .selectExpr("name", "name AS rest", "0L AS signature")
         for names in (wanted, known)
     )
     found = []
     while True:
-        probes, entries = _signatures(probes, _AS_EDITED), _signatures(entries, _AS_WRITTEN)
+        probes = _signatures(probes, _AS_EDITED)
+        entries = materialize(_signatures(entries, _AS_WRITTEN))
         sizes = entries.where(f"length(rest) > {MAX_DISTANCE}").groupBy("signature").count()
         crowded, seen = materialize_with(
             sizes.where(f"count > {crowd}").select("signature"), signatures="count(*)"
@@ -88,8 +91,9 @@ def _between(start: str, end: str) -> str:
 
 
 def _compare(probes: DataFrame, entries: DataFrame) -> DataFrame:
+    # Size estimates miss how signatures multiply the probes; the hint keeps them from a broadcast.
     candidates = lookup_join(
-        probes.selectExpr("name AS wanted", "signature"),
+        probes.selectExpr("name AS wanted", "signature").hint("merge"),
         entries.selectExpr("name AS known", "signature"),
         ["signature"],
         "inner",

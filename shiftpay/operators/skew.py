@@ -26,11 +26,27 @@ _MOST_HOT_KEYS = 20_000
 _SALTS_PER_PARTITION = 4
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's idea of a frame's size. It runs no job."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def is_small(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate is within the session's limit for automatic broadcasts."""
+    """Whether a frame is within the session's size limit for broadcasts."""
     settings = rows.sparkSession._jsparkSession.sessionState().conf()
-    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(estimate)) <= settings.autoBroadcastJoinThreshold()
+    return estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold()
+
+
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The session's number of shuffle partitions."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _sample(rows: DataFrame, fraction: float) -> DataFrame:
+    """Timesheet rows are drawn by their ID, which lets Spark skip parsing all the others."""
+    if "entry_id" not in rows.columns:
+        return rows.sample(fraction, seed=0)
+    return rows.where(f"shiftrightunsigned(xxhash64(entry_id), 32) < {fraction * 2**32:.0f}")
 
 
 @dataclass(frozen=True)
@@ -50,14 +66,12 @@ class HotKeys:
         none = cls(tuple(keys))
         if is_small(rows):
             return none
-        settings = rows.sparkSession.conf
-        min_rows = int(settings.get(MIN_HOT_ROWS, str(_DEFAULT_MIN_HOT_ROWS)))
-        partitions = int(settings.get("spark.sql.shuffle.partitions"))
+        min_rows = int(rows.sparkSession.conf.get(MIN_HOT_ROWS, str(_DEFAULT_MIN_HOT_ROWS)))
         fraction = min(1.0, _SAMPLES_PER_HOT_KEY / min_rows)
-        sample = rows.selectExpr(f"{none._hash} AS key").sample(fraction, seed=0)
+        sample = _sample(rows, fraction).selectExpr(f"{none._hash} AS key")
         frequent = sample.rollup("key").count().where(f"count > {min_rows * fraction}")
         counts = dict(frequent.orderBy(F.desc("count")).take(_MOST_HOT_KEYS))
-        limit = max(min_rows * fraction, counts.pop(None, 0) / partitions)
+        limit = max(min_rows * fraction, counts.pop(None, 0) / shuffle_partitions(rows))
         hot = {key: count for key, count in counts.items() if count > limit}
         if not hot:
             return none
@@ -67,6 +81,10 @@ class HotKeys:
     def __bool__(self) -> bool:
         return bool(self.hashes)
 
+    def __or__(self, other: HotKeys) -> HotKeys:
+        hashes = tuple(sorted({*self.hashes, *other.hashes}))
+        return HotKeys(self.keys, hashes, max(self.salts, other.salts))
+
     @property
     def test(self) -> str:
         """An expression that is true in rows with a hot key, and never null."""
@@ -117,11 +135,20 @@ def lookup_join(
 ) -> DataFrame:
     """Join skewed facts to a lookup with a few rows per key. Null keys match each other.
 
-    Spark broadcasts the lookup if it is within the session's size limit. Beyond it both sides
+    The lookup is broadcast only if it is within the session's size limit. Beyond it both sides
     are shuffled and hot keys are salted. Where ``facts`` is costly to compute, ``sample_from``
     names a cheaper frame in which to look for them.
     """
     if is_small(lookup):
-        return join_on(facts, lookup, keys, how, condition)
+        return join_on(facts, F.broadcast(lookup), keys, how, condition)
     hot = HotKeys.find(facts if sample_from is None else sample_from, keys)
     return hot.join(facts, lookup, how, condition)
+
+
+def narrow_to(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Drop rows whose key is not ``wanted`` where that takes no shuffle, and else keep them all."""
+    fingerprint = f"xxhash64({', '.join(keys)})"
+    fingerprints = wanted.selectExpr(f"{fingerprint} AS _wanted")
+    if is_small(rows) or not is_small(fingerprints):
+        return rows
+    return rows.join(F.broadcast(fingerprints), F.expr(f"{fingerprint} = _wanted"), "semi")

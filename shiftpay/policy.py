@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+import re
+from dataclasses import dataclass
 from decimal import Decimal
 from zoneinfo import ZoneInfo, ZoneInfoNotFoundError
 
@@ -43,8 +44,7 @@ class PayPolicy:
 
     def __post_init__(self) -> None:
         for term in AMOUNT_TERMS:
-            plain = format(Decimal(str(getattr(self, term))), "f")
-            object.__setattr__(self, term, Decimal(plain))
+            object.__setattr__(self, term, _plain_decimal(term, getattr(self, term)))
         self._check_terms()
         self._check_rates()
         self._check_timezone()
@@ -53,20 +53,13 @@ class PayPolicy:
     def corrected(self) -> bool:
         return self.mode == "corrected"
 
-    @property
-    def on_the_clock(self) -> PayPolicy:
-        """The same terms with durations read off the clock, as if it never changed."""
-        return replace(self, timezone="UTC")
-
     def _check_terms(self) -> None:
         if self.mode not in MODES:
             raise ValueError(f"mode must be one of {MODES}, not {self.mode!r}")
         for term in TIME_TERMS:
-            if not isinstance(getattr(self, term), int):
-                raise ValueError(f"{term} must be a whole number")
-        for term in TERMS:
-            if getattr(self, term) < 0:
-                raise ValueError(f"{term} must not be negative")
+            value = getattr(self, term)
+            if not isinstance(value, int) or value < 0:
+                raise ValueError(f"{term} must be a whole number of 0 or more, not {value!r}")
         if not 0 < self.day_start_hour < self.day_end_hour < 24:
             raise ValueError("daytime needs 0 < day_start_hour < day_end_hour < 24")
 
@@ -85,6 +78,14 @@ class PayPolicy:
             raise ValueError(f"unknown time zone {self.timezone!r}") from error
 
 
+def _plain_decimal(term: str, value: object) -> Decimal:
+    """An amount without an exponent, so that Spark reads it as a decimal and not as a double."""
+    text = f"{value:f}" if isinstance(value, Decimal) else str(value)
+    if not re.fullmatch(r"[0-9]+(\.[0-9]{1,6})?", text):
+        raise ValueError(f"{term} must be 0 or more with up to six decimals, not {value!r}")
+    return Decimal(text)
+
+
 class PolicyColumns:
     """An agreement that varies by row: each term is read from the column of the same name."""
 

@@ -11,12 +11,14 @@ from shiftpay.operators.frames import extend
 from shiftpay.sources.filesystem import FileSystem
 from shiftpay.sources.scratch import scratch_path
 
+_MIN_ROWS_PER_FILE = 32_768
+
 
 class Feed:
     """A table cut into deliveries of similar size, in the order of a timestamp column.
 
     ``stream`` is a file stream with the table's schema. It sees the rows, unchanged, as they are
-    delivered; each delivery has as many files as the table has partitions in its range.
+    delivered, in enough files to keep all cores busy.
     """
 
     def __init__(self, rows: DataFrame, order_by: str = "received_at", deliveries: int = 3) -> None:
@@ -26,10 +28,12 @@ class Feed:
         self._files = FileSystem(spark, self._folder)
         shares = ", ".join(str(number / deliveries) for number in range(1, deliveries + 1))
         quantiles = f"percentile_approx({micros(order_by)}, array({shares}), 100)"
-        limits = (rows.selectExpr(quantiles).first()[0] or [])[:-1]
-        passed = " + ".join(["0", *(f"int({micros(order_by)} > {limit}L)" for limit in limits)])
-        numbered = extend(rows, delivery=f"coalesce({passed}, 0)")
-        numbered.write.partitionBy("delivery").parquet(f"{self._folder}/waiting")
+        count, limits = rows.selectExpr("count(*)", quantiles).first()
+        passed = (f"int({micros(order_by)} > {limit}L)" for limit in (limits or [])[:-1])
+        numbered = extend(rows, delivery=f"coalesce({' + '.join(['0', *passed])}, 0)")
+        per_core = count // (deliveries * spark.sparkContext.defaultParallelism)
+        writer = numbered.write.option("maxRecordsPerFile", max(per_core, _MIN_ROWS_PER_FILE))
+        writer.parquet(f"{self._folder}/waiting", partitionBy="delivery")
         self._files.make_folder(f"{self._folder}/inbox")
         self.stream = spark.readStream.schema(rows.schema).parquet(
             f"{self._folder}/inbox", recursiveFileLookup=True

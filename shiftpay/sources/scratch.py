@@ -7,9 +7,9 @@ from pathlib import Path
 from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from shiftpay.operators.frames import named
+from shiftpay.operators.frames import observe
 from shiftpay.sources.filesystem import OwnFolder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
@@ -55,6 +55,5 @@ def materialize_with(
     rows: DataFrame, partition_by: str | None = None, **aggregates: str
 ) -> tuple[DataFrame, dict[str, Any]]:
     """``materialize``, and work out aggregates over all rows in the same pass."""
-    observation = Observation()
-    stored = materialize(rows.observe(observation, *named(**aggregates)), partition_by)
-    return stored, observation.get
+    observed, observation = observe(rows, **aggregates)
+    return materialize(observed, partition_by), observation.get

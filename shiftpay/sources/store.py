@@ -8,23 +8,27 @@ and can simply be run again. Nothing is overwritten or removed.
 from __future__ import annotations
 
 import json
-from collections.abc import Collection, Iterator, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from copy import deepcopy
 from dataclasses import dataclass
+from functools import cached_property
 from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shiftpay.operators.frames import extend, join_on
-from shiftpay.operators.skew import is_small
+from shiftpay.operators.skew import estimated_bytes, is_small
 from shiftpay.sources.filesystem import FileSystem
+from shiftpay.sources.scratch import materialize_with
 
 BATCH = "batch"
 DELETED = "deleted"
 _ATTEMPT = "attempt"
+_TABLE = "dataset"
 
 
 @dataclass(frozen=True)
@@ -36,6 +40,10 @@ class Table:
     key: tuple[str, ...] = ()
     partition_by: str | None = None
 
+    @cached_property
+    def columns(self) -> list[str]:
+        return StructType.fromDDL(self.schema).fieldNames()
+
 
 class Store:
     """The tables under one path. It has one writer at a time; a second one fails to commit."""
@@ -67,20 +75,24 @@ class Store:
         """
         return self._current(table, self._state["folders"].get(table.name, []), matching)
 
-    def versions(
-        self, table: Table, near: DataFrame, partitions: Collection[Any] | None = None
-    ) -> DataFrame:
-        """All stored versions, with their ``batch`` number, of at least the rows that agree with
-        a row of ``near``. Only the given partitions are read.
-        """
+    def versions(self, table: Table, partitions: Collection[Any] | None = None) -> DataFrame:
+        """Every stored version of every row, with its ``batch`` number, in the given partitions."""
         rows = self._scan(table, self._state["folders"].get(table.name, []))
-        if partitions is not None:
-            rows = rows.where(F.col(table.partition_by).isin(list(partitions)))
-        fingerprint = f"xxhash64({', '.join(near.columns)})"
-        wanted = near.selectExpr(f"{fingerprint} AS _wanted")
-        if is_small(rows) or not is_small(wanted):
+        if partitions is None:
             return rows
-        return rows.join(wanted, F.expr(f"{fingerprint} = _wanted"), "semi")
+        return rows.where(F.col(table.partition_by).isin(list(partitions)))
+
+    def stage(self, table: Table, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """New rows for a partitioned table, and the stored ``versions`` that they may concern.
+
+        Once the table is large enough for it to matter, the rows are written to scratch first,
+        to learn which partitions have to be read.
+        """
+        stored = self.versions(table)
+        if not self.has(table) or is_small(stored):
+            return rows, stored
+        staged, seen = materialize_with(rows, partitions=f"collect_set({table.partition_by})")
+        return staged, self.versions(table, seen["partitions"])
 
     @contextmanager
     def batch(self) -> Iterator[Batch]:
@@ -94,38 +106,38 @@ class Store:
         self._state = state
 
     def _scan(self, table: Table, folders: Sequence[str]) -> DataFrame:
-        root = f"{self.path}/{table.name}"
         schema = f"{table.schema}, {DELETED} boolean, {BATCH} int, {_ATTEMPT} string"
         reader = self.spark.read.schema(schema)
         if not folders:
-            return reader.parquet().limit(0).drop(_ATTEMPT)
-        paths = [f"{root}/{folder}" for folder in folders]
-        return reader.option("basePath", root).parquet(*paths).drop(_ATTEMPT)
+            return reader.parquet().limit(0)
+        paths = [f"{self._root(table)}/{folder}" for folder in folders]
+        return reader.option("basePath", self._root(table)).parquet(*paths)
+
+    def _root(self, table: Table) -> str:
+        return f"{self.path}/{_TABLE}={table.name}"
 
     def _current(
         self, table: Table, folders: Sequence[str], matching: DataFrame | None = None
     ) -> DataFrame:
-        def scan(some: Sequence[str]) -> DataFrame:
-            rows = self._scan(table, some)
-            return rows if matching is None else join_on(rows, matching, matching.columns, "semi")
-
-        rows = scan(folders)
+        rows = self._scan(table, folders)
+        if matching is not None:
+            rows = join_on(rows, matching, matching.columns, "semi")
         if table.key and len(folders) > 1:
-            later = self._scan(table, folders[1:])
-            if matching is None and is_small(later) and not is_small(rows):
-                # A few changes to a large first batch: leave that batch unshuffled.
-                untouched = join_on(scan(folders[:1]), later.select(*table.key), table.key, "anti")
+            first, later = self._scan(table, folders[:1]), self._scan(table, folders[1:])
+            if matching is None and estimated_bytes(first) > estimated_bytes(later):
+                # A large first batch needs no shuffle as long as the later keys can be broadcast.
+                untouched = join_on(first, later.select(*table.key), table.key, "anti")
                 rows = untouched.unionByName(_newest(later, table.key))
             else:
                 rows = _newest(rows, table.key)
-        return rows.where(f"{DELETED} IS NOT TRUE").select(self._columns(table))
-
-    def _columns(self, table: Table) -> list[str]:
-        return self.spark._parse_ddl(table.schema).fieldNames()
+        return rows.where(f"{DELETED} IS NOT TRUE").selectExpr(*table.columns)
 
 
 class Batch:
-    """Changes to a store that become visible together. Each write returns the rows written."""
+    """Changes to a store that become visible together, so reads still see the earlier state.
+
+    Each write returns the rows that it wrote.
+    """
 
     def __init__(self, store: Store, state: dict[str, Any]) -> None:
         self.store = store
@@ -135,16 +147,29 @@ class Batch:
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows."""
-        folder = f"{BATCH}={self._number}/{_ATTEMPT}={uuid4().hex}"
-        columns = self.store._columns(table) + [DELETED] * (DELETED in rows.columns)
-        path = f"{self.store.path}/{table.name}/{folder}"
-        rows.select(columns).write.parquet(path, partitionBy=table.partition_by)
-        self._folders.setdefault(table.name, []).append(folder)
-        return self.store._scan(table, [folder]).select(columns)
-
-    def clear(self, table: Table) -> None:
-        """Leave the table without rows."""
-        self._folders[table.name] = []
+        attempt = uuid4().hex
+        columns = [*table.columns, DELETED] if DELETED in rows.columns else table.columns
+        path = f"{self.store._root(table)}/{self._folder(attempt)}"
+        rows.selectExpr(*columns).write.parquet(path, partitionBy=table.partition_by)
+        return self._record(table, attempt)
+
+    def distribute(self, rows: DataFrame, conditions: Mapping[Table, str]) -> dict[Table, DataFrame]:
+        """Add each row to every unpartitioned table whose condition it meets, in one pass."""
+        attempt = uuid4().hex
+        columns = dict.fromkeys(name for table in conditions for name in table.columns)
+        targets = ", ".join(f"if({test}, '{table.name}', null)" for table, test in conditions.items())
+        addressed = rows.selectExpr(
+            *columns,
+            f"explode(array({targets})) AS {_TABLE}",
+            f"{self._number} AS {BATCH}",
+            f"'{attempt}' AS {_ATTEMPT}",
+        ).where(f"{_TABLE} IS NOT NULL")
+        addressed.write.parquet(self.store.path, "append", partitionBy=[_TABLE, BATCH, _ATTEMPT])
+        return {table: self._record(table, attempt) for table in conditions}
+
+    def clear(self, *tables: Table) -> None:
+        """Leave the tables without rows."""
+        self._folders.update({table.name: [] for table in tables})
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make these the table's only rows."""
@@ -162,6 +187,15 @@ class Batch:
             self.replace(table, self.store._current(table, folders))
         return written
 
+    def _folder(self, attempt: str) -> str:
+        return f"{BATCH}={self._number}/{_ATTEMPT}={attempt}"
+
+    def _record(self, table: Table, attempt: str) -> DataFrame:
+        folder = self._folder(attempt)
+        written = [folder] if self.store._files.exists(f"{self.store._root(table)}/{folder}") else []
+        self._folders.setdefault(table.name, []).extend(written)
+        return self.store._scan(table, written).selectExpr(*table.columns)
+
 
 def _newest(versions: DataFrame, key: Sequence[str]) -> DataFrame:
     age = F.row_number().over(Window.partitionBy(*key).orderBy(F.desc(BATCH)))

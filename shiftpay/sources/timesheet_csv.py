@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -17,6 +18,7 @@ from shiftpay.functions import csv_text
 from shiftpay.functions.fields import HEADINGS
 from shiftpay.operators.frames import extend, summarize
 from shiftpay.operators.shifts import validate_shifts
+from shiftpay.operators.skew import is_small
 
 USABLE = "missing_columns = ''"
 # Among checked lines: the unreadable ones, and the header row of each unusable file.
@@ -53,8 +55,9 @@ def read_lines(spark: SparkSession, path: str, large_bytes: int = _LARGE_FILE_BY
     """
     is_large = f"_metadata.file_size > {large_bytes} OR _metadata.file_name rlike r'{_COMPRESSED}'"
     listing = spark.read.load(path, format="binaryFile", recursiveFileLookup=True)
+    # Reading by line cannot tell whether the last line had an end, so here it always gets one.
     small = listing.where(f"NOT ({is_large})").selectExpr(
-        "_metadata.file_path AS file", "string(content) AS content"
+        "_metadata.file_path AS file", r"concat(string(content), '\n') AS content"
     )
     lines = _one_row_per_line(_split_content(small.unionByName(_empty_files(listing))))
     if not listing.where(is_large).isEmpty():
@@ -86,10 +89,12 @@ def check_lines(lines: DataFrame) -> DataFrame:
 
 def export_files(files: DataFrame, path: str) -> None:
     """Write archived deliveries out again as files, one folder per ``file_id``."""
+    contents = files.select("file_id", "content")
+    if is_small(contents):
+        # Creating a file costs more than its bytes, so even a small table is worth spreading.
+        contents = contents.repartition(files.sparkSession.sparkContext.defaultParallelism, "file_id")
     # The text writer adds a line end. Unlike LF, CRLF cannot pair up with the last character.
-    files.select("file_id", "content").write.partitionBy("file_id").text(
-        path, compression="none", lineSep="\r\n"
-    )
+    contents.write.partitionBy("file_id").text(path, compression="none", lineSep="\r\n")
 
 
 def _locate_fields(files: DataFrame) -> DataFrame:
@@ -107,7 +112,8 @@ def _locate_fields(files: DataFrame) -> DataFrame:
 
 def _split_content(files: DataFrame) -> DataFrame:
     headed = extend(
-        files, _header=csv_text.header("content"), _header_number=csv_text.header_number("content")
+        extend(files, _header=csv_text.header("content")),
+        _header_number=f"if(_header IS NULL, 1, {csv_text.header_number('content')})",
     )
     from_header = f"slice({csv_text.lines('content')}, _header_number, octet_length(content))"
     return extend(
@@ -166,18 +172,17 @@ def _number_split_lines(text: DataFrame) -> DataFrame:
 
 def _empty_files(listing: DataFrame) -> DataFrame:
     """Files of zero bytes, which Spark lists but gives no row."""
-    paths = [(re.sub("^file:///", "file:/", path),) for path in listing.inputFiles()]
-    listed = listing.sparkSession.createDataFrame(paths, "file string")
+    paths = [re.sub("^file:///", "file:/", path) for path in listing.inputFiles()]
+    listed = listing.sparkSession.createDataFrame(pa.table({"file": pa.array(paths, pa.string())}))
     scanned = listing.selectExpr("_metadata.file_path AS file")
     return extend(listed.join(scanned, "file", "anti"), content="''")
 
 
 def _cut_fields(lines: DataFrame) -> DataFrame:
-    filled = lines.where("line_number = _header_number OR trim(line) != ''")
+    marked = extend(lines, is_header="line_number = _header_number")
     split = extend(
-        filled.where(f"line_number = _header_number OR {USABLE}"),
-        is_header="line_number = _header_number",
-        _fields=csv_text.raw_fields("line"),
+        marked.where(f"is_header OR {USABLE} AND trim(line) != ''"),
+        _fields=f"if(is_header, null, {csv_text.raw_fields('line')})",
     )
     values = {
         field: csv_text.value(f"get(_fields, _positions[{index}] - 1)")

@@ -20,7 +20,7 @@ DEADLINE = 24 * HOUR
 NO_SHOWS = Table(
     "no_shows", "plan_id bigint, person_id string, site_id bigint, start_ts timestamp_ntz"
 )
-UNANSWERED = Table("unanswered", f"{NO_SHOWS.schema}, settled boolean")
+WAITING = Table("waiting", NO_SHOWS.schema)
 OUT_OF_ORDER = Table("out_of_order", NO_SHOWS.schema)
 ANSWERED_STARTS = Table(
     "answered_starts", "person_id string, site_id bigint, start_us bigint, end_us bigint"
@@ -64,21 +64,23 @@ class NoShowStream(StreamJob):
 
         still_needed = self.store.read(ANSWERED_STARTS).where(f"NOT {before('end_us', passed)}")
         spans = merge_spans(still_needed.unionByName(_answered_starts(arrived)), _BADGE)
-        open_plans = self._waiting().union(plans.where(f"NOT {before(start, passed)}")).distinct()
+        open_plans = self.store.read(WAITING).union(plans.where(f"NOT {before(start, passed)}")).distinct()
         instants = extend(open_plans, start_us=start, end_us=f"{start} + 1")
         checked = covered_time(instants, batch.replace(ANSWERED_STARTS, spans), _BADGE)
 
         no_more_copies = before("start_us", advance(batch, _PLANS_UNTIL, seen["last_start"]))
         punches_until = advance(batch, _PUNCHES_UNTIL, seen["last_receipt"])
         settled = f"{no_more_copies} AND {before(f'start_us + {DEADLINE}L', punches_until)}"
-        unanswered = extend(checked.where("covered_us = 0"), settled=settled)
-        batch.append(NO_SHOWS, batch.replace(UNANSWERED, unanswered).where("settled"))
+        batch.clear(WAITING)
+        batch.distribute(
+            checked.where("covered_us = 0"), {NO_SHOWS: settled, WAITING: f"NOT ({settled})"}
+        )
 
     def close(self) -> None:
         """Report the plans that are still waiting, once both streams have ended for good."""
         with self.store.batch() as batch:
-            batch.append(NO_SHOWS, self._waiting())
-            batch.clear(UNANSWERED)
+            batch.append(NO_SHOWS, self.store.read(WAITING))
+            batch.clear(WAITING)
 
     def no_shows(self) -> DataFrame:
         """Each plan that no punch answered, once."""
@@ -88,9 +90,6 @@ class NoShowStream(StreamJob):
         """Plans that arrived after later ones; their punches may be forgotten, so none is judged."""
         return self.store.read(OUT_OF_ORDER)
 
-    def _waiting(self) -> DataFrame:
-        return self.store.read(UNANSWERED).where("NOT settled").select(*_PLAN)
-
 
 def _answered_starts(rows: DataFrame) -> DataFrame:
     punched, received = micros("punched_at"), micros("received_at")

@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from shiftpay.functions.clock import HOUR, micros
-from shiftpay.operators.frames import extend
+from shiftpay.operators.frames import extend, observe
 from shiftpay.operators.punches import LONGEST_SHIFT, PUNCH_COLUMNS, UNUSABLE_REASON, pair_punches
-from shiftpay.sources.scratch import materialize_with
 from shiftpay.sources.store import Batch, Table
 from shiftpay.sources.tables import SCHEMAS
 from shiftpay.streaming.base import StreamJob, advance, before
@@ -19,8 +18,9 @@ PAIRS = Table(
     """punch_id bigint, person_id string, status string, punched_at timestamp_ntz,
     out_punch_id bigint, out_at timestamp_ntz""",
 )
-LATEST_PAIRING = Table("latest_pairing", f"{PAIRS.schema}, direction string, settled boolean")
-SET_ASIDE = Table("set_aside", f"{SCHEMAS['clock_punches']}, reason string", key=("punch_id",))
+WAITING = Table("waiting", f"{PAIRS.schema}, direction string")
+LAST_ARRIVALS = Table("last_arrivals", SCHEMAS["clock_punches"])
+SET_ASIDE = Table("set_aside", f"{SCHEMAS['clock_punches']}, reason string")
 
 _HORIZON = "horizon_us"
 
@@ -41,23 +41,22 @@ class PunchPairStream(StreamJob):
             WHEN {before(punched, batch.notes.get(_HORIZON))} THEN 'out_of_order'
             ELSE {UNUSABLE_REASON}
         END"""
-        arrived, seen = materialize_with(
-            extend(rows, reason=reason), horizon=f"max({received}) - {MAX_DELAY}L"
-        )
-        batch.upsert(SET_ASIDE, arrived.where("reason IS NOT NULL").distinct())
+        checked, seen = observe(extend(rows, reason=reason), horizon=f"max({received}) - {MAX_DELAY}L")
+        batch.clear(LAST_ARRIVALS, WAITING)
+        arrived = batch.distribute(
+            checked, {LAST_ARRIVALS: "reason IS NULL", SET_ASIDE: "reason IS NOT NULL"}
+        )[LAST_ARRIVALS]
 
-        punches = self._waiting().union(arrived.where("reason IS NULL").select(*PUNCH_COLUMNS))
+        pairing = pair_punches(self._waiting().union(arrived.select(*PUNCH_COLUMNS)))
         decided_at = f"if(direction = 'out', at_us, least(next_us, at_us + {LONGEST_SHIFT}L))"
-        settled = before(decided_at, advance(batch, _HORIZON, seen["horizon"]))
-        pairing = batch.replace(LATEST_PAIRING, extend(pair_punches(punches), settled=settled))
-        batch.append(PAIRS, pairing.where("settled"))
+        settled = before(decided_at, advance(batch, _HORIZON, seen.get["horizon"]))
+        batch.distribute(pairing, {PAIRS: settled, WAITING: f"NOT {settled}"})
 
     def close(self) -> None:
         """Settle the rows that are still waiting, once the feed has ended for good."""
-        waiting = self.store.read(LATEST_PAIRING).where("NOT settled")
         with self.store.batch() as batch:
-            batch.append(PAIRS, waiting)
-            batch.clear(LATEST_PAIRING)
+            batch.append(PAIRS, self.store.read(WAITING))
+            batch.clear(WAITING)
 
     def pairs(self) -> DataFrame:
         """The settled rows: 'shift', 'lone_in' or 'lone_out'."""
@@ -65,10 +64,10 @@ class PunchPairStream(StreamJob):
 
     def set_aside(self) -> DataFrame:
         """The late and unusable punches, each once, with their reasons."""
-        return self.store.read(SET_ASIDE)
+        return self.store.read(SET_ASIDE).distinct()
 
     def _waiting(self) -> DataFrame:
-        rows = self.store.read(LATEST_PAIRING).where("NOT settled")
+        rows = self.store.read(WAITING)
         partners = rows.where("status = 'shift'")
         return rows.select(*PUNCH_COLUMNS).union(
             partners.selectExpr("out_punch_id", "person_id", "'out'", "out_at")

@@ -13,7 +13,7 @@ from shiftpay.operators.shifts import (
     read_shifts,
     with_timestamps,
 )
-from shiftpay.sources.scratch import materialize_with
+from shiftpay.operators.skew import narrow_to
 from shiftpay.sources.store import Batch, Table
 from shiftpay.sources.tables import PERSON_SCHEMA
 from shiftpay.streaming.base import StreamJob
@@ -38,11 +38,9 @@ class FirstSubmissionStream(StreamJob):
     def apply(self, rows: DataFrame, batch: Batch) -> None:
         shifts = assign_pay_month(read_shifts(rows))
         distinct = summarize(shifts, [*PERSON_MONTH, "start_us", "end_us"], entry_id="min(entry_id)")
-        arrived, touched = materialize_with(
-            with_timestamps(shift_quarters(distinct)).drop("start_us", "end_us"),
-            months="collect_set(pay_month)",
-        )
-        seen = self.store.versions(SUBMISSIONS, arrived.select(*_SAME_SHIFT), touched["months"])
+        described = with_timestamps(shift_quarters(distinct)).drop("start_us", "end_us")
+        arrived, stored = self.store.stage(SUBMISSIONS, described)
+        seen = narrow_to(stored, arrived, _SAME_SHIFT)
         batch.append(SUBMISSIONS, join_on(arrived, seen, _SAME_SHIFT, "anti"))
 
     def shifts(self) -> DataFrame:
