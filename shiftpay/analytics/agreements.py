@@ -12,7 +12,7 @@ from shiftpay.operators.frames import extend, summarize, sums
 from shiftpay.operators.report import wage_sums
 from shiftpay.operators.shifts import PERSON, PERSON_DAY, PERSON_MONTH, assign_pay_month
 from shiftpay.operators.skew import lookup_join
-from shiftpay.policy import PER_ROW, STANDARD, TERMS, PayPolicy
+from shiftpay.policy import PER_ROW, STANDARD, TIME_TERMS, PayPolicy
 
 _DAYTIME = ("day_start_hour", "day_end_hour")
 
@@ -37,7 +37,7 @@ def wages_by_policy(
     )
     # The terms are looked up again after the shuffle rather than carried through it.
     days = person_days(_or_standard(governed), PER_ROW, by=[*PERSON, "policy_id"])
-    priced = _or_standard(lookup_join(days, policies, ["policy_id"]))
+    priced = _or_standard(lookup_join(days, _with_rates(policies), ["policy_id"]))
     return summarize(
         assign_pay_month(priced),
         [*PERSON_MONTH, "policy_id"],
@@ -65,7 +65,7 @@ def compare_policies(shifts: DataFrame, policies: DataFrame) -> DataFrame:
     )
     pay = day_pay(PER_ROW)
     months = summarize(
-        lookup_join(by_daytime, policies, _DAYTIME, "inner"),
+        lookup_join(by_daytime, _with_rates(policies), _DAYTIME, "inner"),
         [*PERSON_MONTH, "policy_id"],
         **sums(["total", "evening", "overtime"], [pay.total, pay.evening, pay.overtime]),
         standard="sum(standard)",
@@ -82,8 +82,15 @@ def compare_policies(shifts: DataFrame, policies: DataFrame) -> DataFrame:
     )
 
 
+def _with_rates(policies: DataFrame) -> DataFrame:
+    return extend(policies, **pay_rules.quarter_rates(PER_ROW))
+
+
 def _or_standard(rows: DataFrame) -> DataFrame:
-    return extend(rows, **{term: f"coalesce({term}, {getattr(STANDARD, term)})" for term in TERMS})
+    """Fill the terms and rates of rows without a policy from the standard rules."""
+    standard = {term: getattr(STANDARD, term) for term in TIME_TERMS} | pay_rules.quarter_rates(STANDARD)
+    present = (name for name in rows.columns if name in standard)
+    return extend(rows, **{name: f"coalesce({name}, {standard[name]})" for name in present})
 
 
 def _band_sums(daytime: tuple[int, int]) -> str:

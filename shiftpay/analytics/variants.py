@@ -7,13 +7,18 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 
 from shiftpay.functions import pay_rules
+from shiftpay.functions.clock import DAY, instant, midnight
 from shiftpay.functions.pay_rules import BANDS, PIECES, Bands, Hours, cents, day_pay, exact, rounded
 from shiftpay.operators.bands import cut_pieces
-from shiftpay.operators.frames import summarize, sums
+from shiftpay.operators.frames import extend, extend_once, summarize, sums
 from shiftpay.operators.report import wage_sums
 from shiftpay.operators.shifts import PERSON, PERSON_DAY
 from shiftpay.operators.skew import lookup_join
 from shiftpay.policy import STANDARD, PayPolicy
+from shiftpay.sources.scratch import materialize
+
+# Converting times is slow, so between these dates it is skipped unless a clock change is near.
+_CHARTED = ("DATE '2010-01-01'", "DATE '2039-12-31'")
 
 
 def corrected_wages(shifts: DataFrame, policy: PayPolicy = STANDARD) -> DataFrame:
@@ -74,8 +79,11 @@ def local_time_wages(
 
     ``changed_shifts`` counts the shifts that a clock change made longer or shorter.
     """
-    zoned = lookup_join(shifts, sites.select("site_id", "time_zone"), ["site_id"])
-    elapsed = cut_pieces(zoned, policy, zone=f"coalesce(time_zone, '{policy.timezone}')")
+    zones = sites.select("site_id", "time_zone")
+    zoned = lookup_join(lookup_join(shifts, zones, ["site_id"]), _change_dates(zones), ["time_zone"])
+    is_quiet = f"work_date BETWEEN {' AND '.join(_CHARTED)} AND NOT array_contains(changes, work_date)"
+    zone = f"if({is_quiet}, null, coalesce(time_zone, '{policy.timezone}'))"
+    elapsed = cut_pieces(extend_once(zoned, zone=zone), policy, zone="zone")
     on_the_clock = pay_rules.pieces(policy)
     changed = " OR ".join(f"{a} != {b}" for a, b in zip(PIECES, on_the_clock, strict=True))
     days = summarize(
@@ -85,3 +93,13 @@ def local_time_wages(
         changed_shifts=f"count_if({changed})",
     )
     return summarize(days, PERSON, **wage_sums(day_pay(policy)), **sums(["changed_shifts"]))
+
+
+def _change_dates(zones: DataFrame) -> DataFrame:
+    """For each zone, the charted work dates whose shifts can reach a clock change.
+
+    They are stored so that the size check before a broadcast sees the lists' true size.
+    """
+    start, end = (instant(f"{midnight('day')} + {days * DAY}L", "time_zone") for days in (0, 2))
+    changes = f"filter(sequence({', '.join(_CHARTED)}), day -> {end} - {start} != {2 * DAY}L)"
+    return materialize(extend(zones.select("time_zone").dropna().distinct(), changes=changes))

@@ -26,11 +26,11 @@ def timestamp(us: str) -> str:
 
 
 def instant(us: str, zone: str) -> str:
-    """The UTC reading at which a zone's clocks show a reading.
+    """The UTC reading at which a zone's clocks show a reading; a null zone is UTC.
 
     One that a clock change skips or repeats takes the offset in force before the change.
     """
-    return f"unix_micros(to_utc_timestamp(timestamp_micros({us}), {zone}))"
+    return f"coalesce(unix_micros(to_utc_timestamp(timestamp_micros({us}), {zone})), {us})"
 
 
 def whole(duration: str, unit: int) -> str:

@@ -9,7 +9,7 @@ from __future__ import annotations
 from typing import NamedTuple
 
 from shiftpay.functions.clock import HOUR, QUARTER, midnight, whole
-from shiftpay.policy import Policy
+from shiftpay.policy import Policy, PolicyColumns
 
 # The beginning of the row's work date, and the shift's two ends in microseconds after it.
 MIDNIGHT = midnight("work_date")
@@ -84,6 +84,7 @@ class Pay(NamedTuple):
 PIECES = Pieces()
 BANDS = Bands()
 HOURS = Hours()
+RATES = ("normal_rate", "evening_rate", "ot25_rate", "ot50_rate", "ot100_rate")
 
 
 def marks(policy: Policy) -> Marks:
@@ -141,15 +142,22 @@ def hours(day: Bands, policy: Policy) -> Hours:
     return Hours(normal, evening, *tiers(day.total, policy))
 
 
-def price(worked: Hours, policy: Policy) -> Pay:
-    """Price quarters. Pay is linear in them, so sums over many days can be priced at once."""
+def quarter_rates(policy: Policy) -> dict[str, str]:
+    """Formulas for the ``RATES``: the pay for one quarter of each kind, in millionths."""
     wage = policy.hourly_wage
     factors = (policy.tier1_factor, policy.tier2_factor, policy.tier3_factor)
     hourly = (wage, f"{wage} + {policy.evening_extra}", *(f"{wage} * {f}" for f in factors))
-    normal, evening, *overtime = (
-        f"({quarters} * bigint(({rate}) * {_MILLIONTHS_PER_QUARTER_RATE}))"
-        for quarters, rate in zip(worked, hourly, strict=True)
-    )
+    quarterly = (f"bigint(({rate}) * {_MILLIONTHS_PER_QUARTER_RATE})" for rate in hourly)
+    return dict(zip(RATES, quarterly, strict=True))
+
+
+def price(worked: Hours, policy: Policy) -> Pay:
+    """Price quarters. Pay is linear in them, so sums over many days can be priced at once.
+
+    Where the policy varies by row, the row must have the ``RATES`` as columns.
+    """
+    rates = RATES if isinstance(policy, PolicyColumns) else quarter_rates(policy).values()
+    normal, evening, *overtime = (f"({q} * {rate})" for q, rate in zip(worked, rates, strict=True))
     return Pay(normal, evening, f"({' + '.join(overtime)})")
 
 

@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shiftpay.operators.frames import observe
+from shiftpay.operators.frames import no_rows, observe
 from shiftpay.operators.report import WAGE_COLUMNS, monthly_wages
 from shiftpay.operators.shifts import PERSON_MONTH, assign_pay_month
 from shiftpay.policy import STANDARD, PayPolicy
@@ -47,6 +47,6 @@ class MonthlyPayroll:
     def read(self) -> DataFrame:
         """The stored table."""
         schema = f"{PERSON_SCHEMA}, days bigint, {WAGE_SCHEMA}, pay_month date"
-        paths = [self._path] if self.months() else []
-        stored = self._spark.read.schema(schema).parquet(*paths)
+        reader = self._spark.read.schema(schema)
+        stored = reader.parquet(self._path) if self.months() else no_rows(self._spark, schema)
         return stored.select(*PERSON_MONTH, "days", *WAGE_COLUMNS)

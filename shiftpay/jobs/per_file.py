@@ -7,11 +7,11 @@ from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shiftpay.functions.pay_rules import day_pay
-from shiftpay.operators.bands import daily_bands, split_bands
-from shiftpay.operators.frames import extend, summarize
+from shiftpay.operators.bands import person_days
+from shiftpay.operators.frames import extend
 from shiftpay.operators.groups import Groups, per_group
-from shiftpay.operators.report import WAGE_COLUMNS, wage_sums
+from shiftpay.operators.pay import daily_hours
+from shiftpay.operators.report import WAGE_COLUMNS, payroll_report, person_totals
 from shiftpay.operators.shifts import PERSON
 from shiftpay.policy import STANDARD, PayPolicy
 from shiftpay.sources.scratch import materialize
@@ -24,9 +24,9 @@ RESULTS = Table(
 )
 
 _STATUS = """CASE
-    WHEN file_fault.reason = 'unusable_file' THEN 'unusable'
-    WHEN file_fault IS NOT NULL THEN 'failed'
-    WHEN persons = 0 THEN 'empty'
+    WHEN first_fault.reason = 'unusable_file' THEN 'unusable'
+    WHEN first_fault IS NOT NULL THEN 'failed'
+    WHEN NOT has_lines THEN 'empty'
     ELSE 'paid'
 END"""
 
@@ -66,27 +66,21 @@ class FilePayrolls:
         return self._store.read(RESULTS).where("error IS NOT NULL").select("file_id", "error")
 
     def _outcomes(self, files: DataFrame) -> DataFrame:
-        # The header and the bad lines of a file fold into one row, which carries its first fault.
-        lines = extend(
-            check_lines(file_lines(files)),
-            is_shift="reason IS NULL",
-            **{name: f"if(reason IS NULL, {name}, null)" for name in (*PERSON, "work_date")},
-        )
-        by = ["file_id", "is_shift", *PERSON]
-        fault = f"min(struct(line_number, reason, line)) FILTER (WHERE {REJECTED})"
-        days = daily_bands(split_bands(lines, self._policy), by, fault=fault)
-        rows = summarize(days, by, **wage_sums(day_pay(self._policy)), fault="min(fault)")
+        # Headers and bad lines pass through the sums as groups of their own, so one read is enough.
+        fault = f"if({REJECTED}, struct(line_number, reason, line), null)"
+        lines = extend(check_lines(file_lines(files)), fault=fault)
+        by = ["file_id", "is_header", "fault", *PERSON]
+        days = person_days(lines, self._policy, by)
+        rows = payroll_report(person_totals(daily_hours(days, self._policy), self._policy, by), by)
         return per_group(materialize(rows), ["file_id"], _judge)
 
 
 def _judge(rows: DataFrame, files: Groups) -> DataFrame:
-    totals = files.totals(rows, file_fault="min(fault)", persons="count_if(is_shift)")
-    error = "concat('line ', fault.line_number, ': ', fault.reason, ': ', coalesce(fault.line, ''))"
-    return extend(
-        extend(totals, status=_STATUS).where("is_shift = (status = 'paid')"),
-        error=error,
-        **{name: f"if(is_shift, {name}, null)" for name in WAGE_COLUMNS},
-    )
+    """Keep the persons of a paid file, and only the header row of any other."""
+    totals = files.totals(rows, first_fault="min(fault)", has_lines="any(NOT is_header)")
+    error = "concat_ws(': ', 'line ' || first_fault.line_number, first_fault.reason, first_fault.line)"
+    judged = extend(totals, status=_STATUS, error=f"nullif({error}, '')")
+    return judged.where("is_header != (status = 'paid')")
 
 
 def _id_ranges(files: DataFrame, size: int) -> list[str]:

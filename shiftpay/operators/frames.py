@@ -1,10 +1,10 @@
-"""Shorthands for the three things every job does: add columns, aggregate and join."""
+"""Shorthands for what every job does: add columns, aggregate and join."""
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 Expression = str | Column
@@ -35,7 +35,7 @@ def named(**expressions: str) -> list[Column]:
     return [F.expr(f"{sql} AS {name}") for name, sql in expressions.items()]
 
 
-def observe(rows: DataFrame, /, **aggregates: str) -> tuple[DataFrame, Observation]:
+def observe(rows: DataFrame, /, **aggregates: str) -> tuple[DataFrame, Observation, SparkSession]:
     """Have the next action on the rows work out aggregates over all of them on the side."""
     observation = Observation()
     return rows.observe(observation, *named(**aggregates)), observation
@@ -68,6 +68,11 @@ def join_on(
     return joined.drop(*aliases.values())
 
 
+def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+    """An empty frame that the optimizer knows to be empty."""
+    return spark.sql(f"SELECT inline(cast(array() AS array<struct<{schema}>>)) LIMIT 0")
+
+
 def null_unless_filled(inputs: Iterable[str], columns: dict[str, str]) -> dict[str, str]:
     """Make formulas null when an input is; ``least`` and ``greatest`` would skip the null."""
     missing = " OR ".join(f"{name} IS NULL" for name in inputs)

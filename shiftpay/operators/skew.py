@@ -21,6 +21,8 @@ SALT = "_salt"
 # Session setting: a key with no more rows than this is never split.
 MIN_HOT_ROWS = "spark.shiftpay.minHotKeyRows"
 _DEFAULT_MIN_HOT_ROWS = 50_000
+# An input that is smaller than one such key would be in a shuffle is not worth sampling.
+_BYTES_PER_ROW = 64
 _SAMPLES_PER_HOT_KEY = 100
 _MOST_HOT_KEYS = 20_000
 _SALTS_PER_PARTITION = 4
@@ -64,9 +66,9 @@ class HotKeys:
         There are fewer such keys than partitions, so the list is short at any data size.
         """
         none = cls(tuple(keys))
-        if is_small(rows):
-            return none
         min_rows = int(rows.sparkSession.conf.get(MIN_HOT_ROWS, str(_DEFAULT_MIN_HOT_ROWS)))
+        if estimated_bytes(rows) < min_rows * _BYTES_PER_ROW:
+            return none
         fraction = min(1.0, _SAMPLES_PER_HOT_KEY / min_rows)
         sample = _sample(rows, fraction).selectExpr(f"{none._hash} AS key")
         frequent = sample.rollup("key").count().where(f"count > {min_rows * fraction}")

@@ -11,11 +11,13 @@ from shiftpay.functions.fields import HEADINGS
 from shiftpay.jobs.deliveries import Deliveries
 from shiftpay.jobs.payroll import run_payroll
 from shiftpay.jobs.per_file import FilePayrolls
+from shiftpay.operators.frames import observe
+from shiftpay.sources.export import export_files
 from shiftpay.sources.report_csv import read_report
 from shiftpay.sources.scratch import scratch_path
 from shiftpay.sources.store import Store
 from shiftpay.sources.tables import load_table
-from shiftpay.sources.timesheet_csv import data_lines, export_files, file_lines, unusable_files
+from shiftpay.sources.timesheet_csv import data_lines, file_lines, unusable_files
 
 log = logging.getLogger(__name__)
 
@@ -24,8 +26,10 @@ def read_timesheet(spark: SparkSession, data_dir: str, output_dir: str | None =
     """The five text fields of every data line; ``unusable_files`` lists the files left out."""
     files = load_table(spark, data_dir, "timesheet_files").select("file_id", "content")
     path = f"{output_dir or scratch_path(spark, 'intake')}/unusable_files"
-    unusable_files(files).write.parquet(path)
-    log.info("unusable files are listed by file_id in %s", path)
+    unusable, seen = observe(unusable_files(files), files="count(*)")
+    unusable.write.parquet(path)
+    if seen.get["files"]:
+        log.warning("%d files are unusable; %s lists them by file_id", seen.get["files"], path)
     return data_lines(file_lines(files)).select("file_id", *HEADINGS)
 
 

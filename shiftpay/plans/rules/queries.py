@@ -9,7 +9,7 @@ from shiftpay.jobs import payroll as pay_run
 from shiftpay.operators import bands, pay, report, shifts
 from shiftpay.operators.shifts import PERSON_DAY
 from shiftpay.sources import report_csv
-from shiftpay.sources.scratch import scratch_path
+from shiftpay.sources.scratch import materialize_with, scratch_path
 from shiftpay.sources.tables import load_shifts, load_table
 
 _OVERTIME_FLAGS = ("total_q", "is_overtime", "overtime_q")
@@ -111,8 +111,10 @@ def sort_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the report as ``report.csv`` and read it back."""
     path = f"{output_dir or scratch_path(spark, 'report')}/report.csv"
-    report_csv.write_report(payroll_report(spark, data_dir), path)
-    return report_csv.read_report(spark, path, multi_line=True)
+    broken = r"count_if(contains(concat_ws('', person_id, person_name), '\n'))"
+    rows, seen = materialize_with(payroll_report(spark, data_dir), with_line_breaks=broken)
+    report_csv.write_report(rows, path)
+    return report_csv.read_report(spark, path, multi_line=seen["with_line_breaks"] > 0)
 
 
 def payroll(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Stored tables replayed through the streaming jobs.
 
-Each table is delivered in several parts, and the job is stopped and resumed between them.
+Each table is delivered in several parts, and the job is stopped and resumed between them. A query
+that is run again with the same ``output_dir`` goes on from where it was.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shiftpay.sources.replay import Feed, replay
 from shiftpay.sources.scratch import scratch_path
 from shiftpay.sources.tables import load_table
+from shiftpay.streaming.base import StreamJob
 from shiftpay.streaming.hourly_labor import HourlyLaborStream
 from shiftpay.streaming.no_shows import NoShowStream, combine
 from shiftpay.streaming.punch_pairs import PunchPairStream
@@ -22,65 +24,70 @@ from shiftpay.streaming.wages import (
 )
 
 
-def stream_payroll(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_payroll(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Every person's pay so far, kept current as shifts arrive, late ones included."""
-    job = PayrollStream(spark, scratch_path(spark, "payroll-stream"))
-    replay(job.catch_up, Feed(load_table(spark, data_dir, "timesheet")))
+    job = PayrollStream(spark, output_dir or scratch_path(spark, "payroll-stream"))
+    replay(job.catch_up, _feed(job, data_dir, "timesheet"))
     return job.report()
 
 
-def stream_file_payroll(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_file_payroll(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Monthly wages, kept current as files arrive and replace each other."""
-    job = FilePayrollStream(spark, scratch_path(spark, "file-stream"))
-    replay(job.catch_up, Feed(load_table(spark, data_dir, "timesheet_files")))
+    job = FilePayrollStream(spark, output_dir or scratch_path(spark, "file-stream"))
+    replay(job.catch_up, _feed(job, data_dir, "timesheet_files"))
     return job.report()
 
 
-def stream_changed_daily_pay(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_changed_daily_pay(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Daily pay, repriced as corrections arrive out of order."""
-    job = CorrectedPayStream(spark, scratch_path(spark, "correction-stream"))
+    job = CorrectedPayStream(spark, output_dir or scratch_path(spark, "correction-stream"))
     job.load(load_table(spark, data_dir, "timesheet"))
-    replay(job.catch_up, Feed(load_table(spark, data_dir, "timesheet_changes")))
+    replay(job.catch_up, _feed(job, data_dir, "timesheet_changes"))
     return job.daily_pay()
 
 
-def stream_overtime_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_overtime_alerts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """One alert each time that a person's day enters an overtime tier."""
-    job = OvertimeAlertStream(spark, scratch_path(spark, "alert-stream"))
-    replay(job.catch_up, Feed(load_table(spark, data_dir, "timesheet").drop("note")))
+    job = OvertimeAlertStream(spark, output_dir or scratch_path(spark, "alert-stream"))
+    replay(job.catch_up, _feed(job, data_dir, "timesheet"))
     return job.alerts()
 
 
-def stream_first_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_first_submissions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each submitted shift once, however late its resubmissions come."""
-    job = FirstSubmissionStream(spark, scratch_path(spark, "submission-stream"))
-    replay(job.catch_up, Feed(load_table(spark, data_dir, "timesheet").drop("note")))
+    job = FirstSubmissionStream(spark, output_dir or scratch_path(spark, "submission-stream"))
+    replay(job.catch_up, _feed(job, data_dir, "timesheet"))
     return job.shifts()
 
 
-def stream_hourly_labor(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_hourly_labor(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Shifts and minutes per site and clock hour, without shifts received over a week late."""
-    job = HourlyLaborStream(spark, scratch_path(spark, "labor-stream"))
-    replay(job.catch_up, Feed(load_table(spark, data_dir, "timesheet").drop("note")))
+    job = HourlyLaborStream(spark, output_dir or scratch_path(spark, "labor-stream"))
+    replay(job.catch_up, _feed(job, data_dir, "timesheet"))
     return job.hours()
 
 
-def stream_pair_punches(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_pair_punches(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Clock punches paired into shifts, and those that never found a partner."""
-    job = PunchPairStream(spark, scratch_path(spark, "punch-stream"))
-    replay(job.catch_up, Feed(load_table(spark, data_dir, "clock_punches")))
+    job = PunchPairStream(spark, output_dir or scratch_path(spark, "punch-stream"))
+    replay(job.catch_up, _feed(job, data_dir, "clock_punches"))
     job.close()
     return job.pairs()
 
 
-def stream_no_shows(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_no_shows(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Planned shifts at sites with a clock for which nobody clocked in."""
     sites = load_table(spark, data_dir, "sites")
-    job = NoShowStream(spark, scratch_path(spark, "no-show-stream"), sites)
+    job = NoShowStream(spark, output_dir or scratch_path(spark, "no-show-stream"), sites)
     replay(
         lambda plans, punches: job.catch_up(combine(plans, punches)),
-        Feed(load_table(spark, data_dir, "planned_shifts"), order_by="start_ts"),
-        Feed(load_table(spark, data_dir, "clock_punches")),
+        _feed(job, data_dir, "planned_shifts", order_by="start_ts"),
+        _feed(job, data_dir, "clock_punches"),
     )
     job.close()
     return job.no_shows()
+
+
+def _feed(job: StreamJob, data_dir: str, table: str, order_by: str = "received_at") -> Feed:
+    rows = load_table(job.store.spark, data_dir, table)
+    return Feed(rows, f"{job.store.path}/feeds/{table}", order_by)

@@ -8,7 +8,7 @@ from uuid import uuid4
 
 from py4j.java_collections import JavaArray
 from py4j.java_gateway import JavaClass
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _CONCAT = "fs.capability.paths.concat"
 
@@ -41,6 +41,10 @@ class FileSystem:
         entries = self._fs.listStatus(self._path(folder))
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def size(self, path: str) -> int:
+        """The bytes in a file, or in all files under a folder."""
+        return self._fs.getContentSummary(self._path(path)).getLength()
+
     def make_folder(self, folder: str) -> None:
         if not self._fs.mkdirs(self._path(folder)):
             raise OSError(f"could not create {folder}")
@@ -111,3 +115,10 @@ class OwnFolder:
         """Have the folder removed when the application ends, and return its path."""
         self._files._fs.deleteOnExit(self._files._path(self.path))
         return self.path
+
+
+def input_files(rows: DataFrame) -> list[str]:
+    """``rows.inputFiles()``, in one call to the JVM instead of one for each file."""
+    scala = getattr(rows.sparkSession.sparkContext._jvm, "scala.Predef")
+    uris = scala.genericWrapArray(rows._jdf.inputFiles()).mkString(" ")
+    return uris.split(" ") if uris else []

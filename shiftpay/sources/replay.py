@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame
 
 from shiftpay.functions.clock import micros
 from shiftpay.operators.frames import extend
-from shiftpay.sources.filesystem import FileSystem
-from shiftpay.sources.scratch import scratch_path
+from shiftpay.sources.filesystem import FileSystem, OwnFolder
 
 _MIN_ROWS_PER_FILE = 32_768
 
@@ -17,33 +16,29 @@ _MIN_ROWS_PER_FILE = 32_768
 class Feed:
     """A table cut into deliveries of similar size, in the order of a timestamp column.
 
-    ``stream`` is a file stream with the table's schema. It sees the rows, unchanged, as they are
-    delivered, in enough files to keep all cores busy.
+    ``stream`` is a file stream with the table's schema, which sees the rows unchanged as they are
+    delivered. The deliveries are kept in ``folder``, and a later feed goes on from there.
     """
 
-    def __init__(self, rows: DataFrame, order_by: str = "received_at", deliveries: int = 3) -> None:
+    def __init__(
+        self, rows: DataFrame, folder: str, order_by: str = "received_at", deliveries: int = 3
+    ) -> None:
         spark = rows.sparkSession
         self.deliveries = deliveries
-        self._folder = scratch_path(spark, "feed")
-        self._files = FileSystem(spark, self._folder)
-        shares = ", ".join(str(number / deliveries) for number in range(1, deliveries + 1))
-        quantiles = f"percentile_approx({micros(order_by)}, array({shares}), 100)"
-        count, limits = rows.selectExpr("count(*)", quantiles).first()
-        passed = (f"int({micros(order_by)} > {limit}L)" for limit in (limits or [])[:-1])
-        numbered = extend(rows, delivery=f"coalesce({' + '.join(['0', *passed])}, 0)")
-        per_core = count // (deliveries * spark.sparkContext.defaultParallelism)
-        writer = numbered.write.option("maxRecordsPerFile", max(per_core, _MIN_ROWS_PER_FILE))
-        writer.parquet(f"{self._folder}/waiting", partitionBy="delivery")
-        self._files.make_folder(f"{self._folder}/inbox")
-        self.stream = spark.readStream.schema(rows.schema).parquet(
-            f"{self._folder}/inbox", recursiveFileLookup=True
-        )
+        self._files = FileSystem(spark, folder)
+        self._waiting, self._inbox = f"{folder}/waiting", f"{folder}/inbox"
+        if not self._files.exists(self._waiting):
+            with OwnFolder(spark, folder, "staging") as staging:
+                _cut(rows, order_by, deliveries, f"{staging}/deliveries")
+                self._files.rename(f"{staging}/deliveries", self._waiting)
+        self._files.make_folder(self._inbox)
+        self.stream = spark.readStream.schema(rows.schema).parquet(self._inbox, recursiveFileLookup=True)
 
     def deliver(self, number: int) -> None:
-        """Let the stream see one delivery, counted from 0."""
-        waiting = f"{self._folder}/waiting/delivery={number}"
-        if self._files.exists(waiting):
-            self._files.rename(waiting, f"{self._folder}/inbox/{number}")
+        """Let the stream see one delivery, counted from 0, unless it already does."""
+        delivery = f"{self._waiting}/delivery={number}"
+        if self._files.exists(delivery):
+            self._files.rename(delivery, f"{self._inbox}/{number}")
 
 
 def replay(catch_up: Callable[..., None], *feeds: Feed) -> None:
@@ -52,3 +47,15 @@ def replay(catch_up: Callable[..., None], *feeds: Feed) -> None:
         for feed in feeds:
             feed.deliver(number)
         catch_up(*(feed.stream for feed in feeds))
+
+
+def _cut(rows: DataFrame, order_by: str, deliveries: int, path: str) -> None:
+    """Write one folder per delivery without a shuffle, in enough files to keep all cores busy."""
+    shares = ", ".join(str(number / deliveries) for number in range(1, deliveries + 1))
+    quantiles = f"percentile_approx({micros(order_by)}, array({shares}), 100)"
+    count, limits = rows.selectExpr("count(*)", quantiles).first()
+    passed = (f"int({micros(order_by)} > {limit}L)" for limit in (limits or [])[:-1])
+    numbered = extend(rows, delivery=f"coalesce({' + '.join(['0', *passed])}, 0)")
+    per_core = count // (deliveries * rows.sparkSession.sparkContext.defaultParallelism)
+    writer = numbered.write.option("maxRecordsPerFile", max(per_core, _MIN_ROWS_PER_FILE))
+    writer.parquet(path, partitionBy="delivery")

@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from pathlib import Path
 from typing import Any
 from uuid import uuid4
@@ -15,6 +18,7 @@ from shiftpay.sources.filesystem import OwnFolder
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 _application_folders: dict[tuple[str, str], str] = {}
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -29,11 +33,26 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """An unused path in the shared folder. What is written there lasts until Spark exits."""
+    """An unused path in the shared folder. It lasts until Spark exits or its ``scratch_scope`` ends."""
+    return f"{_scope.get() or _application_folder(spark)}/{purpose}-{uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch tables of a block at its end, so that a long job does not pile them up."""
+    with OwnFolder(spark, _application_folder(spark), "scope") as folder:
+        token = _scope.set(folder)
+        try:
+            yield
+        finally:
+            _scope.reset(token)
+
+
+def _application_folder(spark: SparkSession) -> str:
     place = spark.sparkContext.applicationId, shared_folder(spark)
     if place not in _application_folders:
         _application_folders[place] = OwnFolder(spark, place[1], "shiftpay").keep_until_exit()
-    return f"{_application_folders[place]}/{purpose}-{uuid4().hex}"
+    return _application_folders[place]
 
 
 def save(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:

@@ -11,7 +11,7 @@ import json
 from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from copy import deepcopy
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass, field
 from functools import cached_property
 from typing import Any
 from uuid import uuid4
@@ -20,10 +20,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shiftpay.operators.frames import extend, join_on
+from shiftpay.operators.frames import extend, join_on, no_rows
 from shiftpay.operators.skew import estimated_bytes, is_small
 from shiftpay.sources.filesystem import FileSystem
-from shiftpay.sources.scratch import materialize_with
+from shiftpay.sources.scratch import materialize_with, scratch_scope
 
 BATCH = "batch"
 DELETED = "deleted"
@@ -45,39 +45,40 @@ class Table:
         return StructType.fromDDL(self.schema).fieldNames()
 
 
+@dataclass
+class _Commit:
+    number: int = 0
+    folders: dict[str, list[str]] = field(default_factory=dict)
+    notes: dict[str, Any] = field(default_factory=dict)
+
+
 class Store:
-    """The tables under one path. It has one writer at a time; a second one fails to commit."""
+    """The tables under one path. Of two batches that are open at once, only one can commit."""
 
     def __init__(self, spark: SparkSession, path: str, compact_after: int = 30) -> None:
         self.spark = spark
         self.path = path.rstrip("/")
-        self._compact_after = compact_after
-        self._files = FileSystem(spark, self.path)
-        self._log = f"{self.path}/_commits"
-        commits = [name for name in self._files.names(self._log) if name.endswith(".json")]
-        self._state = {"batches": 0, "folders": {}, "notes": {}}
-        if commits:
-            self._state = json.loads(self._files.read_text(f"{self._log}/{commits[-1]}"))
+        self.compact_after = compact_after
+        self.files = FileSystem(spark, self.path)
+        names = [name for name in self.files.names(f"{self.path}/_commits") if name.endswith(".json")]
+        self._known = self._load(int(names[-1].removesuffix(".json"))) if names else _Commit()
 
     @property
     def notes(self) -> dict[str, Any]:
         """Small facts that were committed along with the tables, such as the loads finished."""
-        return self._state["notes"]
+        return self._latest().notes
 
     def has(self, table: Table) -> bool:
         """Whether any batch has written to the table."""
-        return table.name in self._state["folders"]
+        return table.name in self._latest().folders
 
     def read(self, table: Table, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows, or those that agree with a row of ``matching`` in all its columns.
-
-        For a keyed table, ``matching`` must consist of key columns.
-        """
-        return self._current(table, self._state["folders"].get(table.name, []), matching)
+        """The current rows, or only those whose key is a row of ``matching``."""
+        return self._contents(table).current(matching)
 
     def versions(self, table: Table, partitions: Collection[Any] | None = None) -> DataFrame:
         """Every stored version of every row, with its ``batch`` number, in the given partitions."""
-        rows = self._scan(table, self._state["folders"].get(table.name, []))
+        rows = self._contents(table).versions()
         if partitions is None:
             return rows
         return rows.where(F.col(table.partition_by).isin(list(partitions)))
@@ -97,40 +98,29 @@ class Store:
     @contextmanager
     def batch(self) -> Iterator[Batch]:
         """Open a batch, and commit it if the block ends without an error."""
-        state = deepcopy(self._state)
-        state["batches"] += 1
-        yield Batch(self, state)
-        draft = f"{self._log}/{uuid4().hex}.draft"
-        self._files.write_text(draft, json.dumps(state))
-        self._files.rename(draft, f"{self._log}/{state['batches']:012d}.json")
-        self._state = state
-
-    def _scan(self, table: Table, folders: Sequence[str]) -> DataFrame:
-        schema = f"{table.schema}, {DELETED} boolean, {BATCH} int, {_ATTEMPT} string"
-        reader = self.spark.read.schema(schema)
-        if not folders:
-            return reader.parquet().limit(0)
-        paths = [f"{self._root(table)}/{folder}" for folder in folders]
-        return reader.option("basePath", self._root(table)).parquet(*paths)
-
-    def _root(self, table: Table) -> str:
-        return f"{self.path}/{_TABLE}={table.name}"
-
-    def _current(
-        self, table: Table, folders: Sequence[str], matching: DataFrame | None = None
-    ) -> DataFrame:
-        rows = self._scan(table, folders)
-        if matching is not None:
-            rows = join_on(rows, matching, matching.columns, "semi")
-        if table.key and len(folders) > 1:
-            first, later = self._scan(table, folders[:1]), self._scan(table, folders[1:])
-            if matching is None and estimated_bytes(first) > estimated_bytes(later):
-                # A large first batch needs no shuffle as long as the later keys can be broadcast.
-                untouched = join_on(first, later.select(*table.key), table.key, "anti")
-                rows = untouched.unionByName(_newest(later, table.key))
-            else:
-                rows = _newest(rows, table.key)
-        return rows.where(f"{DELETED} IS NOT TRUE").selectExpr(*table.columns)
+        commit = deepcopy(self._latest())
+        commit.number += 1
+        with scratch_scope(self.spark):
+            yield Batch(self, commit)
+        draft = f"{self.path}/_commits/{uuid4().hex}.draft"
+        self.files.write_text(draft, json.dumps(asdict(commit)))
+        self.files.rename(draft, self._commit_path(commit.number))
+
+    def _contents(self, table: Table) -> _Contents:
+        return _Contents(self, table, self._latest().folders.get(table.name, []))
+
+    def _latest(self) -> _Commit:
+        commit = self._known
+        while self.files.exists(self._commit_path(commit.number + 1)):
+            commit = self._load(commit.number + 1)
+        self._known = commit
+        return commit
+
+    def _load(self, number: int) -> _Commit:
+        return _Commit(**json.loads(self.files.read_text(self._commit_path(number))))
+
+    def _commit_path(self, number: int) -> str:
+        return f"{self.path}/_commits/{number:012d}.json"
 
 
 class Batch:
@@ -139,19 +129,18 @@ class Batch:
     Each write returns the rows that it wrote.
     """
 
-    def __init__(self, store: Store, state: dict[str, Any]) -> None:
+    def __init__(self, store: Store, commit: _Commit) -> None:
         self.store = store
-        self.notes: dict[str, Any] = state["notes"]
-        self._number: int = state["batches"]
-        self._folders: dict[str, list[str]] = state["folders"]
+        self.notes = commit.notes
+        self._commit = commit
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows."""
-        attempt = uuid4().hex
+        folder = self._folder(uuid4().hex)
         columns = [*table.columns, DELETED] if DELETED in rows.columns else table.columns
-        path = f"{self.store._root(table)}/{self._folder(attempt)}"
+        path = f"{_root(self.store, table)}/{folder}"
         rows.selectExpr(*columns).write.parquet(path, partitionBy=table.partition_by)
-        return self._record(table, attempt)
+        return self._record(table, folder)
 
     def distribute(self, rows: DataFrame, conditions: Mapping[Table, str]) -> dict[Table, DataFrame]:
         """Add each row to every unpartitioned table whose condition it meets, in one pass."""
@@ -161,15 +150,15 @@ class Batch:
         addressed = rows.selectExpr(
             *columns,
             f"explode(array({targets})) AS {_TABLE}",
-            f"{self._number} AS {BATCH}",
+            f"{self._commit.number} AS {BATCH}",
             f"'{attempt}' AS {_ATTEMPT}",
         ).where(f"{_TABLE} IS NOT NULL")
         addressed.write.parquet(self.store.path, "append", partitionBy=[_TABLE, BATCH, _ATTEMPT])
-        return {table: self._record(table, attempt) for table in conditions}
+        return {table: self._record(table, self._folder(attempt)) for table in conditions}
 
-    def clear(self, *tables: Table) -> None:
-        """Leave the tables without rows."""
-        self._folders.update({table.name: [] for table in tables})
+    def clear(self, table: Table) -> None:
+        """Leave the table without rows."""
+        self._commit.folders[table.name] = []
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make these the table's only rows."""
@@ -177,26 +166,77 @@ class Batch:
         return self.append(table, rows)
 
     def upsert(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Set one row per key, or remove the key where a ``deleted`` column is true.
+        """Set one row per key, or remove the key where a ``deleted`` column is true."""
+        if not table.key:
+            raise ValueError(f"the table {table.name} has no key")
+        return self.append(table, rows)
+
+    def _folder(self, attempt: str) -> str:
+        return f"{BATCH}={self._commit.number}/{_ATTEMPT}={attempt}"
+
+    def _record(self, table: Table, folder: str) -> DataFrame:
+        written = [folder] if self.store.files.exists(f"{_root(self.store, table)}/{folder}") else []
+        folders = self._commit.folders.setdefault(table.name, [])
+        folders.extend(written)
+        if len(folders) > self.store.compact_after:
+            self._compact(table, folders)
+        return _Contents(self.store, table, written).versions().selectExpr(*table.columns)
+
+    def _compact(self, table: Table, folders: list[str]) -> None:
+        """Merge folders, so that reads do not slow down with a table's history.
 
-        The table is rewritten now and then, so that reads do not slow down with its history.
+        A folder that outweighs all later ones together is left alone, so small batches never
+        cause a large table to be rewritten.
         """
-        written = self.append(table, rows)
-        folders = self._folders[table.name]
-        if len(folders) > self.store._compact_after:
-            self.replace(table, self.store._current(table, folders))
-        return written
+        sizes = [self.store.files.size(f"{_root(self.store, table)}/{folder}") for folder in folders]
+        kept = 0
+        while kept < self.store.compact_after - 1 and sizes[kept] > sum(sizes[kept + 1 :]):
+            kept += 1
+        rows = _Contents(self.store, table, folders[kept:]).versions()
+        if table.key:
+            rows = _newest(rows, table.key)
+        del folders[kept:]
+        self.append(table, rows if kept else rows.where(f"{DELETED} IS NOT TRUE"))
+
+
+@dataclass
+class _Contents:
+    """Some folders of a table, oldest first."""
+
+    store: Store
+    table: Table
+    folders: Sequence[str]
+
+    def versions(self, which: slice = slice(None)) -> DataFrame:
+        spark, root = self.store.spark, _root(self.store, self.table)
+        schema = f"{self.table.schema}, {DELETED} boolean, {BATCH} int, {_ATTEMPT} string"
+        paths = [f"{root}/{folder}" for folder in self.folders[which]]
+        if not paths:
+            return no_rows(spark, schema)
+        return spark.read.schema(schema).option("basePath", root).parquet(*paths)
+
+    def current(self, matching: DataFrame | None = None) -> DataFrame:
+        key = self.table.key
+        if matching is not None:
+            rows = _newest(join_on(self.versions(), matching, key, "semi"), key)
+        elif key and len(self.folders) > 1:
+            rows = _overlay(self.versions(slice(1)), self.versions(slice(1, None)), key)
+        else:
+            rows = self.versions()
+        return rows.where(f"{DELETED} IS NOT TRUE").selectExpr(*self.table.columns)
+
+
+def _root(store: Store, table: Table) -> str:
+    return f"{store.path}/{_TABLE}={table.name}"
 
-    def _folder(self, attempt: str) -> str:
-        return f"{BATCH}={self._number}/{_ATTEMPT}={attempt}"
 
-    def _record(self, table: Table, attempt: str) -> DataFrame:
-        folder = self._folder(attempt)
-        written = [folder] if self.store._files.exists(f"{self.store._root(table)}/{folder}") else []
-        self._folders.setdefault(table.name, []).extend(written)
-        return self.store._scan(table, written).selectExpr(*table.columns)
+def _overlay(first: DataFrame, later: DataFrame, key: Sequence[str]) -> DataFrame:
+    if estimated_bytes(first) <= estimated_bytes(later):
+        return _newest(first.unionByName(later), key)
+    # A large first batch needs no shuffle as long as the later keys can be broadcast.
+    return join_on(first, later.select(*key), key, "anti").unionByName(_newest(later, key))
 
 
 def _newest(versions: DataFrame, key: Sequence[str]) -> DataFrame:
-    age = F.row_number().over(Window.partitionBy(*key).orderBy(F.desc(BATCH)))
-    return extend(versions, _age=age).where("_age = 1").drop("_age")
+    newest = F.max(BATCH).over(Window.partitionBy(*key))
+    return extend(versions, _newest=newest).where(f"{BATCH} = _newest").drop("_newest")

@@ -18,7 +18,7 @@ from shiftpay.functions import csv_text
 from shiftpay.functions.fields import HEADINGS
 from shiftpay.operators.frames import extend, summarize
 from shiftpay.operators.shifts import validate_shifts
-from shiftpay.operators.skew import is_small
+from shiftpay.sources.filesystem import input_files
 
 USABLE = "missing_columns = ''"
 # Among checked lines: the unreadable ones, and the header row of each unusable file.
@@ -51,13 +51,13 @@ def read_lines(spark: SparkSession, path: str, large_bytes: int = _LARGE_FILE_BY
     """The lines of a CSV file, or of all files in a folder or pattern, named in ``file``.
 
     Small files are read whole, in one pass without a shuffle. Large and compressed ones are
-    read line by line, in parallel where the format allows.
+    read line by line, in parallel where the format allows. The only difference in the result is
+    that a bare CR at the very end of such a file counts as a line end.
     """
     is_large = f"_metadata.file_size > {large_bytes} OR _metadata.file_name rlike r'{_COMPRESSED}'"
     listing = spark.read.load(path, format="binaryFile", recursiveFileLookup=True)
-    # Reading by line cannot tell whether the last line had an end, so here it always gets one.
     small = listing.where(f"NOT ({is_large})").selectExpr(
-        "_metadata.file_path AS file", r"concat(string(content), '\n') AS content"
+        "_metadata.file_path AS file", "string(content) AS content"
     )
     lines = _one_row_per_line(_split_content(small.unionByName(_empty_files(listing))))
     if not listing.where(is_large).isEmpty():
@@ -87,16 +87,6 @@ def check_lines(lines: DataFrame) -> DataFrame:
     return slim.drop("shift_date", "start_time", "end_time", "start_ts", "end_ts")
 
 
-def export_files(files: DataFrame, path: str) -> None:
-    """Write archived deliveries out again as files, one folder per ``file_id``."""
-    contents = files.select("file_id", "content")
-    if is_small(contents):
-        # Creating a file costs more than its bytes, so even a small table is worth spreading.
-        contents = contents.repartition(files.sparkSession.sparkContext.defaultParallelism, "file_id")
-    # The text writer adds a line end. Unlike LF, CRLF cannot pair up with the last character.
-    contents.write.partitionBy("file_id").text(path, compression="none", lineSep="\r\n")
-
-
 def _locate_fields(files: DataFrame) -> DataFrame:
     positions = {
         heading: f"int(array_position(_headings, '{heading.lower()}'))"
@@ -172,7 +162,7 @@ def _number_split_lines(text: DataFrame) -> DataFrame:
 
 def _empty_files(listing: DataFrame) -> DataFrame:
     """Files of zero bytes, which Spark lists but gives no row."""
-    paths = [re.sub("^file:///", "file:/", path) for path in listing.inputFiles()]
+    paths = [re.sub(r"^(\w+):///", r"\1:/", path) for path in input_files(listing)]
     listed = listing.sparkSession.createDataFrame(pa.table({"file": pa.array(paths, pa.string())}))
     scanned = listing.selectExpr("_metadata.file_path AS file")
     return extend(listed.join(scanned, "file", "anti"), content="''")

@@ -19,7 +19,7 @@ PAIRS = Table(
     out_punch_id bigint, out_at timestamp_ntz""",
 )
 WAITING = Table("waiting", f"{PAIRS.schema}, direction string")
-LAST_ARRIVALS = Table("last_arrivals", SCHEMAS["clock_punches"])
+ACCEPTED = Table("accepted", SCHEMAS["clock_punches"])
 SET_ASIDE = Table("set_aside", f"{SCHEMAS['clock_punches']}, reason string")
 
 _HORIZON = "horizon_us"
@@ -42,14 +42,14 @@ class PunchPairStream(StreamJob):
             ELSE {UNUSABLE_REASON}
         END"""
         checked, seen = observe(extend(rows, reason=reason), horizon=f"max({received}) - {MAX_DELAY}L")
-        batch.clear(LAST_ARRIVALS, WAITING)
         arrived = batch.distribute(
-            checked, {LAST_ARRIVALS: "reason IS NULL", SET_ASIDE: "reason IS NOT NULL"}
-        )[LAST_ARRIVALS]
+            checked, {ACCEPTED: "reason IS NULL", SET_ASIDE: "reason IS NOT NULL"}
+        )[ACCEPTED]
 
         pairing = pair_punches(self._waiting().union(arrived.select(*PUNCH_COLUMNS)))
         decided_at = f"if(direction = 'out', at_us, least(next_us, at_us + {LONGEST_SHIFT}L))"
         settled = before(decided_at, advance(batch, _HORIZON, seen.get["horizon"]))
+        batch.clear(WAITING)
         batch.distribute(pairing, {PAIRS: settled, WAITING: f"NOT {settled}"})
 
     def close(self) -> None:

@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from shiftpay import UnreadableInput, cli, read_report, read_timesheet, run_payroll
+from shiftpay.sources.export import export_files
 from shiftpay.sources.filesystem import FileSystem
 from shiftpay.sources.tables import load_table
 from shiftpay.sources.timesheet_csv import file_lines, read_lines, unusable_files
@@ -104,13 +105,12 @@ def test_compressed_files_are_read(spark, source):
 
 
 @pytest.mark.parametrize("large_bytes", [10**9, 600, 0])
-def test_files_read_whole_or_in_blocks_give_the_lines_of_the_table(
-    spark, awkward_dir, tmp_path, large_bytes
-):
+def test_files_read_whole_or_in_blocks_give_the_lines_of_the_table(spark, tmp_path, large_bytes):
+    contents = []
     for file_id, _, _, content, _ in awkward.tables()["timesheet_files"]:
-        (tmp_path / str(file_id)).write_bytes((content or "").encode())
-    table = load_table(spark, awkward_dir, "timesheet_files")
-    expected = file_lines(table.selectExpr("file_id", r"content || '\n' AS content")).drop("line")
+        in_blocks = (tmp_path / str(file_id)).write_bytes((content or "").encode()) > large_bytes
+        contents.append((file_id, content.removesuffix("\r") if in_blocks else content))
+    expected = file_lines(frame(spark, "file_id bigint, content string", contents)).drop("line")
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "700"}):
         lines = read_lines(spark, str(tmp_path), large_bytes)
         named = lines.selectExpr("bigint(substring_index(file, '/', -1)) AS file_id", "*")
@@ -127,6 +127,16 @@ def test_a_large_content_is_dealt_out_without_changing_its_lines(spark):
     assert len({line["task"] for line in lines}) > 1
 
 
+def test_exported_files_hold_their_contents_exactly(spark, awkward_dir, tmp_path):
+    folder = tmp_path / "100% é"
+    files = load_table(spark, awkward_dir, "timesheet_files")
+    export_files(files, str(folder))
+    expected = {f"{row['file_id']}.csv": (row["content"] or "").encode() for row in records(files)}
+    assert {path.name: path.read_bytes() for path in folder.iterdir()} == expected
+    with pytest.raises(FileExistsError):
+        export_files(files, str(folder))
+
+
 def test_unusable_files_are_reported(spark, awkward_dir):
     files = load_table(spark, awkward_dir, "timesheet_files").select("file_id", "content")
     audit = tuples(defined("file_intake_audit", awkward_dir))

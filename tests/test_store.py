@@ -1,6 +1,8 @@
 """Stored tables and the shared scratch folder."""
 
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
@@ -29,7 +31,16 @@ def test_the_latest_row_of_each_key_counts(spark, tmp_path, compact_after):
     upsert(store, ("a", 3, False), ("b", 3, True))
     reopened = Store(spark, str(tmp_path))
     assert set(tuples(reopened.read(LATEST))) == {("a", 3), ("c", 1), (None, 2)}
-    assert reopened.versions(LATEST).count() == (8 if compact_after == 30 else 3)
+    assert len(bag(reopened.versions(LATEST).select("batch"))) <= compact_after
+
+
+def test_compaction_spares_a_large_first_batch_and_remembers_deletions(spark, tmp_path):
+    store = Store(spark, str(tmp_path), compact_after=2)
+    upsert(store, *((str(number), number, False) for number in range(5000)))
+    upsert(store, ("1", 1, True))
+    upsert(store, ("2", -2, False))
+    assert bag(store.versions(LATEST).select("batch")) == {(1,): 5000, (3,): 2}
+    assert set(tuples(store.read(LATEST).where("amount < 3"))) == {("0", 0), ("2", -2)}
 
 
 def test_an_unfinished_batch_leaves_no_trace(spark, tmp_path):
@@ -45,12 +56,12 @@ def test_an_unfinished_batch_leaves_no_trace(spark, tmp_path):
     assert tuples(store.read(LOG)) == [("a", 1)]
 
 
-def test_a_second_writer_cannot_commit(spark, tmp_path):
-    first, second = Store(spark, str(tmp_path)), Store(spark, str(tmp_path))
-    upsert(first, ("a", 1, False))
-    with pytest.raises(Exception, match="already exists"):
-        upsert(second, ("a", 2, False))
-    assert tuples(Store(spark, str(tmp_path)).read(LATEST)) == [("a", 1)]
+def test_of_two_open_batches_only_the_first_to_finish_commits(spark, tmp_path):
+    slow, quick = Store(spark, str(tmp_path)), Store(spark, str(tmp_path))
+    with pytest.raises(Exception, match="already exists"), slow.batch() as batch:
+        batch.upsert(LATEST, frame(spark, SCHEMA, [("a", 2)]))
+        upsert(quick, ("a", 1, False))
+    assert tuples(slow.read(LATEST)) == [("a", 1)]
 
 
 def test_one_pass_fills_several_tables(spark, tmp_path):
@@ -78,6 +89,14 @@ def test_scratch_tables_lie_in_the_checkpoint_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
 
 
+def test_a_batch_removes_its_own_scratch_tables_and_no_others(spark, tmp_path):
+    rows = frame(spark, SCHEMA, [("a", 1)])
+    outside = materialize(rows).inputFiles()[0]
+    with Store(spark, str(tmp_path)).batch():
+        inside = materialize(rows).inputFiles()[0]
+    assert [Path(urlparse(file).path).exists() for file in (outside, inside)] == [True, False]
+
+
 def test_a_cluster_must_name_its_checkpoint_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -56,7 +56,7 @@ def entry(number: int, start: str, end: str, on: str = "5.1.2024", received=RECE
 def test_stops_around_a_commit_lose_and_repeat_nothing(
     spark, awkward_dir, tmp_path, job, table, result, definition
 ):
-    feed = Feed(load_table(spark, awkward_dir, table), deliveries=2)
+    feed = Feed(load_table(spark, awkward_dir, table), str(tmp_path / "feed"), deliveries=2)
     for number, committed in ((0, True), (1, False)):
         feed.deliver(number)
         with crash_at_commit(number + 1, committed):
@@ -65,6 +65,14 @@ def test_stops_around_a_commit_lose_and_repeat_nothing(
     assert bag(result(job(spark, str(tmp_path)))) == bag(defined(definition, awkward_dir))
 
 
+@pytest.mark.parametrize("name", ["stream_file_payroll", "stream_no_shows"])
+def test_a_stopped_replay_goes_on_from_its_output_folder(spark, awkward_dir, tmp_path, name):
+    query = getattr(queries, name)
+    with crash_at_commit(2):
+        query(spark, awkward_dir, str(tmp_path))
+    assert bag(query(spark, awkward_dir, str(tmp_path))) == bag(defined(name, awkward_dir))
+
+
 def test_a_running_query_reprices_a_day_and_quarantines_bad_rows(spark, tmp_path):
     inbox, job = Inbox(spark, tmp_path, "timesheet"), PayrollStream(spark, str(tmp_path / "job"))
     (query,) = job.start(inbox.add(entry(1, "9:00", "17:00"), entry(2, "9:00", "late")))
