@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from shiftpay.functions import pay_rules
 from shiftpay.functions.pay_rules import BANDS, day_pay, exact
 from shiftpay.operators.bands import person_days
-from shiftpay.operators.frames import extend, summarize, sums
 from shiftpay.operators.report import wage_sums
 from shiftpay.operators.shifts import PERSON, PERSON_DAY, PERSON_MONTH, assign_pay_month
-from shiftpay.operators.skew import lookup_join
 from shiftpay.policy import PER_ROW, STANDARD, TIME_TERMS, PayPolicy
+from shiftpay.toolkit.frames import extend, summarize, sums
+from shiftpay.toolkit.skew import lookup_join
 
 _DAYTIME = ("day_start_hour", "day_end_hour")
 

@@ -10,17 +10,11 @@ from pyspark.sql import functions as F
 from shiftpay.functions.clock import MINUTE, QUARTER, timestamp, whole
 from shiftpay.functions.pay_rules import BANDS, Bands, cents, day_pay, exact, pieces, rounded
 from shiftpay.operators.bands import person_days, split_bands
-from shiftpay.operators.frames import extend, join_on, summarize, sums
 from shiftpay.operators.intervals import overlaps
-from shiftpay.operators.shifts import (
-    PERSON,
-    PERSON_DAY,
-    PERSON_MONTH,
-    assign_pay_month,
-    assign_work_date,
-)
-from shiftpay.operators.skew import lookup_join
+from shiftpay.operators.shifts import PERSON, PERSON_DAY, PERSON_MONTH, assign_pay_month, assign_work_date
 from shiftpay.policy import STANDARD, PayPolicy
+from shiftpay.toolkit.frames import extend, join_on, summarize, sums
+from shiftpay.toolkit.skew import lookup_join
 
 _EMPLOYMENT_REASON = """CASE
     WHEN person_id IS NULL THEN 'no_id'

@@ -5,22 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shiftpay.functions.pay_rules import (
-    BANDS,
-    MILLIONTHS_PER_CENT,
-    Bands,
-    cents,
-    day_pay,
-    exact,
-)
+from shiftpay.functions.pay_rules import BANDS, MILLIONTHS_PER_CENT, Bands, cents, day_pay, exact
 from shiftpay.operators.bands import person_days, split_bands
-from shiftpay.operators.frames import extend, grouping_id, named, summarize, sums
 from shiftpay.operators.graphs import subtree_totals
-from shiftpay.operators.groups import Groups, per_group
 from shiftpay.operators.shifts import PERSON, PERSON_DAY, PERSON_MONTH, assign_pay_month
-from shiftpay.operators.skew import lookup_join
 from shiftpay.policy import STANDARD, PayPolicy
-from shiftpay.sources.scratch import materialize
+from shiftpay.toolkit.frames import extend, grouping_id, named, summarize, sums
+from shiftpay.toolkit.groups import Groups, per_group
+from shiftpay.toolkit.scratch import materialize
+from shiftpay.toolkit.skew import lookup_join
 
 _DIMENSIONS = ("district", "site_id", "pay_month")
 GRAINS = {
@@ -120,17 +113,20 @@ def team_costs(shifts: DataFrame, employees: DataFrame, policy: PayPolicy = STAN
 def top_overtime(shifts: DataFrame, policy: PayPolicy = STANDARD, places: int = 20) -> DataFrame:
     """Each month's highest overtime earners, ties included, with their share of all overtime pay.
 
-    Spark applies the limit on the rank in every task before the shuffle, so a month's window
-    only sees each task's leaders.
+    Places are given to distinct amounts, so no tie can crowd a window. Spark applies the limit in
+    every task before the shuffle, and a month's window only sees each task's highest amounts.
     """
     days = extend(assign_pay_month(person_days(shifts, policy)), earned=day_pay(policy).overtime)
     months = materialize(
         summarize(days.where("earned > 0"), PERSON_MONTH, days="count(*)", earned="sum(earned)")
     )
-    place = F.rank().over(Window.partitionBy("pay_month").orderBy(F.desc("earned")))
-    leaders = extend(months, place=place).where(f"place <= {places}")
+    amounts = summarize(months, ["pay_month", "earned"], persons="count(*)")
+    descending = Window.partitionBy("pay_month").orderBy(F.desc("earned"))
+    highest = extend(amounts, position=F.row_number().over(descending)).where(f"position <= {places}")
+    placed = extend(highest, place=(F.sum("persons").over(descending) - F.expr("persons - 1")).cast("int"))
     everyone = summarize(months, ["pay_month"], earned_by_all="sum(earned)")
-    return leaders.join(everyone, "pay_month").selectExpr(
+    leading = materialize(placed.where(f"place <= {places}").join(everyone, "pay_month"))
+    return lookup_join(months, leading, ["pay_month", "earned"], "inner").selectExpr(
         "pay_month",
         *PERSON,
         "place",

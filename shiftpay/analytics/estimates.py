@@ -10,16 +10,16 @@ from pyspark.sql import functions as F
 from shiftpay.functions.clock import minute_of_day
 from shiftpay.functions.pay_rules import day_pay, exact
 from shiftpay.operators.bands import person_days
-from shiftpay.operators.frames import extend, summarize
 from shiftpay.operators.shifts import assign_pay_month
 from shiftpay.policy import STANDARD, PayPolicy
+from shiftpay.toolkit.frames import extend, summarize
 
 
 def pay_quantiles(
     shifts: DataFrame,
     policy: PayPolicy = STANDARD,
     percentiles: Sequence[int] = (10, 50, 90, 99),
-    accuracy: int = 10_000,
+    accuracy: int = 2_000,
 ) -> DataFrame:
     """Percentiles of a day's pay in each month, off by at most ``1 / accuracy`` in rank."""
     shares = ", ".join(f"{percentile / 100}D" for percentile in percentiles)

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from shiftpay.operators.frames import extend, summarize, sums
-from shiftpay.operators.groups import per_group
 from shiftpay.operators.shifts import PERSON
 from shiftpay.sources.timesheet_csv import check_lines, file_lines
+from shiftpay.toolkit.frames import extend, summarize, sums
+from shiftpay.toolkit.groups import per_group
 
 
 def audit_files(files: DataFrame) -> DataFrame:

@@ -7,33 +7,36 @@ from pyspark.sql import DataFrame
 from shiftpay.functions.fields import ascii_lower
 from shiftpay.functions.pay_rules import BANDS, cents, day_pay, rounded
 from shiftpay.operators.bands import person_days
-from shiftpay.operators.frames import extend, summarize, sums
 from shiftpay.operators.graphs import connected_components
-from shiftpay.operators.groups import Groups, per_group
-from shiftpay.operators.shifts import PERSON
+from shiftpay.operators.shifts import PERSON, PERSON_DAY
 from shiftpay.operators.similarity import similar_names
-from shiftpay.operators.skew import lookup_join
 from shiftpay.policy import STANDARD, PayPolicy
-from shiftpay.sources.scratch import materialize
+from shiftpay.toolkit.frames import extend, named, summarize, sums
+from shiftpay.toolkit.groups import Groups, per_group
+from shiftpay.toolkit.scratch import materialize
+from shiftpay.toolkit.skew import lookup_join
 
 
 def split_identities(shifts: DataFrame, policy: PayPolicy = STANDARD) -> DataFrame:
-    """IDs that are paid under several names, and their salary with one overtime limit a day."""
-    salary = cents(f"sum({day_pay(policy).total})")
-    days = materialize(person_days(shifts.where("person_id IS NOT NULL"), policy))
-    persons = summarize(days, PERSON, shifts="sum(shifts)", salary=salary)
+    """IDs that are paid under several names, and their salary with one overtime limit a day.
+
+    An ID's days are summed both by name and by date in one aggregation, so nothing is joined.
+    """
+    pay = day_pay(policy).total
+    days = person_days(shifts.where("person_id IS NOT NULL"), policy)
+    parts = days.groupingSets([PERSON, ("person_id", "work_date")], *PERSON_DAY).agg(
+        *named(pay=f"sum({pay})", **sums(["shifts", *BANDS]))
+    )
     most_used = "min(struct(-shifts, person_name)) FILTER (WHERE person_name IS NOT NULL)"
-    split = summarize(
-        persons,
+    ids = summarize(
+        parts,
         ["person_id"],
-        spellings="count(*)",
+        spellings="count_if(work_date IS NULL)",
         main_name=f"({most_used}).person_name",
-        salary_split=rounded("sum(salary)"),
+        salary_split=rounded(f"sum({cents('pay')}) FILTER (WHERE work_date IS NULL)"),
+        salary_merged=cents(f"sum({pay}) FILTER (WHERE work_date IS NOT NULL)"),
     )
-    merged_days = summarize(days, ["person_id", "work_date"], **sums(BANDS))
-    merged = summarize(merged_days, ["person_id"], salary_merged=salary)
-    compared = split.where("spellings > 1").join(merged, "person_id")
-    return extend(compared, difference=rounded("salary_merged - salary_split"))
+    return extend(ids.where("spellings > 1"), difference=rounded("salary_merged - salary_split"))
 
 
 def match_unknown_people(shifts: DataFrame, employees: DataFrame) -> DataFrame:

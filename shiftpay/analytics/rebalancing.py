@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 from shiftpay.functions.clock import date_of, timestamp
 from shiftpay.functions.pay_rules import BANDS, Bands, day_pay, exact
 from shiftpay.operators.bands import split_bands
-from shiftpay.operators.frames import extend, summarize, sums
-from shiftpay.operators.groups import Groups, number_rows, per_group
 from shiftpay.operators.roster import valid_plans
 from shiftpay.operators.shifts import PERSON_DAY
-from shiftpay.operators.skew import lookup_join, shuffle_partitions
 from shiftpay.policy import STANDARD, PayPolicy
-from shiftpay.sources.scratch import materialize
+from shiftpay.toolkit.frames import extend, summarize, sums
+from shiftpay.toolkit.groups import Groups, number_rows, per_group
+from shiftpay.toolkit.scratch import materialize
+from shiftpay.toolkit.skew import lookup_join, shuffle_partitions
 
 _SITE_DAY = ("site_id", "work_date")
 _WHOLE_DAY = Bands.prefixed("whole")

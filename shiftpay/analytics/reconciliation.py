@@ -5,8 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from shiftpay.functions.clock import DAY, HOUR, MINUTE, SECOND, floor_to, micros, slots, whole
-from shiftpay.operators.frames import extend, summarize
-from shiftpay.operators.skew import HotKeys, lookup_join
+from shiftpay.operators.intervals import covered_time, merge_spans
+from shiftpay.operators.punches import pair_punches, punched_shifts
+from shiftpay.operators.shifts import with_timestamps
+from shiftpay.toolkit.frames import extend, summarize
+from shiftpay.toolkit.scratch import materialize
+from shiftpay.toolkit.skew import HotKeys, lookup_join
 
 _WEEK = 7 * DAY
 _BADGE_WEEK = ("person_id", "site_id", "week_us")
@@ -18,7 +22,8 @@ def reconcile_punches(
     """For each shift at a site with a clock, the nearest 'in' to its start and 'out' to its end.
 
     A punch must have the shift's ID and site and lie within ``tolerance`` microseconds. Of two
-    equally near, the earlier wins, then the smaller ``punch_id``.
+    equally near, the earlier wins, then the smaller ``punch_id``. Shifts must start and end on whole
+    minutes, as those of a timesheet do.
 
     Claims and punches are sorted into one line per badge and week, where each claim looks at its
     two neighbours; they are never paired up. The claims of a hot week are salted.
@@ -55,6 +60,24 @@ def reconcile_punches(
     return summarize(nearest, [*hot.salted_keys, "entry_id"], **columns).drop(*hot.salted_keys)
 
 
+def unclaimed_work(shifts: DataFrame, punches: DataFrame, min_minutes: int = 60) -> DataFrame:
+    """Punched shifts of which at least ``min_minutes`` are in no timesheet shift of that ID.
+
+    This is work that the clock saw but that nobody is paid for.
+    """
+    claimed = merge_spans(shifts.where("person_id IS NOT NULL"), ["person_id"])
+    punched = punched_shifts(pair_punches(punches)).select("punch_id", "person_id", "start_us", "end_us")
+    compared = with_timestamps(covered_time(materialize(punched), claimed, ["person_id"])).selectExpr(
+        "punch_id",
+        "person_id",
+        "start_ts",
+        "end_ts",
+        f"{whole('end_us - start_us', MINUTE)} AS punched_minutes",
+        f"{whole('end_us - start_us - covered_us', MINUTE)} AS unclaimed_minutes",
+    )
+    return compared.where(f"unclaimed_minutes >= {min_minutes}")
+
+
 def _by_week(punches: DataFrame, tolerance: int) -> DataFrame:
     """Each punch under every week in which a shift that it could serve may start."""
     usable = punches.where("person_id IS NOT NULL AND direction IN ('in', 'out')").selectExpr(

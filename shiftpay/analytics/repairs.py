@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 
 from shiftpay.functions import clock, fields
 from shiftpay.functions.fields import HEADINGS, real_date
-from shiftpay.operators.frames import extend, extend_once
 from shiftpay.operators.shifts import unreadable_rows
+from shiftpay.toolkit.frames import extend, extend_once
 
 # Groups: hour, two-digit minute, one-digit minute, and the "a" or "p" of a 12-hour clock.
 _TIME = r"^(\d{1,2})(?:[:.,;h ]?(\d\d)(?::[0-5]\d)?|:(\d))? ?(?:([ap])\.?m\.?)?\z"
@@ -50,6 +50,7 @@ def propose_repairs(timesheet: DataFrame, max_delay_days: int = 70) -> DataFrame
     typed_date = "concat(day(day), '.', month(day), '.', year(day))"
     proposals = dated.selectExpr(
         "entry_id",
+        "site_id",
         *HEADINGS,
         "reason",
         f"if(year(day) BETWEEN 1900 AND 2999, {typed_date}, null) AS proposed_date",

@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame
 from shiftpay.functions.clock import MINUTE, whole
 from shiftpay.functions.pay_rules import day_pay, exact
 from shiftpay.operators.bands import person_days
-from shiftpay.operators.frames import extend, summarize, sums
 from shiftpay.operators.intervals import covered_time, merge_spans
 from shiftpay.operators.roster import valid_plans
 from shiftpay.operators.shifts import PERSON_DAY, assign_pay_month
 from shiftpay.policy import STANDARD, PayPolicy
+from shiftpay.toolkit.frames import extend, summarize, sums
 
 _STATUS = """CASE covered_minutes
     WHEN 0 THEN 'missed'

@@ -1,4 +1,4 @@
-"""Monthly statements: payslips, year-to-date totals, arrears and back pay."""
+"""Monthly statements: payslips, year-to-date totals and arrears."""
 
 from __future__ import annotations
 
@@ -7,19 +7,12 @@ from pyspark.sql import functions as F
 
 from shiftpay.functions.clock import month_of
 from shiftpay.functions.pay_rules import BANDS, Bands, cents, day_pay, rounded
-from shiftpay.operators.bands import person_days, split_bands
-from shiftpay.operators.changes import KNOWN_KIND, latest_changes
-from shiftpay.operators.frames import extend, summarize, sums
+from shiftpay.operators.bands import person_days
 from shiftpay.operators.pay import daily_hours
-from shiftpay.operators.report import monthly_wages, wage_sums
-from shiftpay.operators.shifts import (
-    PERSON,
-    PERSON_DAY,
-    PERSON_MONTH,
-    assign_pay_month,
-    read_shifts,
-)
+from shiftpay.operators.report import monthly_wages
+from shiftpay.operators.shifts import PERSON, PERSON_MONTH, assign_pay_month
 from shiftpay.policy import STANDARD, PayPolicy
+from shiftpay.toolkit.frames import extend, summarize
 
 
 def payslips(shifts: DataFrame, policy: PayPolicy = STANDARD) -> DataFrame:
@@ -107,33 +100,3 @@ def arrears(shifts: DataFrame, policy: PayPolicy = STANDARD, closing_day: int =
         f"{cents('earned')} AS salary_to_date",
         rounded(f"{cents('earned')} - {cents('earned - added')}") + " AS payment",
     )
-
-
-def back_pay(timesheet: DataFrame, changes: DataFrame, policy: PayPolicy = STANDARD) -> DataFrame:
-    """The person-months whose rounded wages the corrections change, and by how much.
-
-    Each shift is marked as counting before the corrections, after them or both, so the two
-    payrolls share one pass over the timesheet.
-    """
-    changed = changes.where(KNOWN_KIND).selectExpr("entry_id", "true AS changed").distinct()
-    original = split_bands(read_shifts(timesheet), policy).join(changed, "entry_id", "left")
-    upserts = read_shifts(latest_changes(changes).where("change_kind = 'upsert'"))
-    shifts = original.selectExpr(*PERSON_DAY, *BANDS, "true AS old", "changed IS NULL AS new").union(
-        split_bands(upserts, policy).selectExpr(*PERSON_DAY, *BANDS, "false", "true")
-    )
-
-    band_sums, amounts = {}, {}
-    for side in ("old", "new"):
-        bands = Bands.prefixed(side)
-        band_sums |= sums(bands, (f"if({side}, {name}, 0)" for name in BANDS))
-        amounts |= {f"{side}_{n}": sql for n, sql in wage_sums(day_pay(policy, bands)).items()}
-    days = assign_pay_month(summarize(shifts, PERSON_DAY, **band_sums))
-    compared = summarize(days, PERSON_MONTH, **amounts).selectExpr(
-        *PERSON_MONTH,
-        "old_salary",
-        "new_salary",
-        f"{rounded('new_salary - old_salary')} AS salary_change",
-        f"{rounded('new_evening_part - old_evening_part')} AS evening_change",
-        f"{rounded('new_overtime_part - old_overtime_part')} AS overtime_change",
-    )
-    return compared.where("salary_change != 0 OR evening_change != 0 OR overtime_change != 0")

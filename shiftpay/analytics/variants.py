@@ -10,12 +10,12 @@ from shiftpay.functions import pay_rules
 from shiftpay.functions.clock import DAY, instant, midnight
 from shiftpay.functions.pay_rules import BANDS, PIECES, Bands, Hours, cents, day_pay, exact, rounded
 from shiftpay.operators.bands import cut_pieces
-from shiftpay.operators.frames import extend, extend_once, summarize, sums
 from shiftpay.operators.report import wage_sums
 from shiftpay.operators.shifts import PERSON, PERSON_DAY
-from shiftpay.operators.skew import lookup_join
 from shiftpay.policy import STANDARD, PayPolicy
-from shiftpay.sources.scratch import materialize
+from shiftpay.toolkit.frames import extend, extend_once, summarize, sums
+from shiftpay.toolkit.scratch import materialize
+from shiftpay.toolkit.skew import lookup_join
 
 # Converting times is slow, so between these dates it is skipped unless a clock change is near.
 _CHARTED = ("DATE '2010-01-01'", "DATE '2039-12-31'")

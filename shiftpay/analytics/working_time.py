@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 from shiftpay.functions.clock import DAY, MINUTE, date_of, timestamp, whole
 from shiftpay.functions.pay_rules import day_pay, exact
 from shiftpay.operators.bands import person_days, shift_quarters
-from shiftpay.operators.frames import extend, summarize
 from shiftpay.operators.intervals import cut_into_slots, merge_spans, span_ends
 from shiftpay.operators.shifts import PERSON, PERSON_DAY
 from shiftpay.policy import STANDARD, PayPolicy
+from shiftpay.toolkit.frames import extend, summarize
 
 
 def rolling_hours(shifts: DataFrame) -> DataFrame:

@@ -122,7 +122,7 @@ def bands(cut: Pieces, policy: Policy) -> Bands:
 
 def tier_floors(policy: Policy) -> tuple[str, str, str]:
     """The daily totals beyond which each overtime tier begins."""
-    first = f"{policy.regular_q}"
+    first = f"bigint({policy.regular_q})"
     second = f"({first} + {policy.tier1_q})"
     return first, second, f"({second} + {policy.tier2_q})"
 

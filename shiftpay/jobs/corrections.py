@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shiftpay.operators.changes import ENTRY_COLUMNS, KNOWN_KIND, latest_changes
-from shiftpay.operators.frames import extend
-from shiftpay.sources.scratch import materialize
 from shiftpay.sources.store import Batch, Store, Table
 from shiftpay.sources.tables import SCHEMAS, TEXT_SCHEMA
+from shiftpay.toolkit.frames import extend
+from shiftpay.toolkit.scratch import materialize_with
 
 _ENTRY_SCHEMA = f"{TEXT_SCHEMA}, site_id bigint"
 
@@ -61,8 +62,10 @@ class StoredTimesheet:
         Returns the entries that came into force with ``sign`` 1, and those that left with -1.
         """
         batch.append(UNKNOWN_CHANGES, changes.where(f"NOT {KNOWN_KIND}"))
-        winners = materialize(latest_changes(changes))
-        stored = self._store.read(ENTRIES, matching=winners.select("entry_id")).selectExpr(
+        winners, ids = materialize_with(latest_changes(changes), first="min(entry_id)", last="max(entry_id)")
+        # Corrections mostly concern recent entries; the range lets Parquet statistics skip the rest.
+        in_range = F.col("entry_id").between(ids["first"], ids["last"])
+        stored = self._store.read(ENTRIES, matching=winners.select("entry_id")).where(in_range).selectExpr(
             "entry_id",
             "struct(changed_at, change_id) AS version",
             f"if(change_kind = 'upsert', struct({', '.join(ENTRY_COLUMNS)}), null) AS replaced",

@@ -7,13 +7,13 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shiftpay.operators.frames import extend, summarize
 from shiftpay.operators.shifts import with_timestamps
-from shiftpay.operators.skew import lookup_join
-from shiftpay.sources.scratch import materialize_with
 from shiftpay.sources.store import Batch, Store, Table
 from shiftpay.sources.tables import PERSON_SCHEMA
 from shiftpay.sources.timesheet_csv import REJECTED, USABLE, check_lines, file_lines
+from shiftpay.toolkit.frames import extend, summarize
+from shiftpay.toolkit.scratch import materialize_with
+from shiftpay.toolkit.skew import lookup_join
 
 _FILE = "file_id bigint, file_name string"
 

@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 
 from shiftpay.functions.clock import month_of
 from shiftpay.jobs import ledger
-from shiftpay.operators.frames import extend
 from shiftpay.operators.shifts import read_shifts
 from shiftpay.policy import STANDARD, PayPolicy
-from shiftpay.sources.scratch import materialize_with
 from shiftpay.sources.store import Store
+from shiftpay.toolkit.frames import extend
+from shiftpay.toolkit.scratch import materialize_with
 
 LEDGER = replace(
     ledger.LEDGER, schema=f"{ledger.LEDGER.schema}, first_load date, last_load date, loads bigint"
@@ -41,7 +41,7 @@ class IncrementalLedger:
         loaded = extend(timesheet, load=month_of("date(received_at)"))
         shifts = read_shifts(loaded.where(~F.col("load").isin(self.finished_loads())))
         entries, seen = materialize_with(
-            ledger.postings(shifts, self._policy, "1", "load"),
+            ledger.postings(shifts, self._policy, keep=["load"]),
             partition_by="load",
             touched="collect_set(struct(load, pay_month))",
         )
@@ -69,5 +69,6 @@ class IncrementalLedger:
             loads="coalesce(max(loads), 0) + 1",
         )
         with self._store.batch() as batch:
+            ledger.pin_policy(batch, self._policy)
             batch.upsert(LEDGER, days)
             batch.notes.setdefault("loads", []).append(load.isoformat())

@@ -8,20 +8,21 @@ replaces, from which totals further up are corrected without reading the other d
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import asdict
 
 from pyspark.sql import DataFrame
 
 from shiftpay.functions.clock import month_of
 from shiftpay.functions.pay_rules import BANDS, Bands, Pay, day_pay
 from shiftpay.operators.bands import split_bands
-from shiftpay.operators.frames import extend, summarize
 from shiftpay.operators.pay import PAY_COLUMNS, pay_columns
 from shiftpay.operators.report import wage_columns
 from shiftpay.operators.shifts import PERSON_DAY, PERSON_MONTH
-from shiftpay.operators.skew import narrow_to
 from shiftpay.policy import PayPolicy
 from shiftpay.sources.store import BATCH, DELETED, Batch, Table
 from shiftpay.sources.tables import PERSON_SCHEMA, WAGE_SCHEMA
+from shiftpay.toolkit.frames import extend, summarize
+from shiftpay.toolkit.skew import narrow_to
 
 PREVIOUS_BANDS = Bands.prefixed("previous")
 
@@ -45,7 +46,7 @@ LEDGER = Table(
 WAGE_TOTALS_SCHEMA = f"{WAGE_SCHEMA}, {_typed(_EARNED)}"
 
 
-def postings(shifts: DataFrame, policy: PayPolicy, sign: str = "1", *keep: str) -> DataFrame:
+def postings(shifts: DataFrame, policy: PayPolicy, sign: str = "1", keep: Sequence[str] = ()) -> DataFrame:
     """Shifts as additions to the ledger, or as withdrawals where ``sign`` is -1."""
     return split_bands(shifts, policy).selectExpr(
         *PERSON_DAY,
@@ -58,10 +59,18 @@ def postings(shifts: DataFrame, policy: PayPolicy, sign: str = "1", *keep: str)
 
 def post(batch: Batch, entries: DataFrame, policy: PayPolicy) -> DataFrame:
     """Apply ``postings`` to the ledger and return the rows of the days that they touched."""
+    pin_policy(batch, policy)
     entries, stored = batch.store.stage(LEDGER, entries)
     return batch.upsert(LEDGER, reprice(stored, entries, policy))
 
 
+def pin_policy(batch: Batch, policy: PayPolicy) -> None:
+    """Refuse to add to a ledger under other terms than it was begun with; its sums would mix them."""
+    terms = {name: str(value) for name, value in asdict(policy).items()}
+    if batch.notes.setdefault("policy", terms) != terms:
+        raise ValueError(f"the ledger was begun under another policy: {batch.notes['policy']}")
+
+
 def reprice(stored: DataFrame, entries: DataFrame, policy: PayPolicy, **aggregates: str) -> DataFrame:
     """The ledger rows that postings make of the stored versions. An emptied day is deleted."""
     days = _accumulate(stored, entries, LEDGER.key, _COUNTS, **aggregates)
@@ -81,7 +90,8 @@ def wage_changes(days: DataFrame, policy: PayPolicy) -> DataFrame:
 
 def update_wages(batch: Batch, totals: Table, changes: DataFrame, counts: Sequence[str]) -> None:
     """Add ``wage_changes`` to a table of wage totals; a row goes when its first count is 0."""
-    rows = _accumulate(batch.store.versions(totals), changes, totals.key, [*counts, *_EARNED])
+    changes, stored = batch.store.stage(totals, changes)
+    rows = _accumulate(stored, changes, totals.key, [*counts, *_EARNED])
     batch.upsert(totals, extend(rows, **wage_columns(_EARNED)))
 
 

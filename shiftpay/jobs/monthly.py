@@ -6,12 +6,12 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shiftpay.operators.frames import no_rows, observe
 from shiftpay.operators.report import WAGE_COLUMNS, monthly_wages
 from shiftpay.operators.shifts import PERSON_MONTH, assign_pay_month
 from shiftpay.policy import STANDARD, PayPolicy
-from shiftpay.sources.filesystem import FileSystem
 from shiftpay.sources.tables import PERSON_SCHEMA, WAGE_SCHEMA
+from shiftpay.toolkit.filesystem import FileSystem
+from shiftpay.toolkit.frames import no_rows, observe
 
 _PARTITION = "pay_month="
 

@@ -9,14 +9,14 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from shiftpay.operators.bands import daily_bands, split_bands
-from shiftpay.operators.frames import extend
 from shiftpay.operators.pay import daily_hours
 from shiftpay.operators.report import payroll_report, person_totals, sort_report, wages
-from shiftpay.operators.shifts import PERSON, readable, validate_shifts
+from shiftpay.operators.shifts import PERSON, readable, select_shift_columns, validate_shifts
 from shiftpay.policy import STANDARD, PayPolicy
 from shiftpay.sources.report_csv import write_report
-from shiftpay.sources.scratch import materialize_with
 from shiftpay.sources.timesheet_csv import REJECTED, check_lines, read_lines
+from shiftpay.toolkit.frames import extend
+from shiftpay.toolkit.scratch import materialize_with
 
 log = logging.getLogger(__name__)
 
@@ -41,7 +41,7 @@ def payroll(timesheet: DataFrame, policy: PayPolicy = STANDARD) -> PayRun:
     takes no second pass over the timesheet.
     """
     by = [*PERSON, "is_readable"]
-    rows = extend(validate_shifts(timesheet), is_readable="reason IS NULL")
+    rows = extend(validate_shifts(select_shift_columns(timesheet)), is_readable="reason IS NULL")
     totals, counts = materialize_with(
         rows.transform(split_bands, policy)
         .transform(daily_bands, by)

@@ -8,16 +8,16 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession
 
 from shiftpay.operators.bands import person_days
-from shiftpay.operators.frames import extend
-from shiftpay.operators.groups import Groups, per_group
 from shiftpay.operators.pay import daily_hours
 from shiftpay.operators.report import WAGE_COLUMNS, payroll_report, person_totals
 from shiftpay.operators.shifts import PERSON
 from shiftpay.policy import STANDARD, PayPolicy
-from shiftpay.sources.scratch import materialize
 from shiftpay.sources.store import Store, Table
 from shiftpay.sources.tables import PERSON_SCHEMA, WAGE_SCHEMA
 from shiftpay.sources.timesheet_csv import REJECTED, check_lines, file_lines
+from shiftpay.toolkit.frames import extend
+from shiftpay.toolkit.groups import Groups, per_group
+from shiftpay.toolkit.scratch import materialize
 
 RESULTS = Table(
     "results", f"file_id bigint, status string, {PERSON_SCHEMA}, {WAGE_SCHEMA}, error string"
@@ -46,7 +46,8 @@ class FilePayrolls:
         """Pay the files that have no outcome yet. A stop loses the current batch at most."""
         pending = files.select("file_id", "content")
         if self._store.has(RESULTS):
-            pending = pending.join(self._store.read(RESULTS).select("file_id"), "file_id", "anti")
+            finished = self._store.read(RESULTS).select("file_id").distinct()
+            pending = pending.join(finished, "file_id", "anti")
         for id_range in _id_ranges(pending, files_per_batch):
             with self._store.batch() as batch:
                 outcomes = self._outcomes(pending.where(id_range))

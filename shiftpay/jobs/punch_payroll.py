@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame
 
 from shiftpay.functions.pay_rules import day_pay
 from shiftpay.operators.bands import person_days
-from shiftpay.operators.frames import summarize
 from shiftpay.operators.punches import PUNCH_COLUMNS, UNUSABLE_REASON, pair_punches, punched_shifts
 from shiftpay.operators.report import wage_sums
 from shiftpay.operators.shifts import assign_pay_month
 from shiftpay.policy import STANDARD, PayPolicy
-from shiftpay.sources.scratch import materialize
+from shiftpay.toolkit.frames import summarize
+from shiftpay.toolkit.scratch import materialize
 
 
 def pay_punches(punches: DataFrame, follow_up_path: str, policy: PayPolicy = STANDARD) -> DataFrame:

@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from shiftpay.operators.shifts import read_shifts, unreadable_rows
-from shiftpay.sources.scratch import save
+from shiftpay.toolkit.scratch import save
 
 log = logging.getLogger(__name__)
 

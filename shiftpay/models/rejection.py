@@ -13,10 +13,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shiftpay.functions.clock import HOUR, QUARTER, is_weekend, micros, minute_of_day
-from shiftpay.operators.frames import extend, summarize
-from shiftpay.operators.groups import Groups, per_group
+from shiftpay.operators.changes import verdicts
 from shiftpay.operators.shifts import PERSON_DAY
-from shiftpay.sources.scratch import materialize
+from shiftpay.toolkit.frames import extend, summarize
+from shiftpay.toolkit.groups import Groups, per_group
+from shiftpay.toolkit.scratch import materialize
 
 _OWN_SIGNALS = {
     **{f"over_{h}_hours": f"end_us - start_us > {h * HOUR}L" for h in (4, 9, 10, 12, 14, 16)},
@@ -39,12 +40,6 @@ _DAY_SIGNALS = {
 SIGNALS = (*_OWN_SIGNALS, *_DAY_SIGNALS)
 
 
-def verdicts(reviews: DataFrame) -> DataFrame:
-    """Each entry's latest decided verdict, as ``rejected``."""
-    latest = "max_by(rejected, struct(reviewed_at, review_id))"
-    return summarize(reviews.where("rejected IS NOT NULL"), ["entry_id"], rejected=latest)
-
-
 def train(shifts: DataFrame, reviews: DataFrame) -> LogisticRegressionModel:
     """Learn from the shifts that have a verdict. Without any, every risk is one half."""
     labelled = _with_signals(shifts).join(verdicts(reviews), "entry_id")

@@ -9,9 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from shiftpay.functions.clock import MINUTE, minute_of_day, whole
-from shiftpay.operators.frames import extend, grouping_id, named, summarize
-from shiftpay.operators.skew import lookup_join
-from shiftpay.sources.scratch import materialize
+from shiftpay.toolkit.frames import extend, grouping_id, named, summarize
+from shiftpay.toolkit.scratch import materialize
+from shiftpay.toolkit.skew import lookup_join
 
 _FEATURES = ("person_id", "site_id", "time_of_day")
 

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from shiftpay.functions.clock import is_weekend
 from shiftpay.functions.pay_rules import BANDS
 from shiftpay.operators.bands import person_days
-from shiftpay.operators.frames import extend, summarize
 from shiftpay.operators.shifts import PERSON
 from shiftpay.policy import STANDARD, PayPolicy
-from shiftpay.sources.scratch import materialize_with
+from shiftpay.toolkit.frames import extend, summarize
+from shiftpay.toolkit.scratch import materialize_with
 
 SHARES = ("before_share", "after_share", "weekend_share", "overtime_share")
 

@@ -7,8 +7,8 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from shiftpay.operators.bands import shift_quarters
-from shiftpay.operators.frames import extend, summarize
-from shiftpay.sources.scratch import materialize
+from shiftpay.toolkit.frames import extend, summarize
+from shiftpay.toolkit.scratch import materialize
 
 # The share of its weight that a week keeps for each week of age.
 _LEVEL_MEMORY = 0.75

@@ -1 +1 @@
-"""DataFrame transforms: the steps from timesheet to pay report, and skew-safe building blocks."""
+"""DataFrame transforms: the steps from timesheet to pay report, and the algorithms behind the audits."""

@@ -8,18 +8,10 @@ from itertools import pairwise, starmap
 from pyspark.sql import DataFrame
 
 from shiftpay.functions import clock, pay_rules
-from shiftpay.functions.pay_rules import (
-    BANDS,
-    END,
-    MIDNIGHT,
-    PIECES,
-    START,
-    Pieces,
-    quarters_between,
-)
-from shiftpay.operators.frames import extend, extend_once, null_unless_filled, summarize, sums
+from shiftpay.functions.pay_rules import BANDS, END, MIDNIGHT, PIECES, START, Pieces, quarters_between
 from shiftpay.operators.shifts import PERSON
 from shiftpay.policy import STANDARD, Policy
+from shiftpay.toolkit.frames import extend, extend_once, null_unless_filled, summarize, sums
 
 _ENDS = ("start_us", "end_us")
 

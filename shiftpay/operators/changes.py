@@ -1,11 +1,11 @@
-"""Corrections to timesheet entries."""
+"""What happens to timesheet entries after they are handed in: corrections and verdicts."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
 from shiftpay.functions.fields import HEADINGS
-from shiftpay.operators.frames import summarize
+from shiftpay.toolkit.frames import summarize
 
 ENTRY_COLUMNS = (*HEADINGS, "site_id")
 KNOWN_KIND = "coalesce(change_kind IN ('upsert', 'delete'), false)"
@@ -19,3 +19,9 @@ def latest_changes(changes: DataFrame) -> DataFrame:
     change = f"struct(changed_at, change_id, change_kind, {', '.join(ENTRY_COLUMNS)})"
     latest = summarize(changes.where(KNOWN_KIND), ["entry_id"], change=f"max({change})")
     return latest.select("entry_id", "change.*")
+
+
+def verdicts(reviews: DataFrame) -> DataFrame:
+    """Each entry's latest decided verdict, by ``reviewed_at`` and then ``review_id``, as ``rejected``."""
+    latest = "max_by(rejected, struct(reviewed_at, review_id))"
+    return summarize(reviews.where("rejected IS NOT NULL"), ["entry_id"], rejected=latest)

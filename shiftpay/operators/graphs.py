@@ -9,9 +9,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from shiftpay.operators.frames import extend, summarize, sums
-from shiftpay.operators.skew import lookup_join
-from shiftpay.sources.scratch import materialize, materialize_with
+from shiftpay.toolkit.frames import extend, summarize, sums
+from shiftpay.toolkit.scratch import materialize, materialize_with
+from shiftpay.toolkit.skew import lookup_join
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shiftpay.functions.clock import DAY, MINUTE, ceil_to, floor_to, slots
-from shiftpay.operators.frames import extend, summarize, sums
-from shiftpay.operators.skew import HotKeys, lookup_join
+from shiftpay.toolkit.frames import extend, summarize, sums
+from shiftpay.toolkit.skew import HotKeys
 
 # What an end of a span adds to the running counts of its day.
 _COUNTS = {"opened": "int(step = 1)", "closed": "int(step = -1)", "begun": "int(at_us = start_us)"}
@@ -67,7 +67,9 @@ def covered_time(probes: DataFrame, periods: DataFrame, keys: Sequence[str]) ->
         [*keys, "_day"],
         _periods="collect_list(struct(start_us AS low, end_us AS high))",
     )
-    joined = lookup_join(extend(probes, _day=floor_to("start_us", DAY)), nearby, [*keys, "_day"])
+    dated = extend(probes, _day=floor_to("start_us", DAY))
+    # The lists grow with the data, and faster than their size estimate: never broadcast them.
+    joined = HotKeys.find(dated, [*keys, "_day"]).join(dated, nearby.hint("merge"), "left")
     shared = "greatest(least(end_us, period.high) - greatest(start_us, period.low), 0)"
     covered = f"aggregate(_periods, 0L, (total, period) -> total + {shared})"
     return extend(joined, covered_us=f"coalesce({covered}, 0)").drop("_day", "_periods")

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 
 from shiftpay.functions import pay_rules
 from shiftpay.functions.pay_rules import BANDS, HOURS, Pay, exact
-from shiftpay.operators.frames import extend, null_unless_filled
 from shiftpay.policy import STANDARD, Policy
+from shiftpay.toolkit.frames import extend, null_unless_filled
 
 PAY_COLUMNS = ("normal_pay", "evening_pay", "overtime_pay", "total_pay")
 TIER_COLUMNS = HOURS[2:]

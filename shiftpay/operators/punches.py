@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from shiftpay.functions.clock import DAY, micros, timestamp
-from shiftpay.operators.frames import extend
-from shiftpay.operators.groups import Groups, per_group
 from shiftpay.operators.shifts import assign_work_date
+from shiftpay.toolkit.frames import extend
+from shiftpay.toolkit.groups import Groups, per_group
 
 PUNCH_COLUMNS = ("punch_id", "person_id", "direction", "punched_at")
 LONGEST_SHIFT = DAY

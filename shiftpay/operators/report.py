@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame
 
 from shiftpay.functions.pay_rules import HOURS, Pay, cents, day_pay, rounded
 from shiftpay.operators.bands import person_days
-from shiftpay.operators.frames import summarize, sums
 from shiftpay.operators.pay import daily_pay
 from shiftpay.operators.shifts import PERSON, PERSON_MONTH, assign_pay_month
 from shiftpay.policy import STANDARD, PayPolicy
+from shiftpay.toolkit.frames import summarize, sums
 
 WAGE_COLUMNS = ("salary", "evening_part", "overtime_part")
 

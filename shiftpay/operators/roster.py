@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from shiftpay.functions.clock import DAY
-from shiftpay.operators.frames import extend
 from shiftpay.operators.shifts import clean_person, from_timestamps, readable
+from shiftpay.toolkit.frames import extend
 
 _REASON = f"""CASE
     WHEN person_id IS NULL THEN 'vacant'

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from shiftpay.functions import clock, fields
-from shiftpay.operators.frames import extend, extend_once
+from shiftpay.toolkit.frames import extend, extend_once
 
 PERSON = ("person_id", "person_name")
 PERSON_DAY = (*PERSON, "work_date")

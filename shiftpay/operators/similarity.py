@@ -16,9 +16,9 @@ from itertools import combinations, product
 
 from pyspark.sql import DataFrame
 
-from shiftpay.operators.frames import extend
-from shiftpay.operators.skew import lookup_join, shuffle_partitions
-from shiftpay.sources.scratch import materialize, materialize_with
+from shiftpay.toolkit.frames import extend
+from shiftpay.toolkit.scratch import materialize, materialize_with
+from shiftpay.toolkit.skew import lookup_join, shuffle_partitions
 
 MAX_DISTANCE = 2
 

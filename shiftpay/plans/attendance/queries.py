@@ -4,13 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shiftpay.analytics import roster
+from shiftpay.analytics import reconciliation, roster
 from shiftpay.analytics.rebalancing import propose_handovers
-from shiftpay.analytics.reconciliation import reconcile_punches
 from shiftpay.jobs.punch_payroll import pay_punches
 from shiftpay.operators.roster import invalid_plans
-from shiftpay.sources.scratch import scratch_path
 from shiftpay.sources.tables import load_shifts, load_table
+from shiftpay.toolkit.scratch import scratch_path
 
 
 def planned_vs_actual_pay(
@@ -44,4 +43,10 @@ def punch_payroll(spark: SparkSession, data_dir: str, output_dir: str | None = N
 def punch_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each claimed start and end against the nearest clock punch."""
     punches, sites = (load_table(spark, data_dir, name) for name in ("clock_punches", "sites"))
-    return reconcile_punches(load_shifts(spark, data_dir), punches, sites)
+    return reconciliation.reconcile_punches(load_shifts(spark, data_dir), punches, sites)
+
+
+def unclaimed_work(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Punched shifts with an hour or more that is missing from the timesheet, and so unpaid."""
+    punches = load_table(spark, data_dir, "clock_punches")
+    return reconciliation.unclaimed_work(load_shifts(spark, data_dir), punches)

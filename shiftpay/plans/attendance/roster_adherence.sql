@@ -1,22 +1,9 @@
-WITH meetings AS (
-    SELECT plan_id, p.person_id, epoch_us(p.end_ts) - epoch_us(p.start_ts) AS planned_us, entry_id,
-        epoch_us(greatest(p.start_ts, s.start_ts)) AS shared_from,
-        epoch_us(least(p.end_ts, s.end_ts)) AS shared_to,
-        max(shared_to) OVER (
-            PARTITION BY plan_id ORDER BY shared_from
-            ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
-        ) AS counted_to,
-        if(entry_id IS NULL, 0, greatest(shared_to - greatest(shared_from, counted_to), 0)) AS new_us
-    FROM {{ valid_plans }} p
-    LEFT JOIN {{ timesheet_shifts }} s
-        ON s.person_id = p.person_id AND s.start_ts < p.end_ts AND p.start_ts < s.end_ts
-)
-SELECT plan_id, person_id,
-    min(planned_us) // 60000000 AS planned_minutes,
-    sum(new_us)::BIGINT // 60000000 AS covered_minutes,
+WITH spans AS (SELECT plan_id AS span_id, person_id, start_ts, end_ts FROM {{ valid_plans }})
+SELECT span_id AS plan_id, person_id,
+    length_us // 60000000 AS planned_minutes,
+    covered_us // 60000000 AS covered_minutes,
     CASE WHEN covered_minutes = 0 THEN 'missed'
          WHEN covered_minutes = planned_minutes THEN 'worked'
          ELSE 'partial'
     END AS status
-FROM meetings
-GROUP BY plan_id, person_id
+FROM {{ covered_spans }}

@@ -11,13 +11,13 @@ from shiftpay.functions.fields import HEADINGS
 from shiftpay.jobs.deliveries import Deliveries
 from shiftpay.jobs.payroll import run_payroll
 from shiftpay.jobs.per_file import FilePayrolls
-from shiftpay.operators.frames import observe
 from shiftpay.sources.export import export_files
 from shiftpay.sources.report_csv import read_report
-from shiftpay.sources.scratch import scratch_path
 from shiftpay.sources.store import Store
 from shiftpay.sources.tables import load_table
 from shiftpay.sources.timesheet_csv import data_lines, file_lines, unusable_files
+from shiftpay.toolkit.frames import observe
+from shiftpay.toolkit.scratch import scratch_path
 
 log = logging.getLogger(__name__)
 

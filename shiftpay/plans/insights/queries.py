@@ -7,14 +7,15 @@ from datetime import date
 from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 
-from shiftpay.analytics import estimates
+from shiftpay.analytics import adjustments, estimates
 from shiftpay.analytics.repairs import propose_repairs
 from shiftpay.functions.clock import MINUTE, whole
 from shiftpay.models import rejection, shift_length, work_patterns, workload
-from shiftpay.operators.frames import extend
+from shiftpay.operators.changes import verdicts
 from shiftpay.operators.shifts import readable, validate_shifts
-from shiftpay.sources.scratch import scratch_path
 from shiftpay.sources.tables import load_shifts, load_table
+from shiftpay.toolkit.frames import extend
+from shiftpay.toolkit.scratch import scratch_path
 
 
 def daily_pay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +45,7 @@ def shift_rejection_model(
     rejection.train(shifts.where(f"work_date < DATE '{cutoff}'"), reviews).save(path)
     later = shifts.where(f"work_date >= DATE '{cutoff}'")
     scores = rejection.score(LogisticRegressionModel.load(path), later)
-    judged = scores.join(rejection.verdicts(reviews), "entry_id", "left")
+    judged = scores.join(verdicts(reviews), "entry_id", "left")
     return judged.select("entry_id", "rejected", "risk")
 
 
@@ -85,3 +86,8 @@ def work_pattern_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def repair_unreadable_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The date and times that each unreadable row probably means, for staff to confirm."""
     return propose_repairs(load_table(spark, data_dir, "timesheet"))
+
+
+def provisional_pay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What unreadable rows would add to each person's month once repaired or given a likely end."""
+    return adjustments.provisional_pay(load_table(spark, data_dir, "timesheet"))

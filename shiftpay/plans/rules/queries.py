@@ -9,8 +9,8 @@ from shiftpay.jobs import payroll as pay_run
 from shiftpay.operators import bands, pay, report, shifts
 from shiftpay.operators.shifts import PERSON_DAY
 from shiftpay.sources import report_csv
-from shiftpay.sources.scratch import materialize_with, scratch_path
 from shiftpay.sources.tables import load_shifts, load_table
+from shiftpay.toolkit.scratch import materialize_with, scratch_path
 
 _OVERTIME_FLAGS = ("total_q", "is_overtime", "overtime_q")
 

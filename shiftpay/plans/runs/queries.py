@@ -4,16 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shiftpay.analytics import statements
+from shiftpay.analytics import adjustments, statements
 from shiftpay.functions.fields import HEADINGS
 from shiftpay.jobs.corrections import StoredTimesheet
 from shiftpay.jobs.incremental import IncrementalLedger
 from shiftpay.jobs.monthly import MonthlyPayroll
 from shiftpay.jobs.validation import validate_timesheet
 from shiftpay.operators.shifts import PERSON_DAY
-from shiftpay.sources.scratch import save, scratch_path
 from shiftpay.sources.store import Store
 from shiftpay.sources.tables import load_shifts, load_table
+from shiftpay.toolkit.scratch import save, scratch_path
 
 
 def quarantine_bad_shifts(
@@ -58,11 +58,16 @@ def merge_timesheet_changes(
 
 def retro_pay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Back pay and clawbacks: how the corrections change each person's monthly wages."""
-    return statements.back_pay(
+    return adjustments.back_pay(
         load_table(spark, data_dir, "timesheet"), load_table(spark, data_dir, "timesheet_changes")
     )
 
 
+def rejected_shift_clawback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each person's monthly wages fall if the shifts that supervisors rejected are not paid."""
+    return adjustments.clawbacks(load_shifts(spark, data_dir), load_table(spark, data_dir, "shift_reviews"))
+
+
 def month_close_arrears(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each monthly run pays, with shifts handed in late paid as arrears in a later run."""
     return statements.arrears(load_shifts(spark, data_dir))

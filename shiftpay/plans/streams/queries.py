@@ -9,19 +9,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shiftpay.sources.replay import Feed, replay
-from shiftpay.sources.scratch import scratch_path
 from shiftpay.sources.tables import load_table
 from shiftpay.streaming.base import StreamJob
 from shiftpay.streaming.hourly_labor import HourlyLaborStream
 from shiftpay.streaming.no_shows import NoShowStream, combine
 from shiftpay.streaming.punch_pairs import PunchPairStream
 from shiftpay.streaming.submissions import FirstSubmissionStream
-from shiftpay.streaming.wages import (
-    CorrectedPayStream,
-    FilePayrollStream,
-    OvertimeAlertStream,
-    PayrollStream,
-)
+from shiftpay.streaming.wages import CorrectedPayStream, FilePayrollStream, OvertimeAlertStream, PayrollStream
+from shiftpay.toolkit.scratch import scratch_path
 
 
 def stream_payroll(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -83,7 +83,7 @@ def _plain_decimal(term: str, value: object) -> Decimal:
     text = f"{value:f}" if isinstance(value, Decimal) else str(value)
     if not re.fullmatch(r"[0-9]+(\.[0-9]{1,6})?", text):
         raise ValueError(f"{term} must be 0 or more with up to six decimals, not {value!r}")
-    return Decimal(text)
+    return Decimal(f"{Decimal(text).normalize():f}")
 
 
 class PolicyColumns:

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame
 
-from shiftpay.sources.filesystem import FileSystem
+from shiftpay.toolkit.filesystem import FileSystem
 
 
 def export_files(files: DataFrame, folder: str) -> None:

@@ -7,8 +7,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from shiftpay.functions.clock import micros
-from shiftpay.operators.frames import extend
-from shiftpay.sources.filesystem import FileSystem, OwnFolder
+from shiftpay.toolkit.filesystem import FileSystem, OwnFolder
+from shiftpay.toolkit.frames import extend
 
 _MIN_ROWS_PER_FILE = 32_768
 

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shiftpay.operators.report import WAGE_COLUMNS, sort_report
 from shiftpay.operators.shifts import PERSON
-from shiftpay.sources.filesystem import FileSystem, OwnFolder
 from shiftpay.sources.tables import PERSON_SCHEMA, WAGE_SCHEMA
+from shiftpay.toolkit.filesystem import FileSystem, OwnFolder
 
 # The header line of a report file.
 HEADER = "Person ID,Person Name,Salary,Evening part,Overtime part"

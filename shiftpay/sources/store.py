@@ -20,10 +20,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shiftpay.operators.frames import extend, join_on, no_rows
-from shiftpay.operators.skew import estimated_bytes, is_small
-from shiftpay.sources.filesystem import FileSystem
-from shiftpay.sources.scratch import materialize_with, scratch_scope
+from shiftpay.toolkit.filesystem import FileSystem
+from shiftpay.toolkit.frames import extend, join_on, no_rows
+from shiftpay.toolkit.scratch import materialize_with, scratch_scope
+from shiftpay.toolkit.skew import estimated_bytes, is_small
 
 BATCH = "batch"
 DELETED = "deleted"
@@ -84,13 +84,13 @@ class Store:
         return rows.where(F.col(table.partition_by).isin(list(partitions)))
 
     def stage(self, table: Table, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """New rows for a partitioned table, and the stored ``versions`` that they may concern.
+        """New rows for a table, and the stored ``versions`` that they may concern.
 
-        Once the table is large enough for it to matter, the rows are written to scratch first,
+        Once a partitioned table is large enough for it to matter, the rows are written to scratch first,
         to learn which partitions have to be read.
         """
         stored = self.versions(table)
-        if not self.has(table) or is_small(stored):
+        if not table.partition_by or not self.has(table) or is_small(stored):
             return rows, stored
         staged, seen = materialize_with(rows, partitions=f"collect_set({table.partition_by})")
         return staged, self.versions(table, seen["partitions"])

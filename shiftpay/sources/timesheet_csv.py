@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 
 from shiftpay.functions import csv_text
 from shiftpay.functions.fields import HEADINGS
-from shiftpay.operators.frames import extend, summarize
 from shiftpay.operators.shifts import validate_shifts
-from shiftpay.sources.filesystem import input_files
+from shiftpay.toolkit.filesystem import input_files
+from shiftpay.toolkit.frames import extend, summarize
 
 USABLE = "missing_columns = ''"
 # Among checked lines: the unreadable ones, and the header row of each unusable file.

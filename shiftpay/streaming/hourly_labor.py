@@ -8,18 +8,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from shiftpay.functions.clock import DAY, HOUR, MINUTE, floor_to, micros, timestamp, whole
-from shiftpay.operators.frames import extend, summarize, sums
 from shiftpay.operators.intervals import cut_into_slots
 from shiftpay.operators.shifts import PERSON, read_shifts
 from shiftpay.sources.store import Batch, Table
 from shiftpay.sources.tables import PERSON_SCHEMA
 from shiftpay.streaming.base import StreamJob, with_trigger
+from shiftpay.toolkit.frames import extend, summarize, sums
 
 DEADLINE = 7 * DAY
 
 TOTALS = Table(
     "totals",
-    """site_id bigint, hour_start timestamp_ntz, event_time timestamp, shifts bigint,
+    """site_id bigint, hour_start timestamp_ntz, event_time timestamp_ltz, shifts bigint,
     worked_minutes bigint""",
     key=("site_id", "hour_start", "event_time"),
 )

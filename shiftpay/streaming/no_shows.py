@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shiftpay.functions.clock import HOUR, micros
-from shiftpay.operators.frames import extend
 from shiftpay.operators.intervals import covered_time, merge_spans
 from shiftpay.operators.roster import validate_plans
 from shiftpay.operators.shifts import readable
-from shiftpay.operators.skew import lookup_join
-from shiftpay.sources.scratch import materialize_with
 from shiftpay.sources.store import Batch, Table
 from shiftpay.streaming.base import StreamJob, advance, before
+from shiftpay.toolkit.frames import extend
+from shiftpay.toolkit.scratch import materialize_with
+from shiftpay.toolkit.skew import lookup_join
 
 TOLERANCE = 2 * HOUR
 DEADLINE = 24 * HOUR

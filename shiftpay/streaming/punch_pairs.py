@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from shiftpay.functions.clock import HOUR, micros
-from shiftpay.operators.frames import extend, observe
 from shiftpay.operators.punches import LONGEST_SHIFT, PUNCH_COLUMNS, UNUSABLE_REASON, pair_punches
 from shiftpay.sources.store import Batch, Table
 from shiftpay.sources.tables import SCHEMAS
 from shiftpay.streaming.base import StreamJob, advance, before
+from shiftpay.toolkit.frames import extend, observe
 
 MAX_DELAY = 48 * HOUR
 

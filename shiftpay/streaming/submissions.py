@@ -5,18 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from shiftpay.operators.bands import shift_quarters
-from shiftpay.operators.frames import join_on, summarize
-from shiftpay.operators.shifts import (
-    PERSON,
-    PERSON_MONTH,
-    assign_pay_month,
-    read_shifts,
-    with_timestamps,
-)
-from shiftpay.operators.skew import narrow_to
+from shiftpay.operators.shifts import PERSON, PERSON_MONTH, assign_pay_month, read_shifts, with_timestamps
 from shiftpay.sources.store import Batch, Table
 from shiftpay.sources.tables import PERSON_SCHEMA
 from shiftpay.streaming.base import StreamJob
+from shiftpay.toolkit.frames import join_on, summarize
+from shiftpay.toolkit.skew import narrow_to
 
 SUBMISSIONS = Table(
     "submissions",

@@ -13,7 +13,6 @@ from shiftpay.jobs import ledger
 from shiftpay.jobs.corrections import StoredTimesheet
 from shiftpay.jobs.deliveries import Deliveries
 from shiftpay.jobs.ledger import LEDGER, PREVIOUS_BANDS, WAGE_TOTALS_SCHEMA
-from shiftpay.operators.frames import extend
 from shiftpay.operators.pay import PAY_COLUMNS
 from shiftpay.operators.report import WAGE_COLUMNS
 from shiftpay.operators.shifts import (
@@ -28,6 +27,7 @@ from shiftpay.operators.shifts import (
 from shiftpay.sources.store import Batch, Table
 from shiftpay.sources.tables import PERSON_SCHEMA, SCHEMAS
 from shiftpay.streaming.base import PayStreamJob
+from shiftpay.toolkit.frames import extend
 
 QUARANTINE = Table("quarantine", f"{SCHEMAS['timesheet']}, reason string")
 REPORT = Table(
@@ -37,6 +37,7 @@ MONTHLY_REPORT = Table(
     "monthly_report",
     f"{PERSON_SCHEMA}, pay_month date, source_files bigint, {WAGE_TOTALS_SCHEMA}",
     key=PERSON_MONTH,
+    partition_by="pay_month",
 )
 ALERTS = Table("alerts", f"{PERSON_SCHEMA}, work_date date, tier int, total_q_seen bigint")
 

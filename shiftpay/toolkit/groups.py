@@ -12,9 +12,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from shiftpay.operators.frames import extend, join_on, summarize, sums
-from shiftpay.operators.skew import HotKeys, lookup_join, shuffle_partitions
-from shiftpay.sources.scratch import materialize
+from shiftpay.toolkit.frames import extend, join_on, summarize, sums
+from shiftpay.toolkit.scratch import materialize
+from shiftpay.toolkit.skew import HotKeys, lookup_join, shuffle_partitions
 
 _SLICE = "_slice"
 

@@ -12,8 +12,8 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shiftpay.operators.frames import observe
-from shiftpay.sources.filesystem import OwnFolder
+from shiftpay.toolkit.filesystem import OwnFolder
+from shiftpay.toolkit.frames import observe
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shiftpay.operators.frames import extend, join_on
+from shiftpay.toolkit.frames import extend, join_on
 
 SALT = "_salt"
 

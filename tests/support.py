@@ -17,8 +17,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from shiftpay.plans import definitions
-from shiftpay.sources.filesystem import FileSystem
 from shiftpay.sources.tables import SCHEMAS
+from shiftpay.toolkit.filesystem import FileSystem
 
 RECEIVED = datetime(2024, 1, 6, 12)
 

@@ -7,9 +7,9 @@ import pytest
 
 from shiftpay import UnreadableInput, cli, read_report, read_timesheet, run_payroll
 from shiftpay.sources.export import export_files
-from shiftpay.sources.filesystem import FileSystem
 from shiftpay.sources.tables import load_table
 from shiftpay.sources.timesheet_csv import file_lines, read_lines, unusable_files
+from shiftpay.toolkit.filesystem import FileSystem
 from tests import awkward
 from tests.support import bag, defined, frame, records, settings, tuples
 

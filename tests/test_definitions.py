@@ -35,6 +35,7 @@ ADAPTIVE = [
     "stream_file_payroll",
     "stream_no_shows",
     "stream_pair_punches",
+    "top_overtime_earners",
 ]
 
 

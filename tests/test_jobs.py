@@ -3,8 +3,9 @@
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
-from shiftpay import read_shifts
+from shiftpay import PayPolicy, read_shifts
 from shiftpay.jobs import validation
 from shiftpay.jobs.corrections import StoredTimesheet
 from shiftpay.jobs.deliveries import Deliveries
@@ -101,6 +102,17 @@ def test_the_ledger_resumes_without_counting_a_shift_twice(spark, awkward_dir, t
     assert bag(ledger.read().select(expected.column_names)) == bag(expected)
 
 
+def test_a_ledger_keeps_its_policy(spark, tmp_path):
+    january = timesheet(spark, [("Ann", "1", "5.1.2024", "9:00", "17:00")])
+    february = january.withColumn("received_at", F.expr("received_at + INTERVAL 1 MONTH"))
+    IncrementalLedger(spark, str(tmp_path), PayPolicy(hourly_wage=4)).apply_loads(january)
+    with pytest.raises(ValueError, match="another policy"):
+        IncrementalLedger(spark, str(tmp_path)).apply_loads(february)
+    ledger = IncrementalLedger(spark, str(tmp_path), PayPolicy(hourly_wage="4.00"))
+    ledger.apply_loads(february)
+    assert tuples(ledger.read().select("shifts", "loads", "total_pay")) == [(2, 2, 86)]
+
+
 def test_changes_can_be_merged_in_any_order_and_again(spark, awkward_dir, tmp_path):
     changes = load_table(spark, awkward_dir, "timesheet_changes")
     for some in (changes.where("change_kind = 'delete' OR change_id > 100"), changes, changes):

@@ -3,8 +3,10 @@
 import pytest
 
 from shiftpay import read_shifts
+from shiftpay.analytics import costs
 from shiftpay.plans.catalog import all_queries
 from shiftpay.sources.tables import load_table
+from shiftpay.toolkit.scratch import materialize
 from tests.support import settings
 
 QUERIES = all_queries()
@@ -31,6 +33,7 @@ SHUFFLES = {
     "sort_report": 3,
     "payroll_by_policy": 3,
     "policy_cost_comparison": 3,
+    "split_identity_pay": 3,
     "retro_pay": 4,
 }
 
@@ -64,6 +67,8 @@ def test_fields_are_parsed_once_and_filters_reach_the_scan(spark, small_dir):
 
 
 @pytest.mark.parametrize("name", ["audit_sample", "top_overtime_earners"])
-def test_rankings_are_cut_before_their_shuffle(spark, small_dir, name):
-    limits = [line for line in plan_of(QUERIES[name](spark, small_dir)).split("\n") if "GroupLimit" in line]
-    assert any("Partial" in line for line in limits)
+def test_rankings_are_cut_before_their_shuffle(spark, small_dir, monkeypatch, name):
+    plans = []
+    monkeypatch.setattr(costs, "materialize", lambda rows: plans.append(plan_of(rows)) or materialize(rows))
+    plans.append(plan_of(QUERIES[name](spark, small_dir)))
+    assert any("GroupLimit" in line and "Partial" in line for line in "".join(plans).split("\n"))

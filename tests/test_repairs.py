@@ -3,6 +3,7 @@
 from itertools import cycle
 
 from shiftpay import read_shifts
+from shiftpay.analytics.adjustments import provisional_pay
 from shiftpay.analytics.repairs import propose_repairs
 from shiftpay.plans.insights.queries import repair_unreadable_shifts
 from tests.support import bag, defined, frame, records, timesheet, tuples
@@ -38,7 +39,7 @@ def as_timesheet(proposals):
 
 def test_notations_guesses_and_hopeless_cases(spark):
     proposals = propose_repairs(timesheet(spark, [("Ann", "1", *typed) for typed in CASES]))
-    assert {row[3:6]: row[7:] for row in tuples(proposals)} == CASES
+    assert {row[4:7]: row[8:] for row in tuples(proposals)} == CASES
 
 
 def test_shifts_survive_being_written_in_other_notations(spark, small_dir):
@@ -59,3 +60,20 @@ def test_every_quarantined_row_is_listed_and_complete_proposals_are_readable(spa
     assert bag(proposals.select(quarantined.column_names)) == bag(quarantined)
     complete = {row["entry_id"] for row in records(proposals) if row["status"] != "incomplete"}
     assert {row["entry_id"] for row in records(read_shifts(as_timesheet(proposals)))} == complete
+
+
+def test_provisional_pay_covers_rows_that_need_no_guess_but_their_length(spark):
+    usual = [("Ann", "1", f"{day}.1.2024", "9:00", "15:00") for day in (2, 3, 4)]
+    unreadable = [
+        ("Ann", "1", "2024-01-04", "3 pm", "6 pm"),
+        ("Ann", "1", "5.1.2024", "9:00", None),
+        ("Ann", "1", "31.2.2024", "9:00", "15:00"),
+        ("Ann", "1", "5.1.2024", "?", "15:00"),
+        (None, None, "31.12.23", "18.00", "19.00"),
+    ]
+    months = records(provisional_pay(timesheet(spark, usual + unreadable)))
+    amounts = ("old_salary", "salary_change", "overtime_change")
+    assert {row["person_name"]: [str(row[name]) for name in amounts] for row in months} == {
+        "Ann": ["67.50", "34.69", "4.69"],
+        None: ["0.00", "4.90", "0.00"],
+    }

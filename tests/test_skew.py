@@ -3,10 +3,10 @@
 import pytest
 from pyspark.sql import functions as F
 
-from shiftpay.operators.groups import Groups, number_rows, per_group
 from shiftpay.operators.shifts import PERSON_DAY
-from shiftpay.operators.skew import HotKeys, lookup_join, narrow_to
 from shiftpay.sources.tables import load_shifts, load_table
+from shiftpay.toolkit.groups import Groups, number_rows, per_group
+from shiftpay.toolkit.skew import HotKeys, lookup_join, narrow_to
 from tests.support import bag, frame, settings, tuples
 
 ROWS = 3000

@@ -6,8 +6,8 @@ from urllib.parse import urlparse
 
 import pytest
 
-from shiftpay.sources.scratch import materialize, shared_folder
 from shiftpay.sources.store import Store, Table
+from shiftpay.toolkit.scratch import materialize, shared_folder
 from tests.support import bag, crash_at_commit, frame, tuples
 
 SCHEMA = "name string, amount int"

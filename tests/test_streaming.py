@@ -12,12 +12,7 @@ from shiftpay.streaming.hourly_labor import HourlyLaborStream
 from shiftpay.streaming.no_shows import NoShowStream, combine
 from shiftpay.streaming.punch_pairs import PunchPairStream
 from shiftpay.streaming.submissions import FirstSubmissionStream
-from shiftpay.streaming.wages import (
-    CorrectedPayStream,
-    FilePayrollStream,
-    OvertimeAlertStream,
-    PayrollStream,
-)
+from shiftpay.streaming.wages import CorrectedPayStream, FilePayrollStream, OvertimeAlertStream, PayrollStream
 from tests import awkward
 from tests.support import RECEIVED, bag, crash_at_commit, defined, frame, records, timesheet, tuples
 
