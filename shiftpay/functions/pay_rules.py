@@ -147,7 +147,7 @@ def quarter_rates(policy: Policy) -> dict[str, str]:
     wage = policy.hourly_wage
     factors = (policy.tier1_factor, policy.tier2_factor, policy.tier3_factor)
     hourly = (wage, f"{wage} + {policy.evening_extra}", *(f"{wage} * {f}" for f in factors))
-    quarterly = (f"bigint(({rate}) * {_MILLIONTHS_PER_QUARTER_RATE})" for rate in hourly)
+    quarterly = (f"bigint(({rate}) * {_MILLIONTHS_PER_QUARTER_RATE}L)" for rate in hourly)
     return dict(zip(RATES, quarterly, strict=True))
 
 

@@ -18,7 +18,7 @@ from shiftpay.functions import csv_text
 from shiftpay.functions.fields import HEADINGS
 from shiftpay.operators.shifts import validate_shifts
 from shiftpay.toolkit.filesystem import input_files
-from shiftpay.toolkit.frames import extend, summarize
+from shiftpay.toolkit.frames import extend, extend_once, summarize
 
 USABLE = "missing_columns = ''"
 # Among checked lines: the unreadable ones, and the header row of each unusable file.
@@ -32,7 +32,7 @@ _COMPRESSED = r"\.(?:gz|bz2|deflate|lz4|snappy|zst)\z"
 
 def unusable_files(files: DataFrame) -> DataFrame:
     """The files that lack a heading; ``missing_columns`` lists which, joined by commas."""
-    checked = _locate_fields(extend(files, _header=csv_text.header("content")))
+    checked = _locate_fields(extend_once(files, _header=csv_text.header("content")))
     return checked.where(f"NOT {USABLE}").drop("content", "_header", "_positions")
 
 

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
-from pathlib import Path
+from functools import cache
+from tempfile import TemporaryDirectory
 from typing import Any
 from uuid import uuid4
 
@@ -29,7 +29,12 @@ def shared_folder(spark: SparkSession) -> str:
         return configured
     if context.master != "local" and not context.master.startswith("local["):
         raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that all executors can reach")
-    return Path(tempfile.gettempdir()).as_uri()
+    return f"file://{_local_folder().name}"
+
+
+@cache
+def _local_folder() -> TemporaryDirectory:
+    return TemporaryDirectory(prefix="shiftpay-", ignore_cleanup_errors=True)
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:

@@ -1,13 +1,14 @@
 """Timesheet files in, report file out. All files are made up for the tests."""
 
 import gzip
+from decimal import Decimal
 from pathlib import Path
 
 import pytest
 
-from shiftpay import UnreadableInput, cli, read_report, read_timesheet, run_payroll
+from shiftpay import UnreadableInput, cli, read_report, read_timesheet, run_payroll, write_report
 from shiftpay.sources.export import export_files
-from shiftpay.sources.tables import load_table
+from shiftpay.sources.tables import PERSON_SCHEMA, WAGE_SCHEMA, load_table
 from shiftpay.sources.timesheet_csv import file_lines, read_lines, unusable_files
 from shiftpay.toolkit.filesystem import FileSystem
 from tests import awkward
@@ -52,6 +53,15 @@ def test_parts_that_were_written_in_parallel_are_joined_in_order(spark, source,
     assert (tmp_path / "report.csv").read_text() == REPORT
 
 
+@pytest.mark.parametrize("line_breaks", [[], ["a\nb", "\r\n", "\n"]])
+def test_any_name_survives_the_report_file(spark, tmp_path, line_breaks):
+    texts = ['"', '""', ",", "\\", '\\"', "#1", "null", "\t", "a\rb", "a\r", "\u2028", "\ufeff", "\0", "😀"]
+    rows = [(text, text, *[Decimal("0.50")] * 3) for text in [*texts, *line_breaks, "x" * 70_000, None]]
+    report = frame(spark, f"{PERSON_SCHEMA}, {WAGE_SCHEMA}", rows)
+    write_report(report, str(tmp_path / "report.csv"))
+    assert bag(read_report(spark, str(tmp_path / "report.csv"), bool(line_breaks))) == bag(report)
+
+
 def test_no_shifts_give_a_report_with_only_its_header(spark, tmp_path):
     (tmp_path / "hours.csv").write_text(HEADER)
     run_payroll(spark, str(tmp_path / "hours.csv"), str(tmp_path / "report.csv"))

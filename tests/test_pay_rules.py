@@ -140,6 +140,11 @@ def test_another_agreement(spark):
     assert row[2:] == (Decimal("95.00"), Decimal("12.50"), Decimal("52.50"))
 
 
+def test_large_whole_terms_do_not_overflow(spark):
+    policy = PayPolicy(hourly_wage=10_000, tier1_q=2**31 - 1)
+    assert tuples(payroll(days_of(spark, ["6:00-18:00"]), policy).report)[0][2] == 130_000
+
+
 @pytest.mark.parametrize(
     "terms",
     [
