@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shiftpay.functions.clock import date_of, timestamp
 from shiftpay.functions.pay_rules import BANDS, Bands, day_pay, exact
 from shiftpay.operators.bands import split_bands
-from shiftpay.operators.roster import valid_plans
+from shiftpay.operators.roster import valid_plans, validate_plans
 from shiftpay.operators.shifts import PERSON_DAY
 from shiftpay.policy import STANDARD, PayPolicy
 from shiftpay.toolkit.frames import extend, summarize, sums
@@ -48,10 +48,11 @@ def propose_handovers(
     options = materialize(per_group(roster, PERSON_DAY, partial(_options, policy=policy)))
     offers = options.where("overtime_saved > 0 AND pay_saved > 0")
 
-    busy, matches = _commitments(roster, "person_id"), []
+    busy, matches = _commitments(roster, "person_id").union(materialize(_unclear_commitments(plans))), []
     for nights, dates in _WAVES:
         wave = offers.where(f"nights = {nights} AND {dates}")
-        matches.append(materialize(_match(wave, _free_colleagues(wave, employees, busy, nights))))
+        colleagues = materialize(_free_colleagues(wave, employees, busy, nights))
+        matches.append(materialize(_match(wave, colleagues)))
         busy = busy.union(_commitments(matches[-1], "colleague_id"))
 
     accepted = reduce(DataFrame.unionByName, matches)
@@ -92,6 +93,13 @@ def _commitments(shifts: DataFrame, worker: str) -> DataFrame:
     return shifts.selectExpr(f"{worker} AS colleague_id", "work_date", "nights")
 
 
+def _unclear_commitments(plans: DataFrame) -> DataFrame:
+    """A plan with faulty times cannot be priced, but its dates are hardly days off."""
+    faulty = validate_plans(plans).where("reason != 'vacant'")
+    dated = extend(faulty, work_date="explode(array(date(start_ts), date(end_ts)))", nights="0")
+    return _commitments(dated.where("work_date IS NOT NULL"), "person_id")
+
+
 def _free_colleagues(
     offers: DataFrame, employees: DataFrame, busy: DataFrame, nights: int
 ) -> DataFrame:

@@ -58,9 +58,11 @@ def test_the_only_free_colleague_takes_the_shift_that_saves_most(spark):
         return number, person, None, datetime(2024, 1, 5, start), datetime(2024, 1, 5, end), 1
 
     plans = [plan(1, "a", 6, 14), plan(2, "a", 15, 16), plan(3, "b", 6, 14), plan(4, "b", 14, 18)]
+    plans.append(plan(5, "mistyped", 14, 6))
     staff = [
         ("a", None, 1, None, None, None),
         ("elsewhere", None, 2, None, None, None),
+        ("mistyped", None, 1, None, None, None),
         ("gone", None, 1, None, None, date(2024, 1, 4)),
         ("free", None, 1, None, date(2024, 1, 5), None),
     ]

@@ -7,6 +7,7 @@ from urllib.parse import urlparse
 import pytest
 
 from shiftpay.sources.store import Store, Table
+from shiftpay.toolkit import scratch
 from shiftpay.toolkit.scratch import materialize, shared_folder
 from tests.support import bag, crash_at_commit, frame, tuples
 
@@ -101,3 +102,12 @@ def test_a_cluster_must_name_its_checkpoint_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_a_local_session_without_the_setting_gets_a_private_folder(spark, monkeypatch):
+    monkeypatch.setattr(scratch, "CHECKPOINT_DIR", "spark.shiftpay.neverSet")
+    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
+    stored = materialize(frame(spark, SCHEMA, [("a", 1)]))
+    folder = Path(urlparse(shared_folder(spark)).path)
+    assert tuples(stored) == [("a", 1)] and str(folder) in stored.inputFiles()[0]
+    assert folder.stat().st_mode & 0o077 == 0
