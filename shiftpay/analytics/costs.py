@@ -35,16 +35,20 @@ def allocate_costs(shifts: DataFrame, policy: PayPolicy = STANDARD) -> DataFrame
 
     def share_out(rows: DataFrame, days: Groups) -> DataFrame:
         day = Bands.prefixed("whole")
-        day_cents = f"({day_pay(policy, day).total} + {MILLIONTHS_PER_CENT // 2})"
-        claim = f"({day_cents} div {MILLIONTHS_PER_CENT} * {BANDS.total})"
-        weighed = extend(days.totals(rows, **sums(day, BANDS)), weights=f"greatest({day.total}, 1)")
-        shared = extend(weighed, share=f"{claim} div weights", remainder=f"{claim} % weights")
+        day_cents = f"(({day_pay(policy, day).total} + {MILLIONTHS_PER_CENT // 2}) div {MILLIONTHS_PER_CENT})"
+        weighed = extend(
+            days.totals(rows, **sums(day, BANDS)),
+            claim=f"{day_cents} * {BANDS.total}",
+            day_weight=f"greatest({day.total}, 1)",
+        )
+        shared = extend(weighed, share="claim div day_weight", remainder="claim % day_weight")
         ranked = days.running(
-            days.totals(shared.drop(*day, *BANDS), remainders="sum(remainder)"),
+            days.totals(shared.drop("claim", *day, *BANDS), remainders="sum(remainder)"),
             [F.desc("remainder"), "entry_id"],
             place="1",
         )
-        cost = f"(share + int(place <= remainders div weights)) * {MILLIONTHS_PER_CENT}"
+        cents_left_over = "remainders div day_weight"
+        cost = f"(share + int(place <= {cents_left_over})) * {MILLIONTHS_PER_CENT}"
         return ranked.selectExpr("entry_id", "site_id", "work_date", f"{cents(cost)} AS cost")
 
     banded = split_bands(shifts, policy).select("entry_id", "site_id", *PERSON_DAY, *BANDS)

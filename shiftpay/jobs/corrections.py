@@ -61,11 +61,13 @@ class StoredTimesheet:
 
         Returns the entries that came into force with ``sign`` 1, and those that left with -1.
         """
+        if not self.is_loaded:
+            raise RuntimeError("load the timesheet before merging corrections into it")
         batch.append(UNKNOWN_CHANGES, changes.where(f"NOT {KNOWN_KIND}"))
         winners, ids = materialize_with(latest_changes(changes), first="min(entry_id)", last="max(entry_id)")
+        changed = self._store.read(ENTRIES, matching=winners.select("entry_id"))
         # Corrections mostly concern recent entries; the range lets Parquet statistics skip the rest.
-        in_range = F.col("entry_id").between(ids["first"], ids["last"])
-        stored = self._store.read(ENTRIES, matching=winners.select("entry_id")).where(in_range).selectExpr(
+        stored = changed.where(F.col("entry_id").between(ids["first"], ids["last"])).selectExpr(
             "entry_id",
             "struct(changed_at, change_id) AS version",
             f"if(change_kind = 'upsert', struct({', '.join(ENTRY_COLUMNS)}), null) AS replaced",

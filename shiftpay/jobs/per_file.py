@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from itertools import pairwise
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,12 +17,15 @@ from shiftpay.sources.tables import PERSON_SCHEMA, WAGE_SCHEMA
 from shiftpay.sources.timesheet_csv import REJECTED, check_lines, file_lines
 from shiftpay.toolkit.frames import extend
 from shiftpay.toolkit.groups import Groups, per_group
-from shiftpay.toolkit.scratch import materialize
+from shiftpay.toolkit.scratch import materialize, materialize_with
 
 RESULTS = Table(
     "results", f"file_id bigint, status string, {PERSON_SCHEMA}, {WAGE_SCHEMA}, error string"
 )
 
+# About half a minute of work between commits, at any cluster size.
+_FILES_PER_CORE = 10_000
+
 _STATUS = """CASE
     WHEN first_fault.reason = 'unusable_file' THEN 'unusable'
     WHEN first_fault IS NOT NULL THEN 'failed'
@@ -42,16 +45,16 @@ class FilePayrolls:
         self._store = Store(spark, path)
         self._policy = policy
 
-    def run(self, files: DataFrame, files_per_batch: int = 10_000_000) -> None:
+    def run(self, files: DataFrame, files_per_batch: int | None = None) -> None:
         """Pay the files that have no outcome yet. A stop loses the current batch at most."""
         pending = files.select("file_id", "content")
         if self._store.has(RESULTS):
             finished = self._store.read(RESULTS).select("file_id").distinct()
             pending = pending.join(finished, "file_id", "anti")
-        for id_range in _id_ranges(pending, files_per_batch):
+        size = files_per_batch or _FILES_PER_CORE * files.sparkSession.sparkContext.defaultParallelism
+        for some in _in_batches(pending, size):
             with self._store.batch() as batch:
-                outcomes = self._outcomes(pending.where(id_range))
-                batch.append(RESULTS, outcomes.sortWithinPartitions("file_id", *PERSON))
+                batch.append(RESULTS, self._outcomes(some).sortWithinPartitions("file_id", *PERSON))
 
     def results(self) -> DataFrame:
         """Every file's status, with the report rows of the paid ones."""
@@ -84,12 +87,13 @@ def _judge(rows: DataFrame, files: Groups) -> DataFrame:
     return judged.where("is_header != (status = 'paid')")
 
 
-def _id_ranges(files: DataFrame, size: int) -> list[str]:
-    """Conditions on ``file_id`` that divide all the files into batches of about ``size``."""
+def _in_batches(files: DataFrame, size: int) -> Iterator[DataFrame]:
+    """Divide all the files into batches of about ``size``, so that each batch reads only its own."""
     batches = math.ceil(files.count() / size)
-    if batches <= 1:
-        return ["true"] * batches
-    shares = ", ".join(f"{number / batches}D" for number in range(1, batches))
-    limits = sorted(set(files.selectExpr(f"percentile_approx(file_id, array({shares}))").first()[0]))
-    between = [f"file_id > {low} AND file_id <= {high}" for low, high in pairwise(limits)]
-    return [f"file_id <= {limits[0]}", *between, f"file_id > {limits[-1]}"]
+    if batches == 1:
+        yield files
+    elif batches > 1:
+        numbered = extend(files, part=f"spark_partition_id() % {batches}")
+        staged, seen = materialize_with(numbered, partition_by="part", parts="collect_set(part)")
+        for part in sorted(seen["parts"]):
+            yield staged.where(f"part = {part}").drop("part")

@@ -94,10 +94,7 @@ class CorrectedPayStream(PayStreamJob):
                 ledger.post(batch, ledger.postings(read_shifts(timesheet), self.policy), self.policy)
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
-        stored = StoredTimesheet(self.store)
-        if not stored.is_loaded:
-            raise RuntimeError("load the timesheet before streaming corrections to it")
-        shifts = read_shifts(stored.merge_in(batch, rows))
+        shifts = read_shifts(StoredTimesheet(self.store).merge_in(batch, rows))
         ledger.post(batch, ledger.postings(shifts, self.policy, "sign"), self.policy)
 
     def daily_pay(self) -> DataFrame:

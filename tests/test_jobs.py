@@ -49,7 +49,7 @@ def test_validation_notices_lost_rows(spark, awkward_dir, tmp_path, monkeypatch)
 
 
 def test_file_payrolls_resume_after_a_stop(spark, awkward_dir, tmp_path):
-    files = load_table(spark, awkward_dir, "timesheet_files")
+    files = load_table(spark, awkward_dir, "timesheet_files").repartition(6, "file_id")
     with crash_at_commit(2):
         FilePayrolls(spark, str(tmp_path)).run(files, files_per_batch=15)
     payrolls = FilePayrolls(spark, str(tmp_path))
@@ -115,6 +115,8 @@ def test_a_ledger_keeps_its_policy(spark, tmp_path):
 
 def test_changes_can_be_merged_in_any_order_and_again(spark, awkward_dir, tmp_path):
     changes = load_table(spark, awkward_dir, "timesheet_changes")
+    with pytest.raises(RuntimeError, match="load the timesheet"):
+        StoredTimesheet(Store(spark, str(tmp_path))).merge(changes)
     for some in (changes.where("change_kind = 'delete' OR change_id > 100"), changes, changes):
         stored = StoredTimesheet(Store(spark, str(tmp_path), compact_after=2))
         stored.load(load_table(spark, awkward_dir, "timesheet"))
