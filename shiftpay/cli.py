@@ -7,6 +7,8 @@ import inspect
 import logging
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
+
 from shiftpay.jobs.payroll import UnreadableInput, run_payroll
 from shiftpay.plans.catalog import all_queries
 from shiftpay.policy import AMOUNT_TERMS, MODES, STANDARD, TERMS, PayPolicy
@@ -35,7 +37,7 @@ def _report(arguments: argparse.Namespace, parser: argparse.ArgumentParser) -> N
             rejects_dir=arguments.rejects,
             strict=arguments.strict,
         )
-    except UnreadableInput as error:
+    except (UnreadableInput, AnalysisException, OSError) as error:
         parser.exit(1, f"nothing was published: {error}\n")
 
 

@@ -40,9 +40,7 @@ def similar_names(wanted: DataFrame, known: DataFrame, crowd: int = 64) -> DataF
     share is refined further; that changes the work, never the result.
     """
     probes, entries = (
-        names.toDF("name")
-        .repartition(shuffle_partitions(names), "name")
-        .selectExpr("name", "name AS rest", "0L AS signature")
+        names.toDF("name").selectExpr("name", "name AS rest", "0L AS signature")
         for names in (wanted, known)
     )
     found = []
@@ -68,7 +66,8 @@ def _signatures(names: DataFrame, layouts: list[tuple[int, int, int, int]]) -> D
     A layout names two segments to leave out, and by how much an edit made each of them longer.
     """
     rows = ", ".join(f"struct{layout}" for layout in layouts)
-    laid_out = names.selectExpr("*", f"inline(array({rows})) AS (gap1, gap2, grown1, grown2)")
+    spread = names.repartition(shuffle_partitions(names), "name")
+    laid_out = spread.selectExpr("*", f"inline(array({rows})) AS (gap1, gap2, grown1, grown2)")
     sized = extend(laid_out, size="length(rest) - grown1 - grown2").where("size >= 0")
     cut = extend(
         sized,

@@ -164,3 +164,6 @@ def test_the_command_line(spark, source, small_dir, tmp_path, capsys):
     assert "stream_payroll" in capsys.readouterr().out
     with pytest.raises(SystemExit):
         cli.main(["report", str(source), str(tmp_path / "other.csv"), "--day-end-hour", "5"])
+    with pytest.raises(SystemExit):
+        cli.main(["report", str(tmp_path / "absent.csv"), str(tmp_path / "other.csv")])
+    assert "nothing was published: [PATH_NOT_FOUND]" in capsys.readouterr().err

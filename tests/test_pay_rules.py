@@ -1,7 +1,7 @@
 """Bands, hours and pay against values worked out by hand, and the laws that they obey."""
 
 from decimal import Decimal
-from itertools import product
+from itertools import combinations, product
 
 import pytest
 
@@ -10,8 +10,10 @@ from shiftpay.functions.pay_rules import BANDS, HOURS
 from shiftpay.operators import bands, pay
 from shiftpay.operators.shifts import from_timestamps
 from shiftpay.plans.rules import queries
+from shiftpay.plans.variants.queries import policy_cost_comparison
 from shiftpay.policy import STANDARD
 from shiftpay.sources.tables import load_shifts
+from tests import awkward
 from tests.support import RECEIVED, bag, defined, frame, records, timesheet, tuples, write_tables
 
 CORRECTED = PayPolicy(mode="corrected")
@@ -160,3 +162,11 @@ def test_large_whole_terms_do_not_overflow(spark):
 def test_impossible_terms_are_refused(terms):
     with pytest.raises(ValueError):
         PayPolicy(**terms)
+
+
+def test_many_policies_with_different_daytimes_are_compared_at_once(spark, tmp_path):
+    first = awkward.POLICIES[0]
+    daytimes = list(combinations(range(1, 24, 3), 2))
+    policies = [(number, *first[1:5], *daytime, *first[7:]) for number, daytime in enumerate(daytimes)]
+    data_dir = write_tables(tmp_path, timesheet=awkward.tables()["timesheet"], pay_policies=policies)
+    assert bag(policy_cost_comparison(spark, data_dir)) == bag(defined("policy_cost_comparison", data_dir))
