@@ -15,6 +15,8 @@ from pyspark.sql.types import DataType
 
 SLICE_BYTES = 2 << 20
 
+Batches = Iterator[pa.RecordBatch]
+
 
 def utf8(text: Column | str) -> Column:
     """A text column as bytes; null is empty."""
@@ -26,9 +28,10 @@ def decoded(text: bytes) -> str:
     return text.decode(errors="replace")
 
 
-def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
-    """Row ranges of about ``size`` bytes. A longer text stays whole."""
-    lengths = pc.binary_length(texts).to_numpy()
+def slices(values: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
+    """Row ranges of about ``size`` bytes, or list elements. A longer value stays whole."""
+    measure = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
+    lengths = measure(values).fill_null(0).to_numpy()
     bounds = run_bounds((np.cumsum(lengths) - lengths) // size)
     return (slice(start, stop) for start, stop in pairwise(bounds.tolist()))
 

@@ -52,8 +52,12 @@ class OverlapRule:
         return [[n for n, bit in enumerate(mask) if bit == "1"] for mask in self.masks]
 
 
+RULE = OverlapRule()
+BROADCAST_BYTES = 8 << 20
+
+
 def find_contamination(
-    docs: DataFrame, benchmark: DataFrame, rule: OverlapRule | None = None, broadcast_bytes: int = 8 << 20
+    docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = RULE, broadcast_bytes: int = BROADCAST_BYTES
 ) -> DataFrame:
     """Add ``contaminated``, the sorted ``item_ids`` found and ``n_matched_words`` of the best overlap.
 
@@ -65,10 +69,28 @@ def find_contamination(
     document clean. Items with the same words are all named; one with a null ID contaminates
     without being named. Repeated rows, other columns and empty tables follow the package's rules.
     """
-    rule = rule or OverlapRule()
+    rows = keyed(docs)
+    return with_results(
+        docs,
+        rows.join(_overlaps(rows, benchmark, rule, broadcast_bytes), "doc", "left"),
+        contaminated="matched IS NOT NULL",
+        item_ids="coalesce(item_ids, array())",
+        n_matched_words="coalesce(matched, 0L)",
+    )
+
+
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = RULE, broadcast_bytes: int = BROADCAST_BYTES
+) -> DataFrame:
+    """The rows in which ``find_contamination`` finds nothing, unchanged."""
+    rows = keyed(docs)
+    return with_results(docs, rows.join(_overlaps(rows, benchmark, rule, broadcast_bytes), "doc", "anti"))
+
+
+def _overlaps(rows: DataFrame, benchmark: DataFrame, rule: OverlapRule, broadcast_bytes: int) -> DataFrame:
+    """Each contaminated ``doc``, with its ``item_ids`` and the most words ``matched``."""
     items, n_bytes = _distinct_items(benchmark, rule)
     share = F.broadcast if n_bytes <= broadcast_bytes else lambda side: side.hint("merge")
-    rows = keyed(docs)
     words = rows.selectExpr("doc", f"{_WORDS} AS words")
 
     item_seeds = _seeds(items, "item", rule).withColumnRenamed("at", "item_at")
@@ -83,13 +105,7 @@ def find_contamination(
         item_ids="array_sort(array_distinct(flatten(collect_set(item_ids))))",
         matched="max(matched)",
     )
-    return with_results(
-        docs,
-        rows.join(stored(found), "doc", "left"),
-        contaminated="matched IS NOT NULL",
-        item_ids="coalesce(item_ids, array())",
-        n_matched_words="coalesce(matched, 0L)",
-    )
+    return stored(found)
 
 
 def _distinct_items(benchmark: DataFrame, rule: OverlapRule) -> tuple[DataFrame, int]:

@@ -34,6 +34,11 @@ def with_results(docs: DataFrame, rows: DataFrame, /, **results: str) -> DataFra
     return rows.select(*(F.expr(sql).alias(name) for name, sql in [*columns, *results.items()]))
 
 
+def keyed_name(docs: DataFrame, name: str) -> str:
+    """What one of the other columns is called in ``keyed(docs)``."""
+    return _sheltered_names(docs)[docs.columns.index(name)]
+
+
 def _sheltered_names(docs: DataFrame) -> list[str]:
     return [name if name in ("doc_id", "text") else f"_other_{n}" for n, name in enumerate(docs.columns)]
 

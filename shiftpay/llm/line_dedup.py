@@ -13,8 +13,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from shiftpay.llm.documents import keyed, with_results
-from shiftpay.toolkit.frames import extend, summarize
+from shiftpay.llm.documents import keyed, keyed_name, with_results
+from shiftpay.toolkit.frames import extend, extend_once, summarize
 
 _ALL_CHUNKS = "sequence(0, size(chunks) - 1)"
 _REMOVABLE = r"contains(chunk, '\n') AND chunk RLIKE '\\S'"
@@ -30,22 +30,40 @@ def dedup_lines(docs: DataFrame) -> DataFrame:
     first, and ties in ID are decided by a hash of the text. Rows equal in ID and text are one
     document and do not remove each other. Other columns and empty tables follow the package's rules.
     """
-    rows = keyed(docs)
-    settled = rows.join(_unique_chunks(rows), "doc", "left")
-    judged = with_chunks(settled.join(_first_occurrences(settled), "doc", "left"))
-    exempt = f"transform(chunks, (chunk, n) -> if({_REMOVABLE}, -1, n))"
-    staying = f"concat(coalesce(unique, array()), coalesce(firsts, array()), {exempt})"
-    kept = f"transform(array_except({_ALL_CHUNKS}, removed), n -> chunks[n])"
     return with_results(
         docs,
-        extend(judged, removed=f"array_except({_ALL_CHUNKS}, {staying})"),
-        text=rf"if(size(removed) = 0, text, array_join({kept}, '\n'))",
+        _judge(keyed(docs)),
+        text="remainder",
         n_lines="cast(if(text != '', size(lines), 0) AS bigint)",
         n_lines_removed="aggregate(removed, 0L, (total, n) -> total + cuts[n + 1] - cuts[n])",
         n_chunks_removed="cast(size(removed) AS bigint)",
     )
 
 
+def drop_repeated_lines(docs: DataFrame) -> DataFrame:
+    """The same columns after ``dedup_lines``, without the rows of which it leaves only white space.
+
+    If there is an ``n_chars``, it follows the texts that change.
+    """
+    judged = extend_once(_judge(keyed(docs)), shortened="if(size(removed) > 0, remainder, null)")
+    results = {"text": "coalesce(shortened, text)"}
+    if "n_chars" in docs.columns:
+        length = f"cast(length(shortened) AS {dict(docs.dtypes)['n_chars']})"
+        results["n_chars"] = f"coalesce({length}, {keyed_name(docs, 'n_chars')})"
+    return with_results(docs, judged.where(r"shortened IS NULL OR shortened RLIKE '\\S'"), **results)
+
+
+def _judge(rows: DataFrame) -> DataFrame:
+    """Add the chunks, the numbers of those that are ``removed``, and the ``remainder`` of the text."""
+    settled = rows.join(_unique_chunks(rows), "doc", "left")
+    judged = with_chunks(settled.join(_first_occurrences(settled), "doc", "left"))
+    exempt = f"transform(chunks, (chunk, n) -> if({_REMOVABLE}, -1, n))"
+    staying = f"concat(coalesce(unique, array()), coalesce(firsts, array()), {exempt})"
+    kept = f"transform(array_except({_ALL_CHUNKS}, removed), n -> chunks[n])"
+    judged = extend(judged, removed=f"array_except({_ALL_CHUNKS}, {staying})")
+    return extend(judged, remainder=rf"if(size(removed) = 0, text, array_join({kept}, '\n'))")
+
+
 def with_chunks(rows: DataFrame) -> DataFrame:
     """Add the ``lines`` of ``text``, the line numbers of the ``cuts`` and the ``chunks`` between them."""
     is_minimum = "rolled[n] < rolled[n - 1] AND rolled[n] <= rolled[n + 1]"

@@ -13,15 +13,31 @@ from pyspark.sql import functions as F
 
 from shiftpay.llm.decontamination import find_contamination
 from shiftpay.llm.documents import load_table
+from shiftpay.llm.jaccard import link_near_duplicates
 from shiftpay.llm.language import fit_language_model, identify_languages
 from shiftpay.llm.line_dedup import dedup_lines
+from shiftpay.llm.piece_model import PieceModel
+from shiftpay.llm.pii import find_pii, fit_span_model
+from shiftpay.llm.pii_candidates import KINDS
+from shiftpay.llm.pii_examples import starter_examples
+from shiftpay.llm.sentence_pieces import decode, encode
+from shiftpay.llm.substring_dedup import remove_repeats
 from shiftpay.llm.token_counts import count_tokens
+from shiftpay.llm.toxicity import ToxicityModel, fit_toxicity_model, score_toxicity
 
 CONTEXT_TOKENS = 1024
+BYTE_TOKENIZER = "byte_bpe_50k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
 
 _N_BYTES = "cast(coalesce(octet_length(text), 0) AS bigint) AS n_bytes"
 
 
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near duplicates, and the number of documents that it resembles."""
+    linked = link_near_duplicates(load_table(spark, data_dir, "documents"))
+    return linked.select("doc_id", "n_shingles", "component_id", "n_links")
+
+
 def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language, from a model that never saw the held-out quarter."""
     docs = load_table(spark, data_dir, "documents").withColumn("held_out", in_fold(2, of=4))
@@ -38,16 +54,69 @@ def decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's size in bytes and in tokens, and whether it overflows a model's context."""
     docs = load_table(spark, data_dir, "documents")
-    counted = count_tokens(docs, tokenizer_file("byte_bpe_50k.json", tokenizer_dir))
+    counted = count_tokens(docs, tokenizer_file(BYTE_TOKENIZER, tokenizer_dir))
     return counted.selectExpr("doc_id", _N_BYTES, "n_tokens", f"n_tokens > {CONTEXT_TOKENS} AS over_limit")
 
 
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's base spans, counted and as a digest, and all of its spans as a list."""
+
+    def listed(spans: str) -> str:
+        by_kind = ", ".join(f"filter({spans}, span -> span.kind = '{kind}')" for kind in KINDS)
+        entry = "concat_ws(':', span.kind, span.start, span.stop)"
+        return f"array_join(transform(concat({by_kind}), span -> {entry}), ',')"
+
+    found = find_pii(load_table(spark, data_dir, "documents"), fit_span_model(starter_examples(spark)))
+    return found.withColumn("base", F.expr("filter(spans, span -> span.base)")).selectExpr(
+        "doc_id",
+        *(f"cast(size(filter(base, span -> span.kind = '{kind}')) AS bigint) AS n_{kind}" for kind in KINDS),
+        f"sha2({listed('base')}, 256) AS base_sha256",
+        f"{listed('spans')} AS spans",
+    )
+
+
+def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document lies in long repeated strings, and a digest of what is left."""
+    return remove_repeats(load_table(spark, data_dir, "documents")).selectExpr(
+        "doc_id",
+        _N_BYTES,
+        "aggregate(spans, 0L, (total, span) -> total + span.stop - span.start) AS n_removed",
+        "cast(size(spans) AS bigint) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256",
+    )
+
+
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without the runs of lines that came earlier in the corpus."""
     cleaned = dedup_lines(load_table(spark, data_dir, "documents"))
     return cleaned.select("doc_id", "n_lines", "n_lines_removed", "n_chunks_removed", "text")
 
 
+def sentence_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each document's token IDs, and whether decoding them gives its text back."""
+    model = PieceModel(tokenizer_file(PIECE_MODEL, tokenizer_dir))
+    docs = load_table(spark, data_dir, "documents")
+    encoded = encode(docs.selectExpr("doc_id", "text", "xxhash64(coalesce(text, '')) AS text_hash"), model)
+    return encoded.select(
+        "doc_id",
+        F.size("token_ids").cast("bigint").alias("n_tokens"),
+        (F.xxhash64(decode("token_ids", model)) == encoded.text_hash).alias("round_trip"),
+        "token_ids",
+    )
+
+
+def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, from a model that never saw the labels of the held-out third."""
+    scored = score_toxicity(load_table(spark, data_dir, "documents"), toxicity_model(spark, data_dir))
+    return scored.select("doc_id", in_fold(1, of=3).alias("held_out"), "score", "predicted")
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """A model of the folder's labelled documents. A third of them is held out for checking it."""
+    docs, labels = (load_table(spark, data_dir, name) for name in ("documents", "labels"))
+    return fit_toxicity_model(docs, labels.where(~in_fold(1, of=3)))
+
+
 def in_fold(fold: int, of: int) -> Column:
     """Whether ``doc_id`` falls into one of some folds, by its checksum. A null ID is in none."""
     return F.expr(f"crc32(cast(cast(doc_id AS string) AS binary)) % {of} <=> {fold}")
