@@ -39,7 +39,7 @@ _SUSPECTS, _DOUBT, _FADED, _LABEL_NOISE = 20_000, 10, 0.01, 0.02
 _CONTEXT_WORDS, _LOOK_ALIKES = 200, 4_000
 
 _PASSES, _STEPS_PER_PASS, _TOXIC_PER_STEP, _HARMLESS_PER_STEP = 3, 80, 12, 36
-_LEARNING_RATE, _EMBEDDING_RATE, _LONGEST_MOVE, _DROPOUT = 0.02, 0.3, 0.01, 0.15
+_LEARNING_RATE, _EMBEDDING_RATE, _LONGEST_MOVE, _DROPOUT = 0.02, 0.3, 0.003, 0.3
 
 
 @dataclass(frozen=True)
@@ -113,7 +113,7 @@ def train(texts: list[bytes], labels: list[bool]) -> ToxicityModel:
     words, live = windows.grid(slice(None))
     first_guess = (spelling.embed(evidence[:, None]).sum(axis=1)[words] * live).sum(axis=0)
     suspicion = -np.expm1(-first_guess, dtype=float)
-    credibility = toxic * (windows.worst(suspicion) ** 2 + 1e-3)
+    credibility = toxic * (np.sqrt(windows.worst(suspicion)) + 1e-3)
     targets = np.repeat(np.float32([1, 0]), [_TOXIC_PER_STEP, _HARMLESS_PER_STEP])
     for number, paces in enumerate(np.linspace(1, 0, _PASSES * _STEPS_PER_PASS).reshape(_PASSES, -1)):
         if number:
