@@ -17,22 +17,29 @@ from shiftpay.llm.piece_model import PieceModel
 from shiftpay.toolkit.frames import extend, summarize
 
 _POSITION_BITS = 32
+_EDGE = "struct<stop: int, start: int, id: int, gain: array<bigint>>"
+_PATH = f"struct<gain: array<bigint>, last: {_EDGE}>"
+_GAIN_BEFORE = "state.paths[edge.start].gain"
+_GAIN_AFTER = f"sort_array(concat({_GAIN_BEFORE}, transform(edge.gain, merge -> merge - edge.start)), false)"
 
-# Edges come by their end, and the one-character edge is the last with that end. `paths` has the
-# best path to each settled position, and `best` the best one so far to the next.
-_EDGE_GAIN = "transform(edge.gain, merge -> merge - edge.start)"
-_BETTER_PATH = f"""greatest(state.best, named_struct(
-    'gain', sort_array(concat(state.paths[edge.start].gain, {_EDGE_GAIN}), false),
-    'ids', concat(state.paths[edge.start].ids, array(edge.id))))"""
-_PATH = "struct<gain: array<bigint>, ids: array<int>>"
+# Edges come by their end. The one-character edge, which has no merges, is the last with that end.
+# `paths` has the best path to each settled position, and `best` the best one so far to the next.
 _VITERBI = f"""aggregate(
     edges,
-    cast(struct(array(struct(array(), array())), null) AS struct<paths: array<{_PATH}>, best: {_PATH}>),
+    cast(struct(array(struct(array(), null)), null) AS struct<paths: array<{_PATH}>, best: {_PATH}>),
     (state, edge) -> if(
         edge.start + 1 < edge.stop,
-        named_struct('paths', state.paths, 'best', {_BETTER_PATH}),
-        named_struct('paths', concat(state.paths, array({_BETTER_PATH})), 'best', null)),
-    state -> element_at(state.paths, -1).ids)"""
+        named_struct(
+            'paths', state.paths,
+            'best', greatest(state.best, named_struct('gain', {_GAIN_AFTER}, 'last', edge))),
+        named_struct(
+            'paths', concat(
+                state.paths, array(greatest(state.best, named_struct('gain', {_GAIN_BEFORE}, 'last', edge)))),
+            'best', null)),
+    state -> aggregate(
+        reverse(state.paths.last),
+        cast(array() AS array<{_EDGE}>),
+        (path, edge) -> if(size(path) = 0 OR edge.stop = path[0].start, concat(array(edge), path), path)))"""
 
 
 def spell_words(words: DataFrame, model: PieceModel) -> DataFrame:
@@ -53,4 +60,4 @@ def spell_words(words: DataFrame, model: PieceModel) -> DataFrame:
     spans = extend(ends, start=f"explode(sequence(greatest(stop - {longest}, 0), stop - 1))")
     edges = extend(spans, piece="substring(word, start + 1, stop - start)").join(pieces, "piece")
     in_order = "sort_array(collect_list(struct(stop, start, id, gain)))"
-    return extend(summarize(edges, words.columns, edges=in_order), ids=_VITERBI).drop("edges")
+    return extend(summarize(edges, words.columns, edges=in_order), ids=f"{_VITERBI}.id").drop("edges")

@@ -9,6 +9,8 @@ word is, each block asks for it once.
 
 from __future__ import annotations
 
+import json
+from base64 import b64encode
 from collections.abc import Iterator
 from functools import partial
 from itertools import pairwise
@@ -38,7 +40,7 @@ _ARROW_PARCEL = pa.struct(
     {"address": pa.int64(), "sender": pa.int64(), "payload": pa.binary(), "columns": pa.binary()}
 )
 
-Slice = tuple[pa.RecordBatch, pa.DictionaryArray]
+Slice = tuple[bytes, pa.DictionaryArray]
 
 
 def encode(docs: DataFrame, model: PieceModel, block_bytes: int = BLOCK_BYTES) -> DataFrame:
@@ -77,17 +79,17 @@ def decode(token_ids: Column | str, model: PieceModel) -> Column:
     A null array is empty, and bytes that form no character become U+FFFD. Decoding undoes
     encoding up to the model's normalisation, which turns its own space sign into a space.
     """
-    surfaces = pa.array(model.surfaces())
-    unknown, prefix = model.unknown_id, b" " if model.adds_prefix else b""
+    # A byte piece is no valid string on its own, but Spark joins strings as the bytes that they are.
+    listing = json.dumps([b64encode(surface).decode() for surface in model.surfaces()])
+    surfaces = F.from_json(F.lit(listing), "array<binary>").cast("array<string>")
+    pieces = F.transform(token_ids, lambda number: F.get(surfaces, number))
+    joined = utf8(F.array_join(pieces, "", model.surfaces()[model.unknown_id].decode()))
 
-    def join_pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for some in (arrays[rows] for arrays in batches for rows in slices(arrays)):
-            ids = pc.list_flatten(some).fill_null(unknown).to_numpy()
-            pieces = surfaces.take(np.where((ids >= 0) & (ids < len(surfaces)), ids, unknown))
-            texts = pc.binary_join(lists(offsets_of(some.value_lengths().fill_null(0)), pieces), b"")
-            yield pa.array([text.removeprefix(prefix) for text in texts.to_pylist()], pa.binary())
+    def without_prefix(text: Column) -> Column:
+        has_prefix = F.startswith(text, F.lit(b" ")) & model.adds_prefix
+        return F.make_valid_utf8(F.substr(text, has_prefix.cast("int") + 1).cast("string"))
 
-    return F.make_valid_utf8(F.arrow_udf(join_pieces, "binary")(token_ids).cast("string"))
+    return F.transform(F.array(joined), without_prefix)[0]
 
 
 def _by_address(rows: DataFrame) -> GroupedData:
@@ -110,7 +112,7 @@ def _dispatch(model: PieceModel, buckets: int, block_bytes: int, batches: Batche
         yield _parcels([(bucket, address, b" ".join(some), None) for bucket, some in requests.items()])
         yield _parcels([(address, address, _compress(np.argsort(order)), None)])
         for others, part in zip(columns, numbered, strict=True):
-            yield _parcels([(address, address, _compress(part.indices.to_numpy()), _serialize(others))])
+            yield _parcels([(address, address, _compress(part.indices.to_numpy()), others)])
 
 
 def _blocks(model: PieceModel, block_bytes: int, batches: Batches) -> Iterator[list[Slice]]:
@@ -119,7 +121,7 @@ def _blocks(model: PieceModel, block_bytes: int, batches: Batches) -> Iterator[l
     for some in (batch[rows] for batch in batches for rows in slices(batch["text"], block_bytes // 16)):
         words, counts = model.split(some["text"].to_pylist())
         others = some.drop_columns("text").append_column("n_words", pa.array(counts))
-        block.append((others, words.dictionary_encode()))
+        block.append((_serialize(others), words.dictionary_encode()))
         size += some.nbytes
         if size >= block_bytes:
             yield block
