@@ -18,7 +18,7 @@ class Sets:
     """An Arrow list of (``set_id``, ``copies``, ``tokens``) as numpy arrays."""
 
     def __init__(self, records: pa.ListScalar) -> None:
-        ids, copies, tokens = records.values.flatten()
+        ids, copies, tokens = map(records.values.field, ("set_id", "copies", "tokens"))
         self.ids, self.copies = ids.to_numpy(), copies.to_numpy()
         self.sizes = tokens.value_lengths().to_numpy().astype(np.int64)
         self.tokens = np.split(flat(tokens), np.cumsum(self.sizes)[:-1])

@@ -76,8 +76,8 @@ def winnow(text: str, gram: int = GRAM, window: int = WINDOW) -> tuple[np.ndarra
         # Hashes compete by their upper halves. Inverted positions below them let the rightmost win a tie.
         winners = sliding_minima((hashes | _POSITION_BITS) - np.arange(len(hashes), dtype=np.uint64), window)
         chosen = (~winners[run_bounds(winners)[:-1]] & _POSITION_BITS).astype(np.int32)
-        if places and places[-1][-1] == offset + chosen[0]:
-            chosen = chosen[1:]
         values.append(hashes[chosen])
         places.append(chosen + offset)
-    return np.concatenate(values).view(np.int64), np.concatenate(places)
+    positions = np.concatenate(places)
+    distinct = run_bounds(positions)[:-1]
+    return np.concatenate(values).view(np.int64)[distinct], positions[distinct]
