@@ -20,7 +20,8 @@ _POSITION_BITS = 32
 _EDGE = "struct<stop: int, start: int, id: int, gain: array<bigint>>"
 _PATH = f"struct<gain: array<bigint>, last: {_EDGE}>"
 _GAIN_BEFORE = "state.paths[edge.start].gain"
-_GAIN_AFTER = f"sort_array(concat({_GAIN_BEFORE}, transform(edge.gain, merge -> merge - edge.start)), false)"
+_GAIN_ADDED = "transform(edge.gain, merge -> merge - edge.start)"
+_GAIN_AFTER = f"sort_array(flatten(array({_GAIN_BEFORE}, {_GAIN_ADDED})), false)"
 
 # Edges come by their end. The one-character edge, which has no merges, is the last with that end.
 # `paths` has the best path to each settled position, and `best` the best one so far to the next.
@@ -33,13 +34,13 @@ _VITERBI = f"""aggregate(
             'paths', state.paths,
             'best', greatest(state.best, named_struct('gain', {_GAIN_AFTER}, 'last', edge))),
         named_struct(
-            'paths', concat(
-                state.paths, array(greatest(state.best, named_struct('gain', {_GAIN_BEFORE}, 'last', edge)))),
+            'paths', array_append(
+                state.paths, greatest(state.best, named_struct('gain', {_GAIN_BEFORE}, 'last', edge))),
             'best', null)),
     state -> aggregate(
         reverse(state.paths.last),
         cast(array() AS array<{_EDGE}>),
-        (path, edge) -> if(size(path) = 0 OR edge.stop = path[0].start, concat(array(edge), path), path)))"""
+        (path, edge) -> if(size(path) = 0 OR edge.stop = path[0].start, array_prepend(path, edge), path)))"""
 
 
 def spell_words(words: DataFrame, model: PieceModel) -> DataFrame:

@@ -11,9 +11,9 @@ from __future__ import annotations
 
 import json
 from base64 import b64encode
-from collections.abc import Iterator
+from collections import defaultdict
 from functools import partial
-from itertools import pairwise
+from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -34,13 +34,14 @@ from shiftpay.toolkit.skew import shuffle_partitions
 BLOCK_BYTES = 32 << 20
 LONGEST_LATTICE_WORD = 128
 
-# Buckets have the addresses from 0 up, and blocks negative ones. Parcels that hold documents have `columns`.
-_PARCEL = "address bigint, sender bigint, payload binary, columns binary"
-_ARROW_PARCEL = pa.struct(
-    {"address": pa.int64(), "sender": pa.int64(), "payload": pa.binary(), "columns": pa.binary()}
+# Buckets have the addresses from 0 up, and blocks negative ones. Requests and answers name their
+# `bucket`, parcels of documents have `columns`, and a block's listing of its words has neither.
+_PARCEL = "address int, block bigint, bucket int, payload binary, columns binary"
+_ARROW_PARCEL = pa.schema(
+    dict(address=pa.int32(), block=pa.int64(), bucket=pa.int32(), payload=pa.binary(), columns=pa.binary())
 )
-
-Slice = tuple[bytes, pa.DictionaryArray]
+_BLOCKS_PER_TASK = 1_000_003
+_SLICES_PER_BLOCK = 32
 
 
 def encode(docs: DataFrame, model: PieceModel, block_bytes: int = BLOCK_BYTES) -> DataFrame:
@@ -51,25 +52,29 @@ def encode(docs: DataFrame, model: PieceModel, block_bytes: int = BLOCK_BYTES) -
     and empty tables follow the package's rules.
     """
     partitions = 2 * shuffle_partitions(docs)
-    # Sorting makes a repeated task form the same blocks. All three readers share the one shuffle.
-    rows = keyed(docs).withColumn("text", utf8("text")).sortWithinPartitions("doc")
-    parcels = rows.mapInArrow(partial(_dispatch, model, partitions, block_bytes), _PARCEL)
-    parcels = parcels.repartition(partitions, "address")
-
-    asked = parcels.mapInArrow(_words_asked_for, "word string, address bigint")
-    words = asked.where(f"length(word) <= {LONGEST_LATTICE_WORD}").repartition(partitions, "word").distinct()
-    spellings = spell_words(words.sortWithinPartitions("word"), model)
     id_type, closing_id = model.id_type, model.unknown_id
 
     def answer(requests: pa.Table, spelt: pa.Table) -> pa.Table:
         return _answer(model, requests, spelt)
 
-    def assemble(block: pa.Table, replies: pa.Table) -> pa.Table:
-        return _assemble(id_type, closing_id, block, replies)
+    def assemble(blocks: pa.Table, replies: pa.Table) -> pa.Table:
+        return _assemble(id_type, closing_id, blocks, replies)
+
+    def delivered(mail: DataFrame) -> GroupedData:
+        # New column identities keep the two sides of a cogroup apart when they have one source.
+        return mail.repartitionById(partitions, "address").toDF(*mail.columns).groupBy("address")
+
+    # Sorting makes a repeated task form the same blocks. All three readers of the parcels share one shuffle.
+    rows = keyed(docs).withColumn("text", utf8("text")).sortWithinPartitions("doc")
+    parcels = rows.mapInArrow(partial(_dispatch, model, partitions, block_bytes), _PARCEL)
+    at_buckets = parcels.repartitionById(partitions, "address")
+    asked = at_buckets.mapInArrow(_words_asked, "word string, address int")
+    words = asked.where(f"length(word) <= {LONGEST_LATTICE_WORD}").repartition(partitions, "word").distinct()
+    spellings = spell_words(words.sortWithinPartitions("word"), model)
 
     schema = StructType([*rows.drop("text").schema, StructField("ids", ArrayType(IntegerType()))])
-    answers = _by_address(parcels).cogroup(_by_address(spellings)).applyInArrow(answer, _PARCEL)
-    encoded = _by_address(parcels).cogroup(_by_address(answers)).applyInArrow(assemble, schema)
+    answers = delivered(parcels).cogroup(delivered(spellings)).applyInArrow(answer, _PARCEL)
+    encoded = delivered(parcels).cogroup(delivered(answers)).applyInArrow(assemble, schema)
     return with_results(docs, encoded, text="null", token_ids="ids").drop("text")
 
 
@@ -92,47 +97,43 @@ def decode(token_ids: Column | str, model: PieceModel) -> Column:
     return F.transform(F.array(joined), without_prefix)[0]
 
 
-def _by_address(rows: DataFrame) -> GroupedData:
-    """New column identities keep the two sides of a cogroup apart when they have one source."""
-    return rows.toDF(*rows.columns).groupBy("address")
-
-
 def _dispatch(model: PieceModel, buckets: int, block_bytes: int, batches: Batches) -> Batches:
-    """Each block's word list as parcels for the buckets, and its documents as parcels for itself."""
-    for number, block in enumerate(_blocks(model, block_bytes, batches)):
-        columns, numbered = zip(*block, strict=True)
-        numbered = pa.chunked_array(numbered).unify_dictionaries().chunks
-        words = numbered[0].dictionary.to_pylist()
-        hashes = np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
-        address = -1 - (xxh3_64_intdigest(hashes, seed=TaskContext.get().partitionId() << 32 | number) >> 1)
-
-        order = np.argsort(hashes % buckets, kind="stable")
-        targets, words = hashes[order] % buckets, [words[n] for n in order.tolist()]
-        requests = {int(targets[start]): words[start:stop] for start, stop in pairwise(run_bounds(targets))}
-        yield _parcels([(bucket, address, b" ".join(some), None) for bucket, some in requests.items()])
-        yield _parcels([(address, address, _compress(np.argsort(order)), None)])
-        for others, part in zip(columns, numbered, strict=True):
-            yield _parcels([(address, address, _compress(part.indices.to_numpy()), others)])
-
-
-def _blocks(model: PieceModel, block_bytes: int, batches: Batches) -> Iterator[list[Slice]]:
-    """Slices of documents, as their other columns with ``n_words`` and their numbered words."""
-    block, size = [], 0
-    for some in (batch[rows] for batch in batches for rows in slices(batch["text"], block_bytes // 16)):
-        words, counts = model.split(some["text"].to_pylist())
-        others = some.drop_columns("text").append_column("n_words", pa.array(counts))
-        block.append((_serialize(others), words.dictionary_encode()))
-        size += some.nbytes
-        if size >= block_bytes:
-            yield block
-            block, size = [], 0
-    if block:
-        yield block
-
-
-def _words_asked_for(batches: Batches) -> Batches:
+    """Send documents to their block slice by slice, and the block's words to the buckets once it is full."""
+    block, numbers, size = TaskContext.get().partitionId() * _BLOCKS_PER_TASK, _numbering(), 0
     for batch in batches:
-        requests = batch.filter(pc.greater_equal(batch["address"], 0))
+        for rows in slices(batch["text"], max(block_bytes // _SLICES_PER_BLOCK, 1)):
+            words, counts = model.split(batch["text"][rows].to_pylist())
+            in_slice = words.dictionary_encode()
+            in_block = np.fromiter(map(numbers.__getitem__, in_slice.dictionary.to_pylist()), np.int32)
+            others = batch[rows].drop_columns("text").append_column("n_words", pa.array(counts))
+            payload = _compress(in_block[in_slice.indices])
+            yield _parcels([_to_block(block, payload=payload, columns=_serialize(others))])
+            size += batch[rows].nbytes
+            if size >= block_bytes:
+                yield _requests(block, list(numbers), buckets)
+                block, numbers, size = block + 1, _numbering(), 0
+    if size:
+        yield _requests(block, list(numbers), buckets)
+
+
+def _numbering() -> dict[bytes, int]:
+    return defaultdict(count().__next__)
+
+
+def _requests(block: int, words: list[bytes], buckets: int) -> pa.RecordBatch:
+    """A block's words for each bucket, and for itself the place of each word in the answers."""
+    targets = np.fromiter(map(xxh3_64_intdigest, words), np.uint64) % buckets
+    order = np.argsort(targets, kind="stable")
+    parcels = [_to_block(block, payload=_compress(np.argsort(order)))]
+    for start, stop in pairwise(run_bounds(targets[order])):
+        bucket, payload = int(targets[order[start]]), b" ".join(map(words.__getitem__, order[start:stop]))
+        parcels.append({"address": bucket, "block": block, "bucket": bucket, "payload": payload})
+    return _parcels(parcels)
+
+
+def _words_asked(batches: Batches) -> Batches:
+    for batch in batches:
+        requests = batch.filter(batch["bucket"].is_valid())
         words = pc.split_pattern(requests["payload"].cast(pa.string()), " ")
         addresses = requests["address"].take(words.value_parent_indices())
         asked = pa.table({"word": words.flatten(), "address": addresses})
@@ -153,33 +154,39 @@ def _answer(model: PieceModel, requests: pa.Table, spelt: pa.Table) -> pa.Table:
     lengths = pc.list_value_length(spellings).to_numpy()
     ids = np.insert(flat(spellings).astype(model.id_type), np.cumsum(lengths), model.unknown_id)
     payloads = (ids[start:stop].tobytes() for start, stop in pairwise(offsets_of(lengths + 1)[asked.offsets]))
-    routes = zip(requests["sender"].to_pylist(), requests["address"].to_pylist(), payloads, strict=True)
-    return pa.table(_parcels([(*route, None) for route in routes]))
+    replies = zip(requests.select(["block", "bucket"]).to_pylist(), payloads, strict=True)
+    return pa.table(_parcels([_to_block(**request, payload=payload) for request, payload in replies]))
 
 
-def _assemble(id_type: np.dtype, closing_id: int, block: pa.Table, answers: pa.Table) -> pa.Table:
-    """One block's documents, with each word number replaced by the word's IDs."""
-    if block["address"][0].as_py() >= 0:
+def _assemble(id_type: np.dtype, closing_id: int, parcels: pa.Table, answers: pa.Table) -> pa.Table:
+    """The documents at one block address, with each word number replaced by the word's IDs."""
+    if parcels["address"][0].as_py() >= 0:
         return pa.table({})
-    ids = np.frombuffer(b"".join(answers.sort_by("sender")["payload"].to_pylist()), id_type)
-    closings = np.flatnonzero(ids == closing_id)
-    (listing,) = block.filter(block["columns"].is_null())["payload"].to_pylist()
-    places = _decompress(listing)
-    lengths = np.diff(closings, prepend=-1)[places] - 1
-    starts = closings[places] - lengths
-
     results = []
-    for payload, columns in zip(*block.drop_null().select(["payload", "columns"]).columns, strict=True):
-        numbers = _decompress(payload.as_py())
-        documents = pa.ipc.open_stream(columns.as_py()).read_next_batch()
-        offsets = offsets_of(lengths[numbers])[offsets_of(documents["n_words"])]
-        tokens = ids[ranges(starts[numbers], lengths[numbers])].astype(np.int32)
-        results.append(documents.drop_columns("n_words").append_column("ids", lists(offsets, tokens)))
+    for listing in parcels.filter(parcels["columns"].is_null()).to_pylist():
+        replies = answers.filter(pc.equal(answers["block"], listing["block"])).sort_by("bucket")
+        ids = np.frombuffer(b"".join(replies["payload"].to_pylist()), id_type)
+        closings, places = np.flatnonzero(ids == closing_id), _decompress(listing["payload"])
+        if len(closings) != len(places):
+            raise RuntimeError("the documents changed while they were being encoded")
+        lengths = np.diff(closings, prepend=-1)[places] - 1
+        starts = closings[places] - lengths
+        for block, payload, columns in zip(*parcels.select(["block", "payload", "columns"]), strict=True):
+            if columns.is_valid and block.as_py() == listing["block"]:
+                numbers = _decompress(payload.as_py())
+                documents = pa.ipc.open_stream(columns.as_py()).read_next_batch()
+                offsets = offsets_of(lengths[numbers])[offsets_of(documents["n_words"])]
+                tokens = ids[ranges(starts[numbers], lengths[numbers])].astype(np.int32)
+                results.append(documents.drop_columns("n_words").append_column("ids", lists(offsets, tokens)))
     return pa.Table.from_batches(results)
 
 
-def _parcels(rows: list[tuple]) -> pa.RecordBatch:
-    return pa.RecordBatch.from_struct_array(pa.array(rows, _ARROW_PARCEL))
+def _to_block(block: int, **contents: int | bytes) -> dict:
+    return {"address": -1 - block % 2**31, "block": block, **contents}
+
+
+def _parcels(parcels: list[dict]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_pylist(parcels, _ARROW_PARCEL)
 
 
 def _compress(numbers: np.ndarray) -> bytes:
