@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter, defaultdict
-from itertools import combinations, groupby
+from itertools import combinations
 
 
 def shingles(text: str | None, width: int = 5) -> frozenset[tuple[str, ...]]:
@@ -49,7 +49,8 @@ def repeats(texts: list[str | None], length: int) -> list[tuple[list[tuple[int,
 
 
 def passes_luhn(digits: str) -> bool:
-    return sum(sum(divmod(int(digit) * (1 + n % 2), 10)) for n, digit in enumerate(reversed(digits))) % 10 == 0
+    terms = (int(digit) * (1 + n % 2) for n, digit in enumerate(reversed(digits)))
+    return sum(sum(divmod(term, 10)) for term in terms) % 10 == 0
 
 
 def base_spans(text: str | None) -> list[tuple[str, int, int]]:
@@ -77,4 +78,4 @@ def base_spans(text: str | None) -> list[tuple[str, int, int]]:
 def winnowed(hashes: list[int], window: int) -> list[int]:
     """The position of each window's rightmost smallest hash, once each."""
     windows = (range(start, start + window) for start in range(len(hashes) - window + 1))
-    return [place for place, _ in groupby(min(reversed(places), key=hashes.__getitem__) for places in windows)]
+    return sorted({min(reversed(places), key=hashes.__getitem__) for places in windows})

@@ -44,11 +44,11 @@ def test_two_substitutions_are_found_wherever_they_are_and_three_are_not(spark):
 @pytest.mark.parametrize("broadcast_bytes", [0, 1 << 20])
 def test_chance_overlaps_in_a_tiny_vocabulary_are_those_of_brute_force(spark, broadcast_bytes):
     random = Random(2)
-    texts, items = (
-        [" ".join(random.choices("abc", k=random.randint(13, 45))) for _ in range(count)] for count in (150, 6)
-    )
+    drawn = [" ".join(random.choices("abc", k=random.randint(13, 45))) for _ in range(156)]
+    texts, items = drawn[:150], drawn[150:]
     expected = [[n for n, item in enumerate(items) if overlaps(text, item)] for text in texts]
-    found = find_contamination(documents(spark, texts), benchmark(spark, items), broadcast_bytes=broadcast_bytes)
+    docs = documents(spark, texts)
+    found = find_contamination(docs, benchmark(spark, items), broadcast_bytes=broadcast_bytes)
     assert 10 < sum(map(bool, expected)) < 140
     assert [row["item_ids"] for row in by_id(found)] == expected
 

@@ -51,7 +51,8 @@ def test_a_similarity_of_exactly_the_threshold_links(spark):
     def run(name, shingles):
         return " ".join(f"{name}{n}" for n in range(shingles + 4))
 
-    linked = link_near_duplicates(documents(spark, [run("a", 100), run("a", 80), run("b", 100), run("b", 79)]))
+    texts = [run("a", 100), run("a", 80), run("b", 100), run("b", 79)]
+    linked = link_near_duplicates(documents(spark, texts))
     assert found(linked) == {0: (100, 0, 1), 1: (80, 0, 1), 2: (100, 2, 0), 3: (79, 3, 0)}
 
 

@@ -48,7 +48,8 @@ def test_decoding_corrects_a_wrong_classifier(classes):
 def test_a_bit_counts_by_how_reliable_it_is():
     code, margins = np.float32([[1, 1], [-1, -1]]), np.float32([[3, -3]])
     for reliability, winner in (([0.9, 0.1], 0), ([0.1, 0.9], 1)):
-        assert LanguageModel((), code, np.empty(0), np.array([reliability] * 2)).decode(margins).argmax() == winner
+        model = LanguageModel((), code, np.empty(0), np.array([reliability] * 2))
+        assert model.decode(margins).argmax() == winner
 
 
 def test_texts_without_letters_are_undetermined_and_foreign_ones_ambiguous(spark):

@@ -3,6 +3,7 @@ from random import Random
 import pytest
 
 from shiftpay.llm import line_dedup, queries
+from shiftpay.llm.documents import load_table
 from shiftpay.llm.line_dedup import dedup_lines, drop_repeated_lines, with_chunks
 from tests.llm.samples import ODD_TEXTS, by_id, documents, prose
 from tests.support import frame, tuples
@@ -31,7 +32,7 @@ def first_occurrences(docs):
 
 def test_the_sample_corpus_keeps_first_occurrences(spark, medium_dir):
     rows = by_id(queries.line_dedup(spark, medium_dir))
-    assert [row["text"] for row in rows] == first_occurrences(spark.read.parquet(f"{medium_dir}/documents.parquet"))
+    assert [row["text"] for row in rows] == first_occurrences(load_table(spark, medium_dir, "documents"))
     assert all(row["n_lines"] - row["n_lines_removed"] == len(row["text"].splitlines()) for row in rows)
     assert any(0 < row["n_lines_removed"] < row["n_lines"] for row in rows)
 
@@ -70,7 +71,7 @@ def test_single_lines_and_blank_texts_stay(spark):
 def test_dropping_removes_emptied_documents_and_updates_lengths(spark):
     text, longer = lines(Random(2), 20), lines(Random(2), 30)
     rows = [(1, text, None), (2, text, len(text)), (3, longer, len(longer)), (4, "", 0), (5, None, None)]
-    kept = sorted(tuples(drop_repeated_lines(frame(spark, "doc_id bigint, text string, n_chars bigint", rows))))
-    first, (doc_id, rest, n_chars), *others = kept
+    kept = drop_repeated_lines(frame(spark, "doc_id bigint, text string, n_chars bigint", rows))
+    first, (doc_id, rest, n_chars), *others = sorted(tuples(kept))
     assert [first, *others] == [rows[0], *rows[3:]]
     assert doc_id == 3 and longer.endswith(rest) and n_chars == len(rest) < len(longer)

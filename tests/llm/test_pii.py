@@ -49,7 +49,8 @@ def test_the_sample_corpus_has_the_base_spans_and_clean_documents_stay_clean(spa
 
 def test_base_spans_of_scrambled_fragments_are_those_of_the_plain_patterns(spark, span_model):
     random = Random(4)
-    fragments = [*"a@@..-_ +()0é\n𝔘", "b.c", "x@y.z", "255", "256", "007", "1.2.3", "+49 30", "4111111111111111"]
+    fragments = [*"a@@..-_ +()0é\n𝔘", "b.c", "x@y.z", "255", "256", "007", "1.2.3"]
+    fragments += ["+49 30", "4111111111111111"]
     texts = ["".join(random.choices(fragments, k=40)) for _ in range(1_500)] + ODD_TEXTS
     rows = by_id(find_pii(documents(spark, texts), span_model))
     found = [labelled(span for span in row["spans"] if span["base"]) for row in rows]
@@ -90,8 +91,9 @@ def test_the_trees_learn_an_interaction_and_give_the_same_margins_in_sql(spark):
     labels = (features[:, 0] > 2) != (features[:, 2] > 1)
     forest = boost(features, labels, trees=15, depth=3)
     rows = frame(spark, "features array<double>", ((row,) for row in features.tolist()))
-    assert np.array_equal(forest.margins(features) > 0, labels)
-    assert np.ravel(tuples(rows.selectExpr(forest.sql("features")))) == pytest.approx(forest.margins(features))
+    margins = forest.margins(features)
+    assert np.array_equal(margins > 0, labels)
+    assert np.ravel(tuples(rows.selectExpr(forest.sql("features")))) == pytest.approx(margins)
 
 
 def test_calibration_recovers_the_true_odds():

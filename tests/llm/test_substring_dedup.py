@@ -37,9 +37,10 @@ def test_the_index_of_repetitive_text_hardly_grows():
 
 def test_the_sample_corpus_loses_what_brute_force_removes(spark, small_dir):
     texts = column_by_id(small_dir, "documents", "text")
+    results = plain.repeats(texts.values(), 400)
     expected = [
         (doc_id, len(text.encode()), len(text.encode()) - len(kept), len(spans), sha256(kept).hexdigest())
-        for (doc_id, text), (spans, kept) in zip(texts.items(), plain.repeats(texts.values(), 400), strict=True)
+        for (doc_id, text), (spans, kept) in zip(texts.items(), results, strict=True)
     ]
     assert [tuple(row.values()) for row in by_id(queries.substring_dedup(spark, small_dir))] == expected
 

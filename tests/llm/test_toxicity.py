@@ -13,7 +13,8 @@ from tests.support import frame
 
 def small_network():
     random = np.random.default_rng(0)
-    weights = {name: random.normal(size=values.shape) for name, values in initial_weights(3, 2, random).items()}
+    shapes = {name: values.shape for name, values in initial_weights(3, 2, random).items()}
+    weights = {name: random.normal(size=shape) for name, shape in shapes.items()}
     return weights, random.normal(size=(6, 4, 3)), np.arange(6)[:, None] < [6, 3, 1, 5]
 
 

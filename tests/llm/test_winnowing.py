@@ -49,7 +49,8 @@ def test_a_long_enough_shared_passage_is_always_located_and_a_short_one_never(sp
 
 def test_likeness_follows_the_shared_part(spark):
     first, second, third = (prose(Random(seed), 800) for seed in range(3))
-    pairs = [(first, first), (first + second, first + third), (first, second), (None, ""), ("", "a"), ("a", "a")]
+    pairs = [(first, first), (first + second, first + third), (first, second)]
+    pairs += [(None, ""), ("", "a"), ("a", "a")]
     texts = frame(spark, "one string, other string", pairs)
     rows = records(texts.select(likeness(fingerprint("one"), fingerprint("other")).alias("near")))
     assert [row["near"] for row in rows] == pytest.approx([1, 1 / 3, 0, 1, 0, 1], abs=0.04)
