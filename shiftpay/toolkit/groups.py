@@ -12,11 +12,12 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from shiftpay.toolkit.frames import extend, join_on, summarize, sums
+from shiftpay.toolkit.frames import extend, join_on, summarize
 from shiftpay.toolkit.scratch import materialize
 from shiftpay.toolkit.skew import HotKeys, lookup_join, shuffle_partitions
 
 _SLICE = "_slice"
+_CARRY_OVER = {"sum": "{} + coalesce({}, 0)", "min": "least({}, {})"}
 
 Order = Sequence[str | Column]
 
@@ -34,9 +35,18 @@ class Groups:
 
     def running(self, rows: DataFrame, order: Order, **values: str) -> DataFrame:
         """Add running sums, the row itself included. ``order`` must leave no ties."""
-        so_far = self._window(order).rowsBetween(Window.unboundedPreceding, 0)
-        totals = sums(values, values.values())
-        return extend(rows, **{name: F.expr(sql).over(so_far) for name, sql in totals.items()})
+        return self._running(rows, order, "sum", values)
+
+    def running_least(self, rows: DataFrame, order: Order, **values: str) -> DataFrame:
+        """Add the least value among the rows before this one; null for the first."""
+        return self._running(rows, order, "min", values, last=-1)
+
+    def _running(
+        self, rows: DataFrame, order: Order, function: str, values: dict[str, str], last: int = 0
+    ) -> DataFrame:
+        so_far = self._window(order).rowsBetween(Window.unboundedPreceding, last)
+        totals = {name: F.expr(f"{function}({sql})").over(so_far) for name, sql in values.items()}
+        return extend(rows, **totals)
 
     def neighbours(self, rows: DataFrame, order: Sequence[str]) -> DataFrame:
         """Add ``previous`` and ``following``: the ``order`` columns of the adjacent rows."""
@@ -56,16 +66,19 @@ class SlicedGroups(Groups):
         keys = [*self.keys, *within]
         return lookup_join(rows, materialize(summarize(rows, keys, **aggregates)), keys)
 
-    def running(self, rows: DataFrame, order: Order, **values: str) -> DataFrame:
+    def _running(
+        self, rows: DataFrame, order: Order, function: str, values: dict[str, str], last: int = 0
+    ) -> DataFrame:
         sliced, slices = self._slice(rows, order)
         carried = {name: f"_before_{name}" for name in values}
         earlier = self._window([_SLICE]).rowsBetween(Window.unboundedPreceding, -1)
+        per_slice = {carried[name]: f"{function}({sql})" for name, sql in values.items()}
         offsets = extend(
-            summarize(sliced, slices.keys, **sums(carried.values(), values.values())),
-            **{name: F.sum(name).over(earlier) for name in carried.values()},
+            summarize(sliced, slices.keys, **per_slice),
+            **{name: F.expr(f"{function}({name})").over(earlier) for name in per_slice},
         )
-        local = slices.running(_one_task_each(sliced), order, **values)
-        overall = {name: f"{name} + coalesce({before}, 0)" for name, before in carried.items()}
+        local = slices._running(_one_task_each(sliced), order, function, values, last)
+        overall = {name: _CARRY_OVER[function].format(name, before) for name, before in carried.items()}
         joined = join_on(local, materialize(offsets), slices.keys)
         return extend(joined, **overall).drop(_SLICE, *carried.values())
 

@@ -13,16 +13,19 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, IntegralType, StructType
 
-from shiftpay.toolkit.frames import extend, join_on
+from shiftpay.toolkit.frames import extend, join_on, summarize
 
 SALT = "_salt"
 
 # Session setting: a key with no more rows than this is never split.
 MIN_HOT_ROWS = "spark.shiftpay.minHotKeyRows"
 _DEFAULT_MIN_HOT_ROWS = 50_000
-# An input that is smaller than one such key would be in a shuffle is not worth sampling.
 _BYTES_PER_ROW = 64
+_ROW_IDS = ("entry_id", "punch_id", "plan_id")
+_CHEAP_TO_HASH = IntegralType | DateType | StructType
+_BYTES_PER_FILTER_WORD = 16
 _SAMPLES_PER_HOT_KEY = 100
 _MOST_HOT_KEYS = 20_000
 _SALTS_PER_PARTITION = 4
@@ -33,10 +36,23 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def stored_rows(rows: DataFrame) -> int:
+    """The rows of the longest file source behind a frame. Parquet answers from its footers."""
+    spark = rows.sparkSession
+    sources = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    frames = getattr(spark.sparkContext._jvm, "org.apache.spark.sql.classic.Dataset")
+    files = (source for source in map(sources.apply, range(sources.size())) if source.maxRows().isEmpty())
+    distinct = {source.semanticHash(): source for source in files}.values()
+    return max((frames.ofRows(spark._jsparkSession, source).count() for source in distinct), default=0)
+
+
 def is_small(rows: DataFrame) -> bool:
     """Whether a frame is within the session's size limit for broadcasts."""
-    settings = rows.sparkSession._jsparkSession.sessionState().conf()
-    return estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold()
+    return estimated_bytes(rows) <= _broadcast_limit(rows)
+
+
+def _broadcast_limit(rows: DataFrame) -> int:
+    return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
@@ -44,6 +60,13 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def _is_too_short_to_split(rows: DataFrame, min_rows: int) -> bool:
+    """Repeated rows compress to almost nothing, so small files are also asked for their row counts."""
+    if estimated_bytes(rows) >= min_rows * _BYTES_PER_ROW:
+        return False
+    return stored_rows(rows) <= min_rows
+
+
 def _sample(rows: DataFrame, fraction: float) -> DataFrame:
     """Timesheet rows are drawn by their ID, which lets Spark skip parsing all the others."""
     if "entry_id" not in rows.columns:
@@ -67,7 +90,7 @@ class HotKeys:
         """
         none = cls(tuple(keys))
         min_rows = int(rows.sparkSession.conf.get(MIN_HOT_ROWS, str(_DEFAULT_MIN_HOT_ROWS)))
-        if estimated_bytes(rows) < min_rows * _BYTES_PER_ROW:
+        if _is_too_short_to_split(rows, min_rows):
             return none
         fraction = min(1.0, _SAMPLES_PER_HOT_KEY / min_rows)
         sample = _sample(rows, fraction).selectExpr(f"{none._hash} AS key")
@@ -98,13 +121,17 @@ class HotKeys:
     def salted_keys(self) -> tuple[str, ...]:
         return (*self.keys, SALT)
 
-    def scatter(self, rows: DataFrame) -> DataFrame:
+    def scatter(self, rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         """Give each hot row one of the salts, and every other row salt 0.
 
-        The salt follows the input partition. That spreads even identical rows, and a task that
-        is run again gives its rows the same salt.
+        Unless it goes ``by`` some columns, the salt follows the row's ID, or else its numbers, and
+        its input partition. That spreads the rows of one split as well as identical rows of many,
+        and a task that is run again gives its rows the same salts.
         """
-        salt = f"if({self.test}, spark_partition_id() % {self.salts}, 0)" if self else "0"
+        ids = [name for name in _ROW_IDS if name in rows.columns]
+        numbers = [field.name for field in rows.schema if isinstance(field.dataType, _CHEAP_TO_HASH)]
+        varying = ", ".join(by or [*(ids or numbers), "spark_partition_id()"])
+        salt = f"if({self.test}, int(pmod(xxhash64({varying}), {self.salts})), 0)" if self else "0"
         return extend(rows, **{SALT: salt})
 
     def replicate(self, rows: DataFrame) -> DataFrame:
@@ -148,9 +175,25 @@ def lookup_join(
 
 
 def narrow_to(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Drop rows whose key is not ``wanted`` where that takes no shuffle, and else keep them all."""
-    fingerprint = f"xxhash64({', '.join(keys)})"
-    fingerprints = wanted.selectExpr(f"{fingerprint} AS _wanted")
-    if is_small(rows) or not is_small(fingerprints):
+    """Drop most rows whose key is not ``wanted``, without shuffling them."""
+    if is_small(rows) or _broadcast_limit(rows) < _BYTES_PER_FILTER_WORD:
         return rows
-    return rows.join(F.broadcast(fingerprints), F.expr(f"{fingerprint} = _wanted"), "semi")
+    word, bits = _filter_entry(rows, keys)
+    is_set = F.expr(f"{word} = _word AND (_bits & {bits}) = {bits}")
+    return rows.join(F.broadcast(bloom_filter(wanted, keys)), is_set, "semi")
+
+
+def bloom_filter(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A Bloom filter of the keys, as one row for each 64-bit word that is not zero.
+
+    It has no more words than fit the session's broadcast limit, whatever the number of rows or keys.
+    """
+    word, bits = _filter_entry(rows, keys)
+    return summarize(extend(rows, _word=word), ["_word"], _bits=f"bit_or({bits})")
+
+
+def _filter_entry(rows: DataFrame, keys: Sequence[str]) -> tuple[str, str]:
+    """The word of a row's key, and its three bits in that word."""
+    digest = f"xxhash64({', '.join(keys)})"
+    bits = " | ".join(f"shiftleft(1L, int(shiftright({digest}, {shift}) & 63))" for shift in (46, 52, 58))
+    return f"pmod({digest}, {_broadcast_limit(rows) // _BYTES_PER_FILTER_WORD})", f"({bits})"

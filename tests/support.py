@@ -109,6 +109,10 @@ def crash_at_commit(number: int, committed: bool = False) -> Iterator[None]:
         yield
 
 
+def plan_of(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def _arrow(schema: str, rows: Iterable[tuple]) -> pa.Table:
     fields = to_arrow_schema(StructType.fromDDL(schema))
     return pa.Table.from_pylist([dict(zip(fields.names, row, strict=True)) for row in rows], fields)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shiftpay.operators.shifts import PERSON_DAY
 from shiftpay.sources.tables import load_shifts, load_table
 from shiftpay.toolkit.groups import Groups, number_rows, per_group
-from shiftpay.toolkit.skew import HotKeys, lookup_join, narrow_to
+from shiftpay.toolkit.skew import HotKeys, bloom_filter, lookup_join, narrow_to
 from tests.support import bag, frame, settings, tuples
 
 ROWS = 3000
@@ -29,6 +29,19 @@ def test_hot_keys_are_found_and_scattered(skewed):
     assert max(bag(hot.scatter(skewed).select(*hot.salted_keys)).values()) < ROWS / 12
 
 
+@pytest.mark.parametrize("row_id", ["entry_id", "start_us"])
+def test_a_hot_key_in_one_split_gets_all_salts(spark, like_a_cluster, row_id):
+    rows = spark.range(ROWS, numPartitions=1).selectExpr(f"id AS {row_id}", "'agency' AS key")
+    hot = HotKeys.find(rows, ["key"])
+    salts = bag(hot.scatter(rows).select(*hot.salted_keys))
+    assert len(salts) == hot.salts > 1 and max(salts.values()) < 2 * ROWS / hot.salts
+
+
+def test_rows_that_compress_to_almost_nothing_are_still_found_to_be_hot(spark, tmp_path):
+    spark.range(3_000_000).selectExpr("'agency' AS key").write.parquet(str(tmp_path / "rows"))
+    assert HotKeys.find(spark.read.parquet(str(tmp_path / "rows")), ["key"])
+
+
 def test_the_awkward_tables_take_the_paths_for_hot_keys(spark, awkward_dir, like_a_cluster):
     assert HotKeys.find(load_shifts(spark, awkward_dir), PERSON_DAY)
     assert HotKeys.find(load_table(spark, awkward_dir, "clock_punches"), ["person_id"])
@@ -53,8 +66,9 @@ def test_sliced_groups_equal_plain_windows(skewed):
     def calculate(rows, groups):
         totals = groups.totals(groups.totals(rows, size="count(*)"), ["value"], first="min(id)")
         running = groups.running(totals, [F.desc("value"), "id"], place="1", so_far="value")
-        return groups.neighbours(running, ["value", "id"]).selectExpr(
-            "id", "size", "first", "place", "so_far", "previous.id AS p", "following.id AS f"
+        least = groups.running_least(running, [F.desc("id")], least="id * 13 % 997")
+        return groups.neighbours(least, ["value", "id"]).selectExpr(
+            "id", "size", "first", "place", "so_far", "least", "previous.id AS p", "following.id AS f"
         )
 
     assert bag(per_group(skewed, ["key"], calculate)) == bag(calculate(skewed, Groups(["key"])))
@@ -67,7 +81,14 @@ def test_no_task_numbers_a_whole_hot_group(spark, skewed):
 
 def test_narrowing_keeps_at_least_the_wanted_rows(spark):
     rows, wanted = spark.range(1000), spark.range(5, 8)
-    for limit, expected in (("100", 3), ("1m", 1000), ("-1", 1000)):
+    for limit, expected in (("4k", 3), ("1m", 1000), ("-1", 1000)):
         with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": limit}):
             kept = tuples(narrow_to(rows, wanted, ["id"]))
         assert len(kept) == expected and {(5,), (6,), (7,)} <= set(kept)
+
+
+def test_a_filter_of_many_rows_holds_only_their_keys_and_never_outgrows_a_broadcast(spark):
+    rows = spark.range(3_000_000).selectExpr("id", "id % 30 AS key")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "16k"}):
+        assert bloom_filter(rows, ["key"]).count() <= 30
+        assert bloom_filter(rows, ["id"]).count() == 1024
