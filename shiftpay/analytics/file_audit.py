@@ -8,12 +8,14 @@ from shiftpay.operators.shifts import PERSON
 from shiftpay.sources.timesheet_csv import check_lines, file_lines
 from shiftpay.toolkit.frames import extend, summarize, sums
 from shiftpay.toolkit.groups import per_group
+from shiftpay.toolkit.scratch import materialize
 
 
 def audit_files(files: DataFrame) -> DataFrame:
     """One row per file: missing headings, line counts, persons, dates and the file it copies."""
-    file = ["file_id", "missing_columns"]
-    lines = check_lines(file_lines(files.select("file_id", "content")))
+    file = ["file_id", "missing_columns", "digest"]
+    digested = files.selectExpr("file_id", "content", "unhex(sha2(content, 256)) AS digest")
+    lines = check_lines(file_lines(digested))
     by_person = summarize(
         extend(lines, work_date="if(reason IS NULL, work_date, null)"),
         [*file, *PERSON],
@@ -30,13 +32,7 @@ def audit_files(files: DataFrame) -> DataFrame:
         first_date="min(first_date)",
         last_date="max(last_date)",
     )
-    return by_file.join(_copies(files), "file_id", "left")
-
-
-def _copies(files: DataFrame) -> DataFrame:
-    """Files with the content of one with a smaller ID. Digests are shuffled, not contents."""
-    digests = files.where("content IS NOT NULL").selectExpr("file_id", "sha2(content, 256) AS digest")
-    originals = per_group(
-        digests, ["digest"], lambda rows, groups: groups.totals(rows, copy_of="min(file_id)")
+    copies = per_group(
+        materialize(by_file), ["digest"], lambda rows, groups: groups.totals(rows, copy_of="min(file_id)")
     )
-    return originals.where("copy_of != file_id").select("file_id", "copy_of")
+    return extend(copies, copy_of="if(digest IS NULL, null, nullif(copy_of, file_id))").drop("digest")

@@ -6,7 +6,8 @@ files each bring their own column order, so they are read as text and cut with t
 
 from shiftpay.functions.fields import ascii_lower, cleaned
 
-_LINE_END = r"\r?\n"
+# A CR at the very end of a file is a line end whose LF was cut off.
+_LINE_END = r"(?:\r?\n|\r\z)"
 _PREAMBLE = rf"^\x{{FEFF}}?(?: *{_LINE_END})*+"
 _QUOTED = r'"(?:[^"]++|"")*+"'
 

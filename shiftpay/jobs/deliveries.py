@@ -7,12 +7,12 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shiftpay.operators.shifts import with_timestamps
+from shiftpay.operators.shifts import readable, with_timestamps
 from shiftpay.sources.store import Batch, Store, Table
 from shiftpay.sources.tables import PERSON_SCHEMA
 from shiftpay.sources.timesheet_csv import REJECTED, USABLE, check_lines, file_lines
 from shiftpay.toolkit.frames import extend, summarize
-from shiftpay.toolkit.scratch import materialize_with
+from shiftpay.toolkit.scratch import materialize, materialize_with
 from shiftpay.toolkit.skew import lookup_join
 
 _FILE = "file_id bigint, file_name string"
@@ -46,47 +46,36 @@ class Deliveries:
         self._store = store
 
     def load(self, files: DataFrame) -> None:
-        """Load the files that have not been loaded before."""
+        """Load the files that have not been loaded before, and delete the shifts that they replace."""
         with self._store.batch() as batch:
-            self._take_in(batch, files)
+            replaced = self.load_in(batch, files).removed
+            batch.delete(SHIFTS, replaced.select("file_id").distinct())
 
     def load_in(self, batch: Batch, files: DataFrame) -> Turnover:
-        """``load`` as part of a larger batch that needs to know what changed."""
-        written = self._take_in(batch, files)
+        """Add the shifts of new current deliveries, and leave the replaced ones to the caller."""
+        loaded = self._store.read(LOADED)
+        new_files = files.join(loaded.select("file_id"), "file_id", "anti")
+        lines = materialize(check_lines(file_lines(new_files)))
+        arrivals = batch.distribute(lines, {LOADED: "is_header", QUARANTINE: REJECTED})[LOADED]
         changes, replaced = materialize_with(
-            _succession(self._store.read(LOADED), written[LOADED]),
-            first="min(old_id)",
-            last="max(old_id)",
+            _succession(loaded, arrivals), first="min(old_id)", last="max(old_id)"
         )
+        current = _of_files(with_timestamps(readable(lines)), changes.select("new_id"))
         # The range lets Parquet statistics skip the stored rows that cannot be affected.
         in_range = F.col("file_id").between(replaced["first"], replaced["last"])
         return Turnover(
-            added=_of_files(written[SHIFTS], changes.select("new_id")),
+            added=batch.append(SHIFTS, current),
             removed=_of_files(self._store.read(SHIFTS).where(in_range), changes.select("old_id")),
         )
 
     def shifts(self) -> DataFrame:
-        """The shift table: every readable line of every current delivery."""
-        usable = self._store.read(LOADED).where(USABLE)
-        current = summarize(usable, ["file_name"], file_id=_latest("true")).select("file_id")
-        return _of_files(self._store.read(SHIFTS), current)
+        """The shift table: after ``load``, just the readable lines of the current deliveries."""
+        return self._store.read(SHIFTS)
 
     def quarantine(self) -> DataFrame:
         """The unreadable lines and unusable files of all deliveries."""
         return self._store.read(QUARANTINE)
 
-    def compact(self) -> None:
-        """Rewrite the shift table without the rows of replaced deliveries, which reads skip."""
-        with self._store.batch() as batch:
-            batch.replace(SHIFTS, self.shifts())
-
-    def _take_in(self, batch: Batch, files: DataFrame) -> dict[Table, DataFrame]:
-        new_files = files.join(self._store.read(LOADED).select("file_id"), "file_id", "anti")
-        return batch.distribute(
-            with_timestamps(check_lines(file_lines(new_files))),
-            {LOADED: "is_header", SHIFTS: "reason IS NULL", QUARANTINE: REJECTED},
-        )
-
 
 def _of_files(shifts: DataFrame, file_ids: DataFrame) -> DataFrame:
     return lookup_join(shifts, file_ids.toDF("file_id").dropna(), ["file_id"], "semi")

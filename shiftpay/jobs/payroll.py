@@ -4,19 +4,18 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
-from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shiftpay.operators.bands import daily_bands, split_bands
 from shiftpay.operators.pay import daily_hours
 from shiftpay.operators.report import payroll_report, person_totals, sort_report, wages
-from shiftpay.operators.shifts import PERSON, readable, select_shift_columns, validate_shifts
+from shiftpay.operators.shifts import PERSON, select_shift_columns, validate_shifts
 from shiftpay.policy import STANDARD, PayPolicy
 from shiftpay.sources.report_csv import write_report
 from shiftpay.sources.timesheet_csv import REJECTED, check_lines, read_lines
 from shiftpay.toolkit.frames import extend
-from shiftpay.toolkit.scratch import materialize_with
+from shiftpay.toolkit.scratch import materialize_with, run_folder
 
 log = logging.getLogger(__name__)
 
@@ -71,16 +70,17 @@ def run_payroll(
     table for this run under ``rejects_dir``, which defaults to a folder beside the report. With
     ``strict``, the first of them stops the run instead, before anything is published.
     """
-    lines, seen = materialize_with(
-        check_lines(read_lines(spark, source)), rejects=f"count_if({REJECTED})"
-    )
-    rejects = lines.where(REJECTED).select("file", "line_number", "reason", "missing_columns", "line")
+    # Each reject passes through the sums as a group of its own, so only totals and rejects are stored.
+    reject = f"if({REJECTED}, struct(file, line_number, reason, missing_columns, line), null)"
+    lines = extend(check_lines(read_lines(spark, source)).where("NOT reason <=> 'header'"), reject=reject)
+    totals, seen = materialize_with(wages(lines, policy, [*PERSON, "reject"]), rejects="count(reject)")
+    rejects = totals.where("reject IS NOT NULL").select("reject.*")
     if seen["rejects"]:
         if strict:
             first = rejects.orderBy("file", "line_number").first()
             raise UnreadableInput("{file}, line {line_number}: {reason}: {line}".format(**first.asDict()))
-        path = f"{rejects_dir or report_path + '.rejects'}/run={datetime.now(UTC):%Y%m%dT%H%M%S.%f}"
+        path = run_folder(spark, rejects_dir or f"{report_path}.rejects", "rejects")
         rejects.write.parquet(path)
         log.warning("set aside %d unreadable lines and unusable files in %s", seen["rejects"], path)
-    write_report(wages(readable(lines), policy), report_path)
+    write_report(totals.where("reject IS NULL").drop("reject"), report_path)
     return rejects

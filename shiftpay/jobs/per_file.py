@@ -93,7 +93,7 @@ def _in_batches(files: DataFrame, size: int) -> Iterator[DataFrame]:
     if batches == 1:
         yield files
     elif batches > 1:
-        numbered = extend(files, part=f"spark_partition_id() % {batches}")
+        numbered = extend(files, part=f"pmod(xxhash64(file_id), {batches})")
         staged, seen = materialize_with(numbered, partition_by="part", parts="collect_set(part)")
         for part in sorted(seen["parts"]):
             yield staged.where(f"part = {part}").drop("part")

@@ -53,9 +53,9 @@ def wage_sums(pay: Pay) -> dict[str, str]:
     return wage_columns(Pay(*(f"sum({amount})" for amount in pay)))
 
 
-def wages(shifts: DataFrame, policy: PayPolicy = STANDARD) -> DataFrame:
+def wages(shifts: DataFrame, policy: PayPolicy = STANDARD, by: Sequence[str] = PERSON) -> DataFrame:
     """The unsorted pay report for all the given shifts as one pay period."""
-    return summarize(person_days(shifts, policy), PERSON, **wage_sums(day_pay(policy)))
+    return summarize(person_days(shifts, policy, by), by, **wage_sums(day_pay(policy)))
 
 
 def monthly_wages(shifts: DataFrame, policy: PayPolicy = STANDARD) -> DataFrame:

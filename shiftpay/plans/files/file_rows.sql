@@ -3,7 +3,7 @@ WITH lines AS (
     SELECT file_id, unnest(all_lines) AS line, generate_subscripts(all_lines, 1) AS line_number
     FROM (
         SELECT file_id,
-            regexp_split_to_array(regexp_replace(content, '^\x{FEFF}', ''), '\r?\n') AS all_lines
+            regexp_split_to_array(regexp_replace(content, '^\x{FEFF}', ''), '\r?\n|\r$') AS all_lines
         FROM timesheet_files
     )
 )

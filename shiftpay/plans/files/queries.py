@@ -15,22 +15,23 @@ from shiftpay.sources.export import export_files
 from shiftpay.sources.report_csv import read_report
 from shiftpay.sources.store import Store
 from shiftpay.sources.tables import load_table
-from shiftpay.sources.timesheet_csv import data_lines, file_lines, unusable_files
+from shiftpay.sources.timesheet_csv import USABLE, data_lines, file_lines, unusable_files
 from shiftpay.toolkit.frames import observe
-from shiftpay.toolkit.scratch import scratch_path
+from shiftpay.toolkit.scratch import run_folder, save, scratch_path
 
 log = logging.getLogger(__name__)
 
 
 def read_timesheet(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The five text fields of every data line; ``unusable_files`` lists the files left out."""
+    """The five text fields of every data line; the run's ``unusable_files`` lists the files left out."""
     files = load_table(spark, data_dir, "timesheet_files").select("file_id", "content")
-    path = f"{output_dir or scratch_path(spark, 'intake')}/unusable_files"
-    unusable, seen = observe(unusable_files(files), files="count(*)")
-    unusable.write.parquet(path)
-    if seen.get["files"]:
-        log.warning("%d files are unusable; %s lists them by file_id", seen.get["files"], path)
-    return data_lines(file_lines(files)).select("file_id", *HEADINGS)
+    folder = run_folder(spark, output_dir, "intake")
+    lines, seen = observe(file_lines(files).drop("line"), unusable=f"count_if(NOT {USABLE})")
+    lines = save(lines, f"{folder}/lines")
+    unusable_files(lines).write.parquet(path := f"{folder}/unusable_files")
+    if seen.get["unusable"]:
+        log.warning("%d files are unusable; %s lists them by file_id", seen.get["unusable"], path)
+    return data_lines(lines).select("file_id", *HEADINGS)
 
 
 def payroll_csv_report(

@@ -139,7 +139,11 @@ class Batch:
         folder = self._folder(uuid4().hex)
         columns = [*table.columns, DELETED] if DELETED in rows.columns else table.columns
         path = f"{_root(self.store, table)}/{folder}"
-        rows.selectExpr(*columns).write.parquet(path, partitionBy=table.partition_by)
+        rows = rows.selectExpr(*columns)
+        if table.partition_by:
+            # Otherwise every task would write a small file into every partition.
+            rows = rows.hint("rebalance", table.partition_by)
+        rows.write.parquet(path, partitionBy=table.partition_by)
         return self._record(table, folder)
 
     def distribute(self, rows: DataFrame, conditions: Mapping[Table, str]) -> dict[Table, DataFrame]:
@@ -147,7 +151,7 @@ class Batch:
         attempt = uuid4().hex
         columns = dict.fromkeys(name for table in conditions for name in table.columns)
         targets = ", ".join(f"if({test}, '{table.name}', null)" for table, test in conditions.items())
-        addressed = rows.selectExpr(
+        addressed = rows.where(" OR ".join(f"({test})" for test in conditions.values())).selectExpr(
             *columns,
             f"explode(array({targets})) AS {_TABLE}",
             f"{self._commit.number} AS {BATCH}",
@@ -171,6 +175,16 @@ class Batch:
             raise ValueError(f"the table {table.name} has no key")
         return self.append(table, rows)
 
+    def delete(self, table: Table, matching: DataFrame) -> None:
+        """Take matching rows out of a table without a key, by rewriting the folders that hold any."""
+        folders = self._commit.folders.get(table.name, [])
+        found = join_on(_Contents(self.store, table, folders).versions(), matching, matching.columns, "semi")
+        attempts = tuple(row[_ATTEMPT] for row in found.select(_ATTEMPT).distinct().collect())
+        if attempts:
+            affected = _Contents(self.store, table, [name for name in folders if name.endswith(attempts)])
+            folders[:] = [name for name in folders if name not in affected.folders]
+            self.append(table, join_on(affected.versions(), matching, matching.columns, "anti"))
+
     def _folder(self, attempt: str) -> str:
         return f"{BATCH}={self._commit.number}/{_ATTEMPT}={attempt}"
 

@@ -8,9 +8,6 @@ empty one. A file is *usable* if its header has all five headings; only then has
 
 from __future__ import annotations
 
-import re
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -18,51 +15,42 @@ from shiftpay.functions import csv_text
 from shiftpay.functions.fields import HEADINGS
 from shiftpay.operators.shifts import validate_shifts
 from shiftpay.toolkit.filesystem import input_files
-from shiftpay.toolkit.frames import extend, extend_once, summarize
+from shiftpay.toolkit.frames import extend, summarize
 
 USABLE = "missing_columns = ''"
 # Among checked lines: the unreadable ones, and the header row of each unusable file.
 REJECTED = "reason != 'header'"
 
-_LARGE_CONTENT_BYTES = 1 << 20
+_FILE = "_metadata.file_path AS file"
 _LINES_PER_CHUNK = 10_000
 _LARGE_FILE_BYTES = 16 << 20
 _COMPRESSED = r"\.(?:gz|bz2|deflate|lz4|snappy|zst)\z"
 
 
-def unusable_files(files: DataFrame) -> DataFrame:
-    """The files that lack a heading; ``missing_columns`` lists which, joined by commas."""
-    checked = _locate_fields(extend_once(files, _header=csv_text.header("content")))
-    return checked.where(f"NOT {USABLE}").drop("content", "_header", "_positions")
-
-
-def file_lines(files: DataFrame, large_bytes: int = _LARGE_CONTENT_BYTES) -> DataFrame:
-    """The lines of files that are held in a ``content`` column.
+def file_lines(files: DataFrame) -> DataFrame:
+    """The lines of files that are held in a ``content`` column, which is read once.
 
-    A file is parsed where it is read. One above ``large_bytes`` is dealt out in chunks first.
+    Every content is cut into chunks of lines, and those are dealt out evenly before they are
+    parsed, so that one huge file does not hold up the rest.
     """
-    is_large = f"coalesce(octet_length(content), 0) > {large_bytes}"
-    small = _split_content(files.where(f"NOT {is_large}"))
-    large = _deal_out(_split_content(files.where(is_large)))
-    return _cut_fields(_one_row_per_line(small.unionByName(large)))
+    return _cut_fields(_one_row_per_line(_deal_out(_split_content(files))))
 
 
 def read_lines(spark: SparkSession, path: str, large_bytes: int = _LARGE_FILE_BYTES) -> DataFrame:
     """The lines of a CSV file, or of all files in a folder or pattern, named in ``file``.
 
     Small files are read whole, in one pass without a shuffle. Large and compressed ones are
-    read line by line, in parallel where the format allows. The only difference in the result is
-    that a bare CR at the very end of such a file counts as a line end.
+    read line by line, in parallel where the format allows. The same bytes give the same lines
+    either way.
     """
     is_large = f"_metadata.file_size > {large_bytes} OR _metadata.file_name rlike r'{_COMPRESSED}'"
     listing = spark.read.load(path, format="binaryFile", recursiveFileLookup=True)
-    small = listing.where(f"NOT ({is_large})").selectExpr(
-        "_metadata.file_path AS file", "string(content) AS content"
-    )
+    small = listing.where(f"NOT ({is_large})").selectExpr(_FILE, "string(content) AS content")
     lines = _one_row_per_line(_split_content(small.unionByName(_empty_files(listing))))
-    if not listing.where(is_large).isEmpty():
+    large = listing.where(is_large).selectExpr(_FILE)
+    if not large.isEmpty():
         text = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
-        lines = lines.unionByName(_number_split_lines(text.where(is_large)))
+        lines = lines.unionByName(_number_split_lines(text.where(is_large), large))
     return _cut_fields(lines)
 
 
@@ -76,6 +64,11 @@ def data_lines(lines: DataFrame) -> DataFrame:
     return lines.where("NOT is_header")
 
 
+def unusable_files(lines: DataFrame) -> DataFrame:
+    """One row of a lines frame for each file that lacks a heading; ``missing_columns`` lists which."""
+    return lines.where(f"NOT {USABLE}").drop("line_number", "line", "is_header", *HEADINGS)
+
+
 def check_lines(lines: DataFrame) -> DataFrame:
     """``validate_shifts`` for lines, keeping the text only of those that are no shifts.
 
@@ -105,11 +98,11 @@ def _split_content(files: DataFrame) -> DataFrame:
         extend(files, _header=csv_text.header("content")),
         _header_number=f"if(_header IS NULL, 1, {csv_text.header_number('content')})",
     )
-    from_header = f"slice({csv_text.lines('content')}, _header_number, octet_length(content))"
+    after_header = f"slice({csv_text.lines('content')}, _header_number + 1, octet_length(content))"
     return extend(
         _locate_fields(headed),
         _first_number="_header_number",
-        _lines=f"if({USABLE}, {from_header}, array(_header))",
+        _lines=f"concat(array(_header), if({USABLE}, {after_header}, array()))",
     ).drop("content", "_header")
 
 
@@ -121,7 +114,7 @@ def _deal_out(files: DataFrame) -> DataFrame:
         _first_number=f"_first_number + _index * {_LINES_PER_CHUNK}",
         _lines="_chunk",
     )
-    return dealt.drop("_index", "_chunk").repartition("_first_number", "_lines")
+    return dealt.drop("_index", "_chunk").hint("rebalance", "_first_number", "_lines")
 
 
 def _one_row_per_line(files: DataFrame) -> DataFrame:
@@ -130,14 +123,18 @@ def _one_row_per_line(files: DataFrame) -> DataFrame:
     return numbered.drop("_lines", "_first_number", "_offset")
 
 
-def _number_split_lines(text: DataFrame) -> DataFrame:
-    """Give lines that were read in separate blocks their line number and their file's header."""
+def _number_split_lines(text: DataFrame, files: DataFrame) -> DataFrame:
+    """Give lines that were read in separate blocks their line number and their file's header.
+
+    Every file gets a blank line at its end, so that one without any text still has a header row.
+    """
+    endings = files.selectExpr("file", f"{2**63 - 1}L", "0L", "''")
     lines = text.selectExpr(
-        "_metadata.file_path AS file",
+        _FILE,
         "_metadata.file_block_start AS _block",
         "monotonically_increasing_id() AS _row",
         r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS line",
-    )
+    ).union(endings)
     blocks = summarize(
         lines,
         ["file", "_block"],
@@ -153,19 +150,19 @@ def _number_split_lines(text: DataFrame) -> DataFrame:
         "file",
         "_block",
         "_shift",
-        "_top.line AS _header",
+        "trim(_top.line) AS _header",
         "coalesce(_top.number, 1) AS _header_number",
     )
     joined = lines.join(_locate_fields(blocks), ["file", "_block"])
-    return extend(joined, line_number="_row + _shift").drop("_block", "_row", "_shift", "_header")
+    numbered = extend(
+        joined, line_number="_row + _shift", line="if(_row + _shift = _header_number, _header, line)"
+    )
+    return numbered.drop("_block", "_row", "_shift", "_header")
 
 
 def _empty_files(listing: DataFrame) -> DataFrame:
     """Files of zero bytes, which Spark lists but gives no row."""
-    paths = [re.sub(r"^(\w+):///", r"\1:/", path) for path in input_files(listing)]
-    listed = listing.sparkSession.createDataFrame(pa.table({"file": pa.array(paths, pa.string())}))
-    scanned = listing.selectExpr("_metadata.file_path AS file")
-    return extend(listed.join(scanned, "file", "anti"), content="''")
+    return extend(input_files(listing).join(listing.selectExpr(_FILE), "file", "anti"), content="''")
 
 
 def _cut_fields(lines: DataFrame) -> DataFrame:

@@ -117,8 +117,12 @@ class OwnFolder:
         return self.path
 
 
-def input_files(rows: DataFrame) -> list[str]:
-    """``rows.inputFiles()``, in one call to the JVM instead of one for each file."""
-    scala = getattr(rows.sparkSession.sparkContext._jvm, "scala.Predef")
-    uris = scala.genericWrapArray(rows._jdf.inputFiles()).mkString(" ")
-    return uris.split(" ") if uris else []
+def input_files(rows: DataFrame) -> DataFrame:
+    """The ``file`` names in a source's listing, as ``_metadata.file_path`` has them.
+
+    They stay in the JVM, which has them in its file index anyway.
+    """
+    spark, jvm = rows.sparkSession, rows.sparkSession.sparkContext._jvm
+    uris = getattr(jvm, "scala.Predef").genericWrapArray(rows._jdf.inputFiles()).toList()
+    listed = spark._jsparkSession.createDataset(uris, getattr(jvm, "org.apache.spark.sql.Encoders").STRING())
+    return DataFrame(listed, spark).selectExpr(r"regexp_replace(value, r'^(\w+):///', '$1:/') AS file")

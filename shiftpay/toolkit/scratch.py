@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from datetime import UTC, datetime
 from functools import cache
 from tempfile import TemporaryDirectory
 from typing import Any
@@ -42,6 +43,16 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{_scope.get() or _application_folder(spark)}/{purpose}-{uuid4().hex}"
 
 
+def run_folder(spark: SparkSession, output_dir: str | None, purpose: str) -> str:
+    """An unused folder for one run's tables, so that a job can be run again with the same ``output_dir``.
+
+    The names sort by time. Without an ``output_dir`` it is a scratch folder.
+    """
+    if output_dir is None:
+        return scratch_path(spark, purpose)
+    return f"{output_dir}/run={datetime.now(UTC):%Y%m%dT%H%M%S.%f}"
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Remove the scratch tables of a block at its end, so that a long job does not pile them up."""
