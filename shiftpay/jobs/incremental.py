@@ -2,30 +2,46 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
 from dataclasses import replace
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shiftpay.functions.clock import month_of
+from shiftpay.functions.clock import micros, month_of
 from shiftpay.jobs import ledger
 from shiftpay.operators.shifts import read_shifts
 from shiftpay.policy import STANDARD, PayPolicy
 from shiftpay.sources.store import Store
-from shiftpay.toolkit.frames import extend
+from shiftpay.toolkit.frames import extend, summarize
 from shiftpay.toolkit.scratch import materialize_with
 
 LEDGER = replace(
     ledger.LEDGER, schema=f"{ledger.LEDGER.schema}, first_load date, last_load date, loads bigint"
 )
 
+_PARTS = "load_parts"
+_RECEIVED = micros("received_at")
+
+
+class ChangedLoad(ValueError):
+    """A load came again with rows that cannot be told from those that are in the ledger."""
+
+
+class _Part(NamedTuple):
+    """The rows of a load that were applied together: their last receipt, their number and a checksum."""
+
+    last_us: int
+    rows: int
+    checksum: int
+
 
 class IncrementalLedger:
-    """Daily pay over all finished loads.
+    """Daily pay over everything that has been applied.
 
-    A *load* is everything received in one calendar month, and is named by its first day.
+    A *load* is everything received in one calendar month, and is named by its first day. It may
+    come in several parts, each received after the one before.
     """
 
     def __init__(self, spark: SparkSession, path: str, policy: PayPolicy = STANDARD) -> None:
@@ -33,42 +49,70 @@ class IncrementalLedger:
         self._policy = policy
 
     def apply_loads(self, timesheet: DataFrame) -> None:
-        """Apply the loads in ``timesheet``, oldest first, and skip those that are finished.
+        """Apply the rows of ``timesheet`` that the ledger lacks, load by load and oldest first.
 
-        Each load must be complete. It is committed together with the record that it is finished,
-        so no stop can count a shift twice. The input is read once however many loads it holds.
+        A part that is in the ledger must be given whole or not at all, and only the latest load
+        may grow; anything else raises ``ChangedLoad`` before a row is applied. Each part is committed
+        together with its record, so no stop can count a shift twice.
         """
         loaded = extend(timesheet, load=month_of("date(received_at)"))
-        shifts = read_shifts(loaded.where(~F.col("load").isin(self.finished_loads())))
+        parted = extend(loaded, part=self._part_number())
+        new_parts = self._new_parts(parted)
         entries, seen = materialize_with(
-            ledger.postings(shifts, self._policy, keep=["load"]),
+            ledger.postings(read_shifts(parted.where("part IS NULL")), self._policy, keep=["load"]),
             partition_by="load",
-            touched="collect_set(struct(load, pay_month))",
+            touched="collect_set(struct(load, work_date))",
         )
-        months = defaultdict(list)
-        for load, month in seen["touched"]:
-            months[load].append(month)
-        for load in sorted(months):
-            self._apply(entries.where(F.col("load") == load), load, months[load])
+        for load, part in sorted(new_parts.items()):
+            dates = [work_date for other, work_date in seen["touched"] if other == load]
+            self._apply(entries.where(F.col("load") == load), load, part, dates)
 
     def finished_loads(self) -> list[date]:
         """The loads in the ledger."""
-        return [date.fromisoformat(load) for load in self._store.notes.get("loads", [])]
+        return sorted(self._parts())
 
     def read(self) -> DataFrame:
         """One row per person-day, with the loads that brought it a shift."""
         return self._store.read(LEDGER)
 
-    def _apply(self, entries: DataFrame, load: date, months: list[date]) -> None:
+    def _parts(self) -> dict[date, list[_Part]]:
+        recorded = self._store.notes.get(_PARTS, {})
+        return {date.fromisoformat(load): list(map(_Part._make, parts)) for load, parts in recorded.items()}
+
+    def _part_number(self) -> str:
+        """Which recorded part of its load a row falls into; null if it came after them all."""
+        cases = [
+            f"WHEN load = DATE '{load}' AND {_RECEIVED} <= {part.last_us}L THEN {number}"
+            for load, parts in self._parts().items()
+            for number, part in enumerate(parts)
+        ]
+        return f"CASE {' '.join(cases)} END" if cases else "int(null)"
+
+    def _new_parts(self, parted: DataFrame) -> dict[date, _Part]:
+        """Hold the rows against the record, readable or not, and describe those beyond it."""
+        recorded, new = self._parts(), {}
+        checksum = f"bit_xor(xxhash64(entry_id, {_RECEIVED}))"
+        found = summarize(parted, ["load", "part"], last=f"max({_RECEIVED})", rows="count(*)", sum=checksum)
+        for load, number, *figures in found.collect():
+            if number is None:
+                new[load] = _Part(*figures)
+            elif _Part(*figures) != recorded[load][number]:
+                raise ChangedLoad(f"the load of {load:%Y-%m} differs from the one that was applied")
+        for load in new.keys() & recorded.keys():
+            if load < max(recorded):
+                raise ChangedLoad(f"the load of {load:%Y-%m} has grown since a later one was applied")
+        return new
+
+    def _apply(self, entries: DataFrame, load: date, part: _Part, dates: list[date]) -> None:
         days = ledger.reprice(
-            self._store.versions(LEDGER, months),
+            self._store.versions(LEDGER, dates),
             entries,
             self._policy,
             first_load=f"least(min(first_load), DATE '{load}')",
             last_load=f"greatest(max(last_load), DATE '{load}')",
-            loads="coalesce(max(loads), 0) + 1",
+            loads=f"coalesce(max(loads), 0) + if(max(last_load) = DATE '{load}', 0, 1)",
         )
         with self._store.batch() as batch:
             ledger.pin_policy(batch, self._policy)
             batch.upsert(LEDGER, days)
-            batch.notes.setdefault("loads", []).append(load.isoformat())
+            batch.notes.setdefault(_PARTS, {}).setdefault(load.isoformat(), []).append(part)

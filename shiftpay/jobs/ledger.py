@@ -1,8 +1,8 @@
 """A stored ledger of daily pay, and wage totals that follow it.
 
 Bands are additive while pay is not, so the ledger keeps each person-day's bands. Posting shifts
-adds to them and reprices only the days that were touched. Each new row also holds the bands it
-replaces, from which totals further up are corrected without reading the other days.
+adds to them, reads only their work dates and reprices only the days that were touched. Each new row
+also holds the bands it replaces, from which totals further up are corrected without the other days.
 """
 
 from __future__ import annotations
@@ -39,7 +39,7 @@ LEDGER = Table(
     f"""{PERSON_SCHEMA}, work_date date, pay_month date, {_typed(_COUNTS)},
     {_typed(PAY_COLUMNS, "decimal(18, 6)")}, previous_shifts bigint, {_typed(PREVIOUS_BANDS)}""",
     key=(*PERSON_DAY, "pay_month"),
-    partition_by="pay_month",
+    partition_by="work_date",
 )
 
 # A table of wage totals has these columns: rounded amounts, and the exact sums behind them.

@@ -9,7 +9,8 @@ from shiftpay.operators.punches import LONGEST_SHIFT, PUNCH_COLUMNS, UNUSABLE_RE
 from shiftpay.sources.store import Batch, Table
 from shiftpay.sources.tables import SCHEMAS
 from shiftpay.streaming.base import StreamJob, advance, before
-from shiftpay.toolkit.frames import extend, observe
+from shiftpay.toolkit.frames import extend
+from shiftpay.toolkit.scratch import materialize_with
 
 MAX_DELAY = 48 * HOUR
 
@@ -19,7 +20,6 @@ PAIRS = Table(
     out_punch_id bigint, out_at timestamp_ntz""",
 )
 WAITING = Table("waiting", f"{PAIRS.schema}, direction string")
-ACCEPTED = Table("accepted", SCHEMAS["clock_punches"])
 SET_ASIDE = Table("set_aside", f"{SCHEMAS['clock_punches']}, reason string")
 
 _HORIZON = "horizon_us"
@@ -41,14 +41,14 @@ class PunchPairStream(StreamJob):
             WHEN {before(punched, batch.notes.get(_HORIZON))} THEN 'out_of_order'
             ELSE {UNUSABLE_REASON}
         END"""
-        checked, seen = observe(extend(rows, reason=reason), horizon=f"max({received}) - {MAX_DELAY}L")
-        arrived = batch.distribute(
-            checked, {ACCEPTED: "reason IS NULL", SET_ASIDE: "reason IS NOT NULL"}
-        )[ACCEPTED]
+        horizon = f"max({received}) - {MAX_DELAY}L"
+        checked, seen = materialize_with(extend(rows, reason=reason), horizon=horizon)
+        batch.append(SET_ASIDE, checked.where("reason IS NOT NULL"))
+        arrived = checked.where("reason IS NULL")
 
         pairing = pair_punches(self._waiting().union(arrived.select(*PUNCH_COLUMNS)))
         decided_at = f"if(direction = 'out', at_us, least(next_us, at_us + {LONGEST_SHIFT}L))"
-        settled = before(decided_at, advance(batch, _HORIZON, seen.get["horizon"]))
+        settled = before(decided_at, advance(batch, _HORIZON, seen["horizon"]))
         batch.clear(WAITING)
         batch.distribute(pairing, {PAIRS: settled, WAITING: f"NOT {settled}"})
 

@@ -1,7 +1,7 @@
 """Pay that stays current while shifts, files or corrections stream in.
 
 No row is ever too late for pay, so this state cannot expire. It therefore lives in the Parquet
-ledger, where a micro-batch reads only the months it touches, and not in executors' state stores.
+ledger, where a micro-batch reads only the dates it touches, and not in executors' state stores.
 """
 
 from __future__ import annotations

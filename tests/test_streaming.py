@@ -60,12 +60,41 @@ def test_stops_around_a_commit_lose_and_repeat_nothing(
     assert bag(result(job(spark, str(tmp_path)))) == bag(defined(definition, awkward_dir))
 
 
-@pytest.mark.parametrize("name", ["stream_file_payroll", "stream_no_shows"])
-def test_a_stopped_replay_goes_on_from_its_output_folder(spark, awkward_dir, tmp_path, name):
+def assert_alerts_are_due(alerts, data_dir: str) -> None:
+    due = {row[:4]: row[4:] for row in tuples(defined("overtime_tiers_reached", data_dir))}
+    assert len(alerts) == len(due) and {row[:4] for row in alerts} == set(due)
+    assert all(due[row[:4]][0] < row[4] <= due[row[:4]][1] for row in alerts)
+
+
+def assert_each_shift_comes_once(firsts, data_dir: str) -> None:
+    copies = {row[:5]: row[5] for row in tuples(defined("distinct_shifts", data_dir))}
+    assert len(firsts) == len(copies) and {row[:5] for row in firsts} == set(copies)
+    assert all(row[5] in copies[row[:5]] for row in firsts)
+
+
+def replayed_with_stops(spark, name: str, data_dir: str, folder):
+    """Run a query that is stopped just after its second commit, and again just before its third."""
     query = getattr(queries, name)
-    with crash_at_commit(2):
-        query(spark, awkward_dir, str(tmp_path))
-    assert bag(query(spark, awkward_dir, str(tmp_path))) == bag(defined(name, awkward_dir))
+    for number, committed in ((2, True), (3, False)):
+        with crash_at_commit(number, committed):
+            query(spark, data_dir, str(folder))
+    return query(spark, data_dir, str(folder))
+
+
+@pytest.mark.parametrize("name", ["stream_file_payroll", "stream_no_shows", "stream_changed_daily_pay"])
+def test_a_stopped_replay_goes_on_from_its_output_folder(spark, awkward_dir, tmp_path, name):
+    assert bag(replayed_with_stops(spark, name, awkward_dir, tmp_path)) == bag(defined(name, awkward_dir))
+
+
+@pytest.mark.parametrize(
+    ("name", "check"),
+    [
+        ("stream_overtime_alerts", assert_alerts_are_due),
+        ("stream_first_submissions", assert_each_shift_comes_once),
+    ],
+)
+def test_a_stopped_replay_appends_nothing_twice(spark, awkward_dir, tmp_path, name, check):
+    check(tuples(replayed_with_stops(spark, name, awkward_dir, tmp_path)), awkward_dir)
 
 
 def test_a_running_query_reprices_a_day_and_quarantines_bad_rows(spark, tmp_path):
@@ -130,12 +159,8 @@ def test_results_that_depend_on_arrival_stay_within_their_bounds(spark, request,
             lambda query: tuples(query(spark, data_dir)),
             (queries.stream_overtime_alerts, queries.stream_first_submissions),
         )
-    due = {row[:4]: row[4:] for row in tuples(defined("overtime_tiers_reached", data_dir))}
-    assert len(alerts) == len(due) and {row[:4] for row in alerts} == set(due)
-    assert all(due[row[:4]][0] < row[4] <= due[row[:4]][1] for row in alerts)
-    copies = {row[:5]: row[5] for row in tuples(defined("distinct_shifts", data_dir))}
-    assert len(firsts) == len(copies) and {row[:5] for row in firsts} == set(copies)
-    assert all(row[5] in copies[row[:5]] for row in firsts)
+    assert_alerts_are_due(alerts, data_dir)
+    assert_each_shift_comes_once(firsts, data_dir)
 
 
 def test_the_deadline_and_not_the_watermark_decides_what_is_late(spark, tmp_path):
