@@ -2,58 +2,90 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shiftpay.functions.clock import date_of, timestamp
+from shiftpay.functions.clock import DAY, HOUR, QUARTER, date_of, midnight, timestamp
 from shiftpay.functions.pay_rules import BANDS, Bands, day_pay, exact
 from shiftpay.operators.bands import split_bands
 from shiftpay.operators.roster import valid_plans, validate_plans
 from shiftpay.operators.shifts import PERSON_DAY
 from shiftpay.policy import STANDARD, PayPolicy
-from shiftpay.toolkit.frames import extend, summarize, sums
+from shiftpay.toolkit.frames import extend, extend_once, summarize, sums
 from shiftpay.toolkit.groups import Groups, number_rows, per_group
 from shiftpay.toolkit.scratch import materialize
 from shiftpay.toolkit.skew import lookup_join, shuffle_partitions
 
 _SITE_DAY = ("site_id", "work_date")
 _WHOLE_DAY = Bands.prefixed("whole")
+_ENTRY = f"struct(work_date AS first_day, {date_of('end_us - 1')} AS last_day, start_us, end_us)"
 
-# (nights, dates): within one wave, shifts of different dates never reach the same calendar day.
-_WAVES = (
-    (1, "pmod(unix_date(work_date), 2) = 0"),
-    (1, "pmod(unix_date(work_date), 2) = 1"),
-    (0, "true"),
-)
+# An ID with more hours planned than a day has, on this many days, cannot be one person.
+_IMPOSSIBLE_DAYS = 3
+
+
+@dataclass(frozen=True)
+class WorkLimits:
+    """What a handover must leave the colleague: rest around the shift, and a limit on days in a row."""
+
+    min_rest_hours: int = 11
+    max_streak_days: int = 6
+
+    def allow(self, shift: str, calendar: str) -> str:
+        """Whether a calendar entry fits into an array of others."""
+        rest = f"{self.min_rest_hours * HOUR}L"
+        same_day = f"other.first_day <= {shift}.last_day AND {shift}.first_day <= other.last_day"
+        too_close = f"other.start_us < {shift}.end_us + {rest} AND {shift}.start_us < other.end_us + {rest}"
+        is_clear = f"NOT exists({calendar}, other -> ({same_day}) OR ({too_close}))"
+        return f"{is_clear} AND {self.allow_day(f'{shift}.first_day', f'{calendar}.first_day')}"
+
+    def allow_day(self, day: str, worked: str) -> str:
+        """Whether working a day, besides the array of ``worked`` days, keeps its streak short enough."""
+        steps = f"sequence(1, {self.max_streak_days})"
+        before, after = (
+            f"array_position(transform({steps}, step -> array_contains({worked}, {day} {sign} step)), false)"
+            for sign in "-+"
+        )
+        return f"coalesce(nullif({before}, 0) + nullif({after}, 0) - 1 <= {self.max_streak_days}, false)"
 
 
 def propose_handovers(
-    plans: DataFrame, employees: DataFrame, policy: PayPolicy = STANDARD
+    plans: DataFrame,
+    employees: DataFrame,
+    policy: PayPolicy = STANDARD,
+    limits: WorkLimits | None = None,
+    attempts: int = 3,
 ) -> DataFrame:
     """One row per planned shift that should change hands, with what that saves.
 
     A person-day with overtime offers its shifts, shortest first, as long as each one lowers both
     overtime pay and total pay. A colleague can take one if the site is their home site, they are
-    employed on the date, and they have nothing planned or proposed on any calendar day that it
-    reaches. Shifts across midnight are placed first, since fewer people can take them; then the
-    larger saving goes first. An offer stays open only if nobody is left who could take it.
+    employed on the date, they have nothing planned or proposed on any calendar day that it
+    reaches, and the ``limits`` still hold once they have taken everything proposed to them. An
+    offer is put to a different colleague in each of the ``attempts``, larger savings first.
+
+    Overtime under an ID that several people evidently share is a matter of booking rather than of
+    overwork. Those offers come last, and are marked ``from_shared_id``.
 
     The savings add up to the exact change in the roster's cost if all proposals are accepted.
     """
+    limits = limits or WorkLimits()
     planned = valid_plans(plans, *PERSON_DAY, "site_id", "start_us", "end_us")
-    nights = f"datediff({date_of('end_us - 1')}, work_date)"
-    roster = materialize(extend(split_bands(planned, policy), nights=nights))
-    options = materialize(per_group(roster, PERSON_DAY, partial(_options, policy=policy)))
-    offers = options.where("overtime_saved > 0 AND pay_saved > 0")
+    roster = materialize(split_bands(planned, policy))
+    options = per_group(roster, PERSON_DAY, partial(_options, policy=policy))
+    worthwhile = materialize(options.where("overtime_saved > 0 AND pay_saved > 0"))
+    offers = materialize(_with_shared_ids(worthwhile))
 
     busy, matches = _commitments(roster, "person_id").union(materialize(_unclear_commitments(plans))), []
-    for nights, dates in _WAVES:
-        wave = offers.where(f"nights = {nights} AND {dates}")
-        colleagues = materialize(_free_colleagues(wave, employees, busy, nights))
-        matches.append(materialize(_match(wave, colleagues)))
+    for attempt in range(attempts):
+        calendars = materialize(_calendars(busy))
+        colleagues = materialize(_free_colleagues(offers, employees, calendars, limits))
+        matches.append(materialize(_within_limits(_match(offers, colleagues, attempt), calendars, limits)))
         busy = busy.union(_commitments(matches[-1], "colleague_id"))
+        offers = offers.join(matches[-1].select("plan_id"), "plan_id", "anti")
 
     accepted = reduce(DataFrame.unionByName, matches)
     return per_group(accepted, PERSON_DAY, partial(_with_savings, policy=policy)).selectExpr(
@@ -65,9 +97,16 @@ def propose_handovers(
         "colleague_id AS to_person_id",
         f"{exact('overtime_saved')} AS overtime_saved",
         f"{exact('pay_saved')} AS pay_saved",
+        "from_shared_id",
     )
 
 
+def _with_shared_ids(offers: DataFrame) -> DataFrame:
+    impossible = offers.where(f"{_WHOLE_DAY.total} > {DAY // QUARTER}")
+    shared = summarize(impossible, ["person_id"], shared=f"count(DISTINCT work_date) >= {_IMPOSSIBLE_DAYS}")
+    return extend(lookup_join(offers, shared, ["person_id"]), from_shared_id="shared IS TRUE").drop("shared")
+
+
 def _options(roster: DataFrame, days: Groups, policy: PayPolicy) -> DataFrame:
     totals = days.totals(roster, **sums(_WHOLE_DAY, BANDS))
     movable = totals.where(f"{_WHOLE_DAY.total} > {policy.regular_q} AND site_id IS NOT NULL")
@@ -90,43 +129,62 @@ def _with_savings(shifts: DataFrame, days: Groups, policy: PayPolicy) -> DataFra
 
 
 def _commitments(shifts: DataFrame, worker: str) -> DataFrame:
-    return shifts.selectExpr(f"{worker} AS colleague_id", "work_date", "nights")
+    return shifts.selectExpr(f"{worker} AS colleague_id", "start_us", "end_us")
 
 
 def _unclear_commitments(plans: DataFrame) -> DataFrame:
     """A plan with faulty times cannot be priced, but its dates are hardly days off."""
     faulty = validate_plans(plans).where("reason != 'vacant'")
-    dated = extend(faulty, work_date="explode(array(date(start_ts), date(end_ts)))", nights="0")
-    return _commitments(dated.where("work_date IS NOT NULL"), "person_id")
+    dated = extend(faulty, day="explode(array(date(start_ts), date(end_ts)))").where("day IS NOT NULL")
+    return _commitments(extend(dated, start_us=midnight("day"), end_us=midnight("day + 1")), "person_id")
+
+
+def _calendars(busy: DataFrame) -> DataFrame:
+    """Each colleague's ``calendar``, with one entry for each date on which any shifts start."""
+    dated = extend(busy, work_date=date_of("start_us"))
+    days = summarize(dated, ["colleague_id", "work_date"], start_us="min(start_us)", end_us="max(end_us)")
+    return summarize(days, ["colleague_id"], calendar=f"collect_list({_ENTRY})")
 
 
 def _free_colleagues(
-    offers: DataFrame, employees: DataFrame, busy: DataFrame, nights: int
+    offers: DataFrame, employees: DataFrame, calendars: DataFrame, limits: WorkLimits
 ) -> DataFrame:
-    """The employees who could start a shift of so many nights on a date with offers.
+    """The employees who could start a shift on a date with offers.
 
     Both lists of dates are bounded by the calendar, and are compared before they are spelled out.
     """
     wanted = summarize(offers, ["site_id"], wanted="collect_set(work_date)")
-    blocked = summarize(
-        extend(busy, days_on=f"explode(sequence(-{nights}, nights))"),
-        ["colleague_id"],
-        blocked="collect_set(date_add(work_date, days_on))",
-    )
     staff = employees.selectExpr("person_id AS colleague_id", "site_id", "hired_on", "left_on")
-    calendars = (
+    asked = (
         lookup_join(staff, wanted, ["site_id"], "inner")
         .repartition(shuffle_partitions(staff), "colleague_id")
-        .join(blocked, "colleague_id", "left")
+        .transform(_with_calendar, calendars)
     )
-    free = extend(calendars, work_date="explode(array_except(wanted, coalesce(blocked, array())))")
+    days_off = "array_except(wanted, concat(worked, calendar.last_day))"
+    possible = f"filter({days_off}, day -> {limits.allow_day('day', 'worked')})"
+    free = extend(extend(asked, worked="calendar.first_day"), work_date=f"explode({possible})")
     employed = "work_date BETWEEN coalesce(hired_on, work_date) AND coalesce(left_on, work_date)"
     return free.where(employed).select(*_SITE_DAY, "colleague_id")
 
 
-def _match(offers: DataFrame, colleagues: DataFrame) -> DataFrame:
+def _with_calendar(rows: DataFrame, calendars: DataFrame) -> DataFrame:
+    return extend(rows.join(calendars, "colleague_id", "left"), calendar="coalesce(calendar, array())")
+
+
+def _match(offers: DataFrame, colleagues: DataFrame, attempt: int) -> DataFrame:
     """Queue both sides per site and date and pair equal places; the colleagues' turn rotates."""
-    turn = [F.xxhash64("colleague_id", "work_date"), "colleague_id"]
-    return number_rows(offers, _SITE_DAY, [F.desc("pay_saved"), "plan_id"], "place").join(
+    turn = [F.xxhash64("colleague_id", "work_date", F.lit(attempt)), "colleague_id"]
+    return number_rows(offers, _SITE_DAY, ["from_shared_id", F.desc("pay_saved"), "plan_id"], "place").join(
         number_rows(colleagues, _SITE_DAY, turn, "place"), [*_SITE_DAY, "place"]
     )
+
+
+def _within_limits(matched: DataFrame, calendars: DataFrame, limits: WorkLimits) -> DataFrame:
+    """Let each colleague, who has one offer a day at most, take them in turn as long as they fit."""
+    ranked = f"struct(from_shared_id, -pay_saved, plan_id, {_ENTRY} AS entry, struct(*) AS offer)"
+    queues = summarize(matched, ["colleague_id"], queue=f"sort_array(collect_list({ranked}))")
+    take = f"if({limits.allow('next.entry', 'so_far')}, concat(so_far, array(next.entry)), so_far)"
+    booked = extend_once(
+        _with_calendar(queues, calendars), booked=f"aggregate(queue, calendar, (so_far, next) -> {take})"
+    )
+    return booked.selectExpr("inline(filter(queue, next -> array_contains(booked, next.entry)).offer)")

@@ -1,16 +1,19 @@
 """Proposed handovers can all be carried out together, and save what they claim."""
 
-from collections import Counter
+from collections import Counter, defaultdict
 from datetime import date, datetime, timedelta
 from decimal import Decimal
+from itertools import count
 
 import pytest
 
-from shiftpay.analytics.rebalancing import propose_handovers
+from shiftpay.analytics.rebalancing import WorkLimits, propose_handovers
 from shiftpay.plans.attendance.queries import rebalance_overtime
 from shiftpay.sources.tables import load_table
 from tests.support import LIKE_A_CLUSTER, bag, defined, frame, records, settings, tuples, write_tables
 
+AGENCY = "999999"
+
 
 def calendar_days(worker: str, plan: dict) -> set[tuple]:
     last = plan["end_ts"] - timedelta(microseconds=1)
@@ -47,6 +50,26 @@ def test_proposals_are_feasible_and_their_savings_exact(spark, request, tmp_path
     assert min(saved) > 0
 
 
+@pytest.mark.parametrize("limits", [WorkLimits(), WorkLimits(min_rest_hours=30, max_streak_days=2)])
+def test_rests_and_streaks_hold_once_all_handovers_are_made(spark, medium_dir, limits):
+    tables = (load_table(spark, medium_dir, name) for name in ("planned_shifts", "employees"))
+    proposals = records(propose_handovers(*tables, limits=limits))
+    receivers, rosters = {row["plan_id"]: row["to_person_id"] for row in proposals}, defaultdict(list)
+    for plan in records(defined("valid_plans", medium_dir)):
+        rosters[receivers.get(plan["plan_id"], plan["person_id"])].append(plan)
+
+    assert proposals
+    for taken in proposals:
+        others = [plan for plan in rosters[taken["to_person_id"]] if plan["plan_id"] != taken["plan_id"]]
+        for plan in others:
+            rest = max(plan["start_ts"] - taken["end_ts"], taken["start_ts"] - plan["end_ts"])
+            assert rest >= timedelta(hours=limits.min_rest_hours)
+        offsets = {(plan["work_date"] - taken["work_date"]).days for plan in others}
+        before, after = (next(step for step in count(1) if sign * step not in offsets) for sign in (-1, 1))
+        assert before + after - 1 <= limits.max_streak_days
+    assert all(row["from_shared_id"] == (row["from_person_id"] == AGENCY) for row in proposals)
+
+
 def test_hot_days_and_sites_get_the_same_proposals(spark, awkward_dir):
     expected = bag(rebalance_overtime(spark, awkward_dir))
     with settings(spark, LIKE_A_CLUSTER):
@@ -68,5 +91,5 @@ def test_the_only_free_colleague_takes_the_shift_that_saves_most(spark):
     ]
     proposals = propose_handovers(frame(spark, "planned_shifts", plans), frame(spark, "employees", staff))
     assert [(row[0], *row[5:]) for row in tuples(proposals)] == [
-        (4, "b", "free", Decimal("20.625"), Decimal("5.625"))
+        (4, "b", "free", Decimal("20.625"), Decimal("5.625"), False)
     ]
