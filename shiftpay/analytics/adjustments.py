@@ -5,10 +5,13 @@ A shift's worth depends on the rest of its day, so each of these prices the mont
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 
 from shiftpay.analytics.repairs import propose_repairs
 from shiftpay.functions.clock import MINUTE
+from shiftpay.functions.fields import parse_date
 from shiftpay.functions.pay_rules import BANDS, Bands, day_pay, rounded
 from shiftpay.models import shift_length
 from shiftpay.operators.bands import split_bands
@@ -25,58 +28,89 @@ from shiftpay.operators.shifts import (
 from shiftpay.policy import STANDARD, PayPolicy
 from shiftpay.toolkit.frames import extend, summarize, sums
 from shiftpay.toolkit.scratch import materialize
+from shiftpay.toolkit.skew import narrow_to
+
+_GRADES = ("readable", "sure", "doubtful", "unpriced")
 
 
 def back_pay(timesheet: DataFrame, changes: DataFrame, policy: PayPolicy = STANDARD) -> DataFrame:
-    """What the corrections add to or take from each person's month."""
-    changed = changes.where(KNOWN_KIND).selectExpr("entry_id", "true AS changed").distinct()
-    original = read_shifts(timesheet).join(changed, "entry_id", "left")
-    upserts = read_shifts(latest_changes(changes).where("change_kind = 'upsert'"))
-    return wage_differences(original, policy, kept="changed IS NULL", added=upserts)
+    """What the corrections add to or take from each person's month.
+
+    The timesheet is summed straight from its scan. Only the entries that pass a Bloom filter of the
+    changed ones are shuffled by ID, to be taken out again.
+    """
+    changed = changes.where(KNOWN_KIND).select("entry_id")
+    replaced = narrow_to(timesheet, changed, ["entry_id"]).join(changed.distinct(), "entry_id", "semi")
+    upserts = latest_changes(changes).where("change_kind = 'upsert'")
+    return wage_differences(read_shifts(timesheet), policy, read_shifts(replaced), read_shifts(upserts))
 
 
 def clawbacks(shifts: DataFrame, reviews: DataFrame, policy: PayPolicy = STANDARD) -> DataFrame:
     """What each person's month loses without the shifts whose latest verdict is a rejection."""
-    judged = shifts.join(verdicts(reviews).where("rejected"), "entry_id", "left")
-    return wage_differences(judged, policy, kept="rejected IS NULL")
+    rejected = verdicts(reviews).where("rejected").select("entry_id")
+    withdrawn = narrow_to(shifts, rejected, ["entry_id"]).join(rejected, "entry_id", "semi")
+    return wage_differences(shifts, policy, withdrawn)
 
 
 def provisional_pay(timesheet: DataFrame, policy: PayPolicy = STANDARD) -> DataFrame:
     """What each person's month would gain from its unreadable rows, to pay in advance or accrue.
 
-    A row counts if its date and start can be read without guessing. Where it has no end, it gets
-    the usual length of such a shift.
+    Every such row is counted. It is *sure* if it was only written in another notation, *doubtful*
+    if something had to be guessed, be it just the usual length of such a shift, and *unpriced* if
+    it has no date or start even so. Rows without a date are listed under a null month. Doubtful
+    pay comes on top of sure pay, and both include the overtime that they cause.
     """
     shifts = read_shifts(timesheet)
-    proposals = propose_repairs(timesheet).where("doubts = ''").selectExpr(
+    proposals = propose_repairs(timesheet).selectExpr(
         *PERSON,
         "site_id",
+        "status",
         "proposed_date AS shift_date",
         "proposed_start AS start_time",
         "proposed_end AS end_time",
     )
-    started = validate_shifts(materialize(proposals)).where("start_us IS NOT NULL")
     recovered = extend(
-        shift_length.predict(shift_length.train(shifts), started),
+        shift_length.predict(shift_length.train(shifts), validate_shifts(materialize(proposals))),
         end_us=f"coalesce(end_us, start_us + bigint(predicted_minutes) * {MINUTE}L)",
+        work_date=parse_date("shift_date"),
+        grade="CASE WHEN start_us IS NULL THEN 3 WHEN status = 'rewritten' THEN 1 ELSE 2 END",
+    )
+    graded = extend(shifts, grade="0").unionByName(recovered, allowMissingColumns=True)
+
+    counts = {f"{name}_rows": f"count_if(grade = {n})" for n, name in enumerate(_GRADES) if n}
+    band_sums, salaries = {}, {}
+    for grade, name in enumerate(_GRADES[:-1]):
+        bands = Bands.prefixed(name)
+        band_sums |= sums(bands, (f"if(grade <= {grade}, {band}, 0)" for band in BANDS))
+        salaries[name] = wage_sums(day_pay(policy, bands))["salary"]
+    days = assign_pay_month(summarize(split_bands(graded, policy), PERSON_DAY, **counts, **band_sums))
+    months = summarize(days, PERSON_MONTH, **sums(counts), **salaries).where(f"{' + '.join(counts)} > 0")
+    return months.selectExpr(
+        *PERSON_MONTH,
+        "readable AS salary",
+        *counts,
+        f"{rounded('sure - readable')} AS sure_pay",
+        f"{rounded('doubtful - sure')} AS doubtful_pay",
     )
-    return wage_differences(shifts, policy, added=recovered)
 
 
 def wage_differences(
-    shifts: DataFrame, policy: PayPolicy, kept: str = "true", added: DataFrame | None = None
+    shifts: DataFrame, policy: PayPolicy, removed: DataFrame, added: DataFrame | None = None
 ) -> DataFrame:
-    """The person-months whose rounded wages change if only the ``kept`` and ``added`` shifts count.
+    """The person-months whose rounded wages change if some of the shifts are removed and others added.
 
-    Each shift is marked as counting before, after or both, so the two payrolls share one pass.
+    Each row has a weight before and after, so the two payrolls share their aggregations.
     """
-    marked = split_bands(shifts, policy).selectExpr(*PERSON_DAY, *BANDS, "true AS old", f"{kept} AS new")
-    if added is not None:
-        marked = marked.union(split_bands(added, policy).selectExpr(*PERSON_DAY, *BANDS, "false", "true"))
+    weighted = (
+        rows.selectExpr(*PERSON_DAY, "start_us", "end_us", f"{old} AS old", f"{new} AS new")
+        for rows, old, new in ((shifts, 1, 1), (removed, 0, -1), (added, 0, 1))
+        if rows is not None
+    )
+    marked = split_bands(reduce(DataFrame.union, weighted), policy)
     band_sums, amounts = {}, {}
     for side in ("old", "new"):
         bands = Bands.prefixed(side)
-        band_sums |= sums(bands, (f"if({side}, {name}, 0)" for name in BANDS))
+        band_sums |= sums(bands, (f"{side} * {name}" for name in BANDS))
         amounts |= {f"{side}_{name}": sql for name, sql in wage_sums(day_pay(policy, bands)).items()}
     days = assign_pay_month(summarize(marked, PERSON_DAY, **band_sums))
     compared = summarize(days, PERSON_MONTH, **amounts).selectExpr(

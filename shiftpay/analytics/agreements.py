@@ -7,14 +7,15 @@ from pyspark.sql import functions as F
 
 from shiftpay.functions import pay_rules
 from shiftpay.functions.pay_rules import BANDS, day_pay, exact
-from shiftpay.operators.bands import person_days
 from shiftpay.operators.report import wage_sums
-from shiftpay.operators.shifts import PERSON, PERSON_DAY, PERSON_MONTH, assign_pay_month
+from shiftpay.operators.shifts import PERSON_DAY, PERSON_MONTH, assign_pay_month
 from shiftpay.policy import PER_ROW, STANDARD, TIME_TERMS, PayPolicy
 from shiftpay.toolkit.frames import extend, summarize, sums
-from shiftpay.toolkit.skew import lookup_join
+from shiftpay.toolkit.scratch import materialize
+from shiftpay.toolkit.skew import SALT, HotKeys, lookup_join
 
 _DAYTIME = ("day_start_hour", "day_end_hour")
+_DAYTIME_CODE = "{} * 100 + {}"
 
 
 def wages_by_policy(
@@ -24,26 +25,30 @@ def wages_by_policy(
 
     A work date takes the scheme's latest version, and of two that start together the one with
     the greater ``policy_id``. Where there is none, the standard rules apply under a null ID.
+
+    Shifts are summed into days, for every daytime in use, before anything is joined. The days then
+    meet their terms and are summed into months under one partitioning, by ID.
     """
     succession = Window.partitionBy("pay_scheme").orderBy("valid_from", "policy_id")
-    versions = extend(policies, valid_until=F.lead("valid_from").over(succession))
-    homes = employees.select("person_id", "site_id")
-    at_home = lookup_join(shifts.drop("site_id"), homes, ["person_id"])
-    governed = lookup_join(
-        lookup_join(at_home, sites.select("site_id", "pay_scheme"), ["site_id"]),
-        versions,
-        ["pay_scheme"],
-        condition="valid_from <= work_date AND (valid_until IS NULL OR work_date < valid_until)",
-    )
-    # The terms are looked up again after the shuffle rather than carried through it.
-    days = person_days(_or_standard(governed), PER_ROW, by=[*PERSON, "policy_id"])
-    priced = _or_standard(lookup_join(days, _with_rates(policies), ["policy_id"]))
-    return summarize(
-        assign_pay_month(priced),
-        [*PERSON_MONTH, "policy_id"],
+    versions = extend(_with_rates(policies), valid_until=F.lead("valid_from").over(succession))
+    at_sites = sites.select("site_id", "pay_scheme").join(versions, "pay_scheme")
+    terms = materialize(employees.select("person_id", "site_id").join(at_sites, "site_id"))
+
+    # An ID that many names share is split by name, which keeps each person's month together.
+    hot = HotKeys.find(shifts, ["person_id"])
+    days = hot.scatter(_days_by_daytime(shifts, policies), by=["person_name"])
+    offered = hot.replicate(terms).withColumnsRenamed({"person_id": "registered", SALT: "replica"})
+    in_force = f"""person_id = registered AND {SALT} = replica
+        AND valid_from <= work_date AND (valid_until IS NULL OR work_date < valid_until)"""
+    governed = _or_standard(days.join(offered, F.expr(in_force), "left"))
+    own_daytime = f"array_position(splits.daytime, {_DAYTIME_CODE.format(*_DAYTIME)})"
+    months = summarize(
+        extend(governed, bands=f"element_at(splits, int({own_daytime}))"),
+        [SALT, *PERSON_MONTH, "policy_id"],
         days="count(*)",
-        **wage_sums(day_pay(PER_ROW)),
+        **wage_sums(day_pay(PER_ROW, BANDS._make(f"bands.{name}" for name in BANDS))),
     )
+    return months.drop(SALT)
 
 
 def compare_policies(shifts: DataFrame, policies: DataFrame) -> DataFrame:
@@ -52,11 +57,7 @@ def compare_policies(shifts: DataFrame, policies: DataFrame) -> DataFrame:
     Shifts are shuffled once for all policies. A day is only multiplied out by policy after it
     has reached the task that sums its person's month.
     """
-    # Whole hours allow 253 different daytimes, however many policies there are.
-    daytimes = {tuple(row) for row in policies.select(*_DAYTIME).distinct().collect()}
-    standard = (STANDARD.day_start_hour, STANDARD.day_end_hour)
-    splits = ", ".join(map(_band_sums, [standard, *sorted(daytimes - {standard})]))
-    days = assign_pay_month(summarize(shifts, PERSON_DAY, splits=f"array({splits})"))
+    days = _days_by_daytime(shifts, policies)
     standard_bands = BANDS._make(f"splits[0].{name}" for name in BANDS)
     by_daytime = (
         extend(days, standard=day_pay(STANDARD, standard_bands).total)
@@ -82,6 +83,15 @@ def compare_policies(shifts: DataFrame, policies: DataFrame) -> DataFrame:
     )
 
 
+def _days_by_daytime(shifts: DataFrame, policies: DataFrame) -> DataFrame:
+    """Person-days with their ``splits``: the bands under each daytime, the standard one first."""
+    # Whole hours allow 253 different daytimes, however many policies there are.
+    daytimes = {tuple(row) for row in policies.select(*_DAYTIME).distinct().collect()}
+    standard = (STANDARD.day_start_hour, STANDARD.day_end_hour)
+    splits = ", ".join(map(_band_sums, [standard, *sorted(daytimes - {standard})]))
+    return assign_pay_month(summarize(shifts, PERSON_DAY, splits=f"array({splits})"))
+
+
 def _with_rates(policies: DataFrame) -> DataFrame:
     return extend(policies, **pay_rules.quarter_rates(PER_ROW))
 
@@ -97,5 +107,6 @@ def _band_sums(daytime: tuple[int, int]) -> str:
     """An aggregate for one daytime: a struct of its limits and the day's bands under it."""
     limits = dict(zip(_DAYTIME, daytime, strict=True))
     policy = PayPolicy(**limits)
-    members = {**limits, **sums(BANDS, pay_rules.bands(pay_rules.pieces(policy), policy))}
+    bands = sums(BANDS, pay_rules.bands(pay_rules.pieces(policy), policy))
+    members = {"daytime": _DAYTIME_CODE.format(*daytime), **limits, **bands}
     return f"struct({', '.join(f'{sql} AS {name}' for name, sql in members.items())})"

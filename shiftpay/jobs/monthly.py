@@ -3,17 +3,19 @@
 from __future__ import annotations
 
 from datetime import date
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shiftpay.operators.report import WAGE_COLUMNS, monthly_wages
-from shiftpay.operators.shifts import PERSON_MONTH, assign_pay_month
+from shiftpay.operators.shifts import PERSON_MONTH, in_month
 from shiftpay.policy import STANDARD, PayPolicy
 from shiftpay.sources.tables import PERSON_SCHEMA, WAGE_SCHEMA
 from shiftpay.toolkit.filesystem import FileSystem
 from shiftpay.toolkit.frames import no_rows, observe
 
 _PARTITION = "pay_month="
+_SCHEMA = f"{PERSON_SCHEMA}, days bigint, {WAGE_SCHEMA}, pay_month date"
 
 
 class MonthlyPayroll:
@@ -24,19 +26,26 @@ class MonthlyPayroll:
         self._path = path
         self._policy = policy
 
-    def run(self, shifts: DataFrame, month: date | None = None) -> None:
-        """Pay all months of the shifts, or just one. Each replaces its own partition only.
+    def run(self, shifts: DataFrame, month: date | None = None, allow_empty: bool = False) -> None:
+        """Pay all months, or just one. Each replaces its own partition only.
 
-        A stored month is never blanked: running it on input without its shifts is an error.
+        A stored month for which there are no shifts any more usually means missing input, so it is
+        left as it is and reported as an error. With ``allow_empty`` it is replaced by a month that
+        pays nobody: one row with no person, no days and no wages, which ``read`` leaves out.
         """
+        due = set(self.months())
         if month is not None:
             month = month.replace(day=1)
-            shifts = assign_pay_month(shifts).where(f"pay_month = DATE '{month}'")
-        wages, written = observe(monthly_wages(shifts, self._policy), rows="count(*)")
-        writer = wages.write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self._path, mode="overwrite", partitionBy="pay_month")
-        if month in self.months() and not written.get["rows"]:
-            raise ValueError(f"no shifts for {month:%Y-%m}; the stored month was left as it is")
+            shifts, due = in_month(shifts, month), due & {month}
+        wages, written = observe(monthly_wages(shifts, self._policy), months="collect_set(pay_month)")
+        self._replace_months(wages)
+        missing = sorted(due - set(written.get["months"] if due else ()))
+        if emptied := [month for month in missing if self._pays_anybody(month)]:
+            if not allow_empty:
+                names = ", ".join(f"{month:%Y-%m}" for month in emptied)
+                raise ValueError(f"no shifts for {names}; the stored wages were left as they are")
+            nobody = [(None, None, 0, *[Decimal(0)] * len(WAGE_COLUMNS), month) for month in emptied]
+            self._replace_months(self._spark.createDataFrame(nobody, _SCHEMA))
 
     def months(self) -> list[date]:
         """The stored months, oldest first."""
@@ -46,7 +55,13 @@ class MonthlyPayroll:
 
     def read(self) -> DataFrame:
         """The stored table."""
-        schema = f"{PERSON_SCHEMA}, days bigint, {WAGE_SCHEMA}, pay_month date"
-        reader = self._spark.read.schema(schema)
-        stored = reader.parquet(self._path) if self.months() else no_rows(self._spark, schema)
-        return stored.select(*PERSON_MONTH, "days", *WAGE_COLUMNS)
+        reader = self._spark.read.schema(_SCHEMA)
+        stored = reader.parquet(self._path) if self.months() else no_rows(self._spark, _SCHEMA)
+        return stored.where("days > 0").select(*PERSON_MONTH, "days", *WAGE_COLUMNS)
+
+    def _pays_anybody(self, month: date) -> bool:
+        return not self.read().where(f"pay_month = DATE '{month}'").isEmpty()
+
+    def _replace_months(self, wages: DataFrame) -> None:
+        writer = wages.write.option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self._path, mode="overwrite", partitionBy="pay_month")

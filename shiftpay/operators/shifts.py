@@ -9,6 +9,7 @@ only computes the form a job reads. Other columns pass through every step here.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
 
@@ -84,6 +85,17 @@ def assign_pay_month(rows: DataFrame) -> DataFrame:
     return extend(rows, pay_month=clock.month_of("work_date"))
 
 
+def in_month(shifts: DataFrame, month: date) -> DataFrame:
+    """The shifts that count towards one month.
+
+    Where the typed date is still there, a test on its text reaches the scan and spares nearly all
+    other rows their parsing. It holds however the date is padded with spaces or zeros.
+    """
+    if "shift_date" in shifts.columns:
+        shifts = shifts.where(f"contains(shift_date, '{month.month}.{month.year}')")
+    return shifts.where(f"{clock.month_of('work_date')} = DATE '{month.replace(day=1)}'")
+
+
 def validate_shifts(timesheet: DataFrame) -> DataFrame:
     """Every row of a timesheet: a shift where ``reason`` is null, and unreadable otherwise."""
     return assign_work_date(roll_overnight(clean_person(parse_shift_times(timesheet))))

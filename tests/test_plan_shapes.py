@@ -1,13 +1,17 @@
 """Properties of the physical plans that decide how the jobs scale."""
 
+from datetime import date
+
 import pytest
 
 from shiftpay import read_shifts
 from shiftpay.analytics import costs
+from shiftpay.operators.shifts import in_month
 from shiftpay.plans.catalog import all_queries
-from shiftpay.sources.tables import load_table
+from shiftpay.sources.tables import load_shifts, load_table
+from shiftpay.sources.timesheet_csv import file_lines
 from shiftpay.toolkit.scratch import materialize
-from tests.support import settings
+from tests.support import plan_of, settings
 
 QUERIES = all_queries()
 
@@ -38,10 +42,6 @@ SHUFFLES = {
 }
 
 
-def plan_of(rows) -> str:
-    return rows._jdf.queryExecution().executedPlan().toString()
-
-
 @pytest.fixture(autouse=True)
 def whole_plans(spark):
     with settings(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.maxMetadataStringLength": "999"}):
@@ -66,6 +66,32 @@ def test_fields_are_parsed_once_and_filters_reach_the_scan(spark, small_dir):
     assert "EqualTo(site_id,3)" in plan
 
 
+def test_one_month_is_picked_out_in_the_scan(spark, small_dir):
+    plan = plan_of(in_month(load_shifts(spark, small_dir), date(2024, 3, 1)))
+    assert "StringContains(shift_date,3.2024)" in plan
+
+
+def test_file_contents_are_scanned_once(spark, small_dir):
+    assert plan_of(file_lines(load_table(spark, small_dir, "timesheet_files"))).count("FileScan") == 1
+
+
+def shuffles_above(plan, table: str) -> list[list[str]]:
+    """For each scan of a table, what feeds each of the shuffles that its rows pass, lowest first."""
+    children = list(map(plan.children().apply, range(plan.children().size())))
+    if not children:
+        return [[]] if f"/{table}.parquet" in plan.toString() else []
+    own = [children[0].toString().split("\n")[0]] if plan.nodeName() == "Exchange" else []
+    return [below + own for child in children for below in shuffles_above(child, table)]
+
+
+@pytest.mark.parametrize("name", ["payroll_by_policy", "retro_pay", "rejected_shift_clawback"])
+def test_without_broadcasts_shifts_are_still_summed_first_and_shuffled_twice(spark, small_dir, name):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = QUERIES[name](spark, small_dir)._jdf.queryExecution().executedPlan()
+    shuffles = shuffles_above(plan, "timesheet")[0]
+    assert len(shuffles) == 2 and "partial_sum" in shuffles[0]
+
+
 @pytest.mark.parametrize("name", ["audit_sample", "top_overtime_earners"])
 def test_rankings_are_cut_before_their_shuffle(spark, small_dir, monkeypatch, name):
     plans = []

@@ -2,10 +2,14 @@
 
 from itertools import cycle
 
+import pytest
+
 from shiftpay import read_shifts
 from shiftpay.analytics.adjustments import provisional_pay
 from shiftpay.analytics.repairs import propose_repairs
+from shiftpay.operators.report import monthly_wages
 from shiftpay.plans.insights.queries import repair_unreadable_shifts
+from shiftpay.sources.tables import load_table
 from tests.support import bag, defined, frame, records, timesheet, tuples
 
 # As typed, then as proposed with status and doubts. All were received on 6.1.2024 at noon.
@@ -62,18 +66,34 @@ def test_every_quarantined_row_is_listed_and_complete_proposals_are_readable(spa
     assert {row["entry_id"] for row in records(read_shifts(as_timesheet(proposals)))} == complete
 
 
-def test_provisional_pay_covers_rows_that_need_no_guess_but_their_length(spark):
+def test_provisional_pay_keeps_sure_doubtful_and_unpriced_rows_apart(spark):
     usual = [("Ann", "1", f"{day}.1.2024", "9:00", "15:00") for day in (2, 3, 4)]
     unreadable = [
         ("Ann", "1", "2024-01-04", "3 pm", "6 pm"),
         ("Ann", "1", "5.1.2024", "9:00", None),
-        ("Ann", "1", "31.2.2024", "9:00", "15:00"),
+        ("Ann", "1", "31.2.2024", "9:00", "11:00"),
         ("Ann", "1", "5.1.2024", "?", "15:00"),
+        ("Bo", "2", "tbd", "?", "?"),
         (None, None, "31.12.23", "18.00", "19.00"),
     ]
-    months = records(provisional_pay(timesheet(spark, usual + unreadable)))
-    amounts = ("old_salary", "salary_change", "overtime_change")
-    assert {row["person_name"]: [str(row[name]) for name in amounts] for row in months} == {
-        "Ann": ["67.50", "34.69", "4.69"],
-        None: ["0.00", "4.90", "0.00"],
+    months = tuples(provisional_pay(timesheet(spark, usual + unreadable)))
+    assert {" ".join(map(str, row[1:])) for row in months} == {
+        "Ann 2024-01-01 67.50 1 2 1 12.19 30.00",
+        "Bo None 0.00 0 0 1 0.00 0.00",
+        "None 2023-12-01 0.00 1 0 0 4.90 0.00",
     }
+
+
+@pytest.mark.parametrize("data", ["awkward_dir", "medium_dir"])
+def test_provisional_pay_accounts_for_every_quarantined_row(spark, request, data):
+    data_dir = request.getfixturevalue(data)
+    rows = load_table(spark, data_dir, "timesheet")
+    months = records(provisional_pay(rows))
+    counted = sum(month[f"{grade}_rows"] for month in months for grade in ("sure", "doubtful", "unpriced"))
+    assert counted == defined("quarantine_bad_shifts", data_dir).num_rows
+
+    sure = as_timesheet(propose_repairs(rows).where("status = 'rewritten'"))
+    repaired = monthly_wages(read_shifts(rows.select(sure.columns).union(sure)))
+    salaries = {row[:3]: row[4] for row in tuples(repaired)}
+    for month in months:
+        assert month["salary"] + month["sure_pay"] == salaries.get(tuple(month.values())[:3], 0)
