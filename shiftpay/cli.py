@@ -6,13 +6,17 @@ import argparse
 import inspect
 import logging
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame
 
+from shiftpay.jobs.history import VERSIONS, TimesheetHistory
 from shiftpay.jobs.payroll import UnreadableInput, run_payroll
 from shiftpay.plans.catalog import all_queries
 from shiftpay.policy import AMOUNT_TERMS, MODES, STANDARD, TERMS, PayPolicy
 from shiftpay.session import build_session
+from shiftpay.sources.store import Store
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -46,9 +50,19 @@ def _query(arguments: argparse.Namespace, parser: argparse.ArgumentParser) -> No
     options = {"output_dir": arguments.tables} if arguments.tables else {}
     if options and "output_dir" not in inspect.signature(query).parameters:
         parser.error(f"{arguments.name} keeps no tables")
-    result = query(build_session(), arguments.data_dir, **options)
-    if arguments.save:
-        result.write.parquet(arguments.save)
+    _deliver(query(build_session(), arguments.data_dir, **options), arguments.save)
+
+
+def _restore(arguments: argparse.Namespace, parser: argparse.ArgumentParser) -> None:
+    store = Store(build_session(), arguments.history)
+    if not store.has(VERSIONS):
+        parser.error(f"there is no history in {arguments.history}")
+    _deliver(TimesheetHistory(store).as_known_at(arguments.moment), arguments.save)
+
+
+def _deliver(result: DataFrame, folder: str | None) -> None:
+    if folder:
+        result.write.parquet(folder)
     else:
         result.show(truncate=40)
 
@@ -87,5 +101,11 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("--save", metavar="DIR", help="write the result here instead of showing it")
     query.add_argument("--tables", metavar="DIR", help="where the query keeps its own tables")
 
+    restore = commands.add_parser("restore", help="the timesheet as it was known at some moment")
+    restore.set_defaults(run=_restore)
+    restore.add_argument("history", help="where the timesheet_history query keeps its tables")
+    restore.add_argument("moment", type=datetime.fromisoformat, help="such as 2024-02-05T12:00")
+    restore.add_argument("--save", metavar="DIR", help="write the result here instead of showing it")
+
     commands.add_parser("list", help="list the queries").set_defaults(run=_list)
     return parser

@@ -9,7 +9,7 @@ from shiftpay.analytics.rebalancing import propose_handovers
 from shiftpay.jobs.punch_payroll import pay_punches
 from shiftpay.operators.roster import invalid_plans
 from shiftpay.sources.tables import load_shifts, load_table
-from shiftpay.toolkit.scratch import scratch_path
+from shiftpay.toolkit.scratch import run_folder
 
 
 def planned_vs_actual_pay(
@@ -17,8 +17,7 @@ def planned_vs_actual_pay(
 ) -> DataFrame:
     """The roster's cost against what was earned, per ID and month; ``invalid_plans`` is stored."""
     plans = load_table(spark, data_dir, "planned_shifts")
-    output_dir = output_dir or scratch_path(spark, "roster")
-    invalid_plans(plans).write.parquet(f"{output_dir}/invalid_plans")
+    invalid_plans(plans).write.parquet(f"{run_folder(spark, output_dir, 'roster')}/invalid_plans")
     return roster.planned_vs_actual(plans, load_shifts(spark, data_dir))
 
 
@@ -36,7 +35,7 @@ def rebalance_overtime(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def punch_payroll(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Monthly wages from clock punches; those that make no shift are stored as ``follow_up``."""
-    path = f"{output_dir or scratch_path(spark, 'punch-payroll')}/follow_up"
+    path = f"{run_folder(spark, output_dir, 'punch-payroll')}/follow_up"
     return pay_punches(load_table(spark, data_dir, "clock_punches"), path)
 
 

@@ -15,7 +15,7 @@ from shiftpay.operators.changes import verdicts
 from shiftpay.operators.shifts import readable, validate_shifts
 from shiftpay.sources.tables import load_shifts, load_table
 from shiftpay.toolkit.frames import extend
-from shiftpay.toolkit.scratch import scratch_path
+from shiftpay.toolkit.scratch import run_folder
 
 
 def daily_pay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,7 +41,7 @@ def shift_rejection_model(
 ) -> DataFrame:
     """Learn from verdicts on shifts before ``cutoff``, store the ``model`` and score the rest."""
     shifts, reviews = load_shifts(spark, data_dir), load_table(spark, data_dir, "shift_reviews")
-    path = f"{output_dir or scratch_path(spark, 'rejection')}/model"
+    path = f"{run_folder(spark, output_dir, 'rejection')}/model"
     rejection.train(shifts.where(f"work_date < DATE '{cutoff}'"), reviews).save(path)
     later = shifts.where(f"work_date >= DATE '{cutoff}'")
     scores = rejection.score(LogisticRegressionModel.load(path), later)
@@ -89,5 +89,5 @@ def repair_unreadable_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def provisional_pay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What unreadable rows would add to each person's month once repaired or given a likely end."""
+    """What unreadable rows would add to each person's month, as sure, doubtful or not priceable."""
     return adjustments.provisional_pay(load_table(spark, data_dir, "timesheet"))

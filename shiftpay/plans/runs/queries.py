@@ -4,23 +4,24 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shiftpay.analytics import adjustments, statements
+from shiftpay.analytics import adjustments, misdating, statements
 from shiftpay.functions.fields import HEADINGS
 from shiftpay.jobs.corrections import StoredTimesheet
+from shiftpay.jobs.history import TimesheetHistory
 from shiftpay.jobs.incremental import IncrementalLedger
 from shiftpay.jobs.monthly import MonthlyPayroll
 from shiftpay.jobs.validation import validate_timesheet
 from shiftpay.operators.shifts import PERSON_DAY
 from shiftpay.sources.store import Store
 from shiftpay.sources.tables import load_shifts, load_table
-from shiftpay.toolkit.scratch import save, scratch_path
+from shiftpay.toolkit.scratch import run_folder, save, scratch_path
 
 
 def quarantine_bad_shifts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store the readable shifts, and list every other row as received with its reason."""
-    path = output_dir or scratch_path(spark, "validation")
+    path = run_folder(spark, output_dir, "validation")
     stored = validate_timesheet(load_table(spark, data_dir, "timesheet"), path)
     return stored.quarantine.select("entry_id", *HEADINGS, "reason")
 
@@ -56,6 +57,18 @@ def merge_timesheet_changes(
     return stored.entries()
 
 
+def timesheet_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Every version of every entry with the period in which it was the known one, as a stored audit trail."""
+    history = TimesheetHistory(Store(spark, output_dir or scratch_path(spark, "history")))
+    history.record(load_table(spark, data_dir, "timesheet"), load_table(spark, data_dir, "timesheet_changes"))
+    return history.versions()
+
+
+def misdated_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """January shifts that carry the year before, and the pay that moves when they are put right."""
+    return misdating.correct_years(load_shifts(spark, data_dir))
+
+
 def retro_pay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Back pay and clawbacks: how the corrections change each person's monthly wages."""
     return adjustments.back_pay(
@@ -75,7 +88,7 @@ def month_close_arrears(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payslips(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store one payslip per person and month, and list their items."""
-    path = f"{output_dir or scratch_path(spark, 'statements')}/payslips"
+    path = f"{run_folder(spark, output_dir, 'statements')}/payslips"
     return statements.payslip_items(save(statements.payslips(load_shifts(spark, data_dir)), path))
 
 

@@ -89,7 +89,7 @@ def tables(seed: int = 0) -> dict[str, list[tuple]]:
     timesheet = [_entry(rng, number) for number in range(900)]
     entry_ids = [row[0] for row in timesheet[:60]] + [5, 6, 7]
     return {
-        "timesheet": timesheet,
+        "timesheet": timesheet + _january_entries(random.Random(seed)),
         "timesheet_files": _files(rng),
         "timesheet_changes": _with_copies(rng, [_change(rng, n, entry_ids) for n in range(150)]),
         "planned_shifts": _with_copies(rng, [_plan(rng, n) for n in range(400)]),
@@ -131,6 +131,16 @@ def _entry(rng: random.Random, number: int) -> tuple:
     return entry_id, *fields, rng.choice(SITE_IDS), None, about + delay + rng.randint(-1, 1) * TICK
 
 
+def _january_entries(rng: random.Random) -> list[tuple]:
+    """Shifts that carry their own year or the one before, so that a day both loses and gains some."""
+    rows = []
+    for number in rng.sample(range(50), 50):
+        fields = _fields(rng, date(rng.choice([2023, 2024]), 1, rng.choice([1, 1, 5])))
+        received = datetime(rng.choice([2024, 2024, 2025]), 1, 5) - rng.randrange(2) * TICK
+        rows.append((1000 + number, *fields, rng.choice(SITE_IDS), None, received))
+    return rows
+
+
 def _change(rng: random.Random, number: int, entry_ids: list[int]) -> tuple:
     kind = rng.choice(["upsert", "upsert", "upsert", "delete", "delete", "Upsert", None])
     times = (START + timedelta(days=rng.randrange(days)) for days in (3, 9))

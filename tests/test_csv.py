@@ -1,6 +1,7 @@
 """Timesheet files in, report file out. All files are made up for the tests."""
 
 import gzip
+import sys
 from decimal import Decimal
 from pathlib import Path
 
@@ -11,6 +12,7 @@ from shiftpay.sources.export import export_files
 from shiftpay.sources.tables import PERSON_SCHEMA, WAGE_SCHEMA, load_table
 from shiftpay.sources.timesheet_csv import file_lines, read_lines, unusable_files
 from shiftpay.toolkit.filesystem import FileSystem
+from shiftpay.toolkit.scratch import materialize_with
 from tests import awkward
 from tests.support import bag, defined, frame, records, settings, tuples
 
@@ -114,24 +116,42 @@ def test_compressed_files_are_read(spark, source):
     assert bag(read_timesheet(spark, str(source / "c.csv.gz")).drop("file")) == expected
 
 
-@pytest.mark.parametrize("large_bytes", [10**9, 600, 0])
-def test_files_read_whole_or_in_blocks_give_the_lines_of_the_table(spark, tmp_path, large_bytes):
-    contents = []
-    for file_id, _, _, content, _ in awkward.tables()["timesheet_files"]:
-        in_blocks = (tmp_path / str(file_id)).write_bytes((content or "").encode()) > large_bytes
-        contents.append((file_id, content.removesuffix("\r") if in_blocks else content))
-    expected = file_lines(frame(spark, "file_id bigint, content string", contents)).drop("line")
+@pytest.mark.parametrize(("large_bytes", "suffix"), [(10**9, ""), (600, ""), (0, ""), (10**9, ".gz")])
+def test_the_same_bytes_give_the_same_lines_however_they_are_read(spark, tmp_path, large_bytes, suffix):
+    line = "Ann,2,1.3.2014,4:00,6:00"
+    contents = [content for _, _, _, content, _ in awkward.tables()["timesheet_files"]]
+    contents += ["\ufeff", "\r", "\ufeff \r", f" {HEADER.strip()} \r", f"{HEADER}\r"]
+    contents += [f"{HEADER}{line}{end}" for end in ("\r", "\r\r", "\r\r\n", f"\r{line}")]
+    for file_id, content in enumerate(contents):
+        data = (content or "").encode()
+        (tmp_path / f"{file_id}{suffix}").write_bytes(gzip.compress(data) if suffix else data)
+    (tmp_path / f"{len(contents)}{suffix}").touch()
+
+    expected = file_lines(frame(spark, "file_id bigint, content string", enumerate([*contents, ""])))
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "700"}):
         lines = read_lines(spark, str(tmp_path), large_bytes)
-        named = lines.selectExpr("bigint(substring_index(file, '/', -1)) AS file_id", "*")
+        named = lines.selectExpr("bigint(regexp_extract(file, '/([0-9]+)[^/]*$')) AS file_id", "*")
         assert bag(named.select(expected.columns)) == bag(expected)
 
 
+def test_a_pay_run_stores_only_totals_and_rejects(spark, source, tmp_path, monkeypatch):
+    (source / "many.csv").write_text(HEADER + "Ann,2,1.3.2014,4:00,6:00\n" * 500 + "Ann,2,never,4:00,6:00\n")
+    job, stored = sys.modules[run_payroll.__module__], []
+
+    def counting(rows, **aggregates):
+        stored.append(rows.count())
+        return materialize_with(rows, **aggregates)
+
+    monkeypatch.setattr(job, "materialize_with", counting)
+    assert run_payroll(spark, str(source), str(tmp_path / "report.csv")).count() == 1
+    assert stored == [4]
+
+
 def test_a_large_content_is_dealt_out_without_changing_its_lines(spark):
     content = HEADER + "".join(f"Ann,{number},5.1.2024,9:00,17:00\n" for number in range(2, 25_000))
     files = frame(spark, "file_id bigint, content string", [(1, content)])
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        lines = records(file_lines(files, 1000).selectExpr("*", "spark_partition_id() AS task"))
+        lines = records(file_lines(files).selectExpr("*", "spark_partition_id() AS task"))
     assert sorted(line["line_number"] for line in lines) == list(range(1, 25_000))
     assert all(line["is_header"] or int(line["person_id"]) == line["line_number"] for line in lines)
     assert len({line["task"] for line in lines}) > 1
@@ -150,7 +170,7 @@ def test_exported_files_hold_their_contents_exactly(spark, awkward_dir, tmp_path
 def test_unusable_files_are_reported(spark, awkward_dir):
     files = load_table(spark, awkward_dir, "timesheet_files").select("file_id", "content")
     audit = tuples(defined("file_intake_audit", awkward_dir))
-    assert set(tuples(unusable_files(files))) == {row[:2] for row in audit if row[1]}
+    assert set(tuples(unusable_files(file_lines(files)))) == {row[:2] for row in audit if row[1]}
 
 
 def test_the_command_line(spark, source, small_dir, tmp_path, capsys):
@@ -160,6 +180,11 @@ def test_the_command_line(spark, source, small_dir, tmp_path, capsys):
     cli.main(["query", "daily_pay", small_dir, "--save", str(tmp_path / "days")])
     assert bag(spark.read.parquet(str(tmp_path / "days"))) == bag(defined("daily_pay", small_dir))
 
+    cli.main(["query", "timesheet_history", small_dir, "--tables", str(tmp_path / "history")])
+    cli.main(["restore", str(tmp_path / "history"), "2030-01-01", "--save", str(tmp_path / "known")])
+    known = spark.read.parquet(str(tmp_path / "known"))
+    assert bag(known) == bag(defined("merge_timesheet_changes", small_dir))
+
     cli.main(["list"])
     assert "stream_payroll" in capsys.readouterr().out
     with pytest.raises(SystemExit):

@@ -21,6 +21,7 @@ ADAPTIVE = [
     "labor_cost_rollup",
     "manager_cost_rollup",
     "match_unknown_people",
+    "misdated_shifts",
     "overlapping_shifts",
     "pay_outside_employment",
     "payroll_by_policy",
@@ -35,6 +36,7 @@ ADAPTIVE = [
     "stream_file_payroll",
     "stream_no_shows",
     "stream_pair_punches",
+    "timesheet_history",
     "top_overtime_earners",
 ]
 
@@ -82,6 +84,16 @@ class TestPlansForLargeInput:
         check(name, *results)
 
 
+class TestPlansWithBloomFilters:
+    data, session_settings = "awkward_dir", {"spark.sql.autoBroadcastJoinThreshold": "1k"}
+
+    @pytest.mark.parametrize(
+        "name", ["misdated_shifts", "rejected_shift_clawback", "retro_pay", "stream_changed_daily_pay"]
+    )
+    def test_matches_definition(self, name, results):
+        check(name, *results)
+
+
 class TestEmptyTables:
     data, session_settings = "empty_dir", {}
 

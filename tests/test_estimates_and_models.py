@@ -54,7 +54,7 @@ def test_rejection_risk_ranks_held_out_verdicts(spark, medium_dir, tmp_path):
         if rejected
     )
     assert area_under_curve >= 0.70
-    assert (tmp_path / "model" / "metadata").is_dir()
+    assert len(list(tmp_path.glob("run=*/model/metadata/"))) == 1
 
 
 def test_verdicts_on_scored_shifts_label_them_but_teach_nothing(spark, tmp_path):

@@ -1,6 +1,6 @@
 """Batch jobs that keep tables: reruns, stops and the order of their input."""
 
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,14 +9,19 @@ from shiftpay import PayPolicy, read_shifts
 from shiftpay.jobs import validation
 from shiftpay.jobs.corrections import StoredTimesheet
 from shiftpay.jobs.deliveries import Deliveries
-from shiftpay.jobs.incremental import IncrementalLedger
+from shiftpay.jobs.history import TimesheetHistory
+from shiftpay.jobs.incremental import ChangedLoad, IncrementalLedger
+from shiftpay.jobs.ledger import LEDGER, post, postings
 from shiftpay.jobs.monthly import MonthlyPayroll
 from shiftpay.jobs.per_file import FilePayrolls
 from shiftpay.plans.attendance.queries import planned_vs_actual_pay, punch_payroll
+from shiftpay.plans.catalog import all_queries
 from shiftpay.plans.runs.queries import payslips
+from shiftpay.policy import STANDARD
 from shiftpay.sources.store import Store
 from shiftpay.sources.tables import load_table
-from tests.support import bag, crash_at_commit, defined, records, timesheet, tuples
+from tests import awkward
+from tests.support import bag, crash_at_commit, defined, frame, records, timesheet, tuples, write_tables
 
 
 def test_a_rerun_replaces_its_month_and_no_other(spark, tmp_path):
@@ -35,6 +40,38 @@ def test_a_rerun_replaces_its_month_and_no_other(spark, tmp_path):
     assert set((tmp_path / "pay_month=2024-01-01").iterdir()) == january
 
 
+@pytest.mark.parametrize("month", [None, date(2024, 2, 1)])
+def test_a_month_that_lost_its_shifts_is_emptied_only_on_request(spark, tmp_path, month):
+    def shifts(*days: str):
+        return read_shifts(timesheet(spark, [("Ann", "1", day, "9:00", "10:00") for day in days]))
+
+    table = MonthlyPayroll(spark, str(tmp_path))
+    table.run(shifts("31.1.2024", "1.2.2024"))
+    with pytest.raises(ValueError, match="2024-02"):
+        table.run(shifts("31.1.2024"), month)
+    assert table.read().count() == 2
+    table.run(shifts("31.1.2024"), month, allow_empty=True)
+    table.run(shifts("31.1.2024"), month)
+    assert tuples(table.read().select("pay_month")) == [(date(2024, 1, 1),)]
+
+
+def test_one_month_is_found_however_its_dates_are_padded(spark, tmp_path):
+    days = ["1.1.2024", "02.01.2024", "  3.1.2024 ", "4.11.2024", "1.1.2023", "1.2.2024"]
+    table = MonthlyPayroll(spark, str(tmp_path))
+    rows = timesheet(spark, [("Ann", "1", day, "9:00", "10:00") for day in days])
+    table.run(read_shifts(rows), date(2024, 1, 1))
+    assert tuples(table.read().select("pay_month", "days")) == [(date(2024, 1, 1), 3)]
+
+
+@pytest.mark.parametrize(
+    "name", ["quarantine_bad_shifts", "payslips", "read_timesheet", "planned_vs_actual_pay", "punch_payroll"]
+)
+def test_a_query_can_be_run_again_into_the_same_folder(spark, awkward_dir, tmp_path, name):
+    first, second = (all_queries()[name](spark, awkward_dir, str(tmp_path)) for _ in range(2))
+    assert bag(first) == bag(second) == bag(defined(name, awkward_dir))
+    assert len(list(tmp_path.glob("run=*"))) == 2
+
+
 def test_every_entry_is_either_accepted_or_quarantined(spark, awkward_dir, tmp_path):
     rows = load_table(spark, awkward_dir, "timesheet")
     accepted, quarantine = validation.validate_timesheet(rows, str(tmp_path))
@@ -49,7 +86,7 @@ def test_validation_notices_lost_rows(spark, awkward_dir, tmp_path, monkeypatch)
 
 
 def test_file_payrolls_resume_after_a_stop(spark, awkward_dir, tmp_path):
-    files = load_table(spark, awkward_dir, "timesheet_files").repartition(6, "file_id")
+    files = load_table(spark, awkward_dir, "timesheet_files").coalesce(1)
     with crash_at_commit(2):
         FilePayrolls(spark, str(tmp_path)).run(files, files_per_batch=15)
     payrolls = FilePayrolls(spark, str(tmp_path))
@@ -69,6 +106,12 @@ def test_file_payrolls_resume_after_a_stop(spark, awkward_dir, tmp_path):
     assert set(tuples(payrolls.report(paid))) == {r[2:] for r in tuples(expected) if r[0] == paid}
 
 
+def test_the_number_of_batches_follows_the_files_and_not_the_input_splits(spark, tmp_path):
+    files = frame(spark, "file_id bigint, content string", [(n, "") for n in range(40)]).coalesce(1)
+    FilePayrolls(spark, str(tmp_path)).run(files, files_per_batch=10)
+    assert len(list((tmp_path / "_commits").iterdir())) == 4
+
+
 def test_deliveries_can_be_loaded_in_any_order_and_again(spark, awkward_dir, tmp_path):
     files = load_table(spark, awkward_dir, "timesheet_files")
     Deliveries(Store(spark, str(tmp_path))).load(files.where("file_id > 25"))
@@ -80,8 +123,7 @@ def test_deliveries_can_be_loaded_in_any_order_and_again(spark, awkward_dir, tmp
 
     expected = bag(defined("load_timesheet_files", awkward_dir))
     assert bag(deliveries.shifts()) == expected
-    deliveries.compact()
-    assert bag(deliveries.shifts()) == expected
+    assert bag(spark.read.parquet(*deliveries.shifts().inputFiles())) == expected
     faults = {
         (file["file_id"],): file["unreadable_lines"] + bool(file["missing_columns"])
         for file in records(defined("file_intake_audit", awkward_dir))
@@ -102,6 +144,59 @@ def test_the_ledger_resumes_without_counting_a_shift_twice(spark, awkward_dir, t
     assert bag(ledger.read().select(expected.column_names)) == bag(expected)
 
 
+def test_a_load_may_come_in_parts(spark, awkward_dir, tmp_path):
+    rows = load_table(spark, awkward_dir, "timesheet")
+    half = rows.where("received_at < TIMESTAMP_NTZ '2024-01-03 00:00:00'")
+    ledger = IncrementalLedger(spark, str(tmp_path))
+    for some in (half, rows, half):
+        ledger.apply_loads(some)
+    expected = defined("incremental_daily_pay", awkward_dir)
+    assert bag(ledger.read().select(expected.column_names)) == bag(expected)
+
+
+def test_a_load_that_changed_behind_the_ledger_is_refused(spark, tmp_path):
+    def received(rows, later: str):
+        return rows.withColumn("received_at", F.expr(f"received_at + INTERVAL {later}"))
+
+    january = timesheet(spark, [("Ann", "1", day, "9:00", "17:00") for day in ("never", "5.1.2024")])
+    unreadable, ledger = january.where("entry_id = 0"), IncrementalLedger(spark, str(tmp_path))
+    ledger.apply_loads(unreadable.union(received(unreadable, "1 MONTH")))
+    assert ledger.finished_loads() == [date(2024, 1, 1), date(2024, 2, 1)]
+    with pytest.raises(ChangedLoad, match="2024-01 differs"):
+        ledger.apply_loads(january)
+    with pytest.raises(ChangedLoad, match="2024-01 has grown"):
+        ledger.apply_loads(received(january, "1 DAY"))
+    assert ledger.read().isEmpty()
+
+
+def test_a_batch_for_one_day_reads_only_that_day_of_the_ledger(spark, tmp_path, like_a_cluster):
+    def entries(days):
+        rows = [("Ann", str(person), f"{day}.1.2024", "9:00", "17:00") for person in range(5) for day in days]
+        return postings(read_shifts(timesheet(spark, rows)), STANDARD)
+
+    store = Store(spark, str(tmp_path))
+    with store.batch() as batch:
+        post(batch, entries(range(1, 32)), STANDARD)
+    _, concerned = store.stage(LEDGER, entries([17]))
+    assert len(concerned.collect()) == 5
+    scan = concerned._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() == 5
+
+
+def test_the_history_restores_what_a_merge_gave_at_the_time(spark, awkward_dir, tmp_path):
+    rows, changes = (load_table(spark, awkward_dir, name) for name in ("timesheet", "timesheet_changes"))
+    history = TimesheetHistory(Store(spark, str(tmp_path / "history")))
+    history.record(rows, changes.limit(10))
+    history.record(rows, changes)
+    for moment in (datetime(2023, 12, 31), datetime(2024, 1, 4), datetime(2030, 1, 1)):
+        known = {
+            name: [row for row in awkward.tables()[name] if row[-1] <= moment]
+            for name in ("timesheet", "timesheet_changes")
+        }
+        then = write_tables(tmp_path / f"{moment:%F}", **known)
+        assert bag(history.as_known_at(moment)) == bag(defined("merge_timesheet_changes", then))
+
+
 def test_a_ledger_keeps_its_policy(spark, tmp_path):
     january = timesheet(spark, [("Ann", "1", "5.1.2024", "9:00", "17:00")])
     february = january.withColumn("received_at", F.expr("received_at + INTERVAL 1 MONTH"))
@@ -128,7 +223,7 @@ def test_changes_can_be_merged_in_any_order_and_again(spark, awkward_dir, tmp_pa
 
 def test_every_punch_is_either_paid_or_followed_up(spark, awkward_dir, tmp_path):
     paid = sum(row["shifts"] for row in records(punch_payroll(spark, awkward_dir, str(tmp_path))))
-    follow_up = records(spark.read.parquet(str(tmp_path / "follow_up")))
+    follow_up = records(spark.read.parquet(str(tmp_path / "run=*/follow_up")))
     punches = load_table(spark, awkward_dir, "clock_punches").distinct().count()
     assert 2 * paid + len(follow_up) == punches
     assert {row["reason"] for row in follow_up} == {"no_id", "bad_direction", "lone_in", "lone_out"}
@@ -136,7 +231,7 @@ def test_every_punch_is_either_paid_or_followed_up(spark, awkward_dir, tmp_path)
 
 def test_every_plan_is_either_valid_or_set_aside(spark, awkward_dir, tmp_path):
     planned_vs_actual_pay(spark, awkward_dir, str(tmp_path))
-    invalid = bag(spark.read.parquet(str(tmp_path / "invalid_plans")).select("plan_id"))
+    invalid = bag(spark.read.parquet(str(tmp_path / "run=*/invalid_plans")).select("plan_id"))
     valid = bag(defined("valid_plans", awkward_dir).select(["plan_id"]))
     plans = load_table(spark, awkward_dir, "planned_shifts")
     assert invalid + valid == bag(plans.select("plan_id").distinct())
@@ -145,7 +240,7 @@ def test_every_plan_is_either_valid_or_set_aside(spark, awkward_dir, tmp_path):
 def test_each_stored_payslip_adds_up_to_its_salary(spark, awkward_dir, tmp_path):
     payslips(spark, awkward_dir, str(tmp_path))
     total = "aggregate(items, 0::decimal(18, 6), (sum, i) -> (sum + i.amount)::decimal(18, 6))"
-    slips = spark.read.parquet(str(tmp_path / "payslips"))
+    slips = spark.read.parquet(str(tmp_path / "run=*/payslips"))
     key = ["person_id", "person_name", "pay_month"]
     salaries = defined("monthly_payroll", awkward_dir).select([*key, "salary"])
     assert bag(slips.selectExpr(*key, f"{total}::decimal(18, 2)")) == bag(salaries)
