@@ -21,8 +21,10 @@ def keyed(docs: DataFrame) -> DataFrame:
     ``doc`` is a join key that is never null, sorts by ``doc_id`` and tells different texts
     under one ID apart. ``with_results`` brings the original columns back.
     """
+    # Stored keys have nullable fields. With another type, joins would cast and lose their partitioning.
+    key_type = f"struct<doc_id: {dict(docs.dtypes)['doc_id']}, text_hash: bigint>"
     sheltered = docs.toDF(*_sheltered_names(docs))
-    return sheltered.selectExpr("struct(doc_id, xxhash64(text) AS text_hash) AS doc", "*").drop("doc_id")
+    return sheltered.selectExpr(f"cast((doc_id, xxhash64(text)) AS {key_type}) AS doc", "*").drop("doc_id")
 
 
 def with_results(docs: DataFrame, rows: DataFrame, /, **results: str) -> DataFrame:
