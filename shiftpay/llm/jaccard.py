@@ -12,23 +12,24 @@ The method is that of Li, Yu and Koudas, "LES3: learning-based exact set similar
 
 How sets are grouped affects only the cost. Exact copies cost nothing beyond their reading. Near
 copies of one text have to be compared pairwise for their links to be counted; that work is done
-on bit matrices, in bounded cells that spread over all tasks.
+by matrix products, in bounded cells that spread over all tasks.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
-from itertools import batched
+import math
+from collections.abc import Callable
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType
 
 from shiftpay.llm.batches import Batches
 from shiftpay.llm.documents import keyed, stored, with_results
 from shiftpay.llm.shingles import count_private_tokens, outline_of, tokens_of
-from shiftpay.llm.token_groups import Finding, Group, Sets, probes
+from shiftpay.llm.token_groups import Group, Sets, probes
 from shiftpay.operators.graphs import connected_components
 from shiftpay.toolkit.frames import extend, summarize
 from shiftpay.toolkit.skew import lookup_join, shuffle_partitions
@@ -36,7 +37,8 @@ from shiftpay.toolkit.skew import lookup_join, shuffle_partitions
 GROUP_TOKENS = 1 << 18
 
 # Small sets weigh this many tokens, so that a group's members are bounded in number as well.
-_LEAST_WEIGHT = 1024
+_LEAST_WEIGHT = 128
+_MOST_EXTRA_SPLITS = 16
 
 
 def link_near_duplicates(
@@ -84,7 +86,7 @@ def _join(rows: DataFrame, width: int, percent: int, group_tokens: int) -> DataF
     )
     suspects = _suspects(rows, outlines, sets, width, percent)
     groups = _build_groups(rows, _assign_groups(suspects, group_tokens), width)
-    findings = stored(_search(groups, _candidates(groups, percent, group_tokens), percent))
+    findings = stored(_search(groups, _candidates(groups, percent), percent))
     return _per_document(outlines, findings)
 
 
@@ -103,7 +105,8 @@ def _assign_groups(suspects: DataFrame, group_tokens: int) -> DataFrame:
     """Give each set a ``group_id``, by its smallest token of typical frequency.
 
     That is a min-hash which neither a set's own edits nor boilerplate can capture, so near copies
-    come together. Sets with the same one are dealt over as many groups as their weight calls for.
+    come together. Sets with the same one are dealt over as many groups as their weight calls for,
+    or over more if it takes more pairs of groups to keep all partitions busy.
     """
     weight = f"greatest(n_shingles, {_LEAST_WEIGHT}) AS weight"
     proposals = suspects.selectExpr("set_id", weight, "explode(sketch) AS token")
@@ -112,7 +115,9 @@ def _assign_groups(suspects: DataFrame, group_tokens: int) -> DataFrame:
     typical = "filter(ballot, entry -> abs(log2(entry.votes / ballot[size(ballot) div 2].votes)) < 1)"
     ballots = summarize(voted, ["set_id", "weight"], ballot=ballot)
     anchored = stored(ballots.selectExpr("set_id", "weight", f"array_min({typical}.token) AS anchor"))
-    families = summarize(anchored, ["anchor"], parts=f"ceil(sum(weight) / {group_tokens})")
+    load, enough = f"sum(weight) / {group_tokens}", math.isqrt(2 * shuffle_partitions(suspects))
+    parts = f"ceil(greatest({load}, least({_MOST_EXTRA_SPLITS} * {load}, {enough})))"
+    families = summarize(anchored, ["anchor"], parts=parts)
     dealt = lookup_join(anchored, families, ["anchor"]).join(suspects, "set_id")
     return dealt.selectExpr("doc", "set_id", "copies", "xxhash64(anchor, pmod(set_id, parts)) AS group_id")
 
@@ -126,8 +131,8 @@ def _build_groups(rows: DataFrame, assigned: DataFrame, width: int) -> DataFrame
     return stored(extend(groups, token_union="sort_array(array_distinct(flatten(members.tokens)))"))
 
 
-def _candidates(groups: DataFrame, percent: int, group_tokens: int) -> DataFrame:
-    """Which members of each ``source`` group ask which other group, in cells of bounded weight."""
+def _candidates(groups: DataFrame, percent: int) -> DataFrame:
+    """Which members of each ``source`` group ask which other group, in cells of about that group's size."""
     matrix = groups.selectExpr("group_id", "explode(token_union) AS token")
     spread = summarize(matrix, ["token"], n_groups="count(*)").where("n_groups > 1")
     ranked = summarize(
@@ -136,27 +141,26 @@ def _candidates(groups: DataFrame, percent: int, group_tokens: int) -> DataFrame
         shared="sort_array(collect_list(struct(n_groups, token))).token",
     )
 
-    def probe_rows(group_id: pa.Scalar, members: pa.ListScalar, shared: pa.ListScalar) -> Iterator[tuple]:
-        sets, number = Sets(members), group_id.as_py()
-        sizes = int(sets.sizes.min()), int(sets.sizes.max())
-        for token, holders in probes(sets, shared.values.to_numpy(), percent).items():
-            yield token, number, *sizes, holders
+    def probe(group_id: pa.Scalar, members: pa.ListScalar, shared: pa.ListScalar) -> tuple:
+        sets = Sets(members)
+        tokens, holders = probes(sets, shared.values.to_numpy(), percent)
+        facts = group_id.as_py(), sets.sizes.min(), sets.sizes.max(), len(sets.tokens)
+        return tokens, holders, *(np.full(len(tokens), fact) for fact in facts)
 
-    schema = "token bigint, group_id bigint, smallest bigint, largest bigint, holders array<int>"
-    rarest = stored(_flat_map(groups.drop("token_union").join(ranked, "group_id"), probe_rows, schema))
+    schema = "token long, holders array<int>, group_id long, smallest long, largest long, n_tokens long"
+    rarest = stored(_flat_map(groups.drop("token_union").join(ranked, "group_id"), probe, schema))
     sizes_fit = f"100 * most >= {percent} * smallest AND 100 * largest >= {percent} * least"
     meetings = lookup_join(
-        rarest.toDF("token", "source", "least", "most", "holders"),
+        rarest.drop("n_tokens").toDF("token", "holders", "source", "least", "most"),
         rarest.drop("holders"),
         ["token"],
         "inner",
         condition=f"source < group_id AND {sizes_fit}",
     )
     asking = "array_distinct(flatten(collect_set(holders)))"
-    asks = summarize(meetings, ["source", "group_id", "most"], asking=asking)
-    weight = f"size(asking) * greatest(most, {_LEAST_WEIGHT})"
-    before = f"sum({weight}) OVER (PARTITION BY group_id ORDER BY source) - {weight}"
-    return stored(asks.selectExpr("source", "group_id", "asking", f"({before}) div {group_tokens} AS cell"))
+    asks = summarize(meetings, ["source", "group_id", "most", "n_tokens"], asking=asking)
+    before = "sum(size(asking) * most) OVER (PARTITION BY group_id ORDER BY source) - size(asking) * most"
+    return stored(asks.selectExpr("source", "group_id", "asking", f"({before}) div n_tokens AS cell"))
 
 
 def _search(groups: DataFrame, asks: DataFrame, percent: int) -> DataFrame:
@@ -168,7 +172,7 @@ def _search(groups: DataFrame, asks: DataFrame, percent: int) -> DataFrame:
     asked = targets.repartition(shuffle_partitions(groups), *cell).join(cells, cell)
     work = asked.unionByName(groups.where("size(members) > 1"), allowMissingColumns=True)
 
-    def search(members: pa.ListScalar, union: pa.ListScalar, queries: pa.ListScalar) -> Iterator[Finding]:
+    def search(members: pa.ListScalar, union: pa.ListScalar, queries: pa.ListScalar) -> tuple:
         return Group(members, union, percent).search(Sets(queries) if queries.is_valid else None)
 
     schema = "one bigint, other bigint, n_links bigint"
@@ -181,7 +185,7 @@ def _per_document(outlines: DataFrame, findings: DataFrame) -> DataFrame:
     earliest = "min(struct(doc.doc_id IS NULL AS unnamed, doc))"
     sets = summarize(worded, ["set_id"], copies="count(*)", earliest=earliest)
     links = summarize(findings.withColumnRenamed("one", "set_id"), ["set_id"], n_links="sum(n_links)")
-    labels = connected_components(findings.where("other IS NOT NULL").select("one", "other"))
+    labels = connected_components(findings.select("one", "other"))
     linked = stored(sets.join(links, "set_id").join(labels.toDF("set_id", "component"), "set_id"))
     named = lookup_join(linked, summarize(linked, ["component"], leader="min(earliest).doc"), ["component"])
     results = sets.join(named.select("set_id", "leader", "n_links"), "set_id", "left").selectExpr(
@@ -191,14 +195,13 @@ def _per_document(outlines: DataFrame, findings: DataFrame) -> DataFrame:
     return lookup_join(documents, results, ["set_id"], sample_from=worded)
 
 
-def _flat_map(rows: DataFrame, function: Callable[..., Iterable[tuple]], schema: str) -> DataFrame:
-    """The rows that a function gives for the Arrow values of each input row."""
-    record = to_arrow_type(DataType.fromDDL(schema))
+def _flat_map(rows: DataFrame, function: Callable[..., tuple], schema: str) -> DataFrame:
+    """The rows that a function gives, as a tuple of columns, for the Arrow values of each input row."""
+    fields = to_arrow_schema(DataType.fromDDL(schema))
 
     def over_batches(batches: Batches) -> Batches:
         for batch in batches:
-            results = (result for row in zip(*batch.columns, strict=True) for result in function(*row))
-            for some in batched(results, 10_000):
-                yield pa.RecordBatch.from_struct_array(pa.array(some, record))
+            for row in zip(*batch.columns, strict=True):
+                yield pa.record_batch(list(function(*row)), fields)
 
     return rows.mapInArrow(over_batches, schema)

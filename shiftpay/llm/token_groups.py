@@ -2,26 +2,32 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Iterator
 from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 
-from shiftpay.llm.batches import flat
+from shiftpay.llm.batches import flat, lists, offsets_of, ranges, run_bounds
 
-Finding = tuple[int, int | None, int]
+_QUERIES_AT_ONCE = 512
+_COLUMNS_AT_ONCE = 2048
 
 
 class Sets:
-    """An Arrow list of (``set_id``, ``copies``, ``tokens``) as numpy arrays."""
+    """An Arrow list of (``set_id``, ``copies``, ``tokens``) as numpy arrays, with all tokens end to end."""
 
     def __init__(self, records: pa.ListScalar) -> None:
         ids, copies, tokens = map(records.values.field, ("set_id", "copies", "tokens"))
-        self.ids, self.copies = ids.to_numpy(), copies.to_numpy()
+        self.ids, self.copies, self.tokens = ids.to_numpy(), copies.to_numpy(), flat(tokens)
         self.sizes = tokens.value_lengths().to_numpy().astype(np.int64)
-        self.tokens = np.split(flat(tokens), np.cumsum(self.sizes)[:-1])
+        self.owners = np.repeat(np.arange(len(self.ids)), self.sizes)
+
+    def within(self, ordered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For each token that a sorted array has too, its owner and its position there."""
+        places = np.searchsorted(ordered, self.tokens)
+        found = ordered.take(places, mode="clip") == self.tokens
+        return self.owners[found], places[found]
 
 
 class Group:
@@ -32,74 +38,85 @@ class Group:
         self._union = union.values.to_numpy()
         self._percent = percent
 
-    def links(self, query: np.ndarray) -> np.ndarray:
-        """The members that a set links with.
+    def links(self, queries: Sets) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Blocks of the queries for which the group is opened, and which members each links with.
 
-        Its overlap with the union bounds that with any member, and the group is opened only if
-        that bound reaches the threshold.
+        A query's overlap with the union bounds its overlap with any member, so the group is opened
+        only for those whose bound reaches the threshold.
         """
-        columns, sizes = _find(self._union, query), self.members.sizes
-        if 100 * len(columns) < self._percent * max(len(query), sizes.min()):
-            return np.empty(0, np.int64)
-        row = self._row(columns)
-        words = np.flatnonzero(row)
-        overlaps = np.bitwise_count(self._bits[words] & row[words, None]).sum(axis=0, dtype=np.int64)
-        return np.flatnonzero(100 * overlaps >= self._percent * (sizes + len(query) - overlaps))
-
-    def search(self, queries: Sets | None) -> Iterator[Finding]:
+        owners, columns = queries.within(self._union)
+        bounds = np.bincount(owners, minlength=len(queries.ids))
+        needed = self._percent * np.maximum(queries.sizes, self.members.sizes.min())
+        qualifying, starts = np.flatnonzero(100 * bounds >= needed), offsets_of(bounds)
+        for first in range(0, len(qualifying), _QUERIES_AT_ONCE):
+            block = qualifying[first : first + _QUERIES_AT_ONCE]
+            overlaps = self._overlaps(bounds[block], columns[ranges(starts[block], bounds[block])])
+            sizes = queries.sizes[block, None] + self.members.sizes
+            yield block, (100 + self._percent) * overlaps >= self._percent * sizes
+
+    def search(self, queries: Sets | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Link other sets with the members, or else the members with each other.
 
-        Gives (set, None, linked documents) for each set with links, and (set, other set, 0) for
-        just enough links to connect whatever all links connect. Pairs are never listed.
+        Returns every set that has a link, one set that stands for all that the links connect it
+        with, and the number of documents that it links with. Pairs are never listed.
         """
         members, asking = self.members, queries or self.members
-        leaders = np.arange(len(members.ids))
-        linked_documents = np.zeros(len(leaders), np.int64)
-        for n, tokens in enumerate(asking.tokens):
-            partners = self.links(tokens)
-            if queries is None:
-                partners = partners[partners < n]
-            if not len(partners):
-                continue
-            linked_documents[partners] += asking.copies[n]
-            yield asking.ids[n], None, members.copies[partners].sum()
-            joined = np.zeros(len(leaders), bool)
-            joined[leaders[partners]] = True
-            yield from ((asking.ids[n], leader, 0) for leader in members.ids[joined])
-            if queries is None:
-                joined[n] = True
-            leaders[joined[leaders]] = joined.argmax()
-        yield from ((members.ids[n], None, linked_documents[n]) for n in np.flatnonzero(linked_documents))
+        leaders, partners = np.arange(len(members.ids)), np.zeros(len(asking.ids), np.int64)
+        of_members, of_queries = np.zeros_like(leaders), np.zeros_like(partners)
+        for block, linked in self.links(asking):
+            of_queries[block] = linked @ members.copies
+            of_members += (linked * asking.copies[block, None]).sum(axis=0)
+            partners[block] = linked.argmax(axis=1)
+            for row in linked[(linked & (leaders != leaders[partners[block], None])).any(axis=1)]:
+                joined = np.zeros(len(leaders), bool)
+                joined[leaders[row]] = True
+                leaders[joined[leaders]] = joined.argmax()
+        if queries is None:
+            ids, counts = members.ids, of_members - members.copies
+        else:
+            ids, counts = np.append(members.ids, asking.ids), np.append(of_members, of_queries)
+            leaders = np.append(leaders, leaders[partners])
+        return ids[counts > 0], members.ids[leaders[counts > 0]], counts[counts > 0]
+
+    def _overlaps(self, counts: np.ndarray, columns: np.ndarray) -> np.ndarray:
+        """Exact overlaps of queries that have so many of the given columns each, by matrix products."""
+        used, numbers = np.unique_inverse(columns)
+        renumbered = np.full(len(self._union), -1)
+        renumbered[used] = np.arange(len(used))
+        asking = np.repeat(np.arange(len(counts)), counts), numbers
+        held = self.members.owners, renumbered[self._columns]
+        overlaps = np.zeros((len(counts), len(self.members.ids)), np.int64)
+        for first in range(0, len(used), _COLUMNS_AT_ONCE):
+            some = first, min(first + _COLUMNS_AT_ONCE, len(used))
+            overlaps += (_incidence(*asking, *some) @ _incidence(*held, *some).T).astype(np.int64)
+        return overlaps
 
     @cached_property
-    def _bits(self) -> np.ndarray:
-        return np.stack([self._row(_find(self._union, tokens)) for tokens in self.members.tokens], axis=1)
-
-    def _row(self, columns: np.ndarray) -> np.ndarray:
-        row = np.zeros(-(-len(self._union) // 64) * 64, bool)
-        row[columns] = True
-        return np.packbits(row).view(np.uint64)
+    def _columns(self) -> np.ndarray:
+        return np.searchsorted(self._union, self.members.tokens)
 
 
-def probes(members: Sets, shared: np.ndarray, percent: int) -> dict[int, list[int]]:
-    """The tokens by which a group's members can meet those of other groups, and whose they are.
+def probes(members: Sets, shared: np.ndarray, percent: int) -> tuple[np.ndarray, pa.ListArray]:
+    """The tokens by which a group's members can meet those of other groups, and whose each is.
 
     ``shared`` has the group's tokens that other groups have too, rarest first; all its other
     tokens are rarer still. Two linked sets have a token in common among the rarest of each: as
     many as a set may fail to share, plus one.
     """
-    ranks = np.argsort(shared)
-    by_value = shared[ranks]
-    holders = defaultdict(list)
-    for n, tokens in enumerate(members.tokens):
-        held = np.sort(ranks[_find(by_value, tokens)])
-        least_overlap = -(-percent * len(tokens) // 100)
-        for token in shared[held[: max(len(held) - least_overlap + 1, 0)]].tolist():
-            holders[token].append(n)
-    return holders
-
-
-def _find(ordered: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """The positions in a sorted array of those values that it has."""
-    places = np.searchsorted(ordered, values)
-    return places[ordered.take(places, mode="clip") == values]
+    by_value = np.argsort(shared)
+    owners, places = members.within(shared[by_value])
+    ranks = np.sort(owners * len(shared) + by_value[places]) % len(shared)
+    held = np.bincount(owners, minlength=len(members.ids))
+    least_overlaps = -(-percent * members.sizes // 100)
+    rarest = ranges(offsets_of(held)[:-1], np.maximum(held - least_overlaps + 1, 0))
+    rarest = rarest[np.argsort(ranks[rarest], kind="stable")]
+    bounds = run_bounds(ranks[rarest])
+    return shared[ranks[rarest[bounds[:-1]]]], lists(bounds, owners[rarest].astype(np.int32))
+
+
+def _incidence(rows: np.ndarray, columns: np.ndarray, first: int, stop: int) -> np.ndarray:
+    """Some columns of the matrix that has a one at each of the given places, which come by row."""
+    matrix = np.zeros((rows[-1] + 1, stop - first), np.float32)
+    inside = (first <= columns) & (columns < stop)
+    matrix[rows[inside], columns[inside] - first] = 1
+    return matrix

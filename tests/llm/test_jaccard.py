@@ -1,13 +1,12 @@
 from random import Random
 
-import numpy as np
 import pyarrow as pa
 import pytest
 
 from shiftpay.llm import queries
 from shiftpay.llm.jaccard import drop_near_duplicates, link_near_duplicates
 from shiftpay.llm.shingles import count_private_tokens, set_id, shingle_set
-from shiftpay.llm.token_groups import Group
+from shiftpay.llm.token_groups import Group, Sets
 from tests.llm import plain
 from tests.llm.samples import ODD_TEXTS, column_by_id, documents, edited, prose
 from tests.support import frame, tuples
@@ -30,9 +29,12 @@ def tangled_texts():
     return [*family, *chain, *pages, *(edited(random, page, 1) for page in pages), *short, *ODD_TEXTS * 2]
 
 
+def records_of(*sets):
+    return pa.scalar([{"set_id": n, "copies": 1, "tokens": list(tokens)} for n, tokens in enumerate(sets)])
+
+
 def group_of(*sets):
-    members = [{"set_id": n, "copies": 1, "tokens": list(tokens)} for n, tokens in enumerate(sets)]
-    return Group(pa.scalar(members), pa.scalar(sorted(set().union(*sets))), 80)
+    return Group(records_of(*sets), pa.scalar(sorted(set().union(*sets))), 80)
 
 
 def test_the_sample_corpus_links_as_by_brute_force(spark, medium_dir):
@@ -70,13 +72,11 @@ def test_copies_do_not_make_their_own_tokens_shared(spark):
 
 
 def test_a_group_is_opened_only_if_its_union_allows_a_link():
-    group = group_of(range(10), range(10, 20))
-    assert not len(group.links(np.arange(13, 23))) and "_bits" not in vars(group)
-    assert not len(group.links(np.arange(5, 15))) and "_bits" in vars(group)
-    assert group.links(np.arange(11, 20)).tolist() == [1]
+    asking = Sets(records_of(range(13, 23), range(5, 15), range(11, 20)))
+    ((opened_for, linked),) = group_of(range(10), range(10, 20)).links(asking)
+    assert opened_for.tolist() == [1, 2] and linked.tolist() == [[False, False], [False, True]]
 
 
-def test_a_group_of_all_pairs_reports_only_a_spanning_tree():
-    findings = list(group_of(*([*range(50), 100 + n] for n in range(40))).search(None))
-    assert sum(other is not None for _, other, _ in findings) == 39
-    assert sum(links for *_, links in findings) == 40 * 39
+def test_a_group_in_which_all_pairs_link_reports_one_row_for_each_set():
+    ids, leaders, counts = group_of(*([*range(50), 100 + n] for n in range(2_100))).search(None)
+    assert ids.tolist() == list(range(2_100)) and set(leaders) == {0} and set(counts) == {2_099}
