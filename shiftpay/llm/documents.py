@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shiftpay.toolkit.scratch import materialize
+from shiftpay.toolkit.scratch import save, scratch_path
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -45,16 +45,15 @@ def _sheltered_names(docs: DataFrame) -> list[str]:
     return [name if name in ("doc_id", "text") else f"_other_{n}" for n, name in enumerate(docs.columns)]
 
 
-def stored(rows: DataFrame) -> DataFrame:
-    """Write rows to the shared checkpoint folder, and free the shuffle files that led to them.
+def stored(rows: DataFrame, path: str | None = None) -> DataFrame:
+    """Write rows, by default to the shared checkpoint folder, and free the shuffle files that led to them.
 
     Spark would keep those files, often a copy of the whole corpus, until a garbage collection.
     """
-    settings = rows.sparkSession.conf
-    before = settings.get(_RELEASE_SHUFFLES)
-    settings.set(_RELEASE_SHUFFLES, "true")
+    spark = rows.sparkSession
+    before = spark.conf.get(_RELEASE_SHUFFLES)
+    spark.conf.set(_RELEASE_SHUFFLES, "true")
     try:
-        table = materialize(rows)
+        return save(rows, path or scratch_path(spark, "table"))
     finally:
-        settings.set(_RELEASE_SHUFFLES, before)
-    return table
+        spark.conf.set(_RELEASE_SHUFFLES, before)
