@@ -18,6 +18,7 @@ from shiftpay.llm.piece_model import PieceModel
 from shiftpay.llm.queries import PIECE_MODEL, tokenizer_file, toxicity_model
 from shiftpay.llm.sentence_pieces import encode
 from shiftpay.llm.toxicity import drop_toxic
+from shiftpay.toolkit.scratch import scratch_path, scratch_scope
 
 
 def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,8 +56,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's ``documents``. Each result is written as Parquet and read again."""
+    """Apply all stages to the folder's ``documents``.
+
+    Each result is written as Parquet and read again, and the stage's intermediate tables are removed.
+    """
     docs = load_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        path = scratch_path(spark, name)
+        with scratch_scope(spark):
+            docs = stored(stage(spark, docs, sf_dir), path)
     return docs
