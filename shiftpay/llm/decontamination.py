@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from shiftpay.llm.documents import keyed, stored, with_results
 from shiftpay.toolkit.frames import extend, extend_once, summarize
 from shiftpay.toolkit.scratch import materialize_with
+from shiftpay.toolkit.skew import narrow_to
 
 _WORDS = r"regexp_extract_all(lower(coalesce(text, '')), '[\\p{L}\\p{N}\\p{M}]+', 0)"
 
@@ -96,11 +97,13 @@ def _overlaps(rows: DataFrame, benchmark: DataFrame, rule: OverlapRule, broadcas
     item_seeds = _seeds(items, "item", rule).withColumnRenamed("at", "item_at")
     hits = _seeds(words, "doc", rule).join(share(item_seeds), "seed")
     alignments = hits.selectExpr("doc", "item", "at - item_at AS shift")
-    candidates = summarize(alignments, ["doc", "item"], shifts="collect_set(shift)").join(
-        share(items.withColumnRenamed("words", "item_words")), "item"
-    )
+    candidates = stored(summarize(alignments, ["doc", "item"], shifts="collect_set(shift)"))
+    # Only documents with a hit are shuffled, and each is cut into words once however many items it hits.
+    maybe_hit = narrow_to(rows.select("doc", "text"), candidates, ["doc"])
+    hit_docs = maybe_hit.join(candidates.select("doc").distinct(), "doc", "semi")
+    pairs = extend_once(hit_docs, words=_WORDS).join(candidates, "doc")
     found = summarize(
-        _verified(rows.select("doc", "text").join(candidates, "doc"), rule),
+        _verified(pairs.join(share(items.withColumnRenamed("words", "item_words")), "item"), rule),
         ["doc"],
         item_ids="array_sort(array_distinct(flatten(collect_set(item_ids))))",
         matched="max(matched)",
@@ -140,7 +143,7 @@ def _verified(candidates: DataFrame, rule: OverlapRule) -> DataFrame:
     alignments = """transform(shifts, shift -> named_struct(
         'span', least(size(item_words), size(words) - shift) - greatest(0, -shift),
         'same', filter(sequence(0, size(item_words) - 1), n -> item_words[n] = get(words, n + shift))))"""
-    compared = extend_once(candidates, words=_WORDS).selectExpr(
+    compared = candidates.selectExpr(
         "doc", "item_ids", "size(item_words) AS item_size", f"inline({alignments})"
     )
     dense = f"size(filter(same, (position, n) -> get(same, n + {needed - 1}) - position < {rule.window})) > 0"
