@@ -21,7 +21,7 @@ LEDGER = replace(
     ledger.LEDGER, schema=f"{ledger.LEDGER.schema}, first_load date, last_load date, loads bigint"
 )
 
-_PARTS = "load_parts"
+_LOADS = "loads"
 _RECEIVED = micros("received_at")
 
 
@@ -76,7 +76,7 @@ class IncrementalLedger:
         return self._store.read(LEDGER)
 
     def _parts(self) -> dict[date, list[_Part]]:
-        recorded = self._store.notes.get(_PARTS, {})
+        recorded = self._store.notes.get(_LOADS, {})
         return {date.fromisoformat(load): list(map(_Part._make, parts)) for load, parts in recorded.items()}
 
     def _part_number(self) -> str:
@@ -115,4 +115,4 @@ class IncrementalLedger:
         with self._store.batch() as batch:
             ledger.pin_policy(batch, self._policy)
             batch.upsert(LEDGER, days)
-            batch.notes.setdefault(_PARTS, {}).setdefault(load.isoformat(), []).append(part)
+            batch.notes.setdefault(_LOADS, {}).setdefault(load.isoformat(), []).append(part)

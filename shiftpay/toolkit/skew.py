@@ -36,16 +36,6 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-def stored_rows(rows: DataFrame) -> int:
-    """The rows of the longest file source behind a frame. Parquet answers from its footers."""
-    spark = rows.sparkSession
-    sources = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
-    frames = getattr(spark.sparkContext._jvm, "org.apache.spark.sql.classic.Dataset")
-    files = (source for source in map(sources.apply, range(sources.size())) if source.maxRows().isEmpty())
-    distinct = {source.semanticHash(): source for source in files}.values()
-    return max((frames.ofRows(spark._jsparkSession, source).count() for source in distinct), default=0)
-
-
 def is_small(rows: DataFrame) -> bool:
     """Whether a frame is within the session's size limit for broadcasts."""
     return estimated_bytes(rows) <= _broadcast_limit(rows)
@@ -64,7 +54,12 @@ def _is_too_short_to_split(rows: DataFrame, min_rows: int) -> bool:
     """Repeated rows compress to almost nothing, so small files are also asked for their row counts."""
     if estimated_bytes(rows) >= min_rows * _BYTES_PER_ROW:
         return False
-    return stored_rows(rows) <= min_rows
+    spark = rows.sparkSession
+    leaves = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    files = (leaf for leaf in map(leaves.apply, range(leaves.size())) if leaf.maxRows().isEmpty())
+    distinct = {leaf.semanticHash(): leaf for leaf in files}.values()
+    frames = getattr(spark.sparkContext._jvm, "org.apache.spark.sql.classic.Dataset")
+    return all(frames.ofRows(spark._jsparkSession, leaf).count() <= min_rows for leaf in distinct)
 
 
 def _sample(rows: DataFrame, fraction: float) -> DataFrame:
@@ -178,6 +173,8 @@ def narrow_to(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFr
     """Drop most rows whose key is not ``wanted``, without shuffling them."""
     if is_small(rows) or _broadcast_limit(rows) < _BYTES_PER_FILTER_WORD:
         return rows
+    # Equal numbers of different types hash differently.
+    wanted = wanted.select(*(F.col(key).try_cast(rows.schema[key].dataType).alias(key) for key in keys))
     word, bits = _filter_entry(rows, keys)
     is_set = F.expr(f"{word} = _word AND (_bits & {bits}) = {bits}")
     return rows.join(F.broadcast(bloom_filter(wanted, keys)), is_set, "semi")

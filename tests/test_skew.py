@@ -80,7 +80,7 @@ def test_no_task_numbers_a_whole_hot_group(spark, skewed):
 
 
 def test_narrowing_keeps_at_least_the_wanted_rows(spark):
-    rows, wanted = spark.range(1000), spark.range(5, 8)
+    rows, wanted = spark.range(1000), spark.range(5, 8).selectExpr("int(id) AS id")
     for limit, expected in (("4k", 3), ("1m", 1000), ("-1", 1000)):
         with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": limit}):
             kept = tuples(narrow_to(rows, wanted, ["id"]))
