@@ -10,12 +10,12 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import count, islice, pairwise
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from xxhash import xxh3_64_intdigest
 
@@ -31,12 +31,12 @@ STRIDE = 104
 _WORD = re.compile(r"\w+")
 _SHORTEST_NGRAM, _LONGEST_NGRAM = 3, 6
 _EMBEDDING, _HIDDEN = 8, 16
-_WINDOWS_AT_ONCE = 384
+_WINDOWS_AT_ONCE, _WORDS_AT_ONCE = 384, 10_000
 
 # Choosing the vocabulary: how many features are examined, how many harmless uses each is credited
 # with in advance, the rate below which one is dropped, and the rate of labels that nothing explains.
 _SUSPECTS, _DOUBT, _FADED, _LABEL_NOISE = 20_000, 10, 0.01, 0.02
-_CONTEXT_WORDS, _LOOK_ALIKES = 200, 4_000
+_CONTEXT_WORDS, _LOOK_ALIKES, _TALLY_BITS = 200, 4_000, 22
 
 _PASSES, _STEPS_PER_PASS, _TOXIC_PER_STEP, _HARMLESS_PER_STEP = 3, 80, 12, 36
 _LEARNING_RATE, _EMBEDDING_RATE, _LONGEST_MOVE, _DROPOUT = 0.02, 0.3, 0.003, 0.3
@@ -58,13 +58,9 @@ class ToxicityModel:
 
     def read_all(self, windows: _Windows, spelling: _Spelling) -> np.ndarray:
         """The logit of every window."""
-        vectors = spelling.embed(self.embeddings)
-        logits = np.empty(len(windows.text))
-        for start in range(0, len(logits), _WINDOWS_AT_ONCE):
-            some = slice(start, start + _WINDOWS_AT_ONCE)
-            words, live = windows.grid(some)
-            logits[some] = Reading(self.weights, vectors.take(words, axis=0), live).logits
-        return logits
+        vectors, grids = spelling.embed(self.embeddings), windows.grids()
+        logits = (Reading(self.weights, vectors.take(words, axis=0), live).logits for words, live in grids)
+        return np.concatenate([np.empty(0), *logits])
 
 
 def toxicity(text: Column | str, model: ToxicityModel) -> Column:
@@ -110,8 +106,8 @@ def train(texts: list[bytes], labels: list[bool]) -> ToxicityModel:
     embeddings[:, 0] = evidence
     model, optimiser = ToxicityModel(features, embeddings, weights), Adam(weights)
     spelling = _Spelling.of(windows.words, features)
-    words, live = windows.grid(slice(None))
-    first_guess = (spelling.embed(evidence[:, None]).sum(axis=1)[words] * live).sum(axis=0)
+    rates = spelling.embed(evidence[:, None]).sum(axis=1)
+    first_guess = np.concatenate([(rates[words] * live).sum(axis=0) for words, live in windows.grids()])
     suspicion = -np.expm1(-first_guess, dtype=float)
     credibility = toxic * (np.sqrt(windows.worst(suspicion)) + 1e-3)
     targets = np.repeat(np.float32([1, 0]), [_TOXIC_PER_STEP, _HARMLESS_PER_STEP])
@@ -158,23 +154,37 @@ def _choose_features(windows: _Windows, toxic: np.ndarray) -> tuple[np.ndarray,
     It has the words and n-grams that best explain the toxic texts, the words that contain them,
     so that harmless look-alikes can be told apart, and common words for context.
     """
-    slots, hashes = _feature_hashes(windows.words)
-    numbered = pa.array(hashes).dictionary_encode()
-    distinct, numbers = numbered.dictionary.to_numpy(), numbered.indices.to_numpy()
-    uses = np.bincount(windows.sequence)
-    toxic_uses = np.bincount(windows.sequence, np.repeat(toxic, np.diff(windows.offsets)))
-    leaning = np.bincount(numbers, toxic_uses[slots // 2]) / (np.bincount(numbers, uses[slots // 2]) + _DOUBT)
-    suspects = _top(leaning, _SUSPECTS)
-
-    spelling = _Spelling.of(windows.words, distinct[suspects])
+    uses, toxic_uses = np.zeros((2, len(windows.words)))
+    np.add.at(uses, windows.sequence, 1)
+    np.add.at(toxic_uses, windows.sequence[np.repeat(toxic, np.diff(windows.offsets))], 1)
+    suspects, leaning = _suspects(windows.words, uses, toxic_uses)
+
+    spelling = _Spelling.of(windows.words, suspects)
     texts = (windows.sequence[start:stop] for start, stop in pairwise(windows.offsets))
-    held = [np.unique(spelling.take(text).rows) for text in texts]
-    rates = np.zeros(len(distinct))
-    rates[suspects] = _share_blame(held, toxic, leaning[suspects])
-    tainted = spelling.embed(rates[suspects, None]).sum(axis=1) > _FADED
+    rates = _share_blame([np.unique(spelling.take(text).rows) for text in texts], toxic, leaning)
+    tainted = spelling.embed(rates[:, None]).sum(axis=1) > _FADED
     words = np.union1d(_top(uses, _CONTEXT_WORDS), _top(uses * tainted, _LOOK_ALIKES))
-    chosen = np.union1d(np.flatnonzero(rates > _FADED), numbers[words])
-    return distinct[chosen], rates[chosen]
+    causes = suspects[rates > _FADED]
+    others = np.setdiff1d(_word_hashes([windows.words[n] for n in words]), causes)
+    return np.append(causes, others), np.pad(rates[rates > _FADED], (0, len(others)))
+
+
+def _suspects(words: list[str], uses: np.ndarray, toxic_uses: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The features whose uses lean most towards toxic texts, and how far. They are tallied by hash."""
+    tallies = np.zeros((2, 1 << _TALLY_BITS), np.float32)
+    for slots, hashes in _feature_hashes(words):
+        for tally, counts in zip(tallies, (toxic_uses, uses), strict=True):
+            np.add.at(tally, hashes >> (64 - _TALLY_BITS), counts[slots // 2].astype(np.float32))
+
+    def leaning(hashes: np.ndarray) -> np.ndarray:
+        in_toxic, in_all = tallies[:, hashes >> (64 - _TALLY_BITS)]
+        return in_toxic / (in_all + _DOUBT)
+
+    best = np.empty(0, np.uint64)
+    for _, hashes in _feature_hashes(words):
+        best = np.unique_counts(np.append(best, hashes)).values
+        best = best[_top(leaning(best), _SUSPECTS)]
+    return best, leaning(best).astype(float)
 
 
 def _top(values: np.ndarray, most: int) -> np.ndarray:
@@ -217,6 +227,11 @@ class _Windows:
         positions = self._starts[chosen] + np.arange(WINDOW)[:, None]
         return self.sequence.take(positions, mode="clip"), positions < self.offsets[self.text[chosen] + 1]
 
+    def grids(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The ``grid`` of all windows, a bounded number at a time."""
+        for start in range(0, len(self.text), _WINDOWS_AT_ONCE):
+            yield self.grid(slice(start, start + _WINDOWS_AT_ONCE))
+
     def worst(self, probabilities: np.ndarray) -> np.ndarray:
         """For each text the greatest probability among its windows, or 0 if it has none."""
         greatest = np.zeros(len(self.offsets) - 1)
@@ -234,9 +249,11 @@ class _Spelling:
 
     @classmethod
     def of(cls, words: list[str], features: np.ndarray) -> _Spelling:
-        slots, hashes = _feature_hashes(words)
-        rows = pc.index_in(hashes, pa.array(features)).fill_null(-1).to_numpy()
-        return cls.sorted(len(words), slots[rows >= 0], rows[rows >= 0])
+        index, known = pd.Index(features), [np.empty((2, 0), np.int32)]
+        for slots, hashes in _feature_hashes(words):
+            rows = index.get_indexer(hashes)
+            known.append(np.int32([slots[rows >= 0], rows[rows >= 0]]))
+        return cls.sorted(len(words), *np.hstack(known))
 
     @classmethod
     def sorted(cls, words: int, slots: np.ndarray, rows: np.ndarray) -> _Spelling:
@@ -256,18 +273,24 @@ class _Spelling:
     def embed(self, embeddings: np.ndarray) -> np.ndarray:
         """One row for each word: its own embedding, then the sum of those of its n-grams."""
         words = len(self.offsets) - 1
-        sums = [np.bincount(self.slots, column[self.rows], 2 * words) for column in embeddings.T]
-        return np.stack(sums, axis=1, dtype=np.float32).reshape(words, 2 * embeddings.shape[1])
-
-
-def _feature_hashes(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Slots and hashes: first of the words, then of their n-grams, word ends included."""
-    owner = np.repeat(np.arange(len(words), dtype=np.int32), np.fromiter(map(len, words), np.int64) + 2)
-    grams = ngram_hashes(code_points("".join(map("<{}>".format, words))), _LONGEST_NGRAM)
-    slots = [2 * np.arange(len(words), dtype=np.int32)]
-    hashes = [np.fromiter(map(xxh3_64_intdigest, map(str.encode, words)), np.uint64, len(words))]
-    for reach, values in islice(enumerate(grams), _SHORTEST_NGRAM - 1, None):
-        inside = owner[reach:] == owner[: len(values)]
-        slots.append(2 * owner[reach:][inside] + 1)
-        hashes.append(values[inside])
-    return np.concatenate(slots), np.concatenate(hashes)
+        sums = np.zeros((2 * words, embeddings.shape[1]), np.float32)
+        for total, column in zip(sums.T, embeddings.T, strict=True):
+            total[:] = np.bincount(self.slots, column[self.rows], 2 * words)
+        return sums.reshape(words, 2 * embeddings.shape[1])
+
+
+def _word_hashes(words: list[str]) -> np.ndarray:
+    return np.fromiter(map(xxh3_64_intdigest, map(str.encode, words)), np.uint64, len(words))
+
+
+def _feature_hashes(words: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Slots and hashes of the words and of their n-grams, word ends included, in bounded parts."""
+    for first in range(0, len(words), _WORDS_AT_ONCE):
+        some = words[first : first + _WORDS_AT_ONCE]
+        slots = 2 * np.arange(first, first + len(some), dtype=np.int32)
+        yield slots, _word_hashes(some)
+        owners = np.repeat(slots + 1, np.fromiter(map(len, some), np.int64) + 2)
+        grams = ngram_hashes(code_points(f"<{'><'.join(some)}>"), _LONGEST_NGRAM)
+        for reach, hashes in islice(enumerate(grams), _SHORTEST_NGRAM - 1, None):
+            inside = owners[reach:] == owners[: len(hashes)]
+            yield owners[reach:][inside], hashes[inside]
