@@ -50,6 +50,12 @@ def map_texts(
     return F.arrow_udf(over_texts, kind)(utf8(text))
 
 
+def release_memory() -> None:
+    """Hand back what the allocators have kept from earlier tasks, as workers outlive their tasks."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def run_bounds(values: np.ndarray) -> np.ndarray:
     """Where each run of equal values starts, and at last the length."""
     changes = np.ones(len(values) + 1, bool)

@@ -15,6 +15,8 @@ from shiftpay.llm.hashing import code_points
 
 SPACE = "\N{LOWER ONE EIGHTH BLOCK}"
 
+_PAIR_BITS = 20
+
 # A merge is known by the rank of the piece that it makes, and by the position where that ends.
 Merge = tuple[int, int]
 
@@ -34,7 +36,12 @@ class PieceModel:
         self.adds_prefix = processor.normalize("a").startswith(SPACE)
         self._ids = dict(zip(processor.id_to_piece(normal), normal, strict=True))
         self._ranks = dict(zip(self._ids, np.unique_inverse(-scores).inverse_indices.tolist(), strict=True))
-        self._neighbours = np.array([*{pair for piece in self._ids for pair in pairwise(map(ord, piece))}])
+
+        # Pairs that share a slot only make a word longer than it has to be.
+        neighbours = np.array([*{pair for piece in self._ids for pair in pairwise(map(ord, piece))}])
+        self._has_neighbours = np.bincount(neighbours.ravel(), minlength=neighbours.max() + 2) > 0
+        self._may_join = np.zeros(1 << _PAIR_BITS, bool)
+        self._may_join[_pair_slots(*neighbours.T.astype(np.uint32))] = True
 
     def pieces(self) -> Iterator[tuple[str, int, list[Merge]]]:
         """Every piece that encoding can produce, with its ID and the merges that build it."""
@@ -62,15 +69,11 @@ class PieceModel:
         """
         normalised = [self._processor.normalize(decoded(text)) for text in texts]
         whole, starts = "".join(normalised), offsets_of(list(map(len, normalised)))
-        alphabet, pairs = np.unique_inverse(self._neighbours)
-        letters = np.full(0x110000, len(alphabet), np.uint16)
-        letters[alphabet] = np.arange(len(alphabet))
-        apart = np.ones((len(alphabet) + 1,) * 2, bool)
-        apart[pairs[:, 0], pairs[:, 1]] = False
-
-        spelt = letters.take(code_points(whole))
+        symbols = code_points(whole)
+        sociable = self._has_neighbours.take(symbols, mode="clip")
+        may_join = self._may_join.take(_pair_slots(symbols[:-1], symbols[1:]))
         is_cut = np.ones(len(whole) + 1, bool)
-        is_cut[1:-1] = apart[spelt[:-1], spelt[1:]]
+        is_cut[1:-1] = ~(may_join & sociable[:-1] & sociable[1:])
         is_cut[starts] = True
         cuts = np.flatnonzero(is_cut)
         data = np.frombuffer(f"{whole} ".encode(), np.uint8)
@@ -105,3 +108,7 @@ class PieceModel:
         if symbol in self._ids:
             return [self._ids[symbol]]
         return [self._byte_ids[byte] for byte in symbol.encode()]
+
+
+def _pair_slots(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    return (first * 1021 + second) & ((1 << _PAIR_BITS) - 1)

@@ -25,7 +25,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 from xxhash import xxh3_64_intdigest
 
-from shiftpay.llm.batches import Batches, flat, lists, offsets_of, ranges, run_bounds, slices, utf8
+from shiftpay.llm.batches import (
+    Batches,
+    flat,
+    lists,
+    offsets_of,
+    ranges,
+    release_memory,
+    run_bounds,
+    slices,
+    utf8,
+)
 from shiftpay.llm.documents import keyed, with_results
 from shiftpay.llm.lattice import spell_words
 from shiftpay.llm.piece_model import PieceModel
@@ -99,6 +109,7 @@ def decode(token_ids: Column | str, model: PieceModel) -> Column:
 
 def _dispatch(model: PieceModel, buckets: int, block_bytes: int, batches: Batches) -> Batches:
     """Send documents to their block slice by slice, and the block's words to the buckets once it is full."""
+    release_memory()
     block, numbers, size = TaskContext.get().partitionId() * _BLOCKS_PER_TASK, _numbering(), 0
     for batch in batches:
         for rows in slices(batch["text"], max(block_bytes // _SLICES_PER_BLOCK, 1)):
@@ -162,6 +173,7 @@ def _assemble(id_type: np.dtype, closing_id: int, parcels: pa.Table, answers: pa
     """The documents at one block address, with each word number replaced by the word's IDs."""
     if parcels["address"][0].as_py() >= 0:
         return pa.table({})
+    release_memory()
     results = []
     for listing in parcels.filter(parcels["columns"].is_null()).to_pylist():
         replies = answers.filter(pc.equal(answers["block"], listing["block"])).sort_by("bucket")
