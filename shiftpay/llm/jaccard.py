@@ -71,33 +71,36 @@ def drop_near_duplicates(
     """
     rows = keyed(docs)
     linked = _join(rows, width, percent, group_tokens).where("n_links > 0").select("doc", "leader")
-    leaders = rows.join(stored(linked), "doc", "left").where("leader IS NULL OR leader = doc")
-    numbered = extend(leaders, copy="row_number() OVER (PARTITION BY doc ORDER BY doc)")
-    return with_results(docs, numbered.where("copy = 1"))
+    once = extend(rows, copy="row_number() OVER (PARTITION BY doc ORDER BY doc)").where("copy = 1")
+    return with_results(docs, once.join(stored(linked), "doc", "left").where("coalesce(leader, doc) = doc"))
 
 
 def _join(rows: DataFrame, width: int, percent: int, group_tokens: int) -> DataFrame:
     """Each ``doc`` with words: its ``n_shingles``, its ``n_links`` and its component's ``leader``."""
     if not 0 < percent <= 100:
         raise ValueError("percent must be from 1 to 100")
-    outlines = stored(rows.select("doc", outline_of("text", width).alias("set")).select("doc", "set.*"))
-    sets = summarize(
-        outlines.where("n_shingles > 0"), ["set_id", "n_shingles"], copies="count(*)", doc="min(doc)"
-    )
-    suspects = _suspects(rows, outlines, sets, width, percent)
+    outlined = rows.select("doc", outline_of("text", width).alias("set")).select("doc", "set.*")
+    outlines = stored(outlined).where("n_shingles > 0")
+    suspects = _suspects(rows, outlines, width, percent)
     groups = _build_groups(rows, _assign_groups(suspects, group_tokens), width)
     findings = stored(_search(groups, _candidates(groups, percent), percent))
     return _per_document(outlines, findings)
 
 
-def _suspects(rows: DataFrame, outlines: DataFrame, sets: DataFrame, width: int, percent: int) -> DataFrame:
+def _distinct_sets(outlines: DataFrame) -> DataFrame:
+    """Each set with its number of ``copies`` and its ``earliest`` document, null IDs last."""
+    earliest = "min(struct(doc.doc_id IS NULL AS unnamed, doc))"
+    return summarize(outlines, ["set_id"], n_shingles="max(n_shingles)", copies="count(*)", earliest=earliest)
+
+
+def _suspects(rows: DataFrame, outlines: DataFrame, width: int, percent: int) -> DataFrame:
     """The sets that may share enough with the whole rest of the corpus to have a link."""
     all_tokens = outlines.selectExpr("coalesce(sum(n_shingles), 0)").first()[0]
     # This much of the hash range rules out a set with 2.5 times the private tokens that a link allows.
     hash_share = min(1.0, max(0.1, 2.5 * (100 - percent) / 100))
     private = count_private_tokens(rows, width, hash_share, all_tokens)
     possible = f"100 * (n_shingles - coalesce(n_private, 0)) >= {percent} * n_shingles"
-    suspects = sets.join(private, "set_id", "left").where(possible).drop("n_private")
+    suspects = _distinct_sets(outlines).join(private, "set_id", "left").where(possible).drop("n_private")
     return stored(suspects.join(outlines.select("set_id", "sketch").distinct(), "set_id"))
 
 
@@ -119,7 +122,8 @@ def _assign_groups(suspects: DataFrame, group_tokens: int) -> DataFrame:
     parts = f"ceil(greatest({load}, least({_MOST_EXTRA_SPLITS} * {load}, {enough})))"
     families = summarize(anchored, ["anchor"], parts=parts)
     dealt = lookup_join(anchored, families, ["anchor"]).join(suspects, "set_id")
-    return dealt.selectExpr("doc", "set_id", "copies", "xxhash64(anchor, pmod(set_id, parts)) AS group_id")
+    group_id = "xxhash64(anchor, pmod(set_id, parts)) AS group_id"
+    return dealt.selectExpr("earliest.doc", "set_id", "copies", group_id)
 
 
 def _build_groups(rows: DataFrame, assigned: DataFrame, width: int) -> DataFrame:
@@ -181,9 +185,7 @@ def _search(groups: DataFrame, asks: DataFrame, percent: int) -> DataFrame:
 
 def _per_document(outlines: DataFrame, findings: DataFrame) -> DataFrame:
     """Carry the results from sets over to the documents with words."""
-    worded = outlines.where("n_shingles > 0")
-    earliest = "min(struct(doc.doc_id IS NULL AS unnamed, doc))"
-    sets = summarize(worded, ["set_id"], copies="count(*)", earliest=earliest)
+    sets = _distinct_sets(outlines)
     links = summarize(findings.withColumnRenamed("one", "set_id"), ["set_id"], n_links="sum(n_links)")
     labels = connected_components(findings.select("one", "other"))
     linked = stored(sets.join(links, "set_id").join(labels.toDF("set_id", "component"), "set_id"))
@@ -191,8 +193,8 @@ def _per_document(outlines: DataFrame, findings: DataFrame) -> DataFrame:
     results = sets.join(named.select("set_id", "leader", "n_links"), "set_id", "left").selectExpr(
         "set_id", "coalesce(leader, earliest.doc) AS leader", "copies - 1 + coalesce(n_links, 0) AS n_links"
     )
-    documents = worded.select("doc", "set_id", "n_shingles").distinct()
-    return lookup_join(documents, results, ["set_id"], sample_from=worded)
+    documents = outlines.select("doc", "set_id", "n_shingles").distinct()
+    return lookup_join(documents, results, ["set_id"], sample_from=outlines)
 
 
 def _flat_map(rows: DataFrame, function: Callable[..., tuple], schema: str) -> DataFrame:
