@@ -22,6 +22,7 @@ import zstandard
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 from xxhash import xxh3_64_intdigest
 
@@ -61,28 +62,29 @@ def encode(docs: DataFrame, model: PieceModel, block_bytes: int = BLOCK_BYTES) -
     directly, with the same result. Null and empty texts have no IDs. Repeated rows, other columns
     and empty tables follow the package's rules.
     """
-    partitions = 2 * shuffle_partitions(docs)
-    id_type, closing_id = model.id_type, model.unknown_id
+    # Sorting makes a repeated task form the same blocks.
+    rows = keyed(docs).withColumn("text", utf8("text")).sortWithinPartitions("doc")
+    schema = StructType([*rows.drop("text").schema, StructField("ids", ArrayType(IntegerType()))])
+    partitions, id_type, closing_id = 2 * shuffle_partitions(docs), model.id_type, model.unknown_id
 
     def answer(requests: pa.Table, spelt: pa.Table) -> pa.Table:
         return _answer(model, requests, spelt)
 
     def assemble(blocks: pa.Table, replies: pa.Table) -> pa.Table:
-        return _assemble(id_type, closing_id, blocks, replies)
+        fields, parts = to_arrow_schema(schema), _assemble(id_type, closing_id, blocks, replies)
+        return pa.Table.from_batches((part.cast(fields) for part in parts), fields)
 
     def delivered(mail: DataFrame) -> GroupedData:
         # New column identities keep the two sides of a cogroup apart when they have one source.
         return mail.repartitionById(partitions, "address").toDF(*mail.columns).groupBy("address")
 
-    # Sorting makes a repeated task form the same blocks. All three readers of the parcels share one shuffle.
-    rows = keyed(docs).withColumn("text", utf8("text")).sortWithinPartitions("doc")
+    # All three readers of the parcels share one shuffle.
     parcels = rows.mapInArrow(partial(_dispatch, model, partitions, block_bytes), _PARCEL)
     at_buckets = parcels.repartitionById(partitions, "address")
     asked = at_buckets.mapInArrow(_words_asked, "word string, address int")
     words = asked.where(f"length(word) <= {LONGEST_LATTICE_WORD}").repartition(partitions, "word").distinct()
     spellings = spell_words(words.sortWithinPartitions("word"), model)
 
-    schema = StructType([*rows.drop("text").schema, StructField("ids", ArrayType(IntegerType()))])
     answers = delivered(parcels).cogroup(delivered(spellings)).applyInArrow(answer, _PARCEL)
     encoded = delivered(parcels).cogroup(delivered(answers)).applyInArrow(assemble, schema)
     return with_results(docs, encoded, text="null", token_ids="ids").drop("text")
@@ -169,12 +171,11 @@ def _answer(model: PieceModel, requests: pa.Table, spelt: pa.Table) -> pa.Table:
     return pa.table(_parcels([_to_block(**request, payload=payload) for request, payload in replies]))
 
 
-def _assemble(id_type: np.dtype, closing_id: int, parcels: pa.Table, answers: pa.Table) -> pa.Table:
+def _assemble(id_type: np.dtype, closing_id: int, parcels: pa.Table, answers: pa.Table) -> Batches:
     """The documents at one block address, with each word number replaced by the word's IDs."""
     if parcels["address"][0].as_py() >= 0:
-        return pa.table({})
+        return
     release_memory()
-    results = []
     for listing in parcels.filter(parcels["columns"].is_null()).to_pylist():
         replies = answers.filter(pc.equal(answers["block"], listing["block"])).sort_by("bucket")
         ids = np.frombuffer(b"".join(replies["payload"].to_pylist()), id_type)
@@ -189,8 +190,7 @@ def _assemble(id_type: np.dtype, closing_id: int, parcels: pa.Table, answers: pa
                 documents = pa.ipc.open_stream(columns.as_py()).read_next_batch()
                 offsets = offsets_of(lengths[numbers])[offsets_of(documents["n_words"])]
                 tokens = ids[ranges(starts[numbers], lengths[numbers])].astype(np.int32)
-                results.append(documents.drop_columns("n_words").append_column("ids", lists(offsets, tokens)))
-    return pa.Table.from_batches(results)
+                yield documents.drop_columns("n_words").append_column("ids", lists(offsets, tokens))
 
 
 def _to_block(block: int, **contents: int | bytes) -> dict:

@@ -58,6 +58,12 @@ def test_decoding_marks_and_faulty_ids(spark, piece_model):
     assert [text for (text,) in tuples(decoded)] == expected
 
 
+def test_columns_of_any_type_travel_with_texts_that_have_no_words(spark, piece_model):
+    others = ["TIMESTAMP '2024-03-10 02:30'", "map('a', array(1.5))", "struct(DATE '1900-01-01', X'FF')"]
+    docs = documents(spark, [None, ""]).selectExpr("*", *others)
+    assert sorted(tuples(encode(docs, piece_model))) == [(*row, []) for row in tuples(docs.drop("text"))]
+
+
 def test_the_documents_are_shuffled_only_once(spark, piece_model):
     encoded = encode(documents(spark, ["one text", "another"]), piece_model)
     encoded.collect()
