@@ -20,6 +20,7 @@ from shiftpay.toolkit.scratch import materialize_with
 from shiftpay.toolkit.skew import narrow_to
 
 _WORDS = r"regexp_extract_all(lower(coalesce(text, '')), '[\\p{L}\\p{N}\\p{M}]+', 0)"
+_STRETCH_WORDS = 16_384
 
 
 @dataclass(frozen=True)
@@ -92,18 +93,23 @@ def _overlaps(rows: DataFrame, benchmark: DataFrame, rule: OverlapRule, broadcas
     """Each contaminated ``doc``, with its ``item_ids`` and the most words ``matched``."""
     items, n_bytes = _distinct_items(benchmark, rule)
     share = F.broadcast if n_bytes <= broadcast_bytes else lambda side: side.hint("merge")
-    words = rows.selectExpr("doc", f"{_WORDS} AS words")
 
-    item_seeds = _seeds(items, "item", rule).withColumnRenamed("at", "item_at")
-    hits = _seeds(words, "doc", rule).join(share(item_seeds), "seed")
-    alignments = hits.selectExpr("doc", "item", "at - item_at AS shift")
-    candidates = stored(summarize(alignments, ["doc", "item"], shifts="collect_set(shift)"))
+    item_seeds = _seeds(items, ["item", "item_size"], rule).withColumnRenamed("at", "item_at")
+    hits = _seeds(extend(rows, words=_WORDS), ["doc"], rule).join(share(item_seeds), "seed")
+    alignment = "struct(item, item_size, at - item_at AS shift)"
+    candidates = stored(summarize(hits, ["doc"], alignments=f"collect_set({alignment})"))
+
     # Only documents with a hit are shuffled, and each is cut into words once however many items it hits.
-    maybe_hit = narrow_to(rows.select("doc", "text"), candidates, ["doc"])
-    hit_docs = maybe_hit.join(candidates.select("doc").distinct(), "doc", "semi")
-    pairs = extend_once(hit_docs, words=_WORDS).join(candidates, "doc")
+    hit_docs = narrow_to(rows.select("doc", "text"), candidates, ["doc"]).join(candidates, "doc")
+    passages = extend_once(hit_docs, words=_WORDS).selectExpr(
+        "doc",
+        """inline(transform(alignments, one -> named_struct(
+            'item', one.item,
+            'skipped', greatest(-one.shift, 0),
+            'passage', slice(words, greatest(one.shift, 0) + 1, one.item_size + least(one.shift, 0)))))""",
+    )
     found = summarize(
-        _verified(pairs.join(share(items.withColumnRenamed("words", "item_words")), "item"), rule),
+        _verified(passages.join(share(items), "item"), rule),
         ["doc"],
         item_ids="array_sort(array_distinct(flatten(collect_set(item_ids))))",
         matched="max(matched)",
@@ -116,17 +122,18 @@ def _distinct_items(benchmark: DataFrame, rule: OverlapRule) -> tuple[DataFrame,
     usable = benchmark.selectExpr("item_id", f"{_WORDS} AS words").where(f"size(words) >= {rule.min_words}")
     items = summarize(usable, ["words"], item_ids="collect_set(item_id)")
     items, seen = materialize_with(
-        extend(items, item="monotonically_increasing_id()"),
+        extend(items, item="monotonically_increasing_id()", item_size="size(words)"),
         n_bytes="coalesce(sum(octet_length(array_join(words, ' ')) + 8 * size(item_ids)), 0)",
     )
     return items, seen["n_bytes"]
 
 
-def _seeds(rows: DataFrame, key: str, rule: OverlapRule) -> DataFrame:
-    """The ``seed`` of every mask ``at`` every position of ``words`` where it fits."""
+def _seeds(rows: DataFrame, keys: list[str], rule: OverlapRule) -> DataFrame:
+    """The ``seed`` of every mask ``at`` every position of ``words`` where it fits, a stretch at a time."""
     used = sorted({offset for offsets in rule.offsets for offset in offsets})
-    shifted = [F.slice("words", offset + 1, F.size("words")).alias(f"word_{offset}") for offset in used]
-    windows = rows.select(key, F.posexplode(F.arrays_zip(*shifted)).alias("at", "under"))
+    stretches = extend(rows, first=f"explode(sequence(1, size(words) + 1, {_STRETCH_WORDS}))")
+    shifted = [F.expr(f"slice(words, first + {n}, {_STRETCH_WORDS}) AS word_{n}") for n in used]
+    windows = stretches.select(*keys, "first", F.posexplode(F.arrays_zip(*shifted)).alias("step", "under"))
     seeds = [
         F.when(
             F.col(f"under.word_{offsets[-1]}").isNotNull(),
@@ -134,18 +141,14 @@ def _seeds(rows: DataFrame, key: str, rule: OverlapRule) -> DataFrame:
         )
         for mask, offsets in enumerate(rule.offsets)
     ]
-    return windows.select(key, "at", F.explode(F.array(*seeds)).alias("seed"))
+    return windows.select(*keys, F.expr("first + step AS at"), F.explode(F.array(*seeds)).alias("seed"))
 
 
-def _verified(candidates: DataFrame, rule: OverlapRule) -> DataFrame:
-    """The alignments that hold an overlap, with the number of words that are ``matched`` along them."""
+def _verified(pairs: DataFrame, rule: OverlapRule) -> DataFrame:
+    """The passages that overlap the item's ``words`` after the ``skipped`` ones, and how many match."""
+    same = "filter(sequence(0, size(passage) - 1), n -> passage[n] = words[skipped + n])"
     needed = rule.window - rule.substitutions
-    alignments = """transform(shifts, shift -> named_struct(
-        'span', least(size(item_words), size(words) - shift) - greatest(0, -shift),
-        'same', filter(sequence(0, size(item_words) - 1), n -> item_words[n] = get(words, n + shift))))"""
-    compared = candidates.selectExpr(
-        "doc", "item_ids", "size(item_words) AS item_size", f"inline({alignments})"
-    )
     dense = f"size(filter(same, (position, n) -> get(same, n + {needed - 1}) - position < {rule.window})) > 0"
-    overlaps = compared.where(f"size(same) = item_size OR (span >= {rule.window} AND {dense})")
+    is_overlap = f"size(same) = item_size OR (size(passage) >= {rule.window} AND {dense})"
+    overlaps = extend_once(pairs, same=same).where(is_overlap)
     return overlaps.selectExpr("doc", "item_ids", "cast(size(same) AS bigint) AS matched")

@@ -53,6 +53,14 @@ def test_chance_overlaps_in_a_tiny_vocabulary_are_those_of_brute_force(spark, br
     assert [row["item_ids"] for row in by_id(found)] == expected
 
 
+def test_a_passage_is_found_across_the_seams_of_a_long_text(spark):
+    item = [f"w{n}" for n in range(13)]
+    passage = " ".join("x" if n in (3, 8) else word for n, word in enumerate(item))
+    docs = documents(spark, ["filler " * before + passage for before in range(2**15 - 14, 2**15 + 2)])
+    rows = by_id(find_contamination(docs, benchmark(spark, [" ".join(item)])))
+    assert {row["n_matched_words"] for row in rows} == {11}
+
+
 def test_short_repeated_and_missing_items(spark):
     nine = "one two three four five six seven eight nine"
     items = benchmark(spark, [nine, nine.upper(), "too short to tell", None, ""])
