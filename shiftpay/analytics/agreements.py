@@ -12,7 +12,7 @@ from shiftpay.operators.shifts import PERSON_DAY, PERSON_MONTH, assign_pay_month
 from shiftpay.policy import PER_ROW, STANDARD, TIME_TERMS, PayPolicy
 from shiftpay.toolkit.frames import extend, summarize, sums
 from shiftpay.toolkit.scratch import materialize
-from shiftpay.toolkit.skew import SALT, HotKeys, lookup_join
+from shiftpay.toolkit.skew import SALT, HotKeys, is_small, lookup_join
 
 _DAYTIME = ("day_start_hour", "day_end_hour")
 _DAYTIME_CODE = "{} * 100 + {}"
@@ -35,7 +35,7 @@ def wages_by_policy(
     terms = materialize(employees.select("person_id", "site_id").join(at_sites, "site_id"))
 
     # An ID that many names share is split by name, which keeps each person's month together.
-    hot = HotKeys.find(shifts, ["person_id"])
+    hot = HotKeys(("person_id",)) if is_small(terms) else HotKeys.find(shifts, ["person_id"])
     days = hot.scatter(_days_by_daytime(shifts, policies), by=["person_name"])
     offered = hot.replicate(terms).withColumnsRenamed({"person_id": "registered", SALT: "replica"})
     in_force = f"""person_id = registered AND {SALT} = replica

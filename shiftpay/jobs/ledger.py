@@ -40,6 +40,7 @@ LEDGER = Table(
     {_typed(PAY_COLUMNS, "decimal(18, 6)")}, previous_shifts bigint, {_typed(PREVIOUS_BANDS)}""",
     key=(*PERSON_DAY, "pay_month"),
     partition_by="work_date",
+    grouped_by="pay_month",
 )
 
 # A table of wage totals has these columns: rounded amounts, and the exact sums behind them.

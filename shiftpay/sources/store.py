@@ -33,12 +33,17 @@ _TABLE = "dataset"
 
 @dataclass(frozen=True)
 class Table:
-    """A stored table. With a ``key``, the row from the latest batch hides earlier ones."""
+    """A stored table. With a ``key``, the row from the latest batch hides earlier ones.
+
+    Its partitions lie in folders by ``grouped_by``, if that is given. Spark starts a job to list
+    any folder of over 32 entries, which dates that are grouped by month never reach.
+    """
 
     name: str
     schema: str
     key: tuple[str, ...] = ()
     partition_by: str | None = None
+    grouped_by: str | None = None
 
     @cached_property
     def columns(self) -> list[str]:
@@ -93,7 +98,7 @@ class Store:
         if not table.partition_by or not self.has(table) or is_small(stored):
             return rows, stored
         staged, seen = materialize_with(rows, partitions=f"collect_set({table.partition_by})")
-        return staged, self.versions(table, seen["partitions"])
+        return staged, stored.where(F.col(table.partition_by).isin(seen["partitions"]))
 
     @contextmanager
     def batch(self) -> Iterator[Batch]:
@@ -143,7 +148,7 @@ class Batch:
         if table.partition_by:
             # Otherwise every task would write a small file into every partition.
             rows = rows.hint("rebalance", table.partition_by)
-        rows.write.parquet(path, partitionBy=table.partition_by)
+        rows.write.parquet(path, partitionBy=list(filter(None, [table.grouped_by, table.partition_by])))
         return self._record(table, folder)
 
     def distribute(self, rows: DataFrame, conditions: Mapping[Table, str]) -> dict[Table, DataFrame]:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from shiftpay.operators.bands import shift_quarters
-from shiftpay.operators.shifts import PERSON_DAY, read_shifts, with_timestamps
+from shiftpay.operators.shifts import PERSON_DAY, assign_pay_month, read_shifts, with_timestamps
 from shiftpay.sources.store import Batch, Table
 from shiftpay.sources.tables import PERSON_SCHEMA
 from shiftpay.streaming.base import StreamJob
@@ -15,8 +15,9 @@ from shiftpay.toolkit.skew import narrow_to
 SUBMISSIONS = Table(
     "submissions",
     f"""{PERSON_SCHEMA}, start_ts timestamp_ntz, end_ts timestamp_ntz, shift_q bigint,
-    entry_id bigint, work_date date""",
+    entry_id bigint, pay_month date, work_date date""",
     partition_by="work_date",
+    grouped_by="pay_month",
 )
 
 _SAME_SHIFT = (*PERSON_DAY, "start_ts", "end_ts")
@@ -33,10 +34,10 @@ class FirstSubmissionStream(StreamJob):
         shifts = read_shifts(rows)
         distinct = summarize(shifts, [*PERSON_DAY, "start_us", "end_us"], entry_id="min(entry_id)")
         described = with_timestamps(shift_quarters(distinct)).drop("start_us", "end_us")
-        arrived, stored = self.store.stage(SUBMISSIONS, described)
+        arrived, stored = self.store.stage(SUBMISSIONS, assign_pay_month(described))
         seen = narrow_to(stored, arrived, _SAME_SHIFT)
         batch.append(SUBMISSIONS, join_on(arrived, seen, _SAME_SHIFT, "anti"))
 
     def shifts(self) -> DataFrame:
         """The distinct shifts, each with the smallest ``entry_id`` of its first micro-batch."""
-        return self.store.read(SUBMISSIONS).drop("work_date")
+        return self.store.read(SUBMISSIONS).drop("pay_month", "work_date")
