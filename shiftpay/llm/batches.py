@@ -36,18 +36,25 @@ def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
 
 
 def map_texts(
-    function: Callable[[list[bytes]], Sequence], text: Column | str, schema: str, size: int = SLICE_BYTES
+    function: Callable[[list[bytes]], Sequence], text: Column | str, schema: str, share_worker: bool = False
 ) -> Column:
-    """A column of type ``schema``, from a function that gives one value for each of some texts."""
+    """A column of type ``schema``, from a function that gives one value for each of some texts.
+
+    Results leave slice by slice, for which Spark starts a worker for each such column. With
+    ``share_worker`` they leave batch by batch, and all such columns of a task need only one.
+    """
     kind = DataType.fromDDL(schema)
     arrow_kind = to_arrow_type(kind)
 
     def over_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            for rows in slices(texts, size):
+            for rows in slices(texts):
                 yield pa.array(function(texts[rows].to_pylist()), arrow_kind)
 
-    return F.arrow_udf(over_texts, kind)(utf8(text))
+    def over_batch(texts: pa.Array) -> pa.Array:
+        return pa.chunked_array(list(over_texts([texts])), arrow_kind).combine_chunks()
+
+    return F.arrow_udf(over_batch if share_worker else over_texts, kind)(utf8(text))
 
 
 def release_memory() -> None:

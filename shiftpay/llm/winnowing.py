@@ -35,7 +35,8 @@ def fingerprint(text: Column | str, gram: int = GRAM, window: int = WINDOW) -> C
     def winnow_all(texts: list[bytes]) -> list[tuple[np.ndarray, np.ndarray]]:
         return [winnow(decoded(text), gram, window) for text in texts]
 
-    return map_texts(winnow_all, text, "struct<hashes: array<bigint>, positions: array<int>>")
+    schema = "struct<hashes: array<bigint>, positions: array<int>>"
+    return map_texts(winnow_all, text, schema, share_worker=True)
 
 
 def likeness(one: Column, other: Column) -> Column:
