@@ -7,10 +7,22 @@ from itertools import count
 
 import pytest
 
+from shiftpay.analytics import rebalancing
 from shiftpay.analytics.rebalancing import WorkLimits, propose_handovers
 from shiftpay.plans.attendance.queries import rebalance_overtime
 from shiftpay.sources.tables import load_table
-from tests.support import LIKE_A_CLUSTER, bag, defined, frame, records, settings, tuples, write_tables
+from shiftpay.toolkit.scratch import materialize
+from tests.support import (
+    LIKE_A_CLUSTER,
+    bag,
+    defined,
+    frame,
+    plan_of,
+    records,
+    settings,
+    tuples,
+    write_tables,
+)
 
 AGENCY = "999999"
 
@@ -93,3 +105,27 @@ def test_the_only_free_colleague_takes_the_shift_that_saves_most(spark):
     assert [(row[0], *row[5:]) for row in tuples(proposals)] == [
         (4, "b", "free", Decimal("20.625"), Decimal("5.625"), False)
     ]
+
+
+def test_tables_that_grow_with_the_staff_are_never_broadcast(spark, monkeypatch):
+    steps = []
+    monkeypatch.setattr(rebalancing, "materialize", lambda rows: steps.append(rows) or materialize(rows))
+    plans = [(n, "a", None, datetime(2024, 1, 5, n), datetime(2024, 1, 5, n + 6), 1) for n in (6, 12)]
+    staff = [("free", None, 1, None, None, None)]
+    proposals = propose_handovers(frame(spark, "planned_shifts", plans), frame(spark, "employees", staff))
+    assert [row["to_person_id"] for row in records(proposals)] == ["free"]
+
+    joins = [line for rows in steps for line in plan_of(rows).split("\n") if "Join " in line]
+    for key in ("place#", "colleague_id#", "plan_id#"):
+        assert {"SortMergeJoin" in join for join in joins if key in join} == {True}
+
+
+@pytest.mark.parametrize("longest", [1, 2, 6])
+def test_barred_days_are_those_that_would_make_a_streak_too_long(spark, longest):
+    limits, start = WorkLimits(max_streak_days=longest), "DATE '2024-01-01'"
+    worked = f"transform(filter(sequence(0, 8), n -> getbit(id, n) = 1), n -> {start} + n) AS worked"
+    day_off = f"explode(array_except(sequence({start} - 2, {start} + 10), worked)) AS day_off"
+    days = spark.range(2**9).selectExpr(worked).selectExpr("worked", day_off)
+    barred = f"array_contains({limits.barred_days('worked')}, day_off) AS barred"
+    verdicts = days.selectExpr(barred, f"{limits.allow_day('day_off', 'worked')} AS allowed")
+    assert set(tuples(verdicts)) == {(True, False), (False, True)}
