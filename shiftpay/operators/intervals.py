@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 
 from shiftpay.functions.clock import DAY, MINUTE, ceil_to, floor_to, slots
 from shiftpay.toolkit.frames import extend, summarize, sums
-from shiftpay.toolkit.skew import HotKeys
+from shiftpay.toolkit.skew import HotKeys, spread
+
+_WEEK = 7 * DAY
 
 # What an end of a span adds to the running counts of its day.
 _COUNTS = {"opened": "int(step = 1)", "closed": "int(step = -1)", "begun": "int(at_us = start_us)"}
@@ -44,7 +46,7 @@ def merge_spans(spans: DataFrame, keys: Sequence[str], **totals: str) -> DataFra
     """
     ends = {"start_us": "min(start_us)", "end_us": "max(end_us)"}
     anchored = extend(spans, _anchor=f"least({ceil_to('start_us', MINUTE)}, end_us)")
-    merged = summarize(anchored, [*keys, "_anchor"], **ends, **totals)
+    merged = spread(summarize(anchored, [*keys, "_anchor"], **ends, **totals), keys)
     line = Window.partitionBy(*keys).orderBy("start_us", "_anchor")
     reach = F.max("end_us").over(line.rowsBetween(Window.unboundedPreceding, -1))
     gaps = F.expr("count_if(start_us > _reach)")
@@ -59,20 +61,20 @@ def covered_time(probes: DataFrame, periods: DataFrame, keys: Sequence[str]) ->
     """Add ``covered_us``: how much of each probe lies within the periods of its key.
 
     Probes last 24 hours at most and periods are disjoint, as ``merge_spans`` leaves them. Each
-    probe meets one row, which lists the periods on the day it starts and on the next.
+    probe meets one row, which lists the periods in the week it starts and on the day after that.
     """
-    days = slots(f"start_us - {DAY}L", "end_us - 1", DAY)
+    weeks = slots(f"start_us - {DAY}L", "end_us - 1", _WEEK)
     nearby = summarize(
-        extend(periods, _day=f"explode({days})"),
-        [*keys, "_day"],
+        extend(periods, _week=f"explode({weeks})"),
+        [*keys, "_week"],
         _periods="collect_list(struct(start_us AS low, end_us AS high))",
     )
-    dated = extend(probes, _day=floor_to("start_us", DAY))
+    dated = extend(probes, _week=floor_to("start_us", _WEEK))
     # The lists grow with the data, and faster than their size estimate: never broadcast them.
-    joined = HotKeys.find(dated, [*keys, "_day"]).join(dated, nearby.hint("merge"), "left")
+    joined = HotKeys.find(dated, [*keys, "_week"]).join(dated, nearby.hint("merge"), "left")
     shared = "greatest(least(end_us, period.high) - greatest(start_us, period.low), 0)"
     covered = f"aggregate(_periods, 0L, (total, period) -> total + {shared})"
-    return extend(joined, covered_us=f"coalesce({covered}, 0)").drop("_day", "_periods")
+    return extend(joined, covered_us=f"coalesce({covered}, 0)").drop("_week", "_periods")
 
 
 def overlaps(spans: DataFrame, keys: Sequence[str], span_id: str) -> DataFrame:
