@@ -5,8 +5,9 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from shiftpay.functions.clock import HOUR
+from shiftpay.functions.clock import HOUR, timestamp
 from shiftpay.operators.intervals import covered_time, merge_spans
+from shiftpay.operators.punches import pair_punches
 from shiftpay.toolkit.scratch import materialize
 from tests.support import bag, frame, settings, tuples
 
@@ -39,6 +40,14 @@ def test_three_times_the_spans_are_merged_in_tasks_of_the_same_size(tables):
     assert max(large.values()) < 1.5 * max(small.values())
 
 
+def test_three_times_the_punches_are_paired_in_tasks_of_the_same_size(tables):
+    direction, time = "if(id % 2 = 0, 'in', 'out')", timestamp(f"id % 10 * {HOUR}L")
+    columns = ("id AS punch_id", "person_id", f"{direction} AS direction", f"{time} AS punched_at")
+    small, large = (rows_by_task(pair_punches(rows.selectExpr(*columns))) for rows in tables)
+    assert (2 * small.total(), 2 * large.total()) == SIZES
+    assert max(large.values()) < 1.5 * max(small.values())
+
+
 def test_time_is_covered_across_the_ends_of_days_and_weeks(spark):
     def spans(hours: list[range]):
         rows = [("a", span.start * HOUR, span.stop * HOUR) for span in hours]
