@@ -48,6 +48,20 @@ def repeats(texts: list[str | None], length: int) -> list[tuple[list[tuple[int,
     return results
 
 
+def passages(texts: list[str | None], length: int) -> list[list[tuple[int, int]]]:
+    """Each text's spans of repeated words, from a count of all runs of words."""
+    split = [tuple(re.findall(r"[^\x20\x09-\x0d]+", text or "")) for text in texts]
+    seen = Counter(words[n : n + length] for words in split for n in range(len(words) - length + 1))
+    results = []
+    for words in split:
+        covered = bytearray(len(words))
+        for n in range(len(words) - length + 1):
+            if seen[words[n : n + length]] > 1:
+                covered[n : n + length] = b"\1" * length
+        results.append([match.span() for match in re.finditer(b"\1+", covered)])
+    return results
+
+
 def passes_luhn(digits: str) -> bool:
     terms = (int(digit) * (1 + n % 2) for n, digit in enumerate(reversed(digits)))
     return sum(sum(divmod(term, 10)) for term in terms) % 10 == 0

@@ -18,6 +18,11 @@ def removed(spark, texts, *options):
     return [([tuple(span.values()) for span in row["spans"]], row["kept"]) for row in rows]
 
 
+def passages(spark, texts, **options):
+    rows = by_id(remove_repeats(documents(spark, texts), **options))
+    return [[tuple(span.values()) for span in row["passages"]] for row in rows]
+
+
 @settings(max_examples=200, deadline=None, database=None)
 @given(st.lists(st.text("ab\0", max_size=30) | st.just("ab" * 20), min_size=1, max_size=5))
 def test_matching_statistics_are_the_longest_matches_elsewhere(pieces):
@@ -42,6 +47,8 @@ def test_the_sample_corpus_loses_what_brute_force_removes(spark, small_dir):
         (doc_id, len(text.encode()), len(text.encode()) - len(kept), len(spans), sha256(kept).hexdigest())
         for (doc_id, text), (spans, kept) in zip(texts.items(), results, strict=True)
     ]
+    counts = [sum(stop - start for start, stop in spans) for spans in plain.passages(texts.values(), 51)]
+    expected = [(*row, count) for row, count in zip(expected, counts, strict=True)]
     assert [tuple(row.values()) for row in by_id(queries.substring_dedup(spark, small_dir))] == expected
 
 
@@ -75,3 +82,37 @@ def test_short_limits_on_a_tiny_alphabet(spark, length):
     random = Random(length)
     texts = ["".join(random.choices("abé", k=random.randrange(60))) for _ in range(40)] + ["z"]
     assert removed(spark, texts, length) == plain.repeats(texts, length)
+
+
+def test_passages_of_over_50_words_are_counted_even_if_too_short_to_remove(spark, tmp_path):
+    enough, short = (" ".join(f"{stem}{n}" for n in range(count)) for stem, count in (("a", 51), ("b", 50)))
+    texts = [f"one {enough} two", enough.replace(" ", "\r\n"), f"three {short} four", short, "", None]
+    documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    rows = by_id(queries.substring_dedup(spark, str(tmp_path)))
+    assert [row["n_repeated_words"] for row in rows] == [51, 51, 0, 0, 0, 0]
+    assert [row["n_removed"] for row in rows] == [0] * len(texts)
+
+
+def test_passages_in_periodic_edited_and_odd_texts(spark):
+    random = Random(3)
+    common, inner = prose(random, 300), prose(random, 60)
+    texts = [f"{inner} and {inner}", *(edited(random, common, 4) for _ in range(6)), *ODD_TEXTS]
+    texts += [f"{prose(random, 3)} " * times for times in range(15, 45)] + ["x " * 51, "y " * 52]
+    found = passages(spark, texts, min_words=51)
+    assert found == plain.passages(texts, 51)
+    assert [found[0], *found[-2:]] == [[(0, 60), (61, 121)], [], [(0, 52)]]
+
+
+def test_a_short_passage_in_most_documents_is_found_with_small_shards(spark, like_a_cluster):
+    random = Random(4)
+    common = prose(random, 55, "abc")
+    texts = [f"{prose(random, 6)} {edited(random, common, n % 2)} {prose(random, 6)}" for n in range(200)]
+    assert passages(spark, texts, min_words=51, shard_bytes=1000) == plain.passages(texts, 51)
+
+
+@settings(max_examples=200, deadline=None, database=None)
+@given(st.lists(st.text("ab\0", max_size=30) | st.just("ab" * 20), min_size=1, max_size=5))
+def test_hashes_match_as_far_as_the_symbols_that_they_stand_for(pieces):
+    hashed = [b"".join(sha256(symbol.encode()).digest()[:8] for symbol in piece) for piece in pieces]
+    expected = RunLengthIndex([piece.encode() for piece in pieces]).matching_statistics()
+    assert RunLengthIndex(hashed, 8).matching_statistics().tolist() == expected.tolist()
